@@ -22,6 +22,7 @@ from tabkiln.queries.tables import (
     SAMPLES,
     each,
     load,
+    nan_as_null,
     stacked,
 )
 from tabkiln.runtime import concurrently, map_concurrently, new_folder, spread
@@ -114,7 +115,8 @@ def corr_pearson(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PEARSON_SQL = f"""
 WITH cells AS (SELECT account_id, feature, v FROM {stacked(ACCOUNTS, [*ACCOUNT_FEATURES, DEFAULTED])})
-SELECT a.feature AS column_a, b.feature AS column_b, count(a.v + b.v) AS n, nullif(corr(a.v, b.v), 'NaN') AS correlation
+SELECT a.feature AS column_a, b.feature AS column_b, count(a.v + b.v) AS n,
+       {nan_as_null("corr(a.v, b.v)")} AS correlation
 FROM cells a JOIN cells b USING (account_id) GROUP BY ALL
 """
 
@@ -137,7 +139,7 @@ WITH ranked AS (
     FROM ({_NUMBER_PAIRS}) WHERE NOT isnan(x) AND NOT isnan(y)
     WINDOW pair AS (PARTITION BY column_a, column_b)
 )
-SELECT column_a, column_b, count(rank_x) AS n, nullif(corr(rank_x, rank_y), 'NaN') AS correlation
+SELECT column_a, column_b, count(rank_x) AS n, {nan_as_null("corr(rank_x, rank_y)")} AS correlation
 FROM (SELECT DISTINCT column_a, column_b FROM ({_NUMBER_PAIRS})) LEFT JOIN ranked USING (column_a, column_b)
 GROUP BY ALL
 """

@@ -64,12 +64,17 @@ def each(template: str, columns: Iterable[str], separator: str = ", ") -> str:
     return separator.join(template.format(c=name) for name in columns)
 
 
+def nan_as_null(value: str) -> str:
+    return f"IF(isnan({value}::DOUBLE), NULL, {value}::DOUBLE)"
+
+
 def without_nan(table: str, columns: Iterable[str]) -> str:
     """Reference SQL for a table in which the listed columns are doubles with null for NaN."""
-    replaced = each("nullif({c}::DOUBLE, 'NaN') AS {c}", columns)
+    replaced = ", ".join(f"{nan_as_null(name)} AS {name}" for name in columns)
     return f"(SELECT * REPLACE ({replaced}) FROM {table})"
 
 
 def stacked(table: str, columns: Iterable[str]) -> str:
     """Reference SQL for a table's rows once per listed column, with its name `feature` and its value `v`."""
-    return "(" + each(f"SELECT *, '{{c}}' AS feature, nullif({{c}}::DOUBLE, 'NaN') AS v FROM {table}", columns, " UNION ALL ") + ")"
+    copies = (f"SELECT *, '{name}' AS feature, {nan_as_null(name)} AS v FROM {table}" for name in columns)
+    return f"({' UNION ALL '.join(copies)})"
