@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from tabkiln.functions import sql
 
 # Keeps a value that lies on a bin edge from slipping into the bin below through rounding.
 EDGE_TOLERANCE = 1e-9
 
+# A bootstrap draws fewer than one row in ten billion more often than this.
+MOST_DRAWS = 12
+
 
 def equal_width_bin(value: str, low: str, high: str, bins: int) -> str:
     """The 0-based bin among equal steps from `low` to `high`. The last bin is closed; a constant has bin 0."""
@@ -28,5 +33,19 @@ def uniform_draw(keys: Sequence[str], seed: int, purpose: str) -> str:
     return f"(shiftrightunsigned({hashed}, 11) * {sql.literal(2.0**-53)})"
 
 
+def bootstrap_count(keys: Sequence[str], seed: int, purpose: str) -> str:
+    """How often a row is drawn into a sample with replacement as large as its table: a Poisson count with mean 1."""
+    draw = uniform_draw(keys, seed, purpose)
+    limits = accumulate(math.exp(-1) / math.factorial(count) for count in range(MOST_DRAWS))
+    cases = " ".join(f"WHEN {draw} < {sql.literal(limit)} THEN {count}" for count, limit in enumerate(limits))
+    return f"CASE {cases} ELSE {MOST_DRAWS} END"
+
+
+def fingerprint(numbers: Sequence[str]) -> str:
+    """A hash of numbers that ignores their last digits, in which a computed mean may differ from run to run."""
+    # The offset moves zero, where even a float would keep every digit of a rounding error.
+    return f"xxhash64({', '.join(f'coalesce(CAST({value} + 0.00123D AS FLOAT), 0F)' for value in numbers)})"
+
+
 def sigmoid(margin: str) -> str:
     return f"(1D / (1D + exp(-({margin}))))"

@@ -1 +1 @@
-"""Training, evaluating, tuning and combining models. MLlib does the fitting."""
+"""Training, evaluating, tuning and combining models."""

@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabkiln.functions import sql
+from tabkiln.functions.numeric import bootstrap_count
 from tabkiln.models.metrics import binary_metrics
 from tabkiln.models.scorers import Scorer, predicted_class
-from tabkiln.models.training import LOGISTIC, Learner, ModelSpec, train, training_set
+from tabkiln.models.training import ALL_ROWS, LOGISTIC, Fit, Learner, ModelSpec, train_many, try_many
 from tabkiln.operators.base import FittedStep, Step, check_choice
 from tabkiln.operators.convert import drop_unlabelled
 from tabkiln.operators.split import FOLDS, assign_folds
 from tabkiln.primitives.batches import local_table
-from tabkiln.runtime import DEFAULT_SEED, map_concurrently, materialize
+from tabkiln.runtime import DEFAULT_SEED, materialize
 
 log = logging.getLogger(__name__)
 
@@ -82,34 +83,22 @@ class Predictor(FittedStep):
 
 @dataclass
 class ModelSetLearner(Step):
-    """Trains several classifiers at once on one cached copy of the rows.
-
-    With `skip_failures`, a model that is unknown or cannot be fitted is logged and left out.
-    """
+    """Trains several classifiers at once. One that is unknown or cannot be fitted is logged and left out."""
 
     specs: Sequence[ModelSpec]
     features: Sequence[str]
     label: str
-    skip_failures: bool = True
     seed: int = DEFAULT_SEED
 
     def _fit(self, df: DataFrame) -> ModelSet:
-        failures = {}
-
-        def attempt(spec: ModelSpec) -> Scorer | None:
-            try:
-                return train(spec, data)
-            except Exception as error:
-                if not self.skip_failures:
-                    raise
-                log.error("Skipping model %s: %s", spec.name, error)
-                failures[spec.name] = str(error)
-                return None
-
-        shuffle = not all(spec.is_convex for spec in self.specs)
-        with training_set(df, self.features, self.label, shuffle, self.seed) as data:
-            fitted = map_concurrently(attempt, self.specs)
-        models = {spec.name: model for spec, model in zip(self.specs, fitted) if model}
+        models, failures = {}, {}
+        outcomes = try_many(df, self.features, self.label, list(map(Fit, self.specs)), self.seed)
+        for spec, outcome in zip(self.specs, outcomes):
+            if isinstance(outcome, Exception):
+                log.error("Skipping model %s: %s", spec.name, outcome)
+                failures[spec.name] = str(outcome)
+            else:
+                models[spec.name] = outcome
         if not models:
             raise RuntimeError(f"No model could be trained: {failures}")
         return ModelSet(models, failures=failures)
@@ -142,12 +131,13 @@ class Bagging(Step):
     spec: ModelSpec
     features: Sequence[str]
     label: str
+    keys: Sequence[str]
     members: int = 10
     seed: int = DEFAULT_SEED
 
     def _fit(self, df: DataFrame) -> ModelSet:
-        with training_set(df, self.features, self.label, seed=self.seed) as data:
-            fitted = map_concurrently(lambda number: train(self.spec, data.bootstrap(number)), range(self.members))
+        samples = (bootstrap_count(self.keys, self.seed, f"member {number}") for number in range(self.members))
+        fitted = train_many(df, self.features, self.label, [Fit(self.spec, sample) for sample in samples], self.seed)
         return ModelSet({f"member_{number}": model for number, model in enumerate(fitted)})
 
 
@@ -167,10 +157,13 @@ class Stacking(Step):
 
     def fit_with_scores(self, df: DataFrame) -> tuple[Stack, DataFrame]:
         """The fitted stack, and the keys and label of each training row with its out-of-fold probabilities."""
-        learner = ModelSetLearner(self.specs, self.features, self.label, skip_failures=False, seed=self.seed)
         folded = assign_folds(df, self.label, self.keys, self.folds, self.seed)
-        parts = [folded, *(folded.where(f"fold != {fold}") for fold in range(self.folds))]
-        base, *without_fold = map_concurrently(learner.fit, parts)
+        samples = [ALL_ROWS, *(f"fold != {fold}" for fold in range(self.folds))]
+        fits = [Fit(spec, sample) for spec in self.specs for sample in samples]
+        per_sample = {sample: {} for sample in samples}
+        for fit, model in zip(fits, train_many(folded, self.features, self.label, fits, self.seed)):
+            per_sample[fit.sample][fit.spec.name] = model
+        base, *without_fold = map(ModelSet, per_sample.values())
 
         columns = list(map(probability_column, base.models))
         unseen = (models.score_each(folded.where(f"fold = {fold}")) for fold, models in enumerate(without_fold))

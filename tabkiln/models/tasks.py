@@ -14,7 +14,7 @@ from tabkiln.functions import sql
 from tabkiln.functions.kinds import kinds
 from tabkiln.models.metrics import regression_metrics, weighted_metrics
 from tabkiln.models.scorers import Scorer, predicted_class
-from tabkiln.models.training import Learner, ModelSpec, train, training_set
+from tabkiln.models.training import Learner, ModelSpec, TrainingSet, arranged, train
 from tabkiln.operators.base import FittedStep, check_choice
 from tabkiln.operators.cluster import Clusterer, Clusters
 from tabkiln.operators.convert import drop_unlabelled
@@ -29,9 +29,10 @@ def choose_task(df: DataFrame, target: str | None) -> str:
     """Clustering without a target, regression for a number with over ten values, and otherwise classification."""
     if target is None:
         return "clustering"
-    if kinds(df)[target] == "number" and distinct_up_to(df, [target], MAX_NUMERIC_CLASSES)[target] > MAX_NUMERIC_CLASSES:
-        return "regression"
-    return "classification"
+    if kinds(df)[target] != "number":
+        return "classification"
+    distinct = distinct_up_to(df, [target], MAX_NUMERIC_CLASSES)[target]
+    return "regression" if distinct > MAX_NUMERIC_CLASSES else "classification"
 
 
 @dataclass
@@ -74,8 +75,8 @@ def train_for_task(
 
 def _train_classifier(df: DataFrame, features: Sequence[str], label: str) -> ClassPredictor:
     classes = few_classes(df, label)
-    with training_set(sql.with_columns(df, {label: class_index(df, label, classes)}), features, label) as data:
-        model = train(ModelSpec("random_forest"), data, max(len(classes), 2))
+    with arranged(sql.with_columns(df, {label: class_index(df, label, classes)}), [label, *features]) as rows:
+        model = train(ModelSpec("random_forest"), TrainingSet.of(rows, features, label), classes=max(len(classes), 2))
     return ClassPredictor(model, classes, df.schema[label].dataType.simpleString())
 
 

@@ -1,4 +1,4 @@
-"""Preparing rows for MLlib and fitting one model on them."""
+"""Naming models, preparing rows for them, and fitting one or many."""
 
 from __future__ import annotations
 
@@ -6,9 +6,10 @@ import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
-from typing import Any
+from itertools import compress
+from operator import not_
+from typing import Any, NamedTuple
 
-import numpy as np
 from pyspark.ml import Estimator
 from pyspark.ml.classification import Classifier, GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
@@ -17,12 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabkiln.functions import sql
+from tabkiln.models import logistic
 from tabkiln.models.scorers import MLLIB_COLUMNS, LinearScorer, MllibScorer, Scorer
 from tabkiln.operators.base import Step, check_choice
 from tabkiln.operators.convert import drop_unlabelled
 from tabkiln.primitives.sampling import partitions_for, shuffle_rows
 from tabkiln.primitives.summaries import Summary, summarise
-from tabkiln.runtime import DEFAULT_SEED, cached, shared_folder
+from tabkiln.runtime import DEFAULT_SEED, cached, concurrently, map_concurrently, shared_folder
 from tabkiln.sources.store import class_named
 
 LOGISTIC = "logistic_regression"
@@ -32,15 +34,14 @@ STANDARD_CLASSIFIERS = ("random_forest", "gradient_boosting", LOGISTIC)
 CATALOG = {
     "random_forest": (RandomForestClassifier, {"numTrees": 100, "maxDepth": 10, "featureSubsetStrategy": "sqrt"}),
     "gradient_boosting": (GBTClassifier, {"maxIter": 100, "maxDepth": 3, "stepSize": 0.1}),
-    LOGISTIC: (LogisticRegression, {"maxIter": 500, "tol": 1e-13, "standardization": False}),
+    LOGISTIC: (LogisticRegression, {"maxIter": 500, "tol": 1e-12, "standardization": False}),
     "forest_regressor": (RandomForestRegressor, {"numTrees": 30, "maxDepth": 8}),
     "boosted_regressor": (GBTRegressor, {"maxIter": 100, "maxDepth": 3, "stepSize": 0.1}),
 }
 
 LABEL = MLLIB_COLUMNS["labelCol"]
-
-# The log-odds given to a class when the training rows hold no other.
-CERTAIN_MARGIN = 40.0
+VECTOR = MLLIB_COLUMNS["featuresCol"]
+ALL_ROWS = "1"
 
 
 @dataclass(frozen=True)
@@ -56,111 +57,83 @@ class ModelSpec:
     estimator: str | None = None
 
     @classmethod
-    def parse(cls, entry: str | Mapping[str, Any] | ModelSpec) -> ModelSpec:
+    def parse(cls, entry: str | Mapping[str, Any]) -> ModelSpec:
         """Read a configuration entry: a name, or a mapping with `name`, `type` (a class path) and `params`."""
-        if isinstance(entry, Mapping):
-            name = entry.get("name") or entry["type"].rpartition(".")[2]
-            return cls(name, dict(entry.get("params", {})), entry.get("type"))
-        return cls(entry) if isinstance(entry, str) else entry
+        if isinstance(entry, str):
+            return cls(entry)
+        name = entry.get("name") or entry["type"].rpartition(".")[2]
+        return cls(name, dict(entry.get("params", {})), entry.get("type"))
 
     def with_settings(self, settings: Mapping[str, Any]) -> ModelSpec:
         return replace(self, settings={**self.settings, **settings})
 
     @property
-    def is_convex(self) -> bool:
-        """Whether the fit has a single optimum, so that the arrangement of the rows cannot matter."""
+    def is_logistic(self) -> bool:
         return self.estimator is None and self.name == LOGISTIC
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Cached rows of mean-filled features under neutral names, with the statistics of the filled columns."""
+    """Labelled rows, with each feature's mean as its fill value and the deviation of the filled feature."""
 
     rows: DataFrame
     features: list[str]
     fills: list[float]
     deviations: list[float]
     labels: Summary
-    seed: int
-
-    vector_col = MLLIB_COLUMNS["featuresCol"]
 
-    @property
-    def size(self) -> int:
-        return self.labels.count
+    @classmethod
+    def of(cls, df: DataFrame, features: Sequence[str], label: str | None = None) -> TrainingSet:
+        rows = sql.with_columns(df, {LABEL: sql.number(label) if label else "0D"}).dropna(subset=LABEL)
+        *columns, labels = summarise(rows, [*features, LABEL]).values()
+        deviations = [math.sqrt(s.variance * s.count / labels.count) if s.count else 0.0 for s in columns]
+        return cls(rows, list(features), [summary.mean or 0.0 for summary in columns], deviations, labels)
 
     def vectors(self, scales: Sequence[float] | None = None, classes: int | None = None) -> DataFrame:
         """The rows as MLlib wants them. The metadata spares MLlib a scan each for the width and the classes."""
-        values = self.rows.columns[1:]
+        values = [sql.filled(name, fill) for name, fill in zip(self.features, self.fills)]
         if scales is not None:
-            values = [f"{name} / {sql.literal(scale)}" for name, scale in zip(values, scales)]
-        vector = array_to_vector(F.expr(sql.array(values)))
+            values = [f"{value} / {sql.literal(scale)}" for value, scale in zip(values, scales)]
         label = {"ml_attr": {"type": "nominal", "num_vals": classes}} if classes else {}
         return self.rows.select(
-            vector.alias(self.vector_col, metadata={"ml_attr": {"num_attrs": len(values)}}),
+            array_to_vector(F.expr(sql.array(values))).alias(VECTOR, metadata={"ml_attr": {"num_attrs": len(values)}}),
             F.col(LABEL).alias(LABEL, metadata=label),
         )
 
-    def without(self, feature: str) -> TrainingSet:
-        gone = self.features.index(feature)
-        features, fills, deviations = (
-            [*values[:gone], *values[gone + 1 :]] for values in (self.features, self.fills, self.deviations)
-        )
-        rows = self.rows.drop(self.rows.columns[gone + 1])
-        return replace(self, rows=rows, features=features, fills=fills, deviations=deviations)
-
-    def bootstrap(self, number: int) -> TrainingSet:
-        """A sample with replacement of about the same size, which keeps this set's fills and deviations."""
-        # Spark adds the partition number to the seed, so neighbouring seeds would share random streams.
-        seed = int(np.random.default_rng([self.seed, number]).integers(2**31))
-        rows = self.rows.sample(withReplacement=True, fraction=1.0, seed=seed)
-        return replace(self, rows=rows, labels=summarise(rows, [LABEL])[LABEL], seed=seed)
-
 
 @contextmanager
-def training_set(
-    df: DataFrame, features: Sequence[str], label: str | None = None, shuffle: bool = True, seed: int = DEFAULT_SEED
-) -> Iterator[TrainingSet]:
-    """Fill and cache the labelled rows, or all rows if there is no label, for any number of fits.
+def arranged(df: DataFrame, columns: Sequence[str], seed: int = DEFAULT_SEED) -> Iterator[DataFrame]:
+    """Cache some columns in a repeatable random arrangement.
 
-    `shuffle` puts the rows in a repeatable random arrangement, without which MLlib's seeded sampling would give
-    another model whenever the input is stored differently.
+    Without it, MLlib's seeded sampling would give another model whenever the input is stored differently.
     """
-    if label:
-        df = drop_unlabelled(df, label)
-    df = sql.with_columns(df, {LABEL: sql.filled(label, 0.0) if label else "0D"})
-    *columns, labels = summarise(df, [*features, LABEL]).values()
-    fills = [summary.mean or 0.0 for summary in columns]
-    deviations = [math.sqrt(s.variance * s.count / labels.count) if s.count else 0.0 for s in columns]
-    rows = df.selectExpr(LABEL, *(f"{sql.filled(*pair)} AS x{i}" for i, pair in enumerate(zip(features, fills))))
-    if shuffle:
-        rows = shuffle_rows(rows, partitions_for(labels.count * len(rows.columns)), seed)
-    with cached(rows):
-        yield TrainingSet(rows, list(features), fills, deviations, labels, seed)
-
-
-def train(spec: ModelSpec, data: TrainingSet, classes: int = 2) -> Scorer:
-    """Fit one model. A classifier's labels must be whole numbers from 0 to `classes` - 1.
+    rows = sql.select(df, columns)
+    with cached(shuffle_rows(rows, partitions_for(rows.count() * len(columns)), seed)) as shuffled:
+        yield shuffled
+
+
+def train(spec: ModelSpec, data: TrainingSet, seed: int = DEFAULT_SEED, classes: int = 2) -> Scorer:
+    """Fit one model with MLlib. A classifier's labels must be whole numbers from 0 to `classes` - 1.
 
     With more than two classes the model's score is the predicted class.
     """
     settings = dict(spec.settings)
     scales = None
-    if spec.is_convex:
-        settings.setdefault("regParam", 1 / (settings.pop("C", 1.0) * max(data.size, 1)))
+    if spec.is_logistic:
+        settings.setdefault("regParam", 1 / (settings.pop("C", 1.0) * max(data.labels.count, 1)))
         if settings.pop("standardize", False):
             scales = [deviation or 1.0 for deviation in data.deviations]
-    estimator = _estimator(spec, settings, data.seed)
+    estimator = _estimator(spec, settings, seed)
     classifies = isinstance(estimator, Classifier)
 
-    if classifies and data.size and not 0 <= data.labels.low <= data.labels.high < classes:
+    if classifies and data.labels.count and not 0 <= data.labels.low <= data.labels.high < classes:
         raise ValueError(f"{spec.name} needs labels from 0 to {classes - 1}")
     if not data.labels.variance:
         return _constant(data, classifies and classes == 2)
     # Boosting cuts its ever longer lineage with checkpoints, but only if the context has a folder for them.
     shared_folder(data.rows.sparkSession)
     model = estimator.fit(data.vectors(scales, classes if classifies else None))
-    if spec.is_convex:
+    if spec.is_logistic:
         weights = model.coefficients.toArray() / (scales or 1.0)
         return LinearScorer(data.features, data.fills, weights.tolist(), model.intercept)
     return MllibScorer(data.features, data.fills, model, classifies=classifies and classes == 2)
@@ -182,10 +155,82 @@ def _estimator(spec: ModelSpec, settings: Mapping[str, Any], seed: int) -> Estim
 def _constant(data: TrainingSet, classifies: bool) -> LinearScorer:
     """What there is to learn from rows that all have the same label, or from no rows."""
     label = data.labels.mean or 0.0
-    intercept = CERTAIN_MARGIN * (2 * label - 1) if classifies else label
+    intercept = logistic.CERTAIN_MARGIN * (2 * label - 1) if classifies else label
     return LinearScorer(data.features, data.fills, [0.0] * len(data.features), intercept, classifies=classifies)
 
 
+class Fit(NamedTuple):
+    """A model to train, and SQL for whether, or how many times, a row counts in its training sample."""
+
+    spec: ModelSpec
+    sample: str = ALL_ROWS
+
+
+Outcome = Scorer | Exception
+
+
+def try_many(
+    df: DataFrame, features: Sequence[str], label: str, fits: Sequence[Fit], seed: int = DEFAULT_SEED
+) -> list[Outcome]:
+    """Train models on samples of the labelled rows. Each gives its model, or the error that stopped it.
+
+    Missing features take their mean within the sample. Plain logistic regressions share their passes over the
+    table, and all other models are fitted side by side from one cached copy of it.
+    """
+    narrow = len(features) <= logistic.MAX_FEATURES
+    batched = [narrow and spec.is_logistic and spec.settings.keys() <= {"C", "standardize"} for spec, _ in fits]
+    labelled = drop_unlabelled(df, label)
+    together, apart = concurrently(
+        lambda: _fit_together(labelled, features, label, list(compress(fits, batched))),
+        lambda: _fit_apart(labelled, features, label, list(compress(fits, map(not_, batched))), seed),
+    )
+    return [(together if in_batch else apart).pop(0) for in_batch in batched]
+
+
+def train_many(
+    df: DataFrame, features: Sequence[str], label: str, fits: Sequence[Fit], seed: int = DEFAULT_SEED
+) -> list[Scorer]:
+    """Like `try_many`, but any error is raised."""
+    outcomes = try_many(df, features, label, fits, seed)
+    for outcome in outcomes:
+        if isinstance(outcome, Exception):
+            raise outcome
+    return outcomes
+
+
+def _fit_together(df: DataFrame, features: Sequence[str], label: str, fits: Sequence[Fit]) -> list[Outcome]:
+    if not fits:
+        return []
+    samples = list(dict.fromkeys(fit.sample for fit in fits))
+    try:
+        with logistic.logistic_batch(df, features, label, samples) as batch:
+            regressions = [batch.regression(samples.index(sample), **spec.settings) for spec, sample in fits]
+            batch.solve(regressions)
+    except (ValueError, TypeError, ArithmeticError) as error:
+        return [error] * len(fits)
+    return list(map(batch.scorer, regressions))
+
+
+def _fit_apart(df: DataFrame, features: Sequence[str], label: str, fits: Sequence[Fit], seed: int) -> list[Outcome]:
+    if not fits:
+        return []
+    counts = {sample: f"_count{i}" for i, sample in enumerate(dict.fromkeys(fit.sample for fit in fits))}
+    counted = sql.with_columns(df, {count: f"CAST({sample} AS INT)" for sample, count in counts.items()})
+
+    def training_set(count: str) -> TrainingSet:
+        return TrainingSet.of(rows.selectExpr("*", f"explode(array_repeat(0, {count})) AS _repeat"), features, label)
+
+    def attempt(fit: Fit) -> Outcome:
+        try:
+            return train(fit.spec, training_sets[fit.sample], seed)
+        except Exception as error:
+            return error
+
+    with arranged(counted, [label, *features, *counts.values()], seed) as rows:
+        training_sets = dict(zip(counts, map_concurrently(training_set, counts.values())))
+        return map_concurrently(attempt, fits)
+
+
 @dataclass
 class Learner(Step):
     """Trains one model on the labelled rows, with their means standing in for missing features."""
@@ -196,5 +241,8 @@ class Learner(Step):
     seed: int = DEFAULT_SEED
 
     def _fit(self, df: DataFrame) -> Scorer:
-        with training_set(df, self.features, self.label, not self.spec.is_convex, self.seed) as data:
-            return train(self.spec, data)
+        return self.fit_on_samples(df, [ALL_ROWS])[0]
+
+    def fit_on_samples(self, df: DataFrame, samples: Sequence[str]) -> list[Scorer]:
+        """One model for each SQL expression that says whether, or how many times, a row counts."""
+        return train_many(df, self.features, self.label, [Fit(self.spec, sample) for sample in samples], self.seed)

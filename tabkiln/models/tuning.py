@@ -12,10 +12,9 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from tabkiln.models.scorers import Scorer
-from tabkiln.models.training import Learner, train, training_set
+from tabkiln.models.training import Fit, Learner, train_many
 from tabkiln.models.validation import FoldResults, accuracies, evaluate_on_folds
 from tabkiln.operators.split import FOLDS, assign_folds
-from tabkiln.runtime import map_concurrently
 
 Settings = dict[str, Any]
 
@@ -92,18 +91,15 @@ def budgeted_search(
     folded = assign_folds(df, learner.label, keys, seed=learner.seed)
     held_out = folded.where("fold = 0")
     trials = []
-
-    def run_trial(candidate: int, stage: int) -> Trial:
-        settings = candidates[candidate] | stages[stage]
-        (accuracy,) = accuracies([train(learner.spec.with_settings(settings), data)], held_out, learner.label)
-        return Trial(candidate, stage, settings, accuracy or 0.0)
-
-    with training_set(folded.where("fold != 0"), learner.features, learner.label, seed=learner.seed) as data:
-        for stage, size in enumerate(_stage_sizes(len(candidates), len(stages), max_trials, keep_one_in)):
-            results = map_concurrently(lambda candidate: run_trial(candidate, stage), survivors[:size])
-            trials += results
-            ranked = sorted(results, key=lambda trial: (-trial.accuracy, trial.candidate))
-            survivors = [trial.candidate for trial in ranked]
+    for stage, size in enumerate(_stage_sizes(len(candidates), len(stages), max_trials, keep_one_in)):
+        tried = {candidate: candidates[candidate] | stages[stage] for candidate in survivors[:size]}
+        fits = [Fit(learner.spec.with_settings(settings), "fold != 0") for settings in tried.values()]
+        models = train_many(folded, learner.features, learner.label, fits, learner.seed)
+        measured = accuracies(held_out, learner.label, [(model, "TRUE") for model in models])
+        results = [Trial(c, stage, tried[c], accuracy.share or 0.0) for c, accuracy in zip(tried, measured)]
+        trials += results
+        ranked = sorted(results, key=lambda trial: (-trial.accuracy, trial.candidate))
+        survivors = [trial.candidate for trial in ranked]
     return BudgetedSearch(trials, ranked[0], _refit(learner, ranked[0].settings, df))
 
 

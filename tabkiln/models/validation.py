@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
 from statistics import fmean, pstdev
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,21 +16,30 @@ from tabkiln.functions import sql
 from tabkiln.functions.numeric import uniform_draw
 from tabkiln.models.metrics import weighted_metrics
 from tabkiln.models.scorers import Scorer, predicted_class
-from tabkiln.models.training import Learner, ModelSpec, train, training_set
+from tabkiln.models.training import Fit, Learner, ModelSpec, train_many
 from tabkiln.operators.convert import drop_unlabelled
-from tabkiln.operators.split import FOLDS, assign_folds
+from tabkiln.operators.split import FOLDS, assign_folds, mark_test_rows
 from tabkiln.primitives.batches import local_table
-from tabkiln.runtime import concurrently, map_concurrently
+from tabkiln.runtime import map_concurrently
 
 TRAINING_PERCENTS = (10, 25, 50, 75, 100)
 
 
-def accuracies(models: Sequence[Scorer], labelled: DataFrame, label: str) -> list[float | None]:
-    """Each classifier's accuracy, from one pass over the rows. None if there are no rows."""
-    for number, model in enumerate(models):
+class Accuracy(NamedTuple):
+    """The share of `rows` that a classifier got right, None if there were none."""
+
+    rows: int
+    share: float | None
+
+
+def accuracies(labelled: DataFrame, label: str, trials: Sequence[tuple[Scorer, str]]) -> list[Accuracy]:
+    """The accuracy of each classifier on the rows that meet its SQL condition, all from one pass."""
+    measures = []
+    for number, (model, condition) in enumerate(trials):
         labelled = model.score(labelled, f"_p{number}")
-    hits = (predicted_class(f"_p{number}") == sql.col(label) for number in range(len(models)))
-    return list(labelled.agg(*(F.avg(hit.cast("int")) for hit in hits)).first())
+        hit = F.when(F.expr(condition), (predicted_class(f"_p{number}") == F.expr(sql.number(label))).cast("int"))
+        measures.append(F.struct(F.count(hit), F.avg(hit)))
+    return [Accuracy(*measured) for measured in labelled.agg(*measures).first()]
 
 
 @dataclass
@@ -51,17 +62,16 @@ class FoldResults:
 
 
 def evaluate_on_folds(learner: Learner, specs: Sequence[ModelSpec], folded: DataFrame, folds: int) -> list[FoldResults]:
-    """Cross-validate variants of a learner's model. They share each fold's cached training rows and test pass."""
-    shuffle = not all(spec.is_convex for spec in specs)
+    """Cross-validate several variants of a learner's model on rows that have been given their `fold`."""
+    fits = [Fit(spec, f"fold != {fold}") for spec in specs for fold in range(folds)]
+    models = train_many(folded, learner.features, learner.label, fits, learner.seed)
 
-    def hold_out(fold: int) -> tuple[list[Scorer], list[float | None]]:
-        rest = folded.where(f"fold != {fold}")
-        with training_set(rest, learner.features, learner.label, shuffle, learner.seed) as data:
-            models = map_concurrently(lambda spec: train(spec, data), specs)
-        return models, accuracies(models, folded.where(f"fold = {fold}"), learner.label)
+    def test_on(fold: int) -> list[Accuracy]:
+        trials = [(model, "TRUE") for model in models[fold::folds]]
+        return accuracies(folded.where(f"fold = {fold}"), learner.label, trials)
 
-    models, scores = zip(*map_concurrently(hold_out, range(folds)))
-    return [FoldResults(list(fitted), list(scored)) for fitted, scored in zip(zip(*models), zip(*scores))]
+    per_spec = zip(batched(models, folds), zip(*map_concurrently(test_on, range(folds))))
+    return [FoldResults(list(fitted), [accuracy.share for accuracy in tested]) for fitted, tested in per_spec]
 
 
 @dataclass
@@ -92,23 +102,17 @@ def cross_validate(
 
 
 def learning_curve(
-    learner: Learner,
-    training: DataFrame,
-    test: DataFrame,
-    keys: Sequence[str],
-    percents: Sequence[int] = TRAINING_PERCENTS,
+    learner: Learner, df: DataFrame, keys: Sequence[str], percents: Sequence[int] = TRAINING_PERCENTS
 ) -> DataFrame:
-    """Training and test accuracy of models fitted on growing, nested random shares of the training rows."""
-    training, test = (drop_unlabelled(rows, learner.label) for rows in (training, test))
-    draw = F.expr(uniform_draw(keys, learner.seed, "learning curve"))
-
-    def fit_share(percent: int) -> tuple[Scorer, int, float | None]:
-        share = training.where(draw < percent / 100)
-        with training_set(share, learner.features, learner.label, not learner.spec.is_convex, learner.seed) as data:
-            model = train(learner.spec, data)
-        return model, data.size, *accuracies([model], share, learner.label)
-
-    models, sizes, on_training = zip(*map_concurrently(fit_share, percents))
-    n_test, on_test = concurrently(test.count, lambda: accuracies(models, test, learner.label))
+    """Training and held-out accuracy of models fitted on growing, nested random shares of the training rows."""
+    rows = mark_test_rows(drop_unlabelled(df, learner.label), keys, seed=learner.seed)
+    draw = uniform_draw(keys, learner.seed, "learning curve")
+    shares = [f"NOT is_test AND {draw} < {sql.literal(percent / 100)}" for percent in percents]
+    models = learner.fit_on_samples(rows, shares)
+    trials = [(model, condition) for model, share in zip(models, shares) for condition in (share, "is_test")]
+    points = [
+        (percent, seen.rows, held_out.rows, seen.share, held_out.share)
+        for percent, (seen, held_out) in zip(percents, batched(accuracies(rows, learner.label, trials), 2))
+    ]
     schema = "train_percent int, n_train bigint, n_test bigint, train_accuracy double, test_accuracy double"
-    return local_table(test.sparkSession, zip(percents, sizes, [n_test] * len(sizes), on_training, on_test), schema)
+    return local_table(df.sparkSession, points, schema)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabkiln.functions import sql
-from tabkiln.functions.numeric import uniform_draw
+from tabkiln.functions.numeric import fingerprint, uniform_draw
 from tabkiln.models.forest import LEAF, Forest, Tree
 from tabkiln.operators.base import FittedStep, Step
 from tabkiln.primitives.batches import map_vectors, to_matrix
@@ -76,11 +76,12 @@ class IsolationForest(Step):
         """Draw one bounded pool from the whole table, deal its rows to the trees, and grow each tree in a task."""
         width, seed = len(self.columns), self.seed
         pool_size = min(n_rows, 2 * self.trees * size + 1000)
-        pool = df.select(_points(self.columns).alias("point")).sample(pool_size / max(n_rows, 1), seed=seed)
+        content = F.expr(fingerprint([sql.filled(name, 0.0) for name in self.columns])).alias("content")
+        pool = df.sample(pool_size / max(n_rows, 1), seed=seed).select(_points(self.columns).alias("point"), content)
         # Numbering equal rows lets each of them be drawn on its own.
-        pool = pool.withColumn("copy", F.row_number().over(Window.partitionBy("point").orderBy(F.lit(0))))
+        pool = pool.withColumn("copy", F.row_number().over(Window.partitionBy("content").orderBy("point")))
         candidates = (
-            pool.selectExpr("point", "xxhash64(point, copy) AS key", f"explode(sequence(1, {self.trees})) AS tree")
+            pool.selectExpr("point", "xxhash64(content, copy) AS key", f"explode(sequence(1, {self.trees})) AS tree")
             .selectExpr("tree", "point", f"{uniform_draw(['key', 'tree'], seed, 'isolation')} AS draw")
             .where(F.col("draw") < (1.5 * size + 50) / max(pool_size, 1))
         )

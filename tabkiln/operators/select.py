@@ -12,7 +12,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tabkiln.functions import sql
-from tabkiln.models.training import LOGISTIC, ModelSpec, TrainingSet, train, training_set
+from tabkiln.models.logistic import Regression, logistic_batch
+from tabkiln.models.training import LOGISTIC, ModelSpec, TrainingSet, train
 from tabkiln.operators.base import FittedStep, Step
 from tabkiln.primitives.batches import local_table
 from tabkiln.primitives.moments import pairwise_correlations
@@ -128,28 +129,49 @@ def _mutual_information(joint: Mapping[tuple[int, int], int]) -> float:
     return math.fsum(n / rows * math.log(n * rows / (per_bin[b] * per_class[c])) for (b, c), n in joint.items())
 
 
-def _standardized_weights(data: TrainingSet, **settings: float) -> np.ndarray:
-    model = train(ModelSpec(LOGISTIC, {"standardize": True, **settings}), data)
-    return np.multiply(model.weights, data.deviations)
-
-
 @dataclass
 class RecursiveSelector(Step):
-    """Refits a logistic regression on standardised columns, each time without the weakest, until `keep` remain."""
+    """Refits a logistic regression on standardised columns, each time without the weakest, until `keep` remain.
+
+    The curvature of one fit predicts the next `lookahead` removals well enough to fit those rounds together.
+    A round only counts if the round before it, once fitted, confirms the removal, so the result is exact.
+    """
 
     columns: Sequence[str]
     label: str
     keep: int = MAX_FEATURES
+    lookahead: int = 10
 
     def _fit(self, df: DataFrame) -> Selection:
-        evidence = {name: [None] for name in self.columns}
-        with training_set(df, self.columns, self.label, shuffle=False) as data:
-            for number in range(1, len(self.columns) - self.keep + 1):
-                # Rounding lets weights that differ only by the solver's error tie, and so go to the earlier column.
-                weakest = data.features[np.abs(_standardized_weights(data)).round(9).argmin()]
-                evidence[weakest] = [number]
-                data = data.without(weakest)
-        return Selection(data.features, evidence, "removed_in_round int")
+        removed = self._removal_order(df) if len(self.columns) > self.keep else []
+        evidence = {name: [removed.index(i) + 1 if i in removed else None] for i, name in enumerate(self.columns)}
+        kept = [name for i, name in enumerate(self.columns) if i not in removed]
+        return Selection(kept, evidence, "removed_in_round int")
+
+    def _removal_order(self, df: DataFrame) -> list[int]:
+        rounds = len(self.columns) - self.keep
+        with logistic_batch(df, self.columns, self.label) as batch:
+            fitted = batch.regression(standardize=True)
+            batch.solve([fitted])
+            removed = [_weakest(fitted, [])]
+            while len(removed) < rounds:
+                expected, ahead = list(removed), [fitted]
+                for _ in range(min(self.lookahead, rounds - len(removed))):
+                    ahead.append(ahead[-1].without(expected[-1]))
+                    expected.append(_weakest(ahead[-1], expected))
+                batch.solve(ahead)
+                for fitted in ahead[1:]:
+                    removed.append(_weakest(fitted, removed))
+                    if removed != expected[: len(removed)]:
+                        break
+        return removed
+
+
+def _weakest(regression: Regression, removed: Sequence[int]) -> int:
+    # Rounding lets weights that differ only by the solver's error tie, and so go to the earlier column.
+    strengths = np.abs(regression.standardized_weights()).round(9)
+    strengths[list(removed)] = np.inf
+    return int(strengths.argmin())
 
 
 @dataclass
@@ -162,7 +184,8 @@ class LassoSelector(Step):
     smallest_weight: float = 1e-5
 
     def _fit(self, df: DataFrame) -> Selection:
-        with training_set(df, self.columns, self.label, shuffle=False) as data:
-            weights = _standardized_weights(data, regParam=self.penalty, elasticNetParam=1.0).tolist()
+        data = TrainingSet.of(df, self.columns, self.label)
+        spec = ModelSpec(LOGISTIC, {"standardize": True, "regParam": self.penalty, "elasticNetParam": 1.0})
+        weights = np.multiply(train(spec, data).weights, data.deviations).tolist()
         kept = [name for name, weight in zip(self.columns, weights) if abs(weight) > self.smallest_weight]
         return Selection(kept, {name: [weight] for name, weight in zip(self.columns, weights)}, "weight double")

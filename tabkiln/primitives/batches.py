@@ -63,3 +63,13 @@ def sum_over_batches(
 
     partials = df.select(vector.alias("vector")).mapInArrow(sum_partition, "entry int, total double")
     return partials.groupBy("entry").agg(F.sum("total").alias("total"))
+
+
+def total_over_batches(
+    df: DataFrame, vector: Column, width: int, statistic: Callable[[np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """The same sum as an array of the statistic's own shape."""
+    totals = sum_over_batches(df, vector, width, statistic).toArrow()
+    result = np.zeros(statistic(np.empty((0, width))).shape)
+    result.flat[totals["entry"].to_numpy()] = totals["total"].to_numpy()
+    return result

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabkiln.functions import sql
-from tabkiln.primitives.batches import sum_over_batches
+from tabkiln.primitives.batches import total_over_batches
 from tabkiln.primitives.summaries import Summary
 
 # A spread this small next to the sum of squares it was derived from is rounding error, not variation.
@@ -25,10 +25,7 @@ def _sum_centred(
     """The table-wide sum of a statistic of the centred columns, in which missing values are NaN."""
     means = np.array([summary.mean or 0.0 for summary in summaries.values()])
     vector = F.expr(sql.array(f"CAST({sql.ident(name)} AS DOUBLE)" for name in summaries))
-    totals = sum_over_batches(df, vector, len(means), lambda batch: statistic(batch - means)).toArrow()
-    result = statistic(np.empty((0, len(means))))
-    result.flat[totals["entry"].to_numpy()] = totals["total"].to_numpy()
-    return result
+    return total_over_batches(df, vector, len(means), lambda batch: statistic(batch - means))
 
 
 def covariance_matrix(df: DataFrame, summaries: Mapping[str, Summary]) -> np.ndarray:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabkiln.functions import sql
-from tabkiln.functions.numeric import uniform_draw
+from tabkiln.functions.numeric import fingerprint, uniform_draw
 
 SMALLEST_PARTITION_CELLS = 20_000
 LARGEST_PARTITION_CELLS = 20_000_000
@@ -32,22 +32,22 @@ def partitions_for(cells: int) -> int:
 
 
 def shuffle_rows(df: DataFrame, partitions: int, seed: int) -> DataFrame:
-    """All rows in a random arrangement that is the same for any order or partitioning of the input.
+    """All rows of a numeric table in a random arrangement that ignores the input's order and partitioning.
 
     Seeded algorithms draw by partition and position, so this makes them repeatable and lets a lost partition
     be rebuilt exactly. Equal rows are counted, dealt out in pieces and numbered, which scatters even a huge
     group of copies evenly.
     """
     columns = [sql.ident(name) for name in df.columns]
-    content = f"{sql.literal(seed)}, {', '.join(columns)}"
+    content = f"xxhash64({sql.literal(seed)}, {fingerprint(list(map(sql.number, df.columns)))}) AS _content"
     pieces = 8 * partitions
     return (
         df.groupBy(*columns)
         .agg(F.count("*").alias("_copies"))
-        .selectExpr("*", f"explode(sequence(1L, least(_copies, {pieces}L))) AS _piece")
-        .repartition(partitions, F.expr(f"xxhash64({content}, _piece)"))
-        .selectExpr(*columns, f"explode(sequence(_piece, _copies, {pieces}L)) AS _copy")
-        .selectExpr(*columns, f"xxhash64(_copy, {content}) AS _order")
-        .sortWithinPartitions("_order")
+        .selectExpr("*", content, f"explode(sequence(1L, least(_copies, {pieces}L))) AS _piece")
+        .repartition(partitions, "_content", "_piece")
+        .selectExpr("*", f"explode(sequence(_piece, _copies, {pieces}L)) AS _copy")
+        .selectExpr(*columns, "xxhash64(_content, _copy) AS _order")
+        .sortWithinPartitions("_order", *columns)
         .drop("_order")
     )

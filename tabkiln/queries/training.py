@@ -19,17 +19,20 @@ from tabkiln.models.ensembles import (
     probability_column,
 )
 from tabkiln.models.scorers import predicted_class
-from tabkiln.models.training import LOGISTIC, Learner, ModelSpec, train, training_set
+from tabkiln.models.training import LOGISTIC, Learner, ModelSpec
 from tabkiln.operators import split
 from tabkiln.operators.base import Chain
 from tabkiln.operators.convert import drop_unlabelled
 from tabkiln.operators.derive import CalendarParts, GroupStatistics
 from tabkiln.operators.encode import FrequencyEncoder, OneHotEncoder
+from tabkiln.operators.impute import Imputer
+from tabkiln.operators.scale import Scaler
 from tabkiln.plans.config import Config
 from tabkiln.plans.explanations import write_failures
 from tabkiln.plans.text_model import TextClassifierLearner
 from tabkiln.plans.workflow import model_specs
 from tabkiln.primitives.batches import local_table
+from tabkiln.primitives.summaries import few_classes
 from tabkiln.queries.tables import (
     ACCOUNT_FEATURES,
     ACCOUNTS,
@@ -48,9 +51,8 @@ from tabkiln.runtime import new_folder, spread
 from tabkiln.sources.files import write_table
 from tabkiln.sources.store import save_model
 
-STANDARDIZED_LOGISTIC = ModelSpec(LOGISTIC, {"standardize": True})
-
-FOREST_GRID = Config({"model": {"hyperparameter_tuning": {"grids": {"random_forest": {"maxDepth": [3, 8], "numTrees": [10, 30]}}}}})
+FOREST_GRID = {"maxDepth": [3, 8], "numTrees": [10, 30]}
+FOREST_TUNING = Config({"model": {"hyperparameter_tuning": {"grids": {"random_forest": FOREST_GRID}}}})
 
 CUSTOM_MODELS = [
     {"name": "decision_tree", "type": "pyspark.ml.classification.DecisionTreeClassifier", "params": {"maxDepth": 6}},
@@ -72,10 +74,9 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_logistic_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The coefficients of a regularised logistic regression on the samples, if both classes occur. It is saved."""
-    with training_set(labelled_samples(spark, data_dir), SAMPLE_FEATURES, "target", shuffle=False) as data:
-        model = train(ModelSpec(LOGISTIC), data)
-    terms = []
-    if data.labels.variance:
+    samples, terms = labelled_samples(spark, data_dir), []
+    if len(few_classes(samples, "target")) == 2:
+        model = Learner(ModelSpec(LOGISTIC), SAMPLE_FEATURES, "target").fit(samples)
         save_model(model, output_dir or new_folder(spark, "logistic"))
         terms = [*zip(model.features, model.weights), ("intercept", model.intercept)]
     return local_table(spark, terms, "term string, coefficient double")
@@ -151,7 +152,7 @@ def train_custom_estimator(spark: SparkSession, data_dir: str, output_dir: str |
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled account's out-of-fold default probability, with the accuracy per fold and overall."""
-    learner = Learner(STANDARDIZED_LOGISTIC, ACCOUNT_FEATURES, DEFAULTED)
+    learner = Learner(ModelSpec(LOGISTIC, {"standardize": True}), ACCOUNT_FEATURES, DEFAULTED)
     result = validation.cross_validate(learner, load(spark, data_dir, ACCOUNTS), ["account_id"])
     return result.scores.selectExpr(
         "account_id",
@@ -165,13 +166,12 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a logistic regression's accuracy on the samples changes with the amount of training data."""
-    samples = split.mark_test_rows(labelled_samples(spark, data_dir), ["sample_id"])
     learner = Learner(ModelSpec(LOGISTIC), SAMPLE_FEATURES, "target")
-    return validation.learning_curve(learner, samples.where("NOT is_test"), samples.where("is_test"), ["sample_id"])
+    return validation.learning_curve(learner, labelled_samples(spark, data_dir), ["sample_id"])
 
 
 def grid_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = FOREST_GRID
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = FOREST_TUNING
 ) -> DataFrame:
     """Five-fold accuracies of forests of each configured size and depth. The best is refitted and saved."""
     learner = Learner(ModelSpec("random_forest"), SAMPLE_FEATURES, "target")
@@ -207,8 +207,11 @@ def budgeted_search(spark: SparkSession, data_dir: str, output_dir: str | None =
 def bag_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default probabilities of each labelled account from ten bootstrap logistic regressions, and their mean."""
     accounts = split.mark_test_rows(drop_unlabelled(load(spark, data_dir, ACCOUNTS), DEFAULTED), ["account_id"])
-    bag = Bagging(STANDARDIZED_LOGISTIC, ACCOUNT_FEATURES, DEFAULTED).fit(accounts.where("NOT is_test"))
-    return bag.score_each(accounts).select(
+    with Chain(accounts.where("NOT is_test")) as chain:
+        chain.add(Imputer(mean=ACCOUNT_FEATURES, fallback=0.0))
+        chain.add(Scaler(ACCOUNT_FEATURES))
+        bag = Bagging(ModelSpec(LOGISTIC), ACCOUNT_FEATURES, DEFAULTED, ["account_id"]).fit(chain.data)
+    return bag.score_each(chain.model.transform(accounts)).select(
         "account_id",
         F.col(DEFAULTED).alias("actual"),
         "is_test",
