@@ -29,7 +29,7 @@ class _Sweeps(OneFeatureProbe):
     schema = "position int, point_no int, grid_value double, total double, scored bigint"
 
     def replacements(self, x: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        return ((feature, np.tile(grid, (len(x), 1))) for feature, grid in self.grids.items())
+        return ((feature, grid[None, :]) for feature, grid in self.grids.items())
 
     def digest(self, carried: pa.Array, scores: np.ndarray) -> dict[str, np.ndarray]:
         sizes = list(map(len, self.grids.values()))

@@ -70,7 +70,8 @@ class Probe(ABC):
 
         numbered = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
         carried_type = rows.schema["carried"].dataType.simpleString()
-        copies = numbered.mapInArrow(alter_partition, f"_row bigint, _carried {carried_type}, _copy bigint, _x array<double>")
+        copy_schema = f"_row bigint, _carried {carried_type}, _copy bigint, _x array<double>"
+        copies = numbered.mapInArrow(alter_partition, copy_schema)
         named = sql.with_columns(copies, {name: f"_x[{i}]" for i, name in enumerate(model.features)})
         in_order = F.sort_array(F.collect_list(F.struct("_copy", "_score")))["_score"]
         regrouped = model.score(named, "_score").groupBy("_row", "_carried").agg(in_order.alias("scores"))
@@ -82,7 +83,7 @@ class OneFeatureProbe(Probe):
 
     @abstractmethod
     def replacements(self, x: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Pairs of a feature and a matrix with one column of new values for each copy."""
+        """Pairs of a feature and a matrix with a column of new values for each copy. A single row holds for all."""
 
     def altered(self, x: np.ndarray) -> Iterator[np.ndarray]:
         for feature, values in self.replacements(x):

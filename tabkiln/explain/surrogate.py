@@ -15,7 +15,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabkiln.functions import sql
 from tabkiln.models.scorers import Scorer
@@ -30,7 +29,7 @@ KERNEL_WIDTH_FACTOR = 0.75
 RIDGE_PENALTY = 1.0
 
 BINS = len(QUARTILES) + 1
-CELLS_PER_CHUNK = 2**21
+CELLS_PER_CHUNK = 2**22
 
 
 @dataclass
@@ -46,7 +45,7 @@ class _Neighbourhood:
         return (x[:, :, None] > self.quartiles).sum(axis=2) + BINS * np.arange(x.shape[1])
 
     def _indicators(self, x: np.ndarray) -> np.ndarray:
-        indicators = np.zeros((len(x), BINS * x.shape[1]))
+        indicators = np.zeros((len(x), BINS * x.shape[1]), np.float32)
         np.put_along_axis(indicators, self._bins(x), 1.0, axis=1)
         return indicators
 
@@ -60,8 +59,8 @@ class _Neighbourhood:
     def _fit(self, x: np.ndarray, drawn: np.ndarray) -> np.ndarray:
         """Weighted ridge regressions with a free intercept, one per row of `x`."""
         width, bins = x.shape[1], self._bins(x)
-        mismatches = width - self._indicators(x) @ drawn[:, :-1].T
-        closeness = np.exp(-mismatches / (2 * KERNEL_WIDTH_FACTOR**2 * width))
+        matches = (self._indicators(x) @ drawn[:, :-1].T.astype(np.float32)).astype(np.min_scalar_type(width))
+        closeness = np.exp(-np.arange(width, -1, -1) / (2 * KERNEL_WIDTH_FACTOR**2 * width))
 
         # Row j of a normal matrix only involves the draws in the explained row's bin of feature j, so explained
         # rows that share this bin share one matrix product. The matrix is symmetric, so half of it is enough.
@@ -69,13 +68,14 @@ class _Neighbourhood:
         for column in np.unique(bins):
             j = column // BINS
             rows, draws = np.flatnonzero(bins[:, j] == column), np.flatnonzero(drawn[:, column])
-            sums = closeness[rows].take(draws, axis=1) @ drawn[draws, BINS * j :]
+            sums = closeness.take(matches[rows].take(draws, axis=1)) @ drawn[draws, BINS * j :]
             normal[rows, j, j:] = normal[rows, j:, j] = np.take_along_axis(sums, bins[rows, j:] - BINS * j, axis=1)
             with_score[rows, j] = sums[:, -1]
 
-        matched, total = normal.diagonal(axis1=1, axis2=2), closeness.sum(axis=1, keepdims=True)
+        matched = normal.diagonal(axis1=1, axis2=2)
+        total, score_total = np.hsplit(closeness.take(matches) @ np.c_[np.ones(len(drawn)), self.scores], 2)
         centred = normal - matched[:, :, None] * (matched / total)[:, None, :] + RIDGE_PENALTY * np.eye(width)
-        targets = with_score - matched * (closeness @ self.scores)[:, None] / total
+        targets = with_score - matched * score_total / total
         return np.linalg.solve(centred, targets[:, :, None])[:, :, 0]
 
 
@@ -115,7 +115,7 @@ def local_surrogates(
     weights = map_vectors(model.vector(), len(model.features), neighbourhood.surrogate_weights, "array<double>")
     fitted = (df if explained is None else explained).select(sql.col(id_col), weights.alias("weights"))
     by_strength = "sort_array(transform(weights, (weight, position) -> struct(-abs(weight), position, weight)))"
-    ranked = fitted.select(sql.col(id_col), F.expr(f"posexplode_outer(slice({by_strength}, 1, {listed})) AS (place, term)"))
+    ranked = fitted.selectExpr("*", f"posexplode_outer(slice({by_strength}, 1, {listed})) AS (place, term)")
     return ranked.selectExpr(
         sql.ident(id_col),
         "place + 1 AS feature_rank",

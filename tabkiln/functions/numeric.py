@@ -41,10 +41,10 @@ def bootstrap_count(keys: Sequence[str], seed: int, purpose: str) -> str:
     return f"CASE {cases} ELSE {MOST_DRAWS} END"
 
 
-def fingerprint(numbers: Sequence[str]) -> str:
-    """A hash of numbers that ignores their last digits, in which a computed mean may differ from run to run."""
+def fingerprint(numbers: str) -> str:
+    """A hash of an array that ignores the last digits, in which a computed mean may differ from run to run."""
     # The offset moves zero, where even a float would keep every digit of a rounding error.
-    return f"xxhash64({', '.join(f'coalesce(CAST({value} + 0.00123D AS FLOAT), 0F)' for value in numbers)})"
+    return f"xxhash64(transform({numbers}, v -> coalesce(CAST(v + 0.00123D AS FLOAT), 0F)))"
 
 
 def sigmoid(margin: str) -> str:

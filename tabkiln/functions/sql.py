@@ -54,6 +54,16 @@ def total(terms: Sequence[str]) -> str:
     return f"({total(terms[:middle])} + {total(terms[middle:])})"
 
 
+def wide(value: str) -> str:
+    """The same double, marked as part of a projection with a great deal of arithmetic.
+
+    Spark fuses a whole stage into one JVM method, and the JVM only interprets a method of over 8,000 bytes, which
+    is several times slower. A higher-order function keeps its projection out of the fused method, so that Spark
+    compiles it in small pieces instead.
+    """
+    return f"({value}) * aggregate(array(1D), 1D, (one, also_one) -> one)"
+
+
 def number(name: str) -> str:
     """A numeric or boolean column as a double, with null for NaN."""
     return f"nanvl(CAST({ident(name)} AS DOUBLE), NULL)"
@@ -61,7 +71,7 @@ def number(name: str) -> str:
 
 def filled(name: str, fill: float | None) -> str:
     """A numeric column as a double, with `fill` for null and NaN."""
-    return f"coalesce({number(name)}, {literal(fill)})"
+    return f"nanvl(coalesce(CAST({ident(name)} AS DOUBLE), {literal(fill)}), {literal(fill)})"
 
 
 def present(df: DataFrame, name: str) -> str:

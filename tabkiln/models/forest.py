@@ -32,17 +32,17 @@ class Tree(NamedTuple):
 class Forest:
     """The nodes of all trees end to end. The output is `offset` plus the summed leaf values over `divisor`.
 
-    Both children of a leaf are the leaf itself, and `height` is the longest way down from a node.
+    Both children of a leaf are the leaf itself, so `depth` steps take any row to its leaf.
     """
 
     roots: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
     children: np.ndarray
-    height: np.ndarray
     value: np.ndarray
     cover: np.ndarray
     impurity: np.ndarray
+    depth: int
     averaged: bool
     offset: float
 
@@ -57,25 +57,25 @@ class Forest:
         is_split = feature != LEAF
         children = np.column_stack([joined("left", np.int64), joined("right", np.int64)])
         children = np.where(is_split[:, None], children + np.repeat(roots, sizes)[:, None], np.c_[: len(feature)])
-        height = np.zeros(len(feature), np.int64)
-        while (height != (taller := (height[children].max(axis=1) + 1) * is_split)).any():
-            height = taller
+        depth, level = 0, roots
+        while is_split[level].any():
+            depth, level = depth + 1, children[level[is_split[level]]].ravel()
         threshold, value, cover, impurity = (joined(p, float) for p in ("threshold", "value", "cover", "impurity"))
-        return cls(roots, feature, threshold, children, height, value, cover, impurity, averaged, offset)
+        return cls(roots, feature, threshold, children, value, cover, impurity, depth, averaged, offset)
 
     @property
     def divisor(self) -> int:
         return max(len(self.roots), 1) if self.averaged else 1
 
     def _child(self, node: np.ndarray, tested: np.ndarray) -> np.ndarray:
-        return self.children.ravel()[2 * node + (tested > self.threshold[node])]
+        return self.children.take(2 * node + (tested > self.threshold.take(node)))
 
     def _paths(self, x: np.ndarray) -> list[np.ndarray]:
         """The node that each row has reached in each tree, level by level down to the leaves."""
-        cells, row_start = x.ravel(), np.c_[: len(x)] * x.shape[1]
+        row_start = np.c_[: len(x)] * x.shape[1]
         levels = [np.tile(self.roots, (len(x), 1))]
-        for _ in range(self.height[self.roots].max(initial=0)):
-            levels.append(self._child(levels[-1], cells[row_start + self.feature[levels[-1]]]))
+        for _ in range(self.depth):
+            levels.append(self._child(levels[-1], x.take(row_start + self.feature.take(levels[-1]))))
         return levels
 
     def predict(self, x: np.ndarray) -> np.ndarray:
@@ -87,37 +87,56 @@ class Forest:
     def predict_replaced(self, x: np.ndarray, replacements: Iterable[tuple[int, np.ndarray]]) -> np.ndarray:
         """Outputs when one feature at a time takes other values: a column per column of each value matrix.
 
-        A tree's answer can only change below the first node on a row's path that tests the feature, so only
-        those stretches are walked again.
+        A matrix has a row per row of `x`, or a single row that holds for all. A tree's answer can only change
+        below the first node on a row's path that tests the feature, so only those stretches are walked again.
         """
-        paths = np.stack(self._paths(x))
-        tested, leaf_values = self.feature[paths], self.value[paths[-1]]
+        paths = np.stack(self._paths(x), axis=2)
+        tested, leaf_values = self.feature.astype(np.int32).take(paths), self.value.take(paths[:, :, -1])
+        unchanged = leaf_values.sum(axis=1)
         outputs = []
         for feature, values in replacements:
-            meets = tested == feature
-            affected = meets.any(axis=0)
-            rows, trees = np.nonzero(affected)
-            starts = paths[meets[:, rows, trees].argmax(axis=0), rows, trees]
-            unaffected = np.where(affected, 0.0, leaf_values).sum(axis=1, keepdims=True)
-            outputs.append(unaffected + self._walk_again(x, feature, values, rows, starts))
+            steps = np.flatnonzero(tested == feature)
+            first_steps = steps[np.diff(steps // paths.shape[2], prepend=-1) > 0]
+            walks = first_steps // paths.shape[2]
+            rows = walks // max(len(self.roots), 1)
+            unaffected = unchanged - np.bincount(rows, leaf_values.take(walks), len(x))
+            order = values.argsort(axis=1)
+            sums = self._walk_again(x, feature, np.take_along_axis(values, order, 1), rows, paths.take(first_steps))
+            outputs.append(unaffected[:, None] + np.take_along_axis(sums, order.argsort(axis=1), 1))
         return self.offset + np.hstack(outputs) / self.divisor
 
     def _walk_again(
-        self, x: np.ndarray, feature: int, values: np.ndarray, rows: np.ndarray, starts: np.ndarray
+        self, x: np.ndarray, feature: int, values: np.ndarray, row: np.ndarray, node: np.ndarray
     ) -> np.ndarray:
-        """Per row and replacement value, the summed leaf values reached from the row's start nodes."""
-        sums, cells, heights = np.zeros(values.shape), x.ravel(), self.height[starts]
-        for height in np.unique(heights):
-            walks = np.flatnonzero(heights == height)
-            for part in chunks(len(walks), WALKS_PER_CHUNK // values.shape[1]):
-                row, node = rows[walks[part]], starts[walks[part], None]
-                forced, row_start = values[row], row[:, None] * x.shape[1]
-                for _ in range(height):
-                    split = self.feature[node]
-                    node = self._child(node, np.where(split == feature, forced, cells[row_start + split]))
-                distinct_rows, first = np.unique(row, return_index=True)
-                sums[distinct_rows] += np.add.reduceat(self.value[node], first)
-        return sums
+        """Per row and replacement value, the summed leaf values reached from the row's start nodes.
+
+        The values are sorted, so they travel down as ranges, which split wherever the feature is tested. A leaf
+        adds its value at the start of its range and takes it off at the end, and a running sum does the rest.
+        """
+        count = values.shape[1]
+        changes = np.zeros(len(x) * (count + 1))
+        start, end = np.zeros(len(row), np.int64), np.full(len(row), count)
+        while len(row):
+            split = self.feature.take(node)
+            leaf, fork = np.flatnonzero(split == LEAF), np.flatnonzero(split == feature)
+            other = np.flatnonzero((split != LEAF) & (split != feature))
+            for edge, sign in ((start, 1), (end, -1)):
+                cells = row[leaf] * (count + 1) + edge[leaf]
+                changes += np.bincount(cells, sign * self.value[node[leaf]], len(changes))
+
+            limits = self.threshold[node[fork]]
+            if len(values) == 1:
+                cut = np.searchsorted(values[0], limits, side="right")
+            else:
+                cut = (values.T.take(row[fork], axis=1) <= limits).sum(axis=0)
+            cut = np.clip(cut, start[fork], end[fork])
+            followed = self._child(node[other], x.take(row[other] * x.shape[1] + split[other]))
+            node = np.concatenate([followed, *self.children.take(node[fork], axis=0).T])
+            row = np.concatenate([row[other], row[fork], row[fork]])
+            start, end = np.concatenate([start[other], start[fork], cut]), np.concatenate([end[other], cut, end[fork]])
+            occupied = np.flatnonzero(start < end)
+            row, node, start, end = (part.take(occupied) for part in (row, node, start, end))
+        return changes.reshape(len(x), count + 1).cumsum(axis=1)[:, :-1]
 
     def importances(self, width: int) -> np.ndarray:
         """Each feature's share of the impurity decrease. Averaged trees count equally, boosted ones by their gain."""

@@ -66,7 +66,8 @@ def weighted_metrics(df: DataFrame, actual: str, predicted: str, by: Sequence[st
     """Accuracy, and precision, recall and F1 weighted by each class's actual rows, for any number of classes."""
     groups = list(map(sql.ident, by))
     truth, guess = sql.ident(actual), sql.ident(predicted)
-    mentions = df.selectExpr(*groups, f"{truth} = {guess} AS hit", f"posexplode(array({truth}, {guess})) AS (side, class)")
+    both_sides = f"posexplode(array({truth}, {guess})) AS (side, class)"
+    mentions = df.selectExpr(*groups, f"{truth} = {guess} AS hit", both_sides)
     per_class = mentions.groupBy(*groups, "class").agg(
         F.expr("count_if(side = 0 AND hit) AS hits"),
         F.expr("count_if(side = 0 AND NOT hit) AS misses"),

@@ -102,7 +102,7 @@ class LinearScorer(Scorer):
 
     def score(self, df: DataFrame, output: str) -> DataFrame:
         terms = [f"{value} * {sql.literal(weight)}" for value, weight in zip(self.inputs(), self.weights)]
-        margin = sql.total([sql.literal(self.intercept), *terms])
+        margin = sql.wide(sql.total([sql.literal(self.intercept), *terms]))
         return sql.with_columns(df, {output: sigmoid(margin) if self.classifies else margin})
 
     def kernel(self) -> Kernel:

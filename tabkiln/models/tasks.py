@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Transformer
 from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,12 +15,14 @@ from tabkiln.functions import sql
 from tabkiln.functions.kinds import kinds
 from tabkiln.models.metrics import regression_metrics, weighted_metrics
 from tabkiln.models.scorers import Scorer, predicted_class
-from tabkiln.models.training import Learner, ModelSpec, TrainingSet, arranged, train
+from tabkiln.models.training import Learner, ModelSpec, TrainingSet, train
 from tabkiln.operators.base import FittedStep, check_choice
 from tabkiln.operators.cluster import Clusterer, Clusters
 from tabkiln.operators.convert import drop_unlabelled
 from tabkiln.primitives.batches import local_table
+from tabkiln.primitives.sampling import shuffle_rows
 from tabkiln.primitives.summaries import class_index, distinct_up_to, few_classes
+from tabkiln.runtime import DEFAULT_SEED
 
 TASKS = ("classification", "regression", "clustering")
 MAX_NUMERIC_CLASSES = 10
@@ -75,8 +78,9 @@ def train_for_task(
 
 def _train_classifier(df: DataFrame, features: Sequence[str], label: str) -> ClassPredictor:
     classes = few_classes(df, label)
-    with arranged(sql.with_columns(df, {label: class_index(df, label, classes)}), [label, *features]) as rows:
-        model = train(ModelSpec("random_forest"), TrainingSet.of(rows, features, label), classes=max(len(classes), 2))
+    coded = sql.with_columns(df, {label: class_index(df, label, classes)})
+    data = TrainingSet.of(shuffle_rows(coded, [label, *features], DEFAULT_SEED), features, label)
+    model = train(ModelSpec("random_forest"), data, classes=max(len(classes), 2))
     return ClassPredictor(model, classes, df.schema[label].dataType.simpleString())
 
 
@@ -85,6 +89,7 @@ def _cluster_metrics(clusters: Clusters, df: DataFrame) -> DataFrame:
     nearest = f"array_min({sql.array(clusters.distance_columns())})"
     assigned = clusters.transform(df).selectExpr(f"{point} AS features", "prediction", f"{nearest} AS distance")
     occupied, spread = assigned.selectExpr("count(DISTINCT prediction)", "avg(distance * distance)").first()
-    silhouette = ClusteringEvaluator().evaluate(assigned) if occupied > 1 else None
+    vectors = assigned.withColumn("features", array_to_vector("features"))
+    silhouette = ClusteringEvaluator().evaluate(vectors) if occupied > 1 else None
     schema = "n_clusters int, mean_squared_distance double, silhouette double"
     return local_table(df.sparkSession, [(len(clusters.centres), spread, silhouette)], schema)

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from itertools import compress
 from operator import not_
@@ -22,9 +21,9 @@ from tabkiln.models import logistic
 from tabkiln.models.scorers import MLLIB_COLUMNS, LinearScorer, MllibScorer, Scorer
 from tabkiln.operators.base import Step, check_choice
 from tabkiln.operators.convert import drop_unlabelled
-from tabkiln.primitives.sampling import partitions_for, shuffle_rows
+from tabkiln.primitives.sampling import shuffle_rows
 from tabkiln.primitives.summaries import Summary, summarise
-from tabkiln.runtime import DEFAULT_SEED, cached, concurrently, map_concurrently, shared_folder
+from tabkiln.runtime import DEFAULT_SEED, concurrently, map_concurrently, shared_folder
 from tabkiln.sources.store import class_named
 
 LOGISTIC = "logistic_regression"
@@ -101,17 +100,6 @@ class TrainingSet:
         )
 
 
-@contextmanager
-def arranged(df: DataFrame, columns: Sequence[str], seed: int = DEFAULT_SEED) -> Iterator[DataFrame]:
-    """Cache some columns in a repeatable random arrangement.
-
-    Without it, MLlib's seeded sampling would give another model whenever the input is stored differently.
-    """
-    rows = sql.select(df, columns)
-    with cached(shuffle_rows(rows, partitions_for(rows.count() * len(columns)), seed)) as shuffled:
-        yield shuffled
-
-
 def train(spec: ModelSpec, data: TrainingSet, seed: int = DEFAULT_SEED, classes: int = 2) -> Scorer:
     """Fit one model with MLlib. A classifier's labels must be whole numbers from 0 to `classes` - 1.
 
@@ -175,7 +163,7 @@ def try_many(
     """Train models on samples of the labelled rows. Each gives its model, or the error that stopped it.
 
     Missing features take their mean within the sample. Plain logistic regressions share their passes over the
-    table, and all other models are fitted side by side from one cached copy of it.
+    table, and all other models are fitted side by side from one shuffled copy of it.
     """
     narrow = len(features) <= logistic.MAX_FEATURES
     batched = [narrow and spec.is_logistic and spec.settings.keys() <= {"C", "standardize"} for spec, _ in fits]
@@ -215,10 +203,12 @@ def _fit_apart(df: DataFrame, features: Sequence[str], label: str, fits: Sequenc
     if not fits:
         return []
     counts = {sample: f"_count{i}" for i, sample in enumerate(dict.fromkeys(fit.sample for fit in fits))}
-    counted = sql.with_columns(df, {count: f"CAST({sample} AS INT)" for sample, count in counts.items()})
+    counted = sql.with_columns(df, {count: sample for sample, count in counts.items()})
+    rows = shuffle_rows(counted, [label, *features, *counts.values()], seed)
 
     def training_set(count: str) -> TrainingSet:
-        return TrainingSet.of(rows.selectExpr("*", f"explode(array_repeat(0, {count})) AS _repeat"), features, label)
+        repeated = rows.selectExpr("*", f"explode(array_repeat(0, CAST({count} AS INT))) AS _repeat")
+        return TrainingSet.of(repeated, features, label)
 
     def attempt(fit: Fit) -> Outcome:
         try:
@@ -226,9 +216,8 @@ def _fit_apart(df: DataFrame, features: Sequence[str], label: str, fits: Sequenc
         except Exception as error:
             return error
 
-    with arranged(counted, [label, *features, *counts.values()], seed) as rows:
-        training_sets = dict(zip(counts, map_concurrently(training_set, counts.values())))
-        return map_concurrently(attempt, fits)
+    training_sets = dict(zip(counts, map_concurrently(training_set, counts.values())))
+    return map_concurrently(attempt, fits)
 
 
 @dataclass

@@ -88,6 +88,11 @@ class Chain(ExitStack):
         self.data = fitted.transform(self.data)
         return fitted
 
+    def add_applied(self, fitted: Transformer, output: DataFrame) -> None:
+        """Add a step whose output for `data` has already been computed."""
+        self.stages.append(fitted)
+        self.data = output
+
     def cache(self) -> None:
         """Spare the remaining fits from repeating a costly step."""
         self.data = self.enter_context(cached(self.data))

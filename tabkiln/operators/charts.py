@@ -77,7 +77,7 @@ def density_curves(df: DataFrame, summaries: Summaries, points: int = DENSITY_PO
     counts = np.array([summary.count for summary in varying.values()], float)
     bandwidths = np.array([summary.sample_std for summary in varying.values()]) * counts**-0.2
     starts = np.array([summary.low for summary in varying.values()]) - 3 * bandwidths
-    steps = (np.array([summary.high for summary in varying.values()]) + 3 * bandwidths - starts) / (points - 1)
+    steps = (np.array([summary.high - summary.low for summary in varying.values()]) + 6 * bandwidths) / (points - 1)
 
     def kernel_sums(batch: np.ndarray) -> np.ndarray:
         places, widths = (batch - starts) / steps, bandwidths / steps

@@ -105,7 +105,8 @@ class Monomials(FittedStep):
     def _transform(self, df: DataFrame) -> DataFrame:
         products = list(map(_product, self._terms()))
         if self.array_col:
-            return _with_factors(df, self.columns, {self.array_col: sql.array(products)}).drop(*self.columns)
+            terms = sql.array([*map(sql.wide, products[:1]), *products[1:]])
+            return _with_factors(df, self.columns, {self.array_col: terms}).drop(*self.columns)
         return _with_factors(df, self.columns, dict(zip(self.term_names(), products)))
 
     def effects(self) -> dict[str, str]:
@@ -158,7 +159,7 @@ class RowStatistics(FittedStep):
         return sql.with_columns(
             df,
             {
-                "row_std": f"IF(n_values > 1, sqrt({squares} / (n_values - 1)), NULL)",
+                "row_std": sql.wide(f"IF(n_values > 1, sqrt({squares} / (n_values - 1)), NULL)"),
                 "row_min": f"array_min({sql.array(values)})",
                 "row_max": f"array_max({sql.array(values)})",
             },

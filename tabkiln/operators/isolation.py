@@ -17,7 +17,10 @@ from tabkiln.models.forest import LEAF, Forest, Tree
 from tabkiln.operators.base import FittedStep, Step
 from tabkiln.primitives.batches import map_vectors, to_matrix
 from tabkiln.primitives.quantiles import medians, quantiles
-from tabkiln.runtime import DEFAULT_SEED, cached, concurrently
+from tabkiln.runtime import DEFAULT_SEED, cached, concurrently, materialize
+
+SCORE = "anomaly_score"
+FLAG = "is_anomaly"
 
 TREE_SCHEMA = (
     "tree int, feature array<bigint>, threshold array<double>, left array<bigint>, right array<bigint>, "
@@ -65,19 +68,32 @@ class IsolationForest(Step):
     seed: int = DEFAULT_SEED
 
     def _fit(self, df: DataFrame) -> AnomalyScores:
+        detector = self._without_threshold(df)
+        with cached(df.select(detector.score().alias(SCORE))) as scores:
+            return self._calibrated(detector, scores)
+
+    def fit_and_flag(self, df: DataFrame, carried: Sequence[str] | None = None) -> tuple[AnomalyScores, DataFrame]:
+        """The fitted detector, and the training rows (or their `carried` columns) scored only once and stored."""
+        detector = self._without_threshold(df)
+        scored = materialize(df.select(*map(sql.col, carried or df.columns), detector.score().alias(SCORE)))
+        detector = self._calibrated(detector, scored)
+        return detector, scored.withColumn(FLAG, F.col(SCORE) > detector.threshold)
+
+    def _without_threshold(self, df: DataFrame) -> AnomalyScores:
         n_rows = df.count()
         size = min(self.rows_per_tree, n_rows)
-        model = AnomalyScores(list(self.columns), self._grow(df, n_rows, size), size, threshold=1.0)
-        with cached(df.select(model.score().alias("score"))) as scores:
-            (threshold,) = quantiles(scores, ["score"], [1 - self.contamination])["score"]
-        return model if threshold is None else replace(model, threshold=threshold)
+        return AnomalyScores(list(self.columns), self._grow(df, n_rows, size), size, threshold=1.0)
+
+    def _calibrated(self, detector: AnomalyScores, scored: DataFrame) -> AnomalyScores:
+        (threshold,) = quantiles(scored, [SCORE], [1 - self.contamination])[SCORE]
+        return detector if threshold is None else replace(detector, threshold=threshold)
 
     def _grow(self, df: DataFrame, n_rows: int, size: int) -> Forest:
         """Draw one bounded pool from the whole table, deal its rows to the trees, and grow each tree in a task."""
         width, seed = len(self.columns), self.seed
         pool_size = min(n_rows, 2 * self.trees * size + 1000)
-        content = F.expr(fingerprint([sql.filled(name, 0.0) for name in self.columns])).alias("content")
-        pool = df.sample(pool_size / max(n_rows, 1), seed=seed).select(_points(self.columns).alias("point"), content)
+        pool = df.sample(pool_size / max(n_rows, 1), seed=seed).select(_points(self.columns).alias("point"))
+        pool = pool.withColumn("content", F.expr(fingerprint("point")))
         # Numbering equal rows lets each of them be drawn on its own.
         pool = pool.withColumn("copy", F.row_number().over(Window.partitionBy("content").orderBy("point")))
         candidates = (
@@ -98,7 +114,7 @@ class IsolationForest(Step):
 
 @dataclass
 class AnomalyScores(FittedStep):
-    """Appends `score`, in (0, 1] and higher for more unusual rows, and `is_outlier` for scores over the threshold."""
+    """Appends `anomaly_score`, in (0, 1] and higher for more unusual rows, and `is_anomaly` above the threshold."""
 
     columns: list[str]
     forest: Forest
@@ -109,26 +125,34 @@ class AnomalyScores(FittedStep):
         path_length = map_vectors(_points(self.columns), len(self.columns), self.forest.predict, "double")
         return F.pow(2.0, -path_length / (average_path_length(self.rows_per_tree) or 1.0))
 
-    def is_outlier(self) -> Column:
-        return self.score() > self.threshold
-
     def drop_outliers(self, df: DataFrame) -> DataFrame:
-        return df.where(~self.is_outlier())
+        return df.where(self.score() <= self.threshold)
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("score", self.score()).withColumn("is_outlier", F.col("score") > self.threshold)
+        return df.withColumn(SCORE, self.score()).withColumn(FLAG, F.col(SCORE) > self.threshold)
 
 
 @dataclass
-class AnomalyReplacer(IsolationForest):
+class AnomalyReplacer(Step):
     """Keeps unusual rows but sets all their listed numbers to the column medians."""
 
+    columns: Sequence[str]
     contamination: float = 0.05
+    seed: int = DEFAULT_SEED
+
+    def _forest(self) -> IsolationForest:
+        return IsolationForest(self.columns, self.contamination, seed=self.seed)
 
     def _fit(self, df: DataFrame) -> ReplaceAnomalies:
-        return ReplaceAnomalies(
-            *concurrently(lambda: IsolationForest._fit(self, df), lambda: medians(df, self.columns))
+        return ReplaceAnomalies(*concurrently(lambda: self._forest().fit(df), lambda: medians(df, self.columns)))
+
+    def fit_and_replace(self, df: DataFrame) -> tuple[ReplaceAnomalies, DataFrame]:
+        """The fitted step and its output for the training rows, which keep their score and flag."""
+        (detector, flagged), middles = concurrently(
+            lambda: self._forest().fit_and_flag(df), lambda: medians(df, self.columns)
         )
+        replacer = ReplaceAnomalies(detector, middles)
+        return replacer, replacer.neutralise(flagged)
 
 
 @dataclass
@@ -136,16 +160,12 @@ class ReplaceAnomalies(FittedStep):
     detector: AnomalyScores
     medians: dict[str, float | None]
 
-    def neutralise(self, flagged: DataFrame, flag: str = "is_outlier") -> DataFrame:
-        """Replace the numbers of the rows that a boolean column marks."""
-        replaced = {
-            name: f"IF({sql.ident(flag)}, {sql.literal(median)}, {sql.number(name)})"
-            for name, median in self.medians.items()
-        }
+    def neutralise(self, flagged: DataFrame) -> DataFrame:
+        replaced = {c: f"IF({FLAG}, {sql.literal(median)}, {sql.number(c)})" for c, median in self.medians.items()}
         return sql.with_columns(flagged, replaced)
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        return self.neutralise(df.withColumn("_outlier", self.detector.is_outlier()), "_outlier").drop("_outlier")
+        return self.neutralise(self.detector.transform(df)).drop(SCORE, FLAG)
 
     def effects(self) -> dict[str, str]:
         return dict.fromkeys(self.medians, "replace_anomalies")

@@ -76,7 +76,7 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 
 def sketched_profile(df: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Estimated distinct counts of all columns and quartiles of the `measures`, from one scan of fixed-size sketches."""
+    """Estimated distinct counts of all columns and quartiles of the `measures`, from sketches made in one scan."""
 
     def sketches(name: str) -> str:
         value = sql.present(df, name)

@@ -13,10 +13,10 @@ from tabkiln.functions.numeric import EDGE_TOLERANCE
 from tabkiln.operators.base import Chain, FittedStep, Step, check_choice, lineage
 from tabkiln.operators.convert import LabelBinarizer, ParseTimes, TypeNarrower
 from tabkiln.operators.derive import CalendarParts, CleanText
-from tabkiln.operators.encode import OneHot, encoder_named
+from tabkiln.operators.encode import OneHot, TargetRates, encoder_named
 from tabkiln.operators.impute import Imputer
 from tabkiln.operators.impute_neighbours import NeighbourImputer
-from tabkiln.operators.isolation import AnomalyReplacer
+from tabkiln.operators.isolation import FLAG, SCORE, AnomalyReplacer
 from tabkiln.operators.outliers import IqrOutliers, ZScoreOutliers
 from tabkiln.operators.pca import PrincipalComponents
 from tabkiln.operators.roles import having, infer_roles
@@ -76,17 +76,21 @@ class Processor(Step):
         )
 
     def _fit(self, df: DataFrame) -> Processing:
+        return self.fit_and_process(df)[0]
+
+    def fit_and_process(self, df: DataFrame) -> tuple[Processing, DataFrame]:
+        """The fitted processing and the processed training rows, in which target encoding hides a row's own label."""
         given = self.roles if self.detect_roles else dict.fromkeys(df.columns, "other") | dict(self.roles)
         roles = infer_roles(df, given)
         with Chain(df) as chain:
+            for target in having(roles, "target"):
+                chain.add(LabelBinarizer(target))
             self._repair(chain, roles)
             self._make_numeric(chain, roles)
             features = self._condense(chain, roles)
-            for target in having(roles, "target"):
-                chain.add(LabelBinarizer(target).fit(df))
             if self.narrow_types:
                 chain.add(TypeNarrower(features))
-        return Processing(self, roles, features, chain.model)
+        return Processing(self, roles, features, chain.model), chain.data
 
     def _repair(self, chain: Chain, roles: Mapping[str, str]) -> None:
         """Read times that are stored as strings, fill the gaps and replace the outliers."""
@@ -101,18 +105,16 @@ class Processor(Step):
         elif self.fill:
             chain.add(Imputer.by_role(roles, self.fill))
         if self.outliers and numbers:
-            chain.add(self._outlier_step(numbers))
-            if self.outliers == "isolation_forest":
-                chain.cache()
-
-    def _outlier_step(self, numbers: Sequence[str]) -> Step:
-        steps = {
-            "z-score": ZScoreOutliers(numbers),
-            "iqr": IqrOutliers(numbers, slack=EDGE_TOLERANCE),
-            "isolation_forest": AnomalyReplacer(numbers, self.contamination, seed=self.seed),
-        }
-        check_choice("outlier method", self.outliers, tuple(steps))
-        return steps[self.outliers]
+            self._replace_outliers(chain, numbers)
+
+    def _replace_outliers(self, chain: Chain, numbers: Sequence[str]) -> None:
+        per_column = {"z-score": ZScoreOutliers(numbers), "iqr": IqrOutliers(numbers, slack=EDGE_TOLERANCE)}
+        check_choice("outlier method", self.outliers, (*per_column, "isolation_forest"))
+        if self.outliers in per_column:
+            chain.add(per_column[self.outliers])
+        else:
+            replacer, replaced = AnomalyReplacer(numbers, self.contamination, self.seed).fit_and_replace(chain.data)
+            chain.add_applied(replacer, replaced.drop(SCORE, FLAG))
 
     def _make_numeric(self, chain: Chain, roles: Mapping[str, str]) -> None:
         if self.calendar_parts:
@@ -121,7 +123,11 @@ class Processor(Step):
             chain.add(CleanText(having(roles, "text")))
         if self.encoding and (categories := having(roles, "categorical")):
             label = next(iter(having(roles, "target")), None)
-            chain.add(encoder_named(self.encoding, categories, label, self.allow_unseen))
+            encoder = encoder_named(self.encoding, categories, label, self.allow_unseen).fit(chain.data)
+            if isinstance(encoder, TargetRates):
+                chain.add_applied(encoder, encoder.leave_own_out(chain.data, self.id_col))
+            else:
+                chain.add(encoder)
 
     def _condense(self, chain: Chain, roles: Mapping[str, str]) -> list[str]:
         """Select, scale and reduce the features, and return the names that they end up with."""

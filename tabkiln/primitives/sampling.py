@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from tabkiln.functions import sql
 from tabkiln.functions.numeric import fingerprint, uniform_draw
+from tabkiln.runtime import materialize
 
-SMALLEST_PARTITION_CELLS = 20_000
+# Beyond this many rows, partitions grow in number and in size alike until they reach the largest size.
+ROWS_IN_ONE_PARTITION = 1500
 LARGEST_PARTITION_CELLS = 20_000_000
 
 
@@ -26,28 +28,31 @@ def sample_rows(df: DataFrame, size: int, keys: Sequence[str], seed: int) -> Dat
     return df.where(draw < threshold).orderBy(draw).limit(size)
 
 
-def partitions_for(cells: int) -> int:
-    """A partition count that follows from the data alone, so results do not change with the cluster's size."""
-    return max(1, math.ceil(math.sqrt(cells / SMALLEST_PARTITION_CELLS)), cells // LARGEST_PARTITION_CELLS)
+def shuffle_rows(df: DataFrame, columns: Sequence[str], seed: int, work_per_row: int = 1) -> DataFrame:
+    """Store numeric columns, as doubles, in a random arrangement that ignores the input's order and partitioning.
 
-
-def shuffle_rows(df: DataFrame, partitions: int, seed: int) -> DataFrame:
-    """All rows of a numeric table in a random arrangement that ignores the input's order and partitioning.
-
-    Seeded algorithms draw by partition and position, so this makes them repeatable and lets a lost partition
-    be rebuilt exactly. Equal rows are counted, dealt out in pieces and numbered, which scatters even a huge
-    group of copies evenly.
+    Seeded algorithms draw by partition and position, so this is what makes them repeatable. Equal rows are
+    counted, dealt out in pieces and numbered, which scatters even a huge group of copies evenly. A larger
+    `work_per_row` spreads a small table more thinly.
     """
-    columns = [sql.ident(name) for name in df.columns]
-    content = f"xxhash64({sql.literal(seed)}, {fingerprint(list(map(sql.number, df.columns)))}) AS _content"
+    partitions = _partitions_for(df.count(), len(columns), work_per_row)
     pieces = 8 * partitions
-    return (
-        df.groupBy(*columns)
-        .agg(F.count("*").alias("_copies"))
-        .selectExpr("*", content, f"explode(sequence(1L, least(_copies, {pieces}L))) AS _piece")
-        .repartition(partitions, "_content", "_piece")
-        .selectExpr("*", f"explode(sequence(_piece, _copies, {pieces}L)) AS _copy")
-        .selectExpr(*columns, "xxhash64(_content, _copy) AS _order")
-        .sortWithinPartitions("_order", *columns)
-        .drop("_order")
+    shuffled = (
+        df.selectExpr(f"{sql.array(map(sql.number, columns))} AS row")
+        .groupBy("row")
+        .agg(F.count("*").alias("copies"))
+        .selectExpr("*", f"xxhash64({sql.literal(seed)}, {fingerprint('row')}) AS content")
+        .selectExpr("*", f"explode(sequence(1L, least(copies, {pieces}L))) AS piece")
+        .repartition(partitions, "content", "piece")
+        .selectExpr("row", "content", f"explode(sequence(piece, copies, {pieces}L)) AS copy")
+        .selectExpr("row", "xxhash64(content, copy) AS place")
+        .sortWithinPartitions("place", "row")
+        .select("row")
     )
+    return materialize(shuffled).selectExpr(*(f"row[{i}] AS {sql.ident(name)}" for i, name in enumerate(columns)))
+
+
+def _partitions_for(rows: int, width: int, work_per_row: int) -> int:
+    """A count that follows from the data alone, so that results do not change with the size of the cluster."""
+    doublings = round(math.log2(max(rows * work_per_row / ROWS_IN_ONE_PARTITION, 1)) / 2)
+    return max(2**doublings, rows * width // LARGEST_PARTITION_CELLS)

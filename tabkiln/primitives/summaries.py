@@ -51,8 +51,10 @@ def summarise(df: DataFrame, columns: Sequence[str]) -> dict[str, Summary]:
     aggregates = [function("value") for function in (F.count, F.avg, F.var_pop, F.min, F.max)]
     rows = stack_numbers(df, columns).groupBy("position").agg(*aggregates).collect()
     for position, count, mean, variance, low, high in rows:
-        # Rounding can push the mean of a constant column off its value; filling with it would invent spread.
-        summaries[columns[position]] = Summary(count, min(max(mean, low), high), variance, low, high)
+        if low == high:
+            # Rounding leaves a constant column a trace of spread, which scaling would blow up.
+            mean, variance = low, 0.0
+        summaries[columns[position]] = Summary(count, mean, variance, low, high)
     return summaries
 
 

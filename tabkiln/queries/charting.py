@@ -113,7 +113,8 @@ def pair_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 PAIR_GRID_SQL = f"""
 WITH numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS row_no FROM {PAYMENTS}),
 cells AS (
-    SELECT row_no, is_fraud, feature, v, min(v) OVER (PARTITION BY feature) AS lo, max(v) OVER (PARTITION BY feature) AS hi
+    SELECT row_no, is_fraud, feature, v,
+           min(v) OVER (PARTITION BY feature) AS lo, max(v) OVER (PARTITION BY feature) AS hi
     FROM {stacked("numbered", PAYMENT_NUMBERS)} WHERE v IS NOT NULL
 ), binned AS (SELECT *, {EQUAL_BIN} AS bin, list_position({PAYMENT_NUMBERS}, feature) AS place FROM cells)
 SELECT a.feature AS column_a, b.feature AS column_b, a.bin AS bin_a, b.bin AS bin_b, count(*) AS n,

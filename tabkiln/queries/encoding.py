@@ -17,7 +17,9 @@ def encode_onehot(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.selectExpr("txn_id", "channel AS channel_onehot", "category AS category_onehot")
 
 
-_VOCABULARY = "(SELECT list({c} ORDER BY {c} NULLS LAST) FROM (SELECT DISTINCT {c} FROM card_transactions)) AS {c}_values"
+_VOCABULARY = (
+    "(SELECT list({c} ORDER BY {c} NULLS LAST) FROM (SELECT DISTINCT {c} FROM card_transactions)) AS {c}_values"
+)
 
 ONE_HOT_SQL = f"""
 SELECT txn_id, {each("[(v IS NOT DISTINCT FROM {c})::INT FOR v IN {c}_values] AS {c}_onehot", PAYMENT_CATEGORIES)}

@@ -42,7 +42,8 @@ FROM card_transactions
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each note's text in lower case, without links or punctuation."""
-    return CleanText(["text"]).transform(spread(load(spark, data_dir, NOTES))).selectExpr("note_id", "text AS text_clean")
+    notes = spread(load(spark, data_dir, NOTES))
+    return CleanText(["text"]).transform(notes).selectExpr("note_id", "text AS text_clean")
 
 
 CLEAN_TEXT_SQL = r"""

@@ -30,7 +30,7 @@ from tabkiln.queries.tables import (
     load,
     without_nan,
 )
-from tabkiln.runtime import concurrently, materialize, new_folder, spread
+from tabkiln.runtime import concurrently, new_folder, spread
 from tabkiln.sources.files import store_table, write_table
 from tabkiln.sources.store import load_model, save_model
 
@@ -99,14 +99,16 @@ def clean_table(
     folder = output_dir or new_folder(spark, "cleaned")
     types = dict.fromkeys(PAYMENT_NUMBERS, "DOUBLE") | dict.fromkeys(PAYMENT_CATEGORIES, "INT")
     payments = load(spark, data_dir, PAYMENTS).select("txn_id", "is_fraud", *types)
-    cleaning = Cleaner.from_config(config).fit(payments)
-    marked = materialize(cleaning.mark(payments))
+    cleaning, marked = Cleaner.from_config(config).fit_and_mark(payments)
     concurrently(
         lambda: write_table(marked.where("kept").drop("kept"), f"{folder}/rows"),
         lambda: save_model(cleaning, f"{folder}/state"),
     )
     shown = types | {name: "DOUBLE" for name in cleaning.features if name not in types}
-    features = (f"CAST(IF(kept, {c if c in marked.columns else 'NULL'}, NULL) AS {to}) AS {c}" for c, to in shown.items())
+    features = (
+        f"CAST(IF(kept, {name if name in marked.columns else 'NULL'}, NULL) AS {data_type}) AS {name}"
+        for name, data_type in shown.items()
+    )
     return marked.selectExpr("txn_id", "is_fraud", "kept", *features)
 
 
@@ -123,7 +125,8 @@ def process_table(
 
 def preprocess_later_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The incoming payments after preprocessing that was fitted on earlier ones, saved and loaded again."""
-    folder, columns = output_dir or new_folder(spark, "preprocessing"), ["txn_id", *PAYMENT_MEASURES, *PAYMENT_CATEGORIES]
+    folder = output_dir or new_folder(spark, "preprocessing")
+    columns = ["txn_id", *PAYMENT_MEASURES, *PAYMENT_CATEGORIES]
     save_model(Processor.from_config(BATCH_PROCESSING).fit(load(spark, data_dir, PAYMENTS).select(columns)), folder)
 
     processing = load_model(spark, folder)
@@ -174,4 +177,5 @@ def engineer_features(spark: SparkSession, data_dir: str, config: Config = ENGIN
     engineer = FeatureEngineer.from_config(config, NOTE_NUMBERS)
     reduced = engineer.fit(notes).transform(notes)
     components = [f"pc{number}" for number in range(1, engineer.components + 1)]
-    return reduced.selectExpr("note_id", *(c if c in reduced.columns else f"CAST(NULL AS DOUBLE) AS {c}" for c in components))
+    shown = (name if name in reduced.columns else f"CAST(NULL AS DOUBLE) AS {name}" for name in components)
+    return reduced.selectExpr("note_id", *shown)

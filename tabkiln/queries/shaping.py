@@ -114,7 +114,8 @@ def downcast_types(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def prepare_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notes that have an outcome, with that outcome as a 0/1 `target` if it has exactly two values."""
-    labelled = drop_unlabelled(load(spark, data_dir, NOTES), "outcome").selectExpr("note_id", "outcome", "outcome AS target")
+    notes = load(spark, data_dir, NOTES).selectExpr("note_id", "outcome", "outcome AS target")
+    labelled = drop_unlabelled(notes, "target")
     coding = LabelBinarizer("target").fit(labelled)
     return coding.transform(labelled) if coding.classes else labelled.withColumn("target", F.lit(None).cast("int"))
 

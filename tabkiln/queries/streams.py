@@ -54,7 +54,7 @@ def stream_preprocess(spark: SparkSession, data_dir: str, output_dir: str | None
     payments = drop_copies(_arrivals(spark, data_dir, INCOMING).drop("channel"), "txn_id")
     prepared = load_model(spark, state).transform(payments)
     rows = prepared.selectExpr(
-        "txn_id", "amount AS amount_scaled", "balance AS balance_scaled", "hour", "dayofweek", "terminal AS terminal_share"
+        "txn_id", *(f"{name} AS {name}_scaled" for name in numbers), "hour", "dayofweek", "terminal AS terminal_share"
     )
     destination = Destination.under(folder)
     append_to_table(rows, destination).awaitTermination()
@@ -67,7 +67,8 @@ _STANDARDISED = """(coalesce({c}, (SELECT avg({c}) FROM training)) - (SELECT avg
 PREPROCESSED_ARRIVALS_SQL = f"""
 WITH training AS {without_nan(PAYMENTS, ["amount", "balance"])},
 shares AS (
-    SELECT terminal, count(*) / sum(count(*)) OVER () AS share FROM training WHERE terminal IS NOT NULL GROUP BY terminal
+    SELECT terminal, count(*) / sum(count(*)) OVER () AS share
+    FROM training WHERE terminal IS NOT NULL GROUP BY terminal
 )
 SELECT txn_id, {each(_STANDARDISED, ["amount", "balance"])}, hour(txn_time)::INT AS hour,
        (isodow(txn_time) - 1)::INT AS dayofweek, coalesce(share, 0) AS terminal_share
@@ -96,7 +97,8 @@ def stream_time_series(spark: SparkSession, data_dir: str, output_dir: str | Non
     destination = Destination.under(output_dir or new_folder(spark, "stream-series"))
     jobs.keep_daily_series(payments, "txn_id", "txn_time", "amount", ["channel"], destination).awaitTermination()
     stored = "day date, channel string, n_rows bigint, mean_value double, min_value double, max_value double"
-    return destination.read(spark, stored).toDF("txn_day", "channel", "n_payments", "mean_amount", "min_amount", "max_amount")
+    series = destination.read(spark, stored)
+    return series.toDF("txn_day", "channel", "n_payments", "mean_amount", "min_amount", "max_amount")
 
 
 DAILY_CHANNEL_AMOUNTS_SQL = f"""

@@ -195,7 +195,8 @@ def budgeted_search(spark: SparkSession, data_dir: str, output_dir: str | None =
     space = {"maxDepth": [3, 5, 7, 9], "minInstancesPerNode": [1, 10, 50], "featureSubsetStrategy": ["sqrt", "0.5"]}
     stages = [{"numTrees": trees} for trees in (4, 12, 36)]
     search = tuning.budgeted_search(learner, labelled_samples(spark, data_dir), ["sample_id"], space, stages)
-    save_model({"settings": search.best.settings, "model": search.best_model}, output_dir or new_folder(spark, "search"))
+    winner = {"settings": search.best.settings, "model": search.best_model}
+    save_model(winner, output_dir or new_folder(spark, "search"))
     rows = [
         (number, trial.candidate, trial.stage, json.dumps(trial.settings), trial.accuracy, trial is search.best)
         for number, trial in enumerate(search.trials, start=1)

@@ -16,12 +16,13 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 DEFAULT_SEED = 42
-CONCURRENT_JOBS = 8
+CONCURRENT_JOBS = 12
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

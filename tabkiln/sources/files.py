@@ -22,8 +22,14 @@ MICROSECOND_FORMATS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
-# Standard CSV: inner quotes are doubled, and backslashes and outer spaces are ordinary characters.
-CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Standard CSV: inner quotes are doubled, and backslashes, NULs and outer spaces are ordinary characters.
+CSV_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 WRITE_OPTIONS = {
     "csv": CSV_DIALECT | MICROSECOND_FORMATS | {"lineSep": "\n"},

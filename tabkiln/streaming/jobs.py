@@ -39,7 +39,8 @@ def keep_daily_series(
 
     def summarise(batch: DataFrame) -> DataFrame:
         single = {"n_rows": "1L", "n_values": "IF(_value IS NULL, 0L, 1L)", PARTITION: "year(day) * 100 + month(day)"}
-        return combine(sql.with_columns(batch, single | dict.fromkeys(["sum_value", "min_value", "max_value"], "_value")))
+        single |= dict.fromkeys(["sum_value", "min_value", "max_value"], "_value")
+        return combine(sql.with_columns(batch, single))
 
     day, number = f"CAST({sql.ident(time)} AS DATE) AS day", f"{sql.number(value)} AS _value"
     dated = stream.selectExpr(sql.ident(key), day, *map(sql.ident, by), number).where("day IS NOT NULL")

@@ -11,7 +11,8 @@ NAN = float("nan")
 
 STRINGS = [
     *["", " ", "  padded ", "NA", "null", "MISSING", "Group#10", "Group#2", "Zebra", "apple", "${env:HOME}", "it's"],
-    *['say "hi", twice', '"', "back\\slash\\", '\\"', "two\nlines", "dos\r\nline", "bare\rreturn", "#comment", "`tick`"],
+    *['say "hi", twice', '"', "back\\slash\\", '\\"', "#comment", "`tick`"],
+    *["two\nlines", "dos\r\nline", "bare\rreturn"],
     *["\uff5e", "\U0001f4b3", "e\u0301", "\u00e9", "\ufeffmark"],
 ]
 
@@ -97,7 +98,11 @@ def _scores(rows: list[dict], rng: np.random.Generator) -> list[dict]:
 
 def _uploads(rows: list[dict], rng: np.random.Generator) -> list[dict]:
     header = next(row["raw_text"] for row in rows if row["record_no"] == 0)
-    files = {"_odd name+1%.CsV": [header, *CSV_RECORDS], "only header.csv": [header], "a[1].json": [None, *JSON_RECORDS]}
+    files = {
+        "_odd name+1%.CsV": [header, *CSV_RECORDS],
+        "only header.csv": [header],
+        "a[1].json": [None, *JSON_RECORDS],
+    }
     added = [(name, number, text) for name, texts in files.items() for number, text in enumerate(texts) if text]
     return rows + [dict(record_id=-i - 1, file_name=n, record_no=r, raw_text=t) for i, (n, r, t) in enumerate(added)]
 

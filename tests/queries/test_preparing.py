@@ -98,7 +98,8 @@ def test_later_batch_is_scored_by_the_reloaded_model(odd, tmp_path):
         return np.column_stack([brute_force.standardized(rows[numbers], training[numbers]), *channels])
 
     incoming = design(by_payment(odd.read(INCOMING)))
-    assert_close(result.probability, brute_force.logistic_probabilities(design(training), training.is_fraud, incoming), 1e-6)
+    expected = brute_force.logistic_probabilities(design(training), training.is_fraud, incoming)
+    assert_close(result.probability, expected, 1e-8)
     assert_close(result.prediction, result.probability > 0.5)
     assert_same_rows(pd.read_parquet(tmp_path / "predictions"), result)
 

@@ -25,7 +25,8 @@ def test_dataset_overview_counts_and_previews(odd, tmp_path):
         table, row, kinds = odd.read(name), result.loc[name], list(stored_kinds(odd, name).values())
         per_kind = [kinds.count(kind) for kind in ("number", "bool", "string", "timestamp")]
         assert_close(row.iloc[:-1], [*table.shape, *per_kind, table.isna().sum().sum(), table[label].mean()])
-        assert list(row.first_ids) == sorted(table.iloc[:, 0])[:5] == sorted(pd.read_parquet(tmp_path / name).iloc[:, 0])
+        preview = pd.read_parquet(tmp_path / name)
+        assert list(row.first_ids) == sorted(table.iloc[:, 0])[:5] == sorted(preview.iloc[:, 0])
 
 
 def test_sketched_profile_is_within_its_error_bounds(odd):

@@ -5,7 +5,16 @@ import pandas as pd
 import pytest
 
 from tabkiln.queries import training
-from tabkiln.queries.tables import ACCOUNT_FEATURES, ACCOUNTS, DEFAULTED, NOTES, PAYMENTS, SAMPLE_FEATURES, SAMPLES, load
+from tabkiln.queries.tables import (
+    ACCOUNT_FEATURES,
+    ACCOUNTS,
+    DEFAULTED,
+    NOTES,
+    PAYMENTS,
+    SAMPLE_FEATURES,
+    SAMPLES,
+    load,
+)
 from tabkiln.sources.store import load_model
 from tests import brute_force
 from tests.support import assert_close, assert_fair_holdout, assert_same_rows, collected
@@ -32,7 +41,8 @@ def test_split_is_even_and_keeps_copies_together(odd):
 
 
 def test_stratified_split_is_right_to_the_row(odd):
-    result, aims = odd.run(training.stratified_split, "account_id"), pd.Series({"test": 0.2, "validation": 0.1, "train": 0.7})
+    result = odd.run(training.stratified_split, "account_id")
+    aims = pd.Series({"test": 0.2, "validation": 0.1, "train": 0.7})
     assert_close(result.label, odd.read(ACCOUNTS, "account_id")[DEFAULTED].dropna())
     for _, rows in result.groupby("label"):
         assert_close(rows.split.value_counts()[aims.index], aims * len(rows), atol=1)
@@ -56,7 +66,8 @@ def test_each_fold_is_scored_by_a_model_that_never_saw_it(odd):
     for fold, rows in result.groupby("fold"):
         rest = features[result.fold != fold]
         held_out = brute_force.standardized(features.loc[rows.index], rest)
-        expected = brute_force.logistic_probabilities(brute_force.standardized(rest), result.actual[rest.index], held_out)
+        seen = brute_force.standardized(rest)
+        expected = brute_force.logistic_probabilities(seen, result.actual[rest.index], held_out)
         assert_close(rows.probability, expected, 1e-5)
         assert_close(rows.fold_accuracy, ((rows.probability > 0.5) == rows.actual).mean())
     accuracies = result.groupby("fold").fold_accuracy.first()
