@@ -33,6 +33,12 @@ FINAL_STEP = 1e-5
 CERTAIN_MARGIN = 40.0
 
 
+def log_odds(positives: float, negatives: float) -> float:
+    if positives and negatives:
+        return math.log(positives / negatives)
+    return CERTAIN_MARGIN if positives else -CERTAIN_MARGIN
+
+
 @dataclass
 class Regression:
     """One regression on its way to the minimum of `C` times the summed log loss plus half the squared weights.
@@ -141,7 +147,7 @@ class LogisticBatch:
         negatives, positives, _ = self.label_counts[sample]
         size, learnable = len(self.features) + 1, bool(negatives and positives)
         coefficients = np.zeros(size)
-        coefficients[-1] = math.log(positives / negatives) if learnable else CERTAIN_MARGIN * (1 if positives else -1)
+        coefficients[-1] = log_odds(positives, negatives)
         return Regression(
             sample,
             self.means[sample],

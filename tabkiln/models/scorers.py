@@ -16,7 +16,7 @@ from tabkiln.functions.numeric import sigmoid
 from tabkiln.models.forest import Forest, Tree
 from tabkiln.operators.base import FittedStep
 from tabkiln.primitives.batches import map_vectors
-from tabkiln.runtime import new_folder
+from tabkiln.sources.filesystem import scratch_folder
 
 DECISION_THRESHOLD = 0.5
 
@@ -159,6 +159,9 @@ class MllibScorer(Scorer):
         return self._kernel
 
     def importances(self) -> np.ndarray | None:
+        if isinstance(self.model, MLLIB_BOOSTED):
+            # MLlib's own figures ignore that its first tree counts ten times as much, and so bury the best features.
+            return self.kernel().forest.importances(len(self.features))
         for attribute in ("featureImportances", "coefficients"):
             if hasattr(type(self.model), attribute):
                 return np.abs(getattr(self.model, attribute).toArray())
@@ -168,9 +171,12 @@ class MllibScorer(Scorer):
 def _export_trees(model: Model) -> Forest:
     """Read an MLlib tree model's nodes from its saved form, the only public view that includes node sizes."""
     spark = SparkSession.active()
-    folder = new_folder(spark, "trees")
-    model.save(folder)
-    nodes = spark.read.parquet(f"{folder}/data")
+    with scratch_folder(spark, "trees") as folder:
+        model.save(folder)
+        return _forest_from_nodes(model, spark.read.parquet(f"{folder}/data"))
+
+
+def _forest_from_nodes(model: Model, nodes: DataFrame) -> Forest:
     if isinstance(model, MLLIB_SINGLE_TREES):
         nodes = nodes.selectExpr("0 AS treeID", "struct(*) AS nodeData")
 
@@ -180,9 +186,10 @@ def _export_trees(model: Model) -> Forest:
         value = f"nodeData.impurityStats[1] / {cover}"
     else:
         cover, value = "nodeData.impurityStats[0]", "nodeData.prediction"
-    if boosted:
+    weight = sql.pick(model.treeWeights, "treeID") if boosted else "1D"
+    if boosted and classifies:
         # MLlib's boosted classifier takes the logistic function of twice the weighted sum.
-        value += f" * {sql.pick(model.treeWeights, 'treeID')} * {2 if classifies else 1}"
+        value += " * 2"
     table = nodes.selectExpr(
         "treeID",
         "nodeData.id",
@@ -190,9 +197,9 @@ def _export_trees(model: Model) -> Forest:
         "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
         "nodeData.leftChild AS left",
         "nodeData.rightChild AS right",
-        f"{value} AS value",
+        f"{value} * {weight} AS value",
         f"{cover} AS cover",
-        "nodeData.impurity",
+        f"nodeData.impurity * {weight} AS impurity",
     ).toArrow()
     by_tree = table.to_pandas().sort_values(["treeID", "id"]).groupby("treeID")
     trees = [Tree(*(rows[part].to_numpy() for part in Tree._fields)) for _, rows in by_tree]

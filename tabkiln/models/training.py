@@ -116,7 +116,7 @@ def train(spec: ModelSpec, data: TrainingSet, seed: int = DEFAULT_SEED, classes:
 
     if classifies and data.labels.count and not 0 <= data.labels.low <= data.labels.high < classes:
         raise ValueError(f"{spec.name} needs labels from 0 to {classes - 1}")
-    if not data.labels.variance:
+    if not (data.labels.variance and any(data.deviations)):
         return _constant(data, classifies and classes == 2)
     # Boosting cuts its ever longer lineage with checkpoints, but only if the context has a folder for them.
     shared_folder(data.rows.sparkSession)
@@ -141,9 +141,9 @@ def _estimator(spec: ModelSpec, settings: Mapping[str, Any], seed: int) -> Estim
 
 
 def _constant(data: TrainingSet, classifies: bool) -> LinearScorer:
-    """What there is to learn from rows that all have the same label, or from no rows."""
-    label = data.labels.mean or 0.0
-    intercept = logistic.CERTAIN_MARGIN * (2 * label - 1) if classifies else label
+    """What there is to learn when the label or all the features are the same in every row."""
+    mean = data.labels.mean or 0.0
+    intercept = logistic.log_odds(mean, 1 - mean) if classifies else mean
     return LinearScorer(data.features, data.fills, [0.0] * len(data.features), intercept, classifies=classifies)
 
 

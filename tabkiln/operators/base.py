@@ -7,14 +7,13 @@ depend on the batch it comes in.
 
 from __future__ import annotations
 
-from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.util import DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
 
-from tabkiln.runtime import cached
+from tabkiln.runtime import materialize
 from tabkiln.sources.store import load_model, save_model
 
 
@@ -71,14 +70,13 @@ def lineage(model: Transformer) -> dict[str, str]:
     return model.effects() if isinstance(model, FittedStep) else {}
 
 
-class Chain(ExitStack):
+class Chain:
     """Fits steps one after another where the choice of a step depends on what the earlier ones produced.
 
-    `data` is the training table as transformed so far. Leaving the `with` block releases any caches.
+    `data` is the training table as transformed so far.
     """
 
     def __init__(self, data: DataFrame):
-        super().__init__()
         self.data = data
         self.stages: list[Transformer] = []
 
@@ -93,9 +91,9 @@ class Chain(ExitStack):
         self.stages.append(fitted)
         self.data = output
 
-    def cache(self) -> None:
+    def store(self) -> None:
         """Spare the remaining fits from repeating a costly step."""
-        self.data = self.enter_context(cached(self.data))
+        self.data = materialize(self.data)
 
     @property
     def model(self) -> PipelineModel:

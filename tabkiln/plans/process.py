@@ -82,14 +82,14 @@ class Processor(Step):
         """The fitted processing and the processed training rows, in which target encoding hides a row's own label."""
         given = self.roles if self.detect_roles else dict.fromkeys(df.columns, "other") | dict(self.roles)
         roles = infer_roles(df, given)
-        with Chain(df) as chain:
-            for target in having(roles, "target"):
-                chain.add(LabelBinarizer(target))
-            self._repair(chain, roles)
-            self._make_numeric(chain, roles)
-            features = self._condense(chain, roles)
-            if self.narrow_types:
-                chain.add(TypeNarrower(features))
+        chain = Chain(df)
+        for target in having(roles, "target"):
+            chain.add(LabelBinarizer(target))
+        self._repair(chain, roles)
+        self._make_numeric(chain, roles)
+        features = self._condense(chain, roles)
+        if self.narrow_types:
+            chain.add(TypeNarrower(features))
         return Processing(self, roles, features, chain.model), chain.data
 
     def _repair(self, chain: Chain, roles: Mapping[str, str]) -> None:
@@ -102,6 +102,7 @@ class Processor(Step):
             chain.add(Imputer.by_role({name: role for name, role in roles.items() if role != "numeric"}))
             if numbers:
                 chain.add(NeighbourImputer(numbers, self.id_col, seed=self.seed))
+                chain.store()
         elif self.fill:
             chain.add(Imputer.by_role(roles, self.fill))
         if self.outliers and numbers:

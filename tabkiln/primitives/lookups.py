@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
@@ -48,22 +48,27 @@ class Lookup:
     def attach(self, rows: DataFrame, key: str, how: str = "left", skew_as_fitted: bool = False) -> DataFrame:
         """Add the table's other columns to `rows`, matching on the SQL expression `key`. Null matches nothing.
 
-        A table measured as small is broadcast. A larger one is joined by shuffle, with the rows of each hot
-        key dealt over all partitions and that key's single entry copied to meet them. The hot keys come from
-        a sample of `rows`, or from `hot` for a stream and when `skew_as_fitted` says that they are the same.
+        A table measured as small is broadcast, and a larger one gets a salted join. Its hot keys come from a
+        sample of `rows`, or from `hot` for a stream and when `skew_as_fitted` says that they are the same.
         """
-        table = self.table.withColumnRenamed("key", "_key")
-        keyed = rows.withColumn("_key", F.expr(self._as_key(key)))
+        key = self._as_key(key)
         if self.fits_in_broadcast:
-            return keyed.join(F.broadcast(table), "_key", how).drop("_key")
-
-        hot = self.hot if skew_as_fitted or rows.isStreaming else hot_keys(rows, self._as_key(key))
-        is_hot = f"xxhash64(_key) IN ({', '.join(map(sql.literal, hot))})" if hot else "FALSE"
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        # Salting by source partition also splits a group of identical rows, which a hash of the row would not.
-        salted = keyed.withColumn("_salt", F.expr(f"IF({is_hot}, spark_partition_id() % {salts}, 0)"))
-        copied = table.withColumn("_salt", F.expr(f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0)))"))
-        return salted.join(copied.hint("merge"), ["_key", "_salt"], how).drop("_key", "_salt")
+            table = F.broadcast(self.table.withColumnRenamed("key", "_key"))
+            return rows.withColumn("_key", F.expr(key)).join(table, "_key", how).drop("_key")
+        hot = self.hot if skew_as_fitted or rows.isStreaming else hot_keys(rows, key)
+        return salted_join(rows, self.table, key, hot, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, hot: Sequence[int], how: str = "left") -> DataFrame:
+    """Join by shuffle on a table's unique `key`, dealing the rows of each `hot` key over all partitions."""
+    is_hot = f"xxhash64(_key) IN ({', '.join(map(sql.literal, hot))})" if hot else "FALSE"
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Salting by source partition also splits a group of identical rows, which a hash of the row would not.
+    salt = F.expr(f"IF({is_hot}, spark_partition_id() % {salts}, 0)")
+    every_salt = F.expr(f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0)))")
+    salted = rows.withColumn("_key", F.expr(key)).withColumn("_salt", salt)
+    copied = table.withColumnRenamed("key", "_key").withColumn("_salt", every_salt)
+    return salted.join(copied.hint("merge"), ["_key", "_salt"], how).drop("_key", "_salt")
 
 
 def _size_of(table: DataFrame) -> str:

@@ -17,6 +17,7 @@ from tabkiln.queries.tables import (
     SAMPLES,
     each,
     load,
+    or_null,
     stacked,
     without_nan,
 )
@@ -127,5 +128,5 @@ def cluster_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's cluster out of three and its distance to every centre. A centre that cannot exist gives null."""
     samples, distances = load(spark, data_dir, SAMPLES), [f"distance_to_cluster_{number}" for number in range(3)]
     clusters = Clusterer(SAMPLE_FEATURES, len(distances), "cluster", "distance_to_cluster_").fit(samples)
-    absent = [f"CAST(NULL AS DOUBLE) AS {name}" for name in distances[len(clusters.centres) :]]
-    return clusters.transform(samples).selectExpr("sample_id", "cluster", *clusters.distance_columns(), *absent)
+    clustered = clusters.transform(samples)
+    return clustered.selectExpr("sample_id", "cluster", *(or_null(clustered, name) for name in distances))

@@ -10,6 +10,7 @@ from tabkiln.models.training import LOGISTIC, Learner, ModelSpec
 from tabkiln.operators.base import Chain, lineage
 from tabkiln.operators.encode import OneHotEncoder
 from tabkiln.operators.impute import Imputer
+from tabkiln.operators.pca import component_names
 from tabkiln.operators.scale import Scaler
 from tabkiln.plans.clean import Cleaner, QuickPreparer
 from tabkiln.plans.config import Config
@@ -28,6 +29,7 @@ from tabkiln.queries.tables import (
     PAYMENTS,
     each,
     load,
+    or_null,
     without_nan,
 )
 from tabkiln.runtime import concurrently, new_folder, spread
@@ -105,11 +107,8 @@ def clean_table(
         lambda: save_model(cleaning, f"{folder}/state"),
     )
     shown = types | {name: "DOUBLE" for name in cleaning.features if name not in types}
-    features = (
-        f"CAST(IF(kept, {name if name in marked.columns else 'NULL'}, NULL) AS {data_type}) AS {name}"
-        for name, data_type in shown.items()
-    )
-    return marked.selectExpr("txn_id", "is_fraud", "kept", *features)
+    masked = sql.with_columns(marked, {name: f"IF(kept, {name}, NULL)" for name in cleaning.features})
+    return masked.selectExpr("txn_id", "is_fraud", "kept", *(or_null(masked, *column) for column in shown.items()))
 
 
 def process_table(
@@ -120,7 +119,9 @@ def process_table(
     processing = Processor.from_config(config).fit(payments)
     history = local_table(spark, lineage(processing).items(), "column_name string, transformation string")
     write_table(history.coalesce(1), f"{output_dir or new_folder(spark, 'processed')}/lineage", "csv")
-    return processing.transform(payments).select("txn_id", "is_fraud", *processing.features)
+    processed = sql.select(processing.transform(payments), ["txn_id", "is_fraud", *processing.features])
+    absent = component_names(processing.settings.components or 0)[len(processing.features) :]
+    return processed.selectExpr("*", *(or_null(processed, name, "FLOAT") for name in absent))
 
 
 def preprocess_later_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -141,11 +142,11 @@ def preprocess_later_batch(spark: SparkSession, data_dir: str, output_dir: str |
 def predict_later_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stored fraud predictions for the incoming payments, from a model that was saved with its preprocessing."""
     folder, numbers = output_dir or new_folder(spark, "predictions"), [*PAYMENT_MEASURES, "card_present"]
-    with Chain(load(spark, data_dir, PAYMENTS).where("is_fraud IS NOT NULL")) as chain:
-        chain.add(Imputer(mean=numbers, fallback=0.0))
-        chain.add(Scaler(numbers))
-        channels = chain.add(OneHotEncoder(["channel"])).value_indicators("channel")
-        model = Learner(ModelSpec(LOGISTIC), [*numbers, *channels], "is_fraud").fit(chain.data)
+    chain = Chain(load(spark, data_dir, PAYMENTS).where("is_fraud IS NOT NULL"))
+    chain.add(Imputer(mean=numbers, fallback=0.0))
+    chain.add(Scaler(numbers))
+    channels = chain.add(OneHotEncoder(["channel"])).value_indicators("channel")
+    model = Learner(ModelSpec(LOGISTIC), [*numbers, *channels], "is_fraud").fit(chain.data)
     save_model(Predictor(chain.model, ModelSet({LOGISTIC: model}, best=LOGISTIC)), f"{folder}/model")
 
     predictions = load_model(spark, f"{folder}/model").predict(load(spark, data_dir, INCOMING), LOGISTIC)
@@ -176,6 +177,7 @@ def engineer_features(spark: SparkSession, data_dir: str, config: Config = ENGIN
     notes = load(spark, data_dir, NOTES).select("note_id", *NOTE_NUMBERS, "opened")
     engineer = FeatureEngineer.from_config(config, NOTE_NUMBERS)
     reduced = engineer.fit(notes).transform(notes)
-    components = [f"pc{number}" for number in range(1, engineer.components + 1)]
-    shown = (name if name in reduced.columns else f"CAST(NULL AS DOUBLE) AS {name}" for name in components)
-    return reduced.selectExpr("note_id", *shown)
+    if not engineer.components:
+        return reduced
+    components = component_names(engineer.components)
+    return reduced.selectExpr("note_id", *(or_null(reduced, name) for name in components))

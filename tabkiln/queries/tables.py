@@ -59,6 +59,11 @@ def saved_model(spark: SparkSession, data_dir: str, name: str) -> Scorer:
     return saved_models(spark, data_dir, [name]).models[name]
 
 
+def or_null(df: DataFrame, name: str, data_type: str = "DOUBLE") -> str:
+    """A column that fitting may have left out, as null if it has, so that a job's result always has the same shape."""
+    return f"CAST({name if name in df.columns else 'NULL'} AS {data_type}) AS {name}"
+
+
 def each(template: str, columns: Iterable[str], separator: str = ", ") -> str:
     """Repeat a piece of reference SQL for every column, which it calls `{c}`."""
     return separator.join(template.format(c=name) for name in columns)

@@ -97,13 +97,13 @@ def train_gradient_boosting(spark: SparkSession, data_dir: str, output_dir: str
     The model is saved together with the fitted features.
     """
     payments = split.mark_test_rows(drop_unlabelled(load(spark, data_dir, PAYMENTS), "is_fraud"), ["txn_id"])
-    with Chain(payments.where("NOT is_test")) as chain:
-        calendar = chain.add(CalendarParts(["txn_time"], ["hour", "dayofweek"])).output_columns()
-        channels = chain.add(OneHotEncoder(["channel"])).names["channel"]
-        chain.add(FrequencyEncoder(["category"]))
-        chain.add(GroupStatistics("merchant_id", ["amount"], ["mean"]))
-        features = [*PAYMENT_MEASURES, *PAYMENT_FLAGS, *calendar, *channels, "category", "merchant_id_amount_mean"]
-        model = Learner(ModelSpec("gradient_boosting"), features, "is_fraud").fit(chain.data)
+    chain = Chain(payments.where("NOT is_test"))
+    calendar = chain.add(CalendarParts(["txn_time"], ["hour", "dayofweek"])).output_columns()
+    channels = chain.add(OneHotEncoder(["channel"])).names["channel"]
+    chain.add(FrequencyEncoder(["category"]))
+    chain.add(GroupStatistics("merchant_id", ["amount"], ["mean"]))
+    features = [*PAYMENT_MEASURES, *PAYMENT_FLAGS, *calendar, *channels, "category", "merchant_id_amount_mean"]
+    model = Learner(ModelSpec("gradient_boosting"), features, "is_fraud").fit(chain.data)
     predictor = Predictor(chain.model, ModelSet({"gradient_boosting": model}, best="gradient_boosting"))
     save_model(predictor, output_dir or new_folder(spark, "boosting"))
     scored = predictor.predict(payments)
@@ -208,10 +208,10 @@ def budgeted_search(spark: SparkSession, data_dir: str, output_dir: str | None =
 def bag_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default probabilities of each labelled account from ten bootstrap logistic regressions, and their mean."""
     accounts = split.mark_test_rows(drop_unlabelled(load(spark, data_dir, ACCOUNTS), DEFAULTED), ["account_id"])
-    with Chain(accounts.where("NOT is_test")) as chain:
-        chain.add(Imputer(mean=ACCOUNT_FEATURES, fallback=0.0))
-        chain.add(Scaler(ACCOUNT_FEATURES))
-        bag = Bagging(ModelSpec(LOGISTIC), ACCOUNT_FEATURES, DEFAULTED, ["account_id"]).fit(chain.data)
+    chain = Chain(accounts.where("NOT is_test"))
+    chain.add(Imputer(mean=ACCOUNT_FEATURES, fallback=0.0))
+    chain.add(Scaler(ACCOUNT_FEATURES))
+    bag = Bagging(ModelSpec(LOGISTIC), ACCOUNT_FEATURES, DEFAULTED, ["account_id"]).fit(chain.data)
     return bag.score_each(chain.model.transform(accounts)).select(
         "account_id",
         F.col(DEFAULTED).alias("actual"),

@@ -6,13 +6,13 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from pathlib import PurePosixPath
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabkiln.functions import fields, sql
+from tabkiln.functions import sql
 from tabkiln.runtime import map_concurrently
-from tabkiln.sources import filesystem
+from tabkiln.sources import csv, filesystem
 
 FORMATS = ("csv", "json", "parquet")
 
@@ -22,17 +22,8 @@ MICROSECOND_FORMATS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
-# Standard CSV: inner quotes are doubled, and backslashes, NULs and outer spaces are ordinary characters.
-CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
 WRITE_OPTIONS = {
-    "csv": CSV_DIALECT | MICROSECOND_FORMATS | {"lineSep": "\n"},
+    "csv": csv.DIALECT | MICROSECOND_FORMATS | {"header": True, "lineSep": "\n"},
     "json": MICROSECOND_FORMATS | {"ignoreNullFields": False},
     "parquet": {},
 }
@@ -50,80 +41,30 @@ def extension_of(path: str) -> str:
     return extension.lower() if dot else ""
 
 
-def source_file_name() -> Column:
-    """The name of the file that a row is being read from."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-
-
 def read_table(
-    spark: SparkSession,
-    path: str,
-    file_format: str | None = None,
-    schema: T.StructType | None = None,
-    multiline: bool | None = None,
+    spark: SparkSession, path: str, file_format: str | None = None, schema: T.StructType | None = None
 ) -> DataFrame:
-    """Read a file or a folder of files. The format defaults to the path's extension, in any case.
-
-    `multiline` says whether a record may span lines, in which case Spark cannot split a file between tasks.
-    It is worked out from the schema or the data unless given.
-    """
+    """Read a file or a folder of files. The format defaults to the path's extension, in any case."""
     file_format = format_named(file_format or extension_of(path))
     filesystem.require(spark, path)
     if file_format == "csv":
-        return read_csv(spark, path, schema, multiline)
+        return csv.read_csv(spark, path, schema)
     if file_format == "json":
-        return read_json(spark, path, schema, multiline)
+        return read_json(spark, path, schema)
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, multiline: bool | None = None
-) -> DataFrame:
-    """Read CSV with a header. Without a schema, null tokens are recognised and types inferred from all rows."""
-    if schema is None:
-        return with_inferred_types(read_csv_text(spark, path, multiline is not False))
-    if multiline is None:
-        multiline = any(isinstance(field.dataType, T.StringType) for field in schema)
-    return spark.read.options(**CSV_DIALECT, multiLine=multiline, mode="FAILFAST").csv(path, schema)
-
-
-def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Read CSV with a header, leaving every field as the string it is in the file."""
-    filesystem.require(spark, path)
-    return spark.read.options(**CSV_DIALECT, multiLine=multiline).csv(path)
-
-
-def with_inferred_types(strings: DataFrame) -> DataFrame:
-    """Turn a table of strings into whole numbers, decimals and booleans wherever all of a column's values allow."""
-    cells = strings.selectExpr(f"posexplode({sql.array(map(sql.ident, strings.columns), 'STRING')}) AS (position, raw)")
-    value = fields.null_if_missing(F.col("raw"))
-    is_boolean = F.bool_and(value.isin(*fields.BOOLEAN_TOKENS))
-    column_type = F.when(is_boolean, "boolean").otherwise(fields.type_name(F.max(fields.looseness(value))))
-    types = dict(cells.groupBy("position").agg(column_type).collect())
-    tokens = ", ".join(map(sql.literal, fields.NULL_TOKENS))
-    return strings.selectExpr(
-        *(
-            f"CAST(IF({name} IN ({tokens}), NULL, {name}) AS {types.get(position, 'double')}) AS {name}"
-            for position, name in enumerate(map(sql.ident, strings.columns))
-        )
-    )
-
-
-def read_json(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, multiline: bool | None = None
-) -> DataFrame:
+def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read JSON Lines, or whole documents that each hold one record or an array of records."""
-    if multiline is None:
-        first_line = spark.read.text(path).where("trim(value) != ''").limit(1)
-        multiline = not first_line.where("try_parse_json(value) IS NULL").isEmpty()
-    return spark.read.options(multiLine=multiline, mode="FAILFAST").json(path, schema)
+    first_line = spark.read.text(path).where("trim(value) != ''").selectExpr("try_parse_json(value) IS NULL").first()
+    return spark.read.options(multiLine=bool(first_line and first_line[0]), mode="FAILFAST").json(path, schema)
 
 
 def read_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Every JSON document in a folder as rows, each with the `file_name` it came from."""
     filesystem.require(spark, folder)
     documents = spark.read.options(multiLine=True, pathGlobFilter="*.json").json(folder)
-    return documents.select(source_file_name().alias("file_name"), "*")
+    return documents.select(filesystem.source_file_name().alias("file_name"), "*")
 
 
 def write_table(df: DataFrame, path: str, file_format: str = "parquet", mode: str = "errorifexists") -> None:

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from tabkiln.runtime import new_folder
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -36,3 +42,19 @@ def require_unused(spark: SparkSession, folder: str) -> None:
     """Fail before a long job starts, rather than at its last write, if its output folder holds anything."""
     if exists(spark, f"{folder}/*"):
         raise FileExistsError(f"The output folder is not empty: {folder}")
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder in the shared folder that is removed again after the block."""
+    folder = new_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        filesystem, location = hadoop_path(spark, folder)
+        filesystem.delete(location, True)
+
+
+def source_file_name() -> Column:
+    """The name of the file that a row is being read from."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))

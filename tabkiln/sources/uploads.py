@@ -8,15 +8,16 @@ from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabkiln.functions import fields, sql
 from tabkiln.primitives.batches import local_table
 from tabkiln.runtime import materialize
-from tabkiln.sources import filesystem
-from tabkiln.sources.files import CSV_DIALECT, FORMATS, extension_of, source_file_name, store_tables
+from tabkiln.sources import csv, filesystem
+from tabkiln.sources.files import FORMATS, extension_of, store_tables
+from tabkiln.sources.filesystem import source_file_name
 
 RAW = "_raw_record"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": RAW}
@@ -56,9 +57,10 @@ def load_folder(spark: SparkSession, folder: str, schema: T.StructType) -> Uploa
     )
 
 
-def _files_ending_in(spark: SparkSession, extension: str) -> DataFrameReader:
+def _ending_in(extension: str) -> dict[str, str]:
+    """Reader options that pick the files with an extension, in any case and at any depth."""
     any_case = "".join(f"[{letter}{letter.upper()}]" for letter in extension)
-    return spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*.{any_case}")
+    return {"recursiveFileLookup": "true", "pathGlobFilter": f"*.{any_case}"}
 
 
 def _judged(df: DataFrame, schema: T.StructType, values: list[Column], reason: Column, record: Column) -> DataFrame:
@@ -81,14 +83,14 @@ def _from_text(text: Column, data_type: T.DataType) -> Column:
 
 def _csv_records(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     as_strings = T.StructType([T.StructField(name, T.StringType()) for name in [*schema.names, RAW]])
-    reader = _files_ending_in(spark, "csv").options(**CSV_DIALECT, multiLine=True, enforceSchema=False)
-    df = reader.csv(folder, as_strings, columnNameOfCorruptRecord=RAW).withColumn("file_name", source_file_name())
+    options = _ending_in("csv") | {"enforceSchema": "false", "columnNameOfCorruptRecord": RAW}
+    df = csv.scan_csv(spark, folder, as_strings, **options).withColumnRenamed(csv.FILE_NAME, "file_name")
     given = [fields.null_if_missing(sql.col(name)) for name in schema.names]
     typed = [_from_text(text, field.dataType) for text, field in zip(given, schema)]
     # Spark reports short and long records alike, but only long ones are wrong.
     too_long = F.col(RAW).isNotNull() & (F.size(fields.split_record(F.col(RAW))) > len(schema))
     reason = F.when(too_long, "too many fields").when(_any_lost(given, typed), WRONG_TYPE)
-    rewritten = F.to_csv(F.struct(*map(sql.col, schema.names)), {"escape": '"'})
+    rewritten = F.to_csv(F.struct(*map(sql.col, schema.names)), csv.DIALECT)
     return _judged(df, schema, typed, reason, F.coalesce(F.rtrim(F.col(RAW), F.lit("\r\n")), rewritten))
 
 
@@ -106,7 +108,7 @@ def _is_single_json_value(text: Column) -> Column:
 
 def _json_texts(spark: SparkSession, folder: str) -> DataFrame:
     """One row of `file_name` and `value` per record. Only files that open with '[' are read as a whole."""
-    lines = _files_ending_in(spark, "json").text(folder)
+    lines = spark.read.options(**_ending_in("json")).text(folder)
     lines = lines.select(source_file_name().alias("file_name"), "value", "_metadata").where("trim(value) != ''")
     openings = (
         lines.where("_metadata.file_block_start = 0")
@@ -128,7 +130,7 @@ def _json_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _parquet_records(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    stored = _files_ending_in(spark, "parquet").option("mergeSchema", True).parquet(folder)
+    stored = spark.read.options(**_ending_in("parquet"), mergeSchema=True).parquet(folder)
     given = [F.expr(sql.present(stored, name) if name in stored.columns else "NULL") for name in schema.names]
 
     def convert(value: Column, data_type: T.DataType) -> Column:

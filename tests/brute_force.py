@@ -150,6 +150,41 @@ def best_kmeans_cost(x: np.ndarray, k: int, runs: int = 10) -> float:
     return min(costs)
 
 
+def _leaves_of_tree(x, target, rows, depth, candidates, gains):
+    """Grow a regression tree with exact splits, add its gains per feature, and yield the rows of each leaf."""
+    best = 1e-12, None, None
+    for at in candidates() if depth and np.ptp(target[rows]) else []:
+        ordered, left = rows[np.argsort(x[rows, at])], np.arange(1, len(rows))
+        sums = (target[ordered] - target[rows].mean()).cumsum()[:-1]
+        gain = sums**2 * len(rows) / (left * (len(rows) - left)) * (np.diff(x[ordered, at]) > 0)
+        if gain.max() > best[0]:
+            best = gain.max(), at, np.split(ordered, [gain.argmax() + 1])
+    gain, at, sides = best
+    if sides is None:
+        yield rows
+        return
+    gains[at] += gain
+    for side in sides:
+        yield from _leaves_of_tree(x, target, side, depth - 1, candidates, gains)
+
+
+def forest_importances(x: np.ndarray, y: np.ndarray, trees: int = 60) -> np.ndarray:
+    rng, gains = np.random.default_rng(7), np.zeros(x.shape[1])
+    for _ in range(trees):
+        rows = rng.integers(len(x), size=len(x))
+        list(_leaves_of_tree(x, y, rows, 30, lambda: rng.permutation(len(gains))[: math.isqrt(len(gains))], gains))
+    return gains / gains.sum()
+
+
+def boosting_importances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    margin, gains = np.full(len(x), math.log(y.mean() / (1 - y.mean()))), np.zeros(x.shape[1])
+    for _ in range(100):
+        p = sigmoid(margin)
+        for leaf in _leaves_of_tree(x, y - p, np.arange(len(x)), 3, lambda: range(len(gains)), gains):
+            margin[leaf] += 0.1 * (y - p)[leaf].sum() / (p * (1 - p))[leaf].sum()
+    return gains / gains.sum()
+
+
 def shapley_values(worth, players: list[int]) -> dict[int, np.ndarray]:
     """Shapley values by their definition, from a function of a coalition."""
     sizes = range(len(players) + 1)

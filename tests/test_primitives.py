@@ -152,5 +152,5 @@ def test_approximate_search_falls_back_when_a_column_is_too_sparse(spark, gappy)
     sparse = gappy.assign(rare=pd.Series(range(1, 9), index=range(1, 9)))
     df = spark.createDataFrame(sparse.reset_index())
     cells = NeighbourImputer(list(sparse), "index", exact=False, block_rows=64).fit(df).filled_cells(df)
-    found = {(row.id, row.feature): len(row.donor_ids) for row in cells.collect()}
+    found = {(row["index"], row.feature): len(row.donor_ids) for row in cells.collect()}
     assert found == {(row, name): min(5, len(donors)) for row, name, donors in brute_force.donors_by_distance(sparse)}

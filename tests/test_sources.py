@@ -9,12 +9,23 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 
 from tabkiln.primitives.batches import local_table
+from tabkiln.sources import csv
 from tabkiln.sources.files import export_table, read_metrics, read_table, store_table, write_table
 from tabkiln.sources.uploads import load_folder
 
 SCHEMA = T.StructType().add("id", "long").add("the age", "integer").add("note", "string")
 
 
+@pytest.fixture(params=["whole files", "split files"])
+def any_file_size(request, spark, monkeypatch):
+    """Runs a test once as it is, and once with every file counting as too large for a single task."""
+    if request.param == "split files":
+        monkeypatch.setattr(csv, "LARGEST_UNSPLIT_FILE", 0)
+        spark.conf.set("spark.sql.files.openCostInBytes", 16)
+    yield
+    spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
 def rows_of(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
@@ -25,7 +36,7 @@ def write_files(folder, files):
         (folder / name).write_bytes(content.encode())
 
 
-def test_csv_types_are_inferred_from_all_rows_and_null_tokens_recognised(spark, tmp_path):
+def test_csv_types_are_inferred_from_all_rows_and_null_tokens_recognised(spark, tmp_path, any_file_size):
     write_files(tmp_path, {"t.CSV": 'n,x,flag,s,none\n1,1,True,"a,\nb",NA\nN/A,2.5e1,,007x,\n'})
     df = read_table(spark, str(tmp_path / "t.CSV"))
     assert [kind for _, kind in df.dtypes] == ["bigint", "double", "boolean", "string", "double"]
@@ -55,7 +66,7 @@ def test_absent_paths_and_unknown_formats_are_errors(spark, tmp_path):
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json"])
-def test_any_string_survives_a_round_trip(spark, tmp_path, file_format):
+def test_any_string_survives_a_round_trip(spark, tmp_path, any_file_size, file_format):
     rng, alphabet = random.Random(0), ' \t\r\n",\\#\'a\x00\x85\u2028\ufeff\U0001f4b3'
     texts = ["".join(rng.choices(alphabet, k=rng.randint(1, 5))) for _ in range(6000)]
     df = local_table(spark, zip(texts[::2], texts[1::2]), "a string, b string")
@@ -75,7 +86,7 @@ def test_an_existing_folder_is_not_replaced_unasked(spark, tmp_path):
         write_table(spark.range(1), str(tmp_path))
 
 
-def test_a_mixed_folder_is_loaded_and_the_rest_set_aside(spark, tmp_path):
+def test_a_mixed_folder_is_loaded_and_the_rest_set_aside(spark, tmp_path, any_file_size):
     files = {
         "a b+c.CSV": 'id,the age,note\n1,30," x\\"\n2,NA\n3,thirty,x\n4,30,x,\n',
         "deep/lines.json": '[1]\n{"id": 5, "more": 1}\n{"id": 6, "the age": "old"}\n{"id": 7, "no\n',
@@ -108,9 +119,9 @@ def test_a_mixed_folder_is_loaded_and_the_rest_set_aside(spark, tmp_path):
     assert rows_of(uploads.unsupported) == [("README",), ("old.csv.bak",)]
 
 
-def test_short_and_long_records_are_told_apart_throughout_a_large_file(spark, tmp_path):
+def test_short_and_long_records_are_told_apart_throughout_a_large_file(spark, tmp_path, any_file_size):
     records = (f"{i},1" if i % 2 else f'{i},1,"a,\n{"b" * 200}",' for i in range(30_000))
-    write_files(tmp_path, {"t.csv": "\n".join(["id,the age,note", *records])})
+    write_files(tmp_path, {"t.csv": "\r\n".join(["id,the age,note", *records])})
     rows = load_folder(spark, str(tmp_path), SCHEMA).rows
     assert rows_of(rows.groupBy(rows.id % 2).count()) == [(1, 15_000)]
 
