@@ -24,15 +24,14 @@ def known_outcomes(subjects: DataFrame, subject: str, label: str) -> Lookup:
     return Lookup.measure(labelled.select(sql.col(subject).alias("key"), sql.col(label).alias("actual")))
 
 
-def with_outcomes(scores: DataFrame, subject: str, outcomes: Lookup, skew_as_fitted: bool = False) -> DataFrame:
+def with_outcomes(scores: DataFrame, subject: str, outcomes: Lookup) -> DataFrame:
     """The scores whose subject's outcome is known, with the `actual` and the `predicted` class."""
-    matched = outcomes.attach(scores, sql.ident(subject), "inner", skew_as_fitted)
-    return matched.withColumn("predicted", predicted_class("probability"))
+    return outcomes.attach(scores, sql.ident(subject), "inner").withColumn("predicted", predicted_class("probability"))
 
 
 def judged_scores(log: DataFrame, subject: str, outcomes: Lookup) -> DataFrame:
     """Each usable score of a log at rest, once, with its outcome."""
     scores = sql.select(usable_scores(log), ["score_id", subject, "model_name", "probability"])
     # Sampling the raw log for often-scored subjects spares running the deduplication twice.
-    outcomes = outcomes.noting_hot_keys(scores, sql.ident(subject))
-    return with_outcomes(scores.distinct(), subject, outcomes, skew_as_fitted=True)
+    outcomes = outcomes.expecting(scores, sql.ident(subject))
+    return with_outcomes(scores.distinct(), subject, outcomes)

@@ -38,8 +38,11 @@ def confusion_counts(df: DataFrame, actual: str, predicted: str, by: Sequence[st
 
 def confusion_matrix(df: DataFrame, actual: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
     """The same counts as four rows of `actual`, `predicted` and `n`, empty cells included."""
+    return as_matrix(confusion_counts(df, actual, predicted, by), by)
+
+
+def as_matrix(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     cells = (f"struct({truth} AS actual, {guess} AS predicted, {cell} AS n)" for cell, (truth, guess) in CELLS.items())
-    counts = confusion_counts(df, actual, predicted, by)
     return counts.selectExpr(*map(sql.ident, by), f"inline(array({', '.join(cells)}))")
 
 

@@ -206,9 +206,9 @@ def _fit_apart(df: DataFrame, features: Sequence[str], label: str, fits: Sequenc
     counted = sql.with_columns(df, {count: sample for sample, count in counts.items()})
     rows = shuffle_rows(counted, [label, *features, *counts.values()], seed)
 
-    def training_set(count: str) -> TrainingSet:
-        repeated = rows.selectExpr("*", f"explode(array_repeat(0, CAST({count} AS INT))) AS _repeat")
-        return TrainingSet.of(repeated, features, label)
+    def training_set(sample: str) -> TrainingSet:
+        repeats = f"explode(array_repeat(0, CAST({counts[sample]} AS INT))) AS _repeat"
+        return TrainingSet.of(rows if sample == ALL_ROWS else rows.selectExpr("*", repeats), features, label)
 
     def attempt(fit: Fit) -> Outcome:
         try:
@@ -216,7 +216,7 @@ def _fit_apart(df: DataFrame, features: Sequence[str], label: str, fits: Sequenc
         except Exception as error:
             return error
 
-    training_sets = dict(zip(counts, map_concurrently(training_set, counts.values())))
+    training_sets = dict(zip(counts, map_concurrently(training_set, counts)))
     return map_concurrently(attempt, fits)
 
 

@@ -212,10 +212,10 @@ def daily_series(df: DataFrame, time: str, columns: Sequence[str], group: str |
     return named.withColumnRenamed("position", "feature")
 
 
-def projected_points(df: DataFrame, columns: Sequence[str], carried: Sequence[str], components: int = 3) -> DataFrame:
-    """Every row's `carried` columns and its scores on the leading components of the standardised columns."""
-    projection = PrincipalComponents(columns, components, standardize=True).fit(df)
-    return projection.transform(sql.select(df, [*carried, *columns]))
+def projected_points(df: DataFrame, summaries: Summaries, carried: Sequence[str], components: int = 3) -> DataFrame:
+    """Every row's `carried` columns and its scores on the leading components of the standardised summarised ones."""
+    projection = PrincipalComponents(list(summaries), components, standardize=True).fit_summarised(df, summaries)
+    return projection.transform(sql.select(df, [*carried, *summaries]))
 
 
 def response_surface(df: DataFrame, x: str, y: str, z: str, steps: int = SURFACE_STEPS) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabkiln.functions import sql
+from tabkiln.functions.kinds import feature_columns
 from tabkiln.functions.times import parse_time
 from tabkiln.operators.base import FittedStep, Step
 from tabkiln.primitives.summaries import class_index, classes_of
@@ -115,3 +116,18 @@ class BinaryLabel(FittedStep):
 def drop_unlabelled(df: DataFrame, label: str) -> DataFrame:
     # The plain null test is redundant, but it is the part that a file scan can apply.
     return df.where(f"{sql.ident(label)} IS NOT NULL AND {sql.present(df, label)} IS NOT NULL")
+
+
+@dataclass
+class LabelledTable:
+    """Rows that have a label, the two values that became 0 and 1 if there were two, and the columns to learn from."""
+
+    rows: DataFrame
+    classes: list[str] | None
+    features: list[str]
+
+
+def prepare_label(df: DataFrame, label: str, id_cols: Sequence[str] = ()) -> LabelledTable:
+    labelled = drop_unlabelled(df, label)
+    coding = LabelBinarizer(label).fit(labelled)
+    return LabelledTable(coding.transform(labelled), coding.classes, feature_columns(df, label, id_cols))

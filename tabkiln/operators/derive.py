@@ -185,7 +185,7 @@ class GroupStatistics(Step):
             for statistic in self.statistics
         ]
         groups = df.where(f"{key} IS NOT NULL").groupBy(F.expr(key).alias("key")).agg(*aggregates)
-        return GroupFeatures(self.key, Lookup.measure(materialize(groups)).noting_hot_keys(df, key))
+        return GroupFeatures(self.key, Lookup.measure(materialize(groups)).expecting(df, key))
 
 
 @dataclass
@@ -194,7 +194,8 @@ class GroupFeatures(FittedStep):
     groups: Lookup
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        return self.groups.attach(df, sql.ident(self.key))
+        key = sql.ident(self.key)
+        return self.groups.expecting(df, key).attach(df, key)
 
     def effects(self) -> dict[str, str]:
         return dict.fromkeys(self.groups.table.columns[1:], "group_statistic")

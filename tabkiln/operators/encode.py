@@ -6,7 +6,7 @@ Any other vocabulary stays a table and is joined to the rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import count
 
@@ -40,6 +40,21 @@ def _place_in(vocabulary: Iterable[str | None], value: str) -> str:
     return f"(array_position({sql.array(map(sql.literal, vocabulary), 'STRING')}, {value}) - 1)"
 
 
+def _recode(
+    df: DataFrame,
+    lookups: Mapping[str, Lookup],
+    code: Callable[[str], str],
+    key: Callable[[DataFrame, str], str] = sql.text,
+) -> DataFrame:
+    """Replace each column by its `code`, a SQL expression in the columns of its lookup."""
+    recoded = df
+    for name, lookup in lookups.items():
+        # Hot keys are sampled from the input, so that the earlier joins do not have to run for it.
+        attached = lookup.expecting(df, key(df, name)).attach(recoded, key(df, name))
+        recoded = sql.select(sql.with_columns(attached, {name: code(name)}), df.columns)
+    return recoded
+
+
 @dataclass
 class OneHotEncoder(Step):
     """One 0/1 indicator per training value, null included. A value not seen in training gives all zeros.
@@ -158,9 +173,7 @@ class Ranks(FittedStep):
     allow_unseen: bool = False
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        for name, lookup in self.joined.items():
-            attached = lookup.attach(df, _null_as_category(df, name))
-            df = sql.with_columns(attached, {name: self._or_unseen(df, name, "_rank")}).drop("_rank")
+        df = _recode(df, self.joined, lambda name: self._or_unseen(df, name, "_rank"), key=_null_as_category)
         ranks = {
             name: self._or_unseen(df, name, f"nullif({_place_in(values, _null_as_category(df, name))}, -1)")
             for name, values in self.inline.items()
@@ -212,10 +225,7 @@ class Frequencies(FittedStep):
     totals: dict[str, int]
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        for name, lookup in self.counts.items():
-            share = f"coalesce(_count / {max(self.totals[name], 1)}D, 0D)"
-            df = sql.with_columns(lookup.attach(df, sql.text(df, name)), {name: share}).drop("_count")
-        return df
+        return _recode(df, self.counts, lambda name: f"coalesce(_count / {max(self.totals[name], 1)}D, 0D)")
 
     def effects(self) -> dict[str, str]:
         return dict.fromkeys(self.counts, "encode_frequency")
@@ -259,7 +269,8 @@ class TargetRates(FittedStep):
         rows, copies = training, "1L"
         if id_col:
             repeated = training.groupBy(sql.col(id_col).alias("key")).agg(F.count("*").alias("_copies"))
-            rows = Lookup.measure(materialize(repeated.where("_copies > 1"))).attach(training, sql.ident(id_col))
+            lookup, key = Lookup.measure(materialize(repeated.where("_copies > 1"))), sql.ident(id_col)
+            rows = lookup.expecting(training, key).attach(training, key)
             copies = "coalesce(_copies, 1L)"
         own_count = f"IF({label} IS NULL, 0L, {copies})"
         return self._rates(rows, f"coalesce({label}, 0D) * {own_count}", own_count).drop("_copies")
@@ -267,9 +278,7 @@ class TargetRates(FittedStep):
     def _rates(self, df: DataFrame, own_sum: str, own_count: str) -> DataFrame:
         overall = f"try_divide({sql.literal(self.label_sum)} - {own_sum}, {self.label_count}L - {own_count})"
         rate = f"coalesce(try_divide(_sum - {own_sum}, _count - {own_count}), {overall})"
-        for name, lookup in self.sums.items():
-            df = sql.with_columns(lookup.attach(df, sql.text(df, name)), {name: rate}).drop("_sum", "_count")
-        return df
+        return _recode(df, self.sums, lambda name: rate)
 
     def effects(self) -> dict[str, str]:
         return dict.fromkeys(self.sums, "encode_target")

@@ -24,7 +24,7 @@ MAX_HOT_KEYS = 1000
 class Lookup:
     """A table with one row per `key`, and its measured size in bytes.
 
-    For a large table, `hot` holds hashes of the keys that were frequent in the rows it was built from.
+    For a large table, `hot` holds hashes of the keys that are frequent in the rows it is `expecting`.
     """
 
     table: DataFrame
@@ -39,24 +39,24 @@ class Lookup:
     def fits_in_broadcast(self) -> bool:
         return self.size <= int(self.table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
-    def noting_hot_keys(self, rows: DataFrame, key: str) -> Lookup:
-        return self if self.fits_in_broadcast else replace(self, hot=hot_keys(rows, self._as_key(key)))
+    def expecting(self, rows: DataFrame, key: str) -> Lookup:
+        """The lookup prepared for the skew of `rows`. A stream cannot be sampled, so it inherits the known skew."""
+        if self.fits_in_broadcast or rows.isStreaming:
+            return self
+        return replace(self, hot=hot_keys(rows, self._as_key(key)))
 
-    def _as_key(self, value: str) -> str:
-        return f"CAST({value} AS {self.table.schema['key'].dataType.simpleString()})"
-
-    def attach(self, rows: DataFrame, key: str, how: str = "left", skew_as_fitted: bool = False) -> DataFrame:
+    def attach(self, rows: DataFrame, key: str, how: str = "left") -> DataFrame:
         """Add the table's other columns to `rows`, matching on the SQL expression `key`. Null matches nothing.
 
-        A table measured as small is broadcast, and a larger one gets a salted join. Its hot keys come from a
-        sample of `rows`, or from `hot` for a stream and when `skew_as_fitted` says that they are the same.
+        A table measured as small is broadcast, and a larger one gets a salted join.
         """
-        key = self._as_key(key)
-        if self.fits_in_broadcast:
-            table = F.broadcast(self.table.withColumnRenamed("key", "_key"))
-            return rows.withColumn("_key", F.expr(key)).join(table, "_key", how).drop("_key")
-        hot = self.hot if skew_as_fitted or rows.isStreaming else hot_keys(rows, key)
-        return salted_join(rows, self.table, key, hot, how)
+        if not self.fits_in_broadcast:
+            return salted_join(rows, self.table, self._as_key(key), self.hot, how)
+        table = F.broadcast(self.table.withColumnRenamed("key", "_key"))
+        return rows.withColumn("_key", F.expr(self._as_key(key))).join(table, "_key", how).drop("_key")
+
+    def _as_key(self, value: str) -> str:
+        return f"CAST({value} AS {self.table.schema['key'].dataType.simpleString()})"
 
 
 def salted_join(rows: DataFrame, table: DataFrame, key: str, hot: Sequence[int], how: str = "left") -> DataFrame:
@@ -90,5 +90,5 @@ def lookups_by_column(stacked: DataFrame, source: DataFrame, columns: Mapping[in
     lookups = {}
     for position, name in columns.items():
         table = stored.where(f"position = {position}").drop("position")
-        lookups[name] = Lookup(table, sizes.get(position, 0)).noting_hot_keys(source, sql.present(source, name))
+        lookups[name] = Lookup(table, sizes.get(position, 0)).expecting(source, sql.present(source, name))
     return lookups

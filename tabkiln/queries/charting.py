@@ -23,7 +23,7 @@ from tabkiln.queries.tables import (
 )
 from tabkiln.runtime import map_concurrently, new_folder
 
-# Reference SQL for which of 30 equal bins from `lo` to `hi` a value `v` falls in.
+# DuckDB SQL for which of 30 equal bins from `lo` to `hi` a value `v` falls in.
 EQUAL_BIN = "IF(hi = lo, 0, least(29, floor(30 * (v - lo) / (hi - lo) + 1e-9)))::INT"
 
 
@@ -153,3 +153,9 @@ def cluster_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     steps = [Clusterer(ACCOUNT_FEATURES), PrincipalComponents(ACCOUNT_FEATURES, components=2, standardize=True)]
     clusters, projection = map_concurrently(lambda step: step.fit(accounts), steps)
     return projection.transform(clusters.transform(accounts)).select("account_id", "pc1", "pc2", "cluster_label")
+
+
+def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account with its label on the three leading components of the standardised features."""
+    accounts = load(spark, data_dir, ACCOUNTS)
+    return charts.projected_points(accounts, summarise(accounts, ACCOUNT_FEATURES), ["account_id", DEFAULTED])

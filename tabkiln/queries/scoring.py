@@ -19,7 +19,7 @@ from tabkiln.queries.tables import (
     without_nan,
 )
 
-# Reference SQL for the logged scores that can be judged, each once, with the actual class.
+# DuckDB SQL for the logged scores that can be judged, each once, with the actual class.
 JUDGED_SCORES = f"""(
     SELECT model_name, probability, {DEFAULTED} AS actual, (probability > 0.5)::INT AS predicted
     FROM (SELECT DISTINCT * FROM {SCORES}) JOIN {ACCOUNTS} USING (account_id)
@@ -28,7 +28,7 @@ JUDGED_SCORES = f"""(
 
 _FILLED = ", ".join(f"coalesce({name}, fill_values[{i}])" for i, name in enumerate(SAMPLE_FEATURES, start=1))
 
-# Reference SQL for the class-1 `probability` of every sample under every saved model.
+# DuckDB SQL for the class-1 `probability` of every sample under every saved model.
 SAVED_MODEL_PROBABILITIES = f"""(
     WITH RECURSIVE inputs AS (
         SELECT sample_id, model_name, intercept, weights, [{_FILLED}] AS x
@@ -81,6 +81,21 @@ def _judged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged_scores(load(spark, data_dir, SCORES), "account_id", outcomes)
 
 
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each deployed model's confusion matrix over the whole score log, as the four cells of a chart."""
+    return metrics.confusion_matrix(_judged_scores(spark, data_dir), "actual", "predicted", ["model_name"])
+
+
+CONFUSION_MATRICES_SQL = f"""
+SELECT model_name, actual, predicted, count(probability) AS n
+FROM (
+    SELECT model_name, unnest([0, 0, 1, 1]) AS actual, unnest([0, 1, 0, 1]) AS predicted
+    FROM (SELECT DISTINCT model_name FROM {JUDGED_SCORES})
+) LEFT JOIN {JUDGED_SCORES} USING (model_name, actual, predicted)
+GROUP BY ALL
+"""
+
+
 def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deployed model's confusion counts and the measures that follow from them."""
     return metrics.binary_metrics(_judged_scores(spark, data_dir), "actual", "predicted", ["model_name"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tabkiln.functions.kinds import columns_of_kind, feature_columns
 from tabkiln.functions.times import parse_time
 from tabkiln.operators import tables as layout
-from tabkiln.operators.convert import LabelBinarizer, TimeParser, TypeNarrower, drop_unlabelled
+from tabkiln.operators.convert import TimeParser, TypeNarrower, prepare_label
 from tabkiln.operators.derive import Squares
 from tabkiln.primitives.batches import local_table
 from tabkiln.queries.tables import (
@@ -113,11 +113,14 @@ def downcast_types(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def prepare_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The notes that have an outcome, with that outcome as a 0/1 `target` if it has exactly two values."""
-    notes = load(spark, data_dir, NOTES).selectExpr("note_id", "outcome", "outcome AS target")
-    labelled = drop_unlabelled(notes, "target")
-    coding = LabelBinarizer("target").fit(labelled)
-    return coding.transform(labelled) if coding.classes else labelled.withColumn("target", F.lit(None).cast("int"))
+    """The notes that have an outcome, with that outcome as a 0/1 `target` if it has exactly two values.
+
+    The target's metadata lists the `features` that a model may learn it from.
+    """
+    notes = load(spark, data_dir, NOTES).withColumn("target", F.col("outcome"))
+    prepared = prepare_label(notes, "target", ["note_id", "account_id"])
+    target = F.col("target") if prepared.classes else F.lit(None).cast("int")
+    return prepared.rows.select("note_id", "outcome", target.alias("target", metadata={"features": prepared.features}))
 
 
 BINARY_TARGET_SQL = """

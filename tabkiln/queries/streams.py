@@ -10,7 +10,7 @@ from tabkiln.operators.derive import CalendarParts
 from tabkiln.operators.encode import FrequencyEncoder
 from tabkiln.operators.impute import Imputer
 from tabkiln.operators.scale import Scaler
-from tabkiln.queries.scoring import JUDGED_SCORES, SAVED_MODEL_PROBABILITIES
+from tabkiln.queries.scoring import SAVED_MODEL_PROBABILITIES
 from tabkiln.queries.tables import (
     ACCOUNTS,
     DEFAULTED,
@@ -117,16 +117,6 @@ def stream_confusion_matrix(spark: SparkSession, data_dir: str, output_dir: str
     return destination.read(spark, "model_name string, actual int, predicted int, n bigint")
 
 
-CONFUSION_MATRICES_SQL = f"""
-SELECT model_name, actual, predicted, count(probability) AS n
-FROM (
-    SELECT model_name, unnest([0, 0, 1, 1]) AS actual, unnest([0, 1, 0, 1]) AS predicted
-    FROM (SELECT DISTINCT model_name FROM {JUDGED_SCORES})
-) LEFT JOIN {JUDGED_SCORES} USING (model_name, actual, predicted)
-GROUP BY ALL
-"""
-
-
 def stream_soft_vote(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One current prediction per account from the latest score of each model, in whatever order they arrive."""
     destination = Destination.under(output_dir or new_folder(spark, "stream-vote"))

@@ -65,7 +65,7 @@ def or_null(df: DataFrame, name: str, data_type: str = "DOUBLE") -> str:
 
 
 def each(template: str, columns: Iterable[str], separator: str = ", ") -> str:
-    """Repeat a piece of reference SQL for every column, which it calls `{c}`."""
+    """Repeat a piece of DuckDB SQL for every column, which it calls `{c}`."""
     return separator.join(template.format(c=name) for name in columns)
 
 
@@ -74,12 +74,12 @@ def nan_as_null(value: str) -> str:
 
 
 def without_nan(table: str, columns: Iterable[str]) -> str:
-    """Reference SQL for a table in which the listed columns are doubles with null for NaN."""
+    """DuckDB SQL for a table in which the listed columns are doubles with null for NaN."""
     replaced = ", ".join(f"{nan_as_null(name)} AS {name}" for name in columns)
     return f"(SELECT * REPLACE ({replaced}) FROM {table})"
 
 
 def stacked(table: str, columns: Iterable[str]) -> str:
-    """Reference SQL for a table's rows once per listed column, with its name `feature` and its value `v`."""
+    """DuckDB SQL for a table's rows once per listed column, with its name `feature` and its value `v`."""
     copies = (f"SELECT *, '{name}' AS feature, {nan_as_null(name)} AS v FROM {table}" for name in columns)
     return f"({' UNION ALL '.join(copies)})"

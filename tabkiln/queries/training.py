@@ -44,6 +44,7 @@ from tabkiln.queries.tables import (
     PAYMENTS,
     PROBABILITY_NAMES,
     SAMPLE_FEATURES,
+    STATUSES,
     labelled_samples,
     load,
 )
@@ -132,6 +133,14 @@ def train_auto_task(spark: SparkSession, data_dir: str, output_dir: str | None =
     return scored.selectExpr("account_id", f"'{task}' AS task", f"{target} AS actual", "is_test", "prediction")
 
 
+def weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy and class-weighted precision, recall and F1 in predicting the latest payment status."""
+    accounts = split.mark_test_rows(load(spark, data_dir, ACCOUNTS), ["account_id"])
+    latest, *earlier = STATUSES
+    training, test = accounts.where("NOT is_test"), accounts.where("is_test")
+    return tasks.train_for_task("classification", training, test, earlier, latest).metrics
+
+
 def compare_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = Config()
 ) -> DataFrame:

@@ -53,8 +53,8 @@ def keep_confusion_matrices(
     """Four rows of `actual`, `predicted` and `n` per model, from a score log and the known outcomes at rest."""
 
     def summarise(batch: DataFrame) -> DataFrame:
-        matrices = confusion_matrix(with_outcomes(batch, subject, outcomes), "actual", "predicted", ["model_name"])
-        return matrices.withColumn(PARTITION, F.lit(0))
+        judged = with_outcomes(batch, subject, outcomes.expecting(batch, sql.ident(subject)))
+        return confusion_matrix(judged, "actual", "predicted", ["model_name"]).withColumn(PARTITION, F.lit(0))
 
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy("model_name", "actual", "predicted", PARTITION).agg(F.sum("n").alias("n"))

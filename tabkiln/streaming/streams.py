@@ -15,13 +15,16 @@ from tabkiln.functions import sql
 from tabkiln.primitives.batches import local_table
 from tabkiln.sources import filesystem
 
+# A backlog is worked off in batches of this size, so that a failure never costs more than one of them.
+BYTES_PER_BATCH = 64 * 2**30
+
 
 def read_stream(
     spark: SparkSession, path: str, schema: T.StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive in a folder or match a pattern, read with a declared schema."""
-    reader = spark.readStream.schema(schema)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    return spark.readStream.schema(schema).options(**limit).parquet(path)
 
 
 @dataclass(frozen=True)

@@ -55,6 +55,12 @@ def test_principal_components(odd):
     assert_close(result, np.column_stack([scores, samples.target]), 1e-7)
 
 
+def test_standardised_projection(odd):
+    accounts = odd.read(ACCOUNTS, "account_id")[ACCOUNT_FEATURES]
+    scores = brute_force.principal_scores(brute_force.standardized(accounts), 3)
+    assert_close(odd.run(charting.pca_projection, "account_id").filter(like="pc"), scores, 1e-7)
+
+
 def test_explained_variance(odd):
     variances = np.linalg.svd(brute_force.standardized(odd.read(ACCOUNTS)[ACCOUNT_FEATURES]), compute_uv=False) ** 2
     shares = variances / variances.sum()

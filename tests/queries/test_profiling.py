@@ -121,6 +121,11 @@ def test_only_fully_readable_time_columns_are_converted(small, tmp_path):
     assert stored[["resolved", "branch_code"]].equals(small.read(NOTES, "note_id")[["resolved", "branch_code"]])
 
 
+def test_ids_and_label_are_not_listed_as_features(small):
+    target = shaping.prepare_target(small.spark, str(small.folder)).schema["target"]
+    assert target.metadata == {"features": ["numeric1", "numeric2"]}
+
+
 def test_all_chart_tables_are_stored(small, tmp_path):
     small.run(charting.chart_tables, output_dir=tmp_path)
     stored = {path.name: pd.read_parquet(path) for path in tmp_path.iterdir()}

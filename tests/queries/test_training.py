@@ -112,6 +112,13 @@ def test_a_many_valued_number_is_learned_by_regression(large, tmp_path):
     assert_close([stored["mse"], stored["r2"]], [error, r_squared])
 
 
+@pytest.mark.slow
+def test_a_label_with_many_classes_is_predicted_better_than_by_its_commonest(large):
+    (measured,) = large.run(training.weighted_metrics).itertuples()
+    assert measured.accuracy > large.read(ACCOUNTS).pay_0.value_counts(normalize=True).max()
+    assert_close(measured.weighted_recall, measured.accuracy)
+
+
 def assert_fair_comparison(result, names):
     assert list(result.model_name) == names
     assert (result.tp + result.fn).nunique() == (result.tn + result.fp).nunique() == 1

@@ -97,7 +97,8 @@ def test_a_small_lookup_is_broadcast(spark):
 @pytest.mark.parametrize("hot_key", ["7", "-1", "NULL"])
 def test_a_large_lookup_spreads_a_hot_key_over_the_partitions(spark, no_broadcast, fixed_partitions, hot_key):
     rows = spark.range(0, 300_000, 1, 16).selectExpr(f"IF(id % 2 = 0, {hot_key}, id) AS k")
-    joined = Lookup.measure(spark.range(300_000).selectExpr("id AS key", "id * 2 AS doubled")).attach(rows, "k")
+    lookup = Lookup.measure(spark.range(300_000).selectExpr("id AS key", "id * 2 AS doubled"))
+    joined = lookup.expecting(rows, "k").attach(rows, "k")
     sizes = rows_per_partition(joined.where("doubled <=> IF(k >= 0, k * 2, NULL)"))
     assert "Broadcast" not in plan_of(joined)
     assert sum(sizes) == 300_000 and max(sizes) < 100_000
@@ -154,3 +155,17 @@ def test_approximate_search_falls_back_when_a_column_is_too_sparse(spark, gappy)
     cells = NeighbourImputer(list(sparse), "index", exact=False, block_rows=64).fit(df).filled_cells(df)
     found = {(row["index"], row.feature): len(row.donor_ids) for row in cells.collect()}
     assert found == {(row, name): min(5, len(donors)) for row, name, donors in brute_force.donors_by_distance(sparse)}
+
+
+def test_approximate_search_finds_the_sparse_donors_that_are_close_by_chance(spark):
+    rng = np.random.default_rng(0)
+    gap_rates = np.where(rng.random((3000, 1)) < 0.02, 0.7, 0.01)
+    table = pd.DataFrame(np.where(rng.random((3000, 12)) < gap_rates, np.nan, rng.normal(size=(3000, 12))))
+    table = table.add_prefix("x")
+    df = spark.createDataFrame(table.reset_index())
+    cells = NeighbourImputer(list(table), "index", exact=False, block_rows=64).fit(df).filled_cells(df)
+    found = {(row["index"], row.feature): row.donor_ids for row in cells.collect()}
+    listed = best = 0
+    for row, name, donors in brute_force.donors_by_distance(table):
+        listed, best = listed + donors.loc[found[row, name]].sum(), best + donors.iloc[:5].sum()
+    assert listed < 1.15 * best

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tabkiln.primitives.batches import local_table
-from tabkiln.queries import streams
+from tabkiln.queries import scoring, streams
 from tabkiln.queries.tables import INCOMING, SAMPLES, SCORES
 from tabkiln.streaming.streams import Destination, read_stream
 from tabkiln.streaming.upsert import Upsert
@@ -18,7 +18,7 @@ JOBS = {
     streams.stream_preprocess: (INCOMING, streams.PREPROCESSED_ARRIVALS_SQL),
     streams.stream_score: (SAMPLES, streams.BOOSTED_PREDICTIONS_SQL),
     streams.stream_time_series: (INCOMING, streams.DAILY_CHANNEL_AMOUNTS_SQL),
-    streams.stream_confusion_matrix: (SCORES, streams.CONFUSION_MATRICES_SQL),
+    streams.stream_confusion_matrix: (SCORES, scoring.CONFUSION_MATRICES_SQL),
     streams.stream_soft_vote: (SCORES, streams.SOFT_VOTES_SQL),
 }
 
