@@ -75,15 +75,21 @@ def _narrowest_integer(low: int | None, high: int | None) -> str | None:
 
 
 @dataclass
-class NarrowTypes(FittedStep):
-    """The chosen type of each column, and the smallest and largest value of each integer column."""
+class Cast(FittedStep):
+    """Gives each listed column that the table has its type."""
 
     types: dict[str, str]
-    ranges: dict[str, list[int | None]]
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        casts = {name: f"CAST({sql.ident(name)} AS {to})" for name, to in self.types.items() if name in df.columns}
-        return sql.with_columns(df, casts)
+        wrong = [name for name, data_type in df.dtypes if self.types.get(name, data_type) != data_type]
+        return sql.with_columns(df, {name: f"CAST({sql.ident(name)} AS {self.types[name]})" for name in wrong})
+
+
+@dataclass
+class NarrowTypes(Cast):
+    """Also keeps the smallest and largest value of each integer column."""
+
+    ranges: dict[str, list[int | None]]
 
 
 @dataclass

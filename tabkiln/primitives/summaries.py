@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,9 @@ from tabkiln.functions import sql
 
 MAX_CLASSES = 1000
 
+# A running variance loses noticeable digits when the mean is this many deviations from zero.
+REMOTE_DEVIATIONS = 10_000
+
 
 @dataclass(frozen=True)
 class Summary:
@@ -45,6 +48,16 @@ def stack_numbers(df: DataFrame, columns: Sequence[str], *carried: str) -> DataF
 
 
 def summarise(df: DataFrame, columns: Sequence[str]) -> dict[str, Summary]:
+    """A summary of each numeric column. One that lies far from zero, as ids do, is measured again around its mean."""
+    summaries = _summarise_once(df, columns)
+    remote = {name: s for name, s in summaries.items() if s.variance and abs(s.mean) > REMOTE_DEVIATIONS * s.std}
+    centred = sql.with_columns(df, {name: f"{sql.number(name)} - {sql.literal(s.mean)}" for name, s in remote.items()})
+    for name, residual in _summarise_once(centred, list(remote)).items():
+        summaries[name] = replace(remote[name], mean=remote[name].mean + residual.mean, variance=residual.variance)
+    return summaries
+
+
+def _summarise_once(df: DataFrame, columns: Sequence[str]) -> dict[str, Summary]:
     summaries = dict.fromkeys(columns, Summary())
     if not columns:
         return summaries

@@ -55,9 +55,12 @@ _OTHER_KINDS = {"txn_time": "timestamp", "received_at": "timestamp", "recurring"
 
 SUMMARY_REPORT_SQL = f"""
 SELECT feature AS column_name, 'number' AS kind, count(v) AS n_values, count(*) - count(v) AS n_missing,
-       count(DISTINCT v) AS n_distinct, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min_value,
+       count(DISTINCT v) AS n_distinct, avg(v) AS mean, stddev_samp(centred) AS std, min(v) AS min_value,
        quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3, max(v) AS max_value
-FROM {stacked(PAYMENTS, ["txn_id", "account_id", "merchant_id", *PAYMENT_NUMBERS, "card_present", "is_fraud"])}
+FROM (
+    SELECT feature, v, v - min(v) OVER (PARTITION BY feature) AS centred
+    FROM {stacked(PAYMENTS, ["txn_id", "account_id", "merchant_id", *PAYMENT_NUMBERS, "card_present", "is_fraud"])}
+)
 GROUP BY feature
 """ + "".join(
     f"""UNION ALL SELECT '{name}', '{kind}', count({name}), count(*) - count({name}), count(DISTINCT {name}),

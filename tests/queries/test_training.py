@@ -164,6 +164,7 @@ def test_grid_search_refits_the_best_candidate(large, tmp_path):
     assert folds.shape == (4, 5)
     assert_close(result[["cv_mean", "cv_std"]].T, [folds.mean(axis=1), folds.std(axis=1)])
     assert list(result.index[result.is_best]) == [result.cv_mean.idxmax()] and 0.71 < result.cv_mean.max() < 0.88
+    assert result.cv_mean.idxmax()[0] == 8
     forest = load_model(large.spark, str(tmp_path))["model"].model
     assert (forest.getMaxDepth(), forest.getNumTrees) == result.cv_mean.idxmax()
 

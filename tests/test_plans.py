@@ -1,5 +1,6 @@
 """The configured jobs and the command line, on a small made-up loan book."""
 
+import csv
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +14,8 @@ from tabkiln.plans.clean import Cleaner
 from tabkiln.plans.config import Config
 from tabkiln.plans.features import FeatureGenerator
 from tabkiln.plans.process import Processor
-from tabkiln.plans.workflow import run_workflow
+from tabkiln.plans.workflow import run_from_file, run_workflow
+from tabkiln.queries.tables import PAYMENTS
 from tabkiln.sources.files import read_table
 from tests import brute_force
 from tests.support import assert_close, assert_same_rows, collected
@@ -126,6 +128,24 @@ def test_nothing_is_learned_from_the_test_rows(numbered):
     assert_close(one.weights, other.weights)
 
 
+def test_workflow_on_a_raw_mixed_csv_and_a_later_file_with_empty_columns(spark, small, tmp_path):
+    payments = small.read(PAYMENTS)
+    payments["txn_time"] = payments.txn_time.dt.strftime("%Y-%m-%d %H:%M:%S")
+    payments.to_csv(tmp_path / "payments.csv", index=False, quoting=csv.QUOTE_ALL)
+    later = payments.drop(columns="is_fraud").assign(channel=None, txn_time=None, memo=None)
+    later[:20].to_csv(tmp_path / "later.csv", index=False)
+    settings = {
+        "data": {"input_path": str(tmp_path / "payments.csv"), "id_column": "txn_id", "target_column": "is_fraud"},
+        "preprocessing": {"handle_outliers": False, "dimensionality_reduction": False},
+        "model": {"models_to_try": ["logistic_regression"]},
+    }
+    result = run_from_file(spark, Config(settings | {"explainability": False, "visualization": False}))
+    features = set(result.predictor.models.models["logistic_regression"].features)
+    assert {"amount", "channel", "recurring", "txn_time_hour"} <= features
+    assert not features & {"txn_id", "account_id", "merchant_id", "txn_time", "memo", "feed_version"}
+    assert collected(result.predictor.predict(read_table(spark, str(tmp_path / "later.csv")))).probability.count() == 20
+
+
 @pytest.mark.parametrize(("fill", "encoding"), [("median", "frequency"), ("mode", "target"), ("knn", "label")])
 def test_processing_methods_come_from_the_configuration(numbered, fill, encoding):
     switched_off = ("handle_outliers", "feature_selection", "scaling", "dimensionality_reduction")

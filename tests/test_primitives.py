@@ -17,7 +17,7 @@ from tabkiln.primitives.lookups import Lookup
 from tabkiln.primitives.quantiles import quantiles
 from tabkiln.primitives.running import running_totals
 from tabkiln.primitives.sampling import sample_rows, shuffle_rows
-from tabkiln.primitives.summaries import commonest, distinct_up_to, few_classes
+from tabkiln.primitives.summaries import commonest, distinct_up_to, few_classes, summarise
 from tests import brute_force
 from tests.support import assert_close, assert_same_rows, collected, plan_of
 
@@ -73,6 +73,11 @@ def test_commonest_value_ties_go_to_the_smallest_in_its_own_type(spark):
     assert commonest(df, df.columns) == {"n": "9", "s": "a", "b": "false", "x": None}
 
 
+def test_variance_keeps_its_digits_far_from_zero(spark):
+    summary = summarise(spark.range(0, 5000, 1, 3).selectExpr("5e12 + id * id % 1009 AS x"), ["x"])["x"]
+    assert summary.variance == pytest.approx((np.arange(5000) ** 2 % 1009).var(), rel=1e-13)
+
+
 def test_bounded_distinct_counts(spark):
     df = spark.range(5000).selectExpr("id", "id % 10 AS ten", "id % 11 AS eleven", "CAST(NULL AS STRING) AS empty")
     assert distinct_up_to(df, df.columns, 10) == {"id": 11, "ten": 10, "eleven": 11, "empty": 0}
@@ -145,7 +150,7 @@ def test_exact_neighbours_across_many_regions_and_shards(spark, gappy):
     expected = gappy.copy()
     for row, name, donors in brute_force.donors_by_distance(gappy):
         expected.loc[row, name] = (gappy[name][donors.index[:5]] if len(donors) else gappy[name]).mean()
-    imputer = NeighbourImputer(list(gappy), "index", curves=1, block_rows=64).fit(df)
+    imputer = NeighbourImputer(list(gappy), "index", curves=1, block_rows=8).fit(df)
     assert_same_rows(collected(imputer.transform(df)), expected.reset_index())
 
 
