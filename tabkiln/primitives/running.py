@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabkiln.functions import sql
 from tabkiln.runtime import materialize
@@ -14,24 +17,53 @@ from tabkiln.runtime import materialize
 def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[Column], amounts: Sequence[str]) -> DataFrame:
     """Append `{amount}_running`, which includes the row itself, and `{amount}_total` within each `by` group.
 
-    `order` must tell the rows of a group apart, so callers count equal values first. The rows are cut into
-    ranges, each range is summed on its own, and the totals of earlier ranges are added as an offset. No window
-    sees more than one range of rows, or more than one row per range.
+    Rows that `order` cannot tell apart follow each other in any order. One shuffle sorts the rows into ranges, and
+    each range is then summed where it lies. Only its first and last group can reach into other ranges, and the sums
+    that those have elsewhere are added as offsets.
     """
-    group = [sql.col(name) for name in by]
+    names = list(map(sql.ident, by))
+    group = F.expr(f"xxhash64({', '.join(['0', *names, *(f'{name} IS NULL' for name in names)])})")
+    ranged = df.repartitionByRange(*names, *order).sortWithinPartitions(*names, *order)
     # Range bounds come from a sample, so they are frozen before the offsets and the rows are read separately.
-    ranged = materialize(df.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
-    ranged = ranged.withColumn("_part", F.struct(F.struct(F.lit(0), *group).alias("group"), "_range"))
-
-    whole_group = Window.partitionBy("_part.group")
-    earlier_ranges = whole_group.orderBy("_part._range").rowsBetween(Window.unboundedPreceding, -1)
-    range_sums = ranged.groupBy("_part").agg(*(F.sum(name).alias(name) for name in amounts))
-    offsets = range_sums.select(
-        "_part",
-        *(F.coalesce(F.sum(name).over(earlier_ranges), F.lit(0)).alias(f"{name}_running") for name in amounts),
-        *(F.sum(name).over(whole_group).alias(f"{name}_total") for name in amounts),
-    )
-
-    within_range = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {f"{name}_running": F.col(f"{name}_running") + F.sum(name).over(within_range) for name in amounts}
-    return ranged.join(offsets, "_part").withColumns(running).drop("_part", "_range")
+    ranged = materialize(ranged.withColumns({"_range": F.spark_partition_id(), "_group": group}))
+    spanning = _spanning_groups(ranged, amounts)
+    whole = {name: isinstance(df.schema[name].dataType, T.IntegralType) for name in amounts}
+
+    def sum_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (held := list(batches)):
+            return
+        rows = pa.Table.from_batches(held)
+        number, groups = rows["_range"][0].as_py(), rows["_group"].to_numpy()
+        starts = np.flatnonzero(np.append(True, groups[1:] != groups[:-1]))
+        lengths = np.diff(starts, append=len(groups))
+        for name, is_whole in whole.items():
+            values = rows[name].fill_null(0).to_numpy().astype(np.int64 if is_whole else float)
+            sums, totals = values.cumsum(), np.add.reduceat(values, starts)
+            offsets = values[starts] - sums[starts]
+            for edge in {0, len(starts) - 1}:
+                if elsewhere := spanning.get((number, groups[starts[edge]], name)):
+                    offsets[edge], totals[edge] = offsets[edge] + elsewhere[0], elsewhere[1]
+            rows = rows.append_column(f"{name}_running", [sums + offsets.repeat(lengths)])
+            rows = rows.append_column(f"{name}_total", [totals.repeat(lengths)])
+        yield from rows.drop_columns(["_range", "_group"]).to_batches()
+
+    added = [
+        T.StructField(f"{name}_{kind}", T.LongType() if whole[name] else T.DoubleType())
+        for name in amounts
+        for kind in ("running", "total")
+    ]
+    return ranged.mapInArrow(sum_range, T.StructType([*df.schema, *added]))
+
+
+def _spanning_groups(ranged: DataFrame, amounts: Sequence[str]) -> dict[tuple[int, int, str], tuple[float, float]]:
+    """By (range, group, amount), the sum in earlier ranges and in all. No range has more than two such groups."""
+    whole_group = Window.partitionBy("_group")
+    earlier = whole_group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ranged.groupBy("_range", "_group").agg(*(F.sum(name).alias(name) for name in amounts))
+    sums = (F.array(F.sum(name).over(earlier), F.sum(name).over(whole_group)).alias(name) for name in amounts)
+    spanning = parts.select("_range", "_group", F.count("*").over(whole_group).alias("_ranges"), *sums)
+    return {
+        (row["_range"], row["_group"], name): tuple(value or 0 for value in row[name])
+        for row in spanning.where("_ranges > 1").collect()
+        for name in amounts
+    }
