@@ -106,6 +106,12 @@ class Tokens(NamedTuple):
     def counts(self) -> np.ndarray:
         return np.diff(self.offsets)
 
+    def spellings(self) -> pa.Array:
+        """The bytes of each token."""
+        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(self.data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).take(np.arange(0, len(edges) - 1, 2))
+
     def hashes(self) -> np.ndarray:
         """A hash of all the bytes of each token, which are read eight at a time."""
         lengths = self.ends - self.starts

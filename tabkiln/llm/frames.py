@@ -51,14 +51,14 @@ def unused_name(df: DataFrame) -> str:
     return "_" * (1 + max(map(len, df.columns), default=0))
 
 
-def with_fields(df: DataFrame, struct: Column) -> DataFrame:
-    """Add the fields of a struct as columns, replacing any of the same names."""
-    holder = unused_name(df)
-    return _opened(df.withColumn(holder, struct), holder)
-
-
-def _opened(df: DataFrame, holder: str) -> DataFrame:
-    return df.withColumns({name: F.col(holder)[name] for name in df.schema[holder].dataType.names}).drop(holder)
+def with_fields(df: DataFrame, struct: Column, within: str | None = None) -> DataFrame:
+    """The columns of `df`, or of its struct `within`, and the fields of `struct`, which replace any of their names."""
+    holder = unused_name(df.select("*", f"{within}.*") if within else df)
+    both = df.withColumn(holder, struct)
+    if within:
+        # In a projection of its own, so that the unpacked names cannot capture those that `struct` refers to.
+        both = both.select(f"{within}.*", holder)
+    return both.withColumns({name: F.col(holder)[name] for name in both.schema[holder].dataType.names}).drop(holder)
 
 
 def measured(stored: DataFrame) -> Lookup:
@@ -91,9 +91,7 @@ def with_results(documents: DataFrame, key: str, table: DataFrame, results: Mapp
     A document travels as one struct, so none of its columns can be confused with those of the table.
     """
     joined = attach(documents.selectExpr("struct(*) AS document", f"{key} AS document_key"), table, "document_key")
-    holder = unused_name(documents)
-    fields = F.struct(*(F.expr(value).alias(name) for name, value in results.items()))
-    return _opened(joined.select("document.*", fields.alias(holder)), holder)
+    return with_fields(joined, F.struct(*(F.expr(value).alias(name) for name, value in results.items())), "document")
 
 
 def sample_per_label(rows: DataFrame, size: int, seed: int) -> DataFrame:

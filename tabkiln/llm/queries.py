@@ -5,18 +5,70 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabkiln.llm.decontamination import Decontaminator
 from tabkiln.llm.jaccard_join import JaccardJoin
+from tabkiln.llm.language import LanguageIdentifier
+from tabkiln.llm.line_dedup import LineDeduplicator
 from tabkiln.llm.mixing import SourceMixer
 from tabkiln.llm.pivot_search import PivotTable
+from tabkiln.llm.quality import QualityClassifier
 from tabkiln.llm.token_counts import count_tokens
+from tabkiln.llm.toxicity import ToxicityClassifier
 from tabkiln.primitives.running import running_totals
 from tabkiln.queries.tables import load
 
 VOCABULARY = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 512
+GOOD_FROM = 0.3
+TOXIC_FROM = 0.5
+
+
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether a document belongs to one of several folds, going by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identify every document's language, with a quarter of the documents held out from learning."""
+    documents, held_out = load(spark, data_dir, "documents"), in_fold(2, 4)
+    identified = LanguageIdentifier().fit(documents.where(~held_out)).transform(documents)
+    return identified.select(
+        "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), F.col("language_score").alias("score")
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality, with a fifth of the labels held out from learning."""
+    return _scores(spark, data_dir, QualityClassifier(), "quality_score", GOOD_FROM)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity, with a fifth of the labels held out from learning."""
+    return _scores(spark, data_dir, ToxicityClassifier(), "toxicity_score", TOXIC_FROM)
+
+
+def _scores(
+    spark: SparkSession, data_dir: str, classifier: QualityClassifier | ToxicityClassifier, score: str, cut: float
+) -> DataFrame:
+    documents, held_out = load(spark, data_dir, "documents"), in_fold(0, 5)
+    scored = classifier.fit(documents, load(spark, data_dir, "labels").where(~held_out)).transform(documents)
+    predicted = (F.col(score) >= cut).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), F.col(score).alias("score"), predicted)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document whether it holds a benchmark item, up to one edit in ten words, and where."""
+    marked = Decontaminator(load(spark, data_dir, "benchmark")).mark(load(spark, data_dir, "documents"))
+    return marked.select("doc_id", "contaminated", F.size("matches").alias("n_items"), "matches")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines that are within one word of an earlier line."""
+    cleaned = LineDeduplicator().clean(load(spark, data_dir, "documents").select("doc_id", "text"))
+    return cleaned.withColumn("n_removed", F.size("exact_lines") + F.size("near_lines"))
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
