@@ -17,7 +17,7 @@ from tabkiln.llm.frames import map_texts, text_chunks
 from tabkiln.runtime import DEFAULT_SEED
 
 # Texts are compressed piece by piece, because a long text would soon become its own best dictionary.
-PIECE_BYTES = 512
+PIECE_BYTES = 256
 LEVEL = 3
 
 
@@ -32,7 +32,7 @@ class QualityClassifier:
 
     sample_size: int = 3000
     pieces_per_document: int = 8
-    dictionary_bytes: int = 2**15
+    dictionary_bytes: int = 2**16
     seed: int = DEFAULT_SEED
     id_col: str = "doc_id"
     text_col: str = "text"
@@ -65,7 +65,7 @@ class QualityClassifier:
         def train(rows: pa.Table) -> pa.Table:
             pieces = sorted(set(rows["piece"].to_pylist()))
             try:
-                content = zstandard.train_dictionary(size, pieces, k=64, d=6, level=LEVEL, split_point=1.0).as_bytes()
+                content = zstandard.train_dictionary(size, pieces, k=32, d=6, level=LEVEL, split_point=1.0).as_bytes()
             except zstandard.ZstdError:
                 # There is too little text to choose from, so it serves as the dictionary just as it is.
                 content = b"".join(pieces)[-size:]
@@ -86,7 +86,7 @@ class ScoreCurve:
     def fit(cls, savings: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> ScoreCurve:
         """The best of the curves that are centred on the percentiles of the savings."""
         percentiles = np.percentile(savings if len(savings) else [0.0], range(101))
-        scale = (percentiles[75] - percentiles[25]) / 2 or 1.0
+        scale = (percentiles[75] - percentiles[25]) / 6 or 1.0
         curves = (
             cls(centre, scale, Calibration.fit(_drawn_in(savings, centre, scale), labels, weights))
             for centre in np.unique(percentiles)
