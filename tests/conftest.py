@@ -64,3 +64,11 @@ def no_broadcast(spark):
     yield
     for setting in settings:
         spark.conf.unset(setting)
+
+
+@pytest.fixture
+def uncoalesced(spark):
+    """Keeps even a small shuffle in all its partitions, so that groups really are cut between tasks."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
