@@ -37,6 +37,9 @@ TABLE_SIZES = {"window_log": 20, "hash_log": 14, "chain_log": 16}
 # The savings in bytes from which calibration picks the one that flags a window.
 THRESHOLDS = (1, 2, 3, 4)
 
+# A text is as toxic as its worst passage of this many windows, so no amount of other text can dilute one.
+PASSAGE_WINDOWS = 64
+
 STEM_LENGTHS = (3, 24)
 MIN_RATE_RATIO = 20
 MIN_LOG_LIKELIHOOD_RATIO = 10
@@ -72,12 +75,17 @@ class ToxicityClassifier:
         trial = self._dictionaries(counts.where("NOT calibrating"))
 
         def prepare() -> Callable[[pa.Array], pa.Array]:
-            count = _window_counter(trial, self.window_words, THRESHOLDS)
-            return lambda texts: to_lists(count(texts))
+            measure = _window_savings(trial, self.window_words)
+
+            def at_each_threshold(texts: pa.Array) -> pa.Array:
+                savings, windows = measure(texts)
+                return to_lists(np.hstack([_evidence(savings >= least, windows) for least in THRESHOLDS]))
+
+            return at_each_threshold
 
-        found, known, weights = calibration_examples(sample, map_texts("text", prepare, "array<bigint>"))
-        windows, *flagged = to_matrix(found, 1 + len(THRESHOLDS)).T
-        curves = [Calibration.fit(_evidence(windows, hits), known, weights) for hits in flagged]
+        found, known, weights = calibration_examples(sample, map_texts("text", prepare, "array<double>"))
+        per_threshold = np.hsplit(to_matrix(found, 2 * len(THRESHOLDS)), len(THRESHOLDS))
+        curves = [Calibration.fit(evidence, known, weights) for evidence in per_threshold]
         threshold, calibration = min(zip(THRESHOLDS, curves), key=lambda choice: choice[1].loss)
         return ToxicityModel(self._dictionaries(counts), threshold, calibration, self.window_words, self.text_col)
 
@@ -130,18 +138,19 @@ class ToxicityModel:
     text_col: str
 
     def transform(self, documents: DataFrame) -> DataFrame:
-        """Add `toxic_windows`, and `toxicity_score`: the probability of label 1 given that count and the text's length.
+        """Add `toxic_windows`, and `toxicity_score`: the probability of label 1 given the worst passage.
 
         The windows cover the whole text, however long; case and punctuation play no part. A null text, or one
-        without words, has no windows. A score depends on the text alone, so repeated rows agree, and nothing is shuffled.
+        without words, has none. A score depends on the text alone, so repeated rows agree, and nothing is shuffled.
         """
 
         def prepare() -> Callable[[pa.Array], pa.Array]:
-            count = _window_counter(self.dictionaries, self.window_words, [self.threshold])
+            measure = _window_savings(self.dictionaries, self.window_words)
 
             def judge(texts: pa.Array) -> pa.Array:
-                windows, flagged = count(texts).T
-                scores = self.calibration.probabilities(_evidence(windows, flagged))
+                savings, windows = measure(texts)
+                flagged = group_sums(savings >= self.threshold, offsets_of(windows))
+                scores = self.calibration.probabilities(_evidence(savings >= self.threshold, windows))
                 return pa.StructArray.from_arrays([flagged, scores], ["toxic_windows", "toxicity_score"])
 
             return judge
@@ -158,26 +167,30 @@ def _savings(dictionaries: tuple[bytes, bytes]) -> Callable[[Sequence[bytes]], n
     return size_difference(dictionaries, zstandard.ZstdCompressionParameters(**MATCH_SEARCH, **TABLE_SIZES))
 
 
-def _window_counter(
-    dictionaries: tuple[bytes, bytes], window_words: int, thresholds: Sequence[int]
-) -> Callable[[pa.Array], np.ndarray]:
-    """A function from texts to a row each: its windows, and how many of them reach each threshold."""
+def _window_savings(
+    dictionaries: tuple[bytes, bytes], window_words: int
+) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """A function from texts to the savings of all their windows in a row, and the number of windows in each text."""
     measure = _savings(dictionaries)
     parts = WORD_MARK, b" " + WORD_MARK, b" " + PADDING, b""
     before, between, after, nothing = (pa.scalar(part, pa.large_binary()) for part in parts)
 
-    def count(texts: pa.Array) -> np.ndarray:
+    def over_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = plain_words(texts)
         windows = -(-words.counts // window_words)
         text, window = expand(windows)
         firsts = np.append(words.offsets[text] + window * window_words, len(words.starts))
         joined = pc.binary_join(pa.LargeListArray.from_arrays(firsts, words.spellings()), between)
-        savings = measure(pc.binary_join_element_wise(before, joined, after, nothing).to_numpy(zero_copy_only=False))
-        return np.column_stack([windows, *(group_sums(savings >= least, offsets_of(windows)) for least in thresholds)])
+        marked = pc.binary_join_element_wise(before, joined, after, nothing)
+        return measure(marked.to_numpy(zero_copy_only=False)), windows
 
-    return count
+    return over_windows
 
 
-def _evidence(windows: np.ndarray, flagged: np.ndarray) -> np.ndarray:
-    """Flagged windows count for less in a long text, where a few arise by chance. Length alone counts for nothing."""
-    return np.column_stack([np.log1p(flagged), np.sqrt(flagged / np.maximum(windows, 1)) * 10])
+def _evidence(is_flagged: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """Per text, the number and the percentage of flagged windows in its worst passage, both on a flattened scale."""
+    text, position = expand(windows)
+    so_far, ends = offsets_of(is_flagged), np.flatnonzero(is_flagged)
+    worst = np.zeros(len(windows))
+    np.maximum.at(worst, text[ends], so_far[ends + 1] - so_far[ends - np.minimum(position[ends], PASSAGE_WINDOWS - 1)])
+    return np.column_stack([np.log1p(worst), np.sqrt(100 * worst / np.clip(windows, 1, PASSAGE_WINDOWS))])
