@@ -66,7 +66,7 @@ class LanguageIdentifier:
 
     families: Mapping[str, str] | None = None
     sample_size: int = 800
-    cost: float = 1.0
+    cost: float = 2.0
     seed: int = DEFAULT_SEED
     text_col: str = "text"
     language_col: str = "lang"
@@ -206,7 +206,7 @@ def _clusters(centres: np.ndarray) -> list[list[int]]:
 
 
 def _calibrated_machine(rows: pa.Table, cost: float, seed: int) -> np.ndarray:
-    """Train on three quarters of the texts, and scale the weights so that they give log-odds on the last quarter."""
+    """Weights that give log-odds. Their scale comes from a trial machine and the quarter of the texts it never saw."""
     examples = [
         (rank, Example(features.values.to_numpy().astype(np.intp), values.values.to_numpy().astype(float), side))
         for rank, side, features, values in zip(
@@ -215,12 +215,10 @@ def _calibrated_machine(rows: pa.Table, cost: float, seed: int) -> np.ndarray:
     ]
     # A fixed order makes the result independent of how the rows arrived.
     examples.sort(key=lambda ranked: (ranked[0], ranked[1].side, ranked[1].features.tobytes()))
-    weights = train_svm([example for rank, example in examples if rank % 4], FEATURES, cost, seed)
-    unseen = [example for rank, example in examples if rank % 4 == 0]
-    if len({example.side for example in unseen}) < 2:
-        unseen = [example for _, example in examples]
-    margins = np.array([[weights.take(features) @ values + weights[-1]] for features, values, _ in unseen])
-    curve = Calibration.fit(margins, np.array([example.side > 0 for example in unseen]))
-    weights *= curve.slopes[0]
-    weights[-1] += curve.intercept
-    return weights.astype(np.float32)
+    seen, unseen = ([example for rank, example in examples if (rank % 4 == 0) == held] for held in (False, True))
+    trial = train_svm(seen, FEATURES, cost, seed)
+    tested = unseen if len({example.side for example in unseen}) == 2 else seen
+    margins = np.array([[side * (trial.take(features) @ values + trial[-1])] for features, values, side in tested])
+    # Each margin counts for both sides, so the curve passes through the machine's own boundary.
+    curve = Calibration.fit(np.vstack([margins, -margins]), np.repeat([1, 0], len(margins)))
+    return (max(curve.slopes[0], 0) * train_svm(seen + unseen, FEATURES, cost, seed)).astype(np.float32)
