@@ -54,8 +54,9 @@ class SourceMixer:
         return counted.withColumn("copy", F.expr("explode(sequence(1L, copy))"))
 
     def allocate(self, documents: DataFrame) -> DataFrame:
-        """Every document with its `size` in words, its source's `source_size` and `target`, and its `copies`."""
-        return self._with(documents, {name: name for name in ("size", "source_size", "target", "copies")})
+        """Every document with its `n_words` and `copies`, and its source's `source_words` and `target_words`."""
+        results = {"n_words": "size", "copies": "copies", "source_words": "source_size", "target_words": "target"}
+        return self._with(documents, results)
 
     def _with(self, documents: DataFrame, results: Mapping[str, str]) -> DataFrame:
         seed, text, source = sql.literal(self.seed), text_of(self.text_col), _source_key(self.source_col)

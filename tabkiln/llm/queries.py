@@ -113,7 +113,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebalance the corpus at its present size, and report how many words the mix takes from each document."""
     documents = load(spark, data_dir, "documents").select("doc_id", "text", "source")
     allocated = SourceMixer(stepped_weights(documents)).allocate(documents)
-    return allocated.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken", "copies")
+    return allocated.selectExpr(
+        "doc_id",
+        "n_words AS size",
+        "source_words AS source_size",
+        "target_words AS target",
+        "copies * n_words AS taken",
+        "copies",
+    )
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
