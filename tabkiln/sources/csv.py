@@ -1,14 +1,26 @@
-"""Reading CSV in parallel, also when a huge file has records that span lines."""
+"""Reading CSV in parallel, with the same rows at any file size and whatever line breaks the fields hold.
+
+Spark's reader either splits a file between tasks or allows line breaks inside quotes, never both. Here a first pass
+finds, for each range of a file, whether it ends inside quotes if it begins outside them and if it begins inside. Those
+two bits per range tell how every range really begins. Each task then reads the records that start in its range, so no
+text is shuffled.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+import re
+from collections.abc import Iterator, Sequence
+from itertools import accumulate
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabkiln.functions import fields, sql
-from tabkiln.primitives.running import running_totals
-from tabkiln.sources import filesystem
+from tabkiln.runtime import materialize
+from tabkiln.sources import ranges
 
 # Standard CSV: inner quotes are doubled, and backslashes, NULs and outer spaces are ordinary characters.
 DIALECT = {
@@ -18,65 +30,135 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-FILE_NAME = "_file_name"
-LARGEST_UNSPLIT_FILE = 32 * 2**20
-OPENS_OR_CLOSES_QUOTE = """(octet_length(value) - octet_length(replace(value, '"'))) % 2"""
-
-
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType, **options: str) -> DataFrame:
-    """The records of CSV files with a header, each with the `_file_name` that it came from.
-
-    Spark's reader either splits a file between tasks or allows line breaks inside quotes, never both. It is used
-    as it is for small files and for files without such breaks. Otherwise the lines are first joined into records.
-    """
-    sizes = spark.read.format("binaryFile").options(**options).load(path)
-    all_small = (sizes.agg(F.max("length")).first()[0] or 0) <= LARGEST_UNSPLIT_FILE
-    if all_small or spark.read.options(**options).text(path).where(f"{OPENS_OR_CLOSES_QUOTE} = 1").isEmpty():
-        rows = spark.read.options(**DIALECT, **options).csv(path, schema, header=True, multiLine=all_small)
-        return rows.withColumn(FILE_NAME, filesystem.source_file_name())
-    records = _join_lines(spark.read.options(**options).text(path, lineSep="\n"))
-    return records.withColumn("row", F.from_csv("value", schema.toDDL(), DIALECT | options)).select("row.*", FILE_NAME)
+# Whole fields, then one whose quote is still open. A quote only opens a field as its first character.
+LEAVES_QUOTE_OPEN = re.compile(rb'(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+')
+LONGEST_RECORD = 2**27
+
+RECORD_TEXTS = "path string, reason string, text binary"
+RAW = "_raw_record"
+OTHER_HEADER, OPEN_QUOTE, TOO_MANY_FIELDS = "another header", "a quote is never closed", "too many fields"
+
+
+def _ends_quoted(line: bytes, quoted: bool) -> bool:
+    if b'"' not in line:
+        return quoted
+    return LEAVES_QUOTE_OPEN.fullmatch(b'"' + line if quoted else line) is not None
+
+
+def _records(path: str, start: int, end: int, quoted: bool) -> Iterator[tuple[int, str | None, bytes]]:
+    """The offset, fault and text of each record that starts in a range. Empty lines are no records."""
+    pending, began = [], 0
+    for offset, line in ranges.lines_from(path, start):
+        if offset >= end and not pending:
+            return
+        if not quoted:
+            began, pending = offset, [line]
+        elif pending and offset - began < LONGEST_RECORD:
+            pending.append(line)
+        if not (quoted := _ends_quoted(line, quoted)) and pending:
+            if offset - began >= LONGEST_RECORD:
+                yield began, OPEN_QUOTE, pending[0]
+            elif text := b"".join(pending).removesuffix(b"\n").removesuffix(b"\r"):
+                yield began, None, text
+            pending = []
+    if pending:
+        yield began, OPEN_QUOTE, pending[0]
+
+
+def _header(path: str) -> tuple[int, bytes, list[str]]:
+    """The offset, text and names of a file's first record. Empty and repeated names are numbered, as Spark does."""
+    offset, _, text = next(_records(path, 0, 2**63, False), (0, None, b""))
+    names = next(csv.reader(text.decode(errors="replace").splitlines(keepends=True)), [])
+    folded = [name.lower() for name in names]
+    numbered = [name if name and folded.count(name.lower()) == 1 else f"{name or '_c'}{i}" for i, name in enumerate(names)]
+    return offset, text, numbered
+
+
+def data_records(names: Sequence[str], path: str, start: int, end: int, quoted: bool) -> Iterator[tuple]:
+    """A range's records after the header as `RECORD_TEXTS`. A file with other names gives only its header, as a fault."""
+    header_offset, header, found = _header(path)
+    if found == list(names):
+        for offset, reason, text in _records(path, start, end, quoted):
+            if offset != header_offset:
+                yield path, reason, text
+    elif found and start == 0:
+        yield path, OTHER_HEADER, header
+
+
+def quoted_ranges(files: DataFrame, tasks: int, any_split: bool) -> DataFrame:
+    """The `path`, `start` and `end` of the files' ranges, and whether the first line of each is `quoted` already."""
+    every = ranges.ranges_of(files)
+    if not any_split:
+        return every.selectExpr("path", "start", "end", "FALSE AS quoted")
+
+    def try_both(path: str, start: int, end: int, is_last: bool) -> Iterator[tuple]:
+        from_outside, from_inside = False, True
+        for offset, line in () if is_last else ranges.lines_from(path, start):
+            if offset >= end:
+                break
+            agreed, from_outside = from_outside == from_inside, _ends_quoted(line, from_outside)
+            from_inside = from_outside if agreed else _ends_quoted(line, from_inside)
+        yield path, start, end, [from_outside, from_inside]
+
+    def follow(file: pa.Table) -> pa.Table:
+        ordered = file.sort_by("start")
+        states = accumulate(ordered["outcomes"].to_pylist()[:-1], lambda state, outcomes: outcomes[state], initial=False)
+        return ordered.drop_columns("outcomes").append_column("quoted", [list(states)])
+
+    place = "path string, start bigint, end bigint"
+    tried = ranges.flat_map(every.repartition(tasks), try_both, f"{place}, outcomes array<boolean>")
+    return materialize(tried.groupBy("path").applyInArrow(follow, f"{place}, quoted boolean"))
+
+
+def as_strings(text: Column, names: Sequence[str]) -> Column:
+    """A record's fields by name, absent ones null. `RAW` is set if it has fewer or more."""
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in [*names, RAW]])
+    return F.from_csv(text, schema.toDDL(), DIALECT | {"columnNameOfCorruptRecord": RAW})
+
+
+def has_too_many_fields(parsed: Column, width: int) -> Column:
+    return parsed[RAW].isNotNull() & (F.size(fields.split_record(parsed[RAW])) > width)
+
+
+def _record_texts(files: DataFrame, names: Sequence[str]) -> DataFrame:
+    tasks, any_split = ranges.tasks_for(files)
+    work = quoted_ranges(files, tasks, any_split).repartition(tasks)
+    records = ranges.flat_map(work, lambda **place: data_records(names, **place), RECORD_TEXTS)
+    return records.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
+
+
+def _or_failure(value: Column) -> Column:
+    complaint = F.concat(F.lit("Cannot read "), "path", F.lit(": "), "reason", F.lit(" in "), F.col("text").substr(1, 200))
+    return F.when(F.col("reason").isNull(), value).otherwise(F.raise_error(complaint))
+
+
+def scan_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Each record's `path` and `text`, its fields as the strings of a struct `row`, and the `reason` if it is faulty."""
+    files = ranges.table_files(spark, path)
+    first = files.where("size > 0").agg(F.min("path")).first()[0]
+    if not (names := first and _header(first)[2]):
+        raise ValueError(f"There is no CSV header in {path}")
+    records = _record_texts(files, names).withColumn("row", as_strings(F.col("text"), names))
+    reason = F.coalesce("reason", F.when(has_too_many_fields(F.col("row"), len(names)), TOO_MANY_FIELDS))
+    return records.withColumns({"reason": reason, "row": F.col("row").dropFields(RAW)})
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """The data records of files whose quotes are balanced.
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read CSV with a header. Without a schema, null tokens are recognised and types inferred from all rows.
 
-    A record that spans lines starts with a line that has an odd number of quotes and ends with the next such
-    line, so a running count of those lines tells which belong together.
+    A file with another header, a record with too many fields and a quote that is never closed all fail the job.
     """
-    numbered = lines.select(
-        "value",
-        "_metadata.file_path",
-        filesystem.source_file_name().alias(FILE_NAME),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        F.expr(OPENS_OR_CLOSES_QUOTE).alias("odd"),
-        F.lit(1).alias("line"),
-    )
-    body = running_totals(numbered, ["file_path"], [F.col("place")], ["odd", "line"]).where("line_running > 1")
-    is_fragment = F.expr("odd = 1 OR odd_running % 2 = 1")
-    joined = (
-        body.where(is_fragment)
-        .groupBy("file_path", FILE_NAME, F.expr("(odd_running + 1) div 2"))
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("place", "value")))["value"], "\n").alias("value"))
-    )
-    records = body.where(~is_fragment).select(FILE_NAME, "value").union(joined.select(FILE_NAME, "value"))
-    return records.withColumn("value", F.rtrim("value", F.lit("\r"))).where("value != ''")
-
-
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read CSV with a header. Without a schema, null tokens are recognised and types inferred from all rows."""
     if schema is None:
         return with_inferred_types(read_csv_text(spark, path))
     if not any(isinstance(field.dataType, T.StringType) for field in schema):
-        return spark.read.options(**DIALECT).csv(path, schema, header=True, mode="FAILFAST")
-    return scan_csv(spark, path, schema, mode="FAILFAST").drop(FILE_NAME)
+        return spark.read.options(**DIALECT).csv(path, schema, header=True, enforceSchema=False, mode="FAILFAST")
+    row = F.from_csv(_or_failure(F.col("text")), schema.toDDL(), DIALECT | {"mode": "FAILFAST"})
+    return _record_texts(ranges.table_files(spark, path), schema.names).select(F.inline(F.array(row)))
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV with a header, leaving every field as the string it is in the file."""
-    filesystem.require(spark, path)
-    header = spark.read.options(**DIALECT).csv(path, header=True).schema
-    return scan_csv(spark, path, header).drop(FILE_NAME)
+    return scan_csv(spark, path).select(F.inline(F.array(_or_failure(F.col("row")))))
 
 
 def with_inferred_types(strings: DataFrame) -> DataFrame:

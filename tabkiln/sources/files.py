@@ -60,13 +60,6 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None
     return spark.read.options(multiLine=bool(first_line and first_line[0]), mode="FAILFAST").json(path, schema)
 
 
-def read_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Every JSON document in a folder as rows, each with the `file_name` it came from."""
-    filesystem.require(spark, folder)
-    documents = spark.read.options(multiLine=True, pathGlobFilter="*.json").json(folder)
-    return documents.select(filesystem.source_file_name().alias("file_name"), "*")
-
-
 def write_table(df: DataFrame, path: str, file_format: str = "parquet", mode: str = "errorifexists") -> None:
     """Write a table as a folder of files, creating the folder if needed. `mode` is Spark's save mode."""
     file_format = format_named(file_format)

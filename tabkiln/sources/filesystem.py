@@ -5,8 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from tabkiln.runtime import new_folder
 
@@ -17,6 +16,12 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, so that it means the same on every machine."""
+    filesystem, location = hadoop_path(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The existing paths that a path or glob pattern stands for."""
     filesystem, location = hadoop_path(spark, pattern)
@@ -53,8 +58,3 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     finally:
         filesystem, location = hadoop_path(spark, folder)
         filesystem.delete(location, True)
-
-
-def source_file_name() -> Column:
-    """The name of the file that a row is being read from."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))

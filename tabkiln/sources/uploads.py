@@ -3,26 +3,29 @@
 from __future__ import annotations
 
 import operator
-import re
+from collections.abc import Iterator, Sequence
+from csv import Error as CsvError
 from dataclasses import dataclass
-from functools import reduce
-from urllib.parse import unquote
+from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabkiln.functions import fields, sql
-from tabkiln.primitives.batches import local_table
+from tabkiln.functions import fields
 from tabkiln.runtime import materialize
-from tabkiln.sources import csv, filesystem
+from tabkiln.sources import csv, ranges
+from tabkiln.sources.csv import RAW
 from tabkiln.sources.files import FORMATS, extension_of, store_tables
-from tabkiln.sources.filesystem import source_file_name
+from tabkiln.sources.records import json_records, parquet_records
 
-RAW = "_raw_record"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": RAW}
 WRONG_TYPE = "value of the wrong type"
 
+FILE_NAME = "substring_index(path, '/', -1) AS file_name"
+FORMAT = "lower(regexp_extract(path, '[.]([^./]*)$'))"
+
 
 @dataclass
 class Uploads:
@@ -41,33 +44,61 @@ def load_folder(spark: SparkSession, folder: str, schema: T.StructType) -> Uploa
     """Read every file under `folder` with the reader that its last extension calls for.
 
     CSV files must have the schema's names as their header. JSON files hold one object per line or one array
-    of objects, and like Parquet files are read by field name. Every output row names its `file_name`.
+    of objects, and like Parquet files are read by field name. Every output row names its `file_name`. A file that
+    is empty, has another header or cannot be read is itself rejected, and does not hold up the others.
     """
-    filesystem.require(spark, folder)
-    paths = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).inputFiles()
-    extensions = set(map(extension_of, paths))
-    readers = {"csv": _csv_records, "json": _json_records, "parquet": _parquet_records}
-    found = [read(spark, folder, schema) for name, read in readers.items() if name in extensions]
-    records = materialize(reduce(DataFrame.union, found or [_csv_records(spark, folder, schema)]))
-    unsupported = {unquote(path.rpartition("/")[2]) for path in paths if extension_of(path) not in FORMATS}
+    files = ranges.all_files(spark, folder)
+    is_supported, is_csv = F.expr(FORMAT).isin(*FORMATS), F.expr(FORMAT) == "csv"
+    tasks, any_split = ranges.tasks_for(files.where(is_supported))
+    unquoted = csv.quoted_ranges(files.where(is_supported & ~is_csv), tasks, any_split=False)
+    work = csv.quoted_ranges(files.where(is_csv), tasks, any_split).union(unquoted).repartition(tasks)
+    records = materialize(_judged(ranges.flat_map(work, partial(_read, schema.names), csv.RECORD_TEXTS), schema))
+    empty = files.where(is_supported).where("size = 0").selectExpr(FILE_NAME, "'empty file'", "''")
     return Uploads(
         rows=records.where("reason IS NULL").select("file_name", "row.*"),
-        rejected=records.where("reason IS NOT NULL").select("file_name", "reason", "record"),
-        unsupported=local_table(spark, [(name,) for name in sorted(unsupported)], "file_name string"),
+        rejected=records.where("reason IS NOT NULL").select("file_name", "reason", "record").union(empty),
+        unsupported=files.where(~is_supported).selectExpr(FILE_NAME).distinct(),
     )
 
 
-def _ending_in(extension: str) -> dict[str, str]:
-    """Reader options that pick the files with an extension, in any case and at any depth."""
-    any_case = "".join(f"[{letter}{letter.upper()}]" for letter in extension)
-    return {"recursiveFileLookup": "true", "pathGlobFilter": f"*.{any_case}"}
+def _read(names: Sequence[str], path: str, start: int, end: int, quoted: bool) -> Iterator[tuple]:
+    """Faults in a file's content become rows. A storage error, which has a number, is left for Spark to retry."""
+    try:
+        if extension_of(path) == "csv":
+            yield from csv.data_records(names, path, start, end, quoted)
+        else:
+            read = json_records if extension_of(path) == "json" else parquet_records
+            yield from ((path, None, text) for text in read(path, start, end))
+    except (pa.ArrowException, CsvError, OSError) as error:
+        if getattr(error, "errno", None) and not isinstance(error, PermissionError):
+            raise
+        yield path, "unreadable file", str(error).encode()
 
 
-def _judged(df: DataFrame, schema: T.StructType, values: list[Column], reason: Column, record: Column) -> DataFrame:
-    """The layout that all readers share: file_name, typed row, and for a bad record the reason and its text."""
-    row = F.struct(*(value.alias(name) for name, value in zip(schema.names, values)))
-    judged = df.select("file_name", row.alias("row"), reason.alias("reason"), record.alias("record"))
-    return judged.withColumn("record", F.expr("IF(reason IS NULL, NULL, record)"))
+def _judged(texts: DataFrame, schema: T.StructType) -> DataFrame:
+    """Each record's file_name and typed row, and for a bad one the reason and its text."""
+    text, is_csv = F.col("text"), F.expr(FORMAT) == "csv"
+    with_raw = T.StructType([*schema.fields, T.StructField(RAW, T.StringType())])
+    parsed = texts.withColumns({"text": F.make_valid_utf8(text.cast("string")), "is_csv": is_csv}).withColumns(
+        {
+            "csv": csv.as_strings(F.when(F.col("is_csv"), text), schema.names),
+            "json": F.from_json(F.when(~F.col("is_csv"), text), with_raw, STRICT_JSON),
+        }
+    )
+    given = [fields.null_if_missing(F.col("csv")[name]) for name in schema.names]
+    typed = [_from_text(value, field.dataType).alias(field.name) for value, field in zip(given, schema)]
+    rows = parsed.withColumn("row", F.when(F.col("is_csv"), F.struct(*typed)).otherwise(F.col("json").dropFields(RAW)))
+
+    too_long = csv.has_too_many_fields(F.col("csv"), len(schema))
+    lost = _any_lost(given, [F.col("row")[name] for name in schema.names])
+    is_object = text.rlike(r"\A\s*\{") & F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).eqNullSafe(1)
+    fault = (
+        F.when(F.col("is_csv"), F.when(too_long, csv.TOO_MANY_FIELDS).when(lost, WRONG_TYPE))
+        .when(~is_object, "not a complete object")
+        .when(F.col("json")[RAW].isNotNull(), WRONG_TYPE)
+    )
+    judged = rows.withColumn("reason", F.coalesce("reason", fault))
+    return judged.selectExpr(FILE_NAME, "row", "reason", "IF(reason IS NULL, NULL, text) AS record")
 
 
 def _any_lost(given: list[Column], typed: list[Column]) -> Column:
@@ -81,69 +112,6 @@ def _from_text(text: Column, data_type: T.DataType) -> Column:
     return text.try_cast(data_type)
 
 
-def _csv_records(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    as_strings = T.StructType([T.StructField(name, T.StringType()) for name in [*schema.names, RAW]])
-    options = _ending_in("csv") | {"enforceSchema": "false", "columnNameOfCorruptRecord": RAW}
-    df = csv.scan_csv(spark, folder, as_strings, **options).withColumnRenamed(csv.FILE_NAME, "file_name")
-    given = [fields.null_if_missing(sql.col(name)) for name in schema.names]
-    typed = [_from_text(text, field.dataType) for text, field in zip(given, schema)]
-    # Spark reports short and long records alike, but only long ones are wrong.
-    too_long = F.col(RAW).isNotNull() & (F.size(fields.split_record(F.col(RAW))) > len(schema))
-    reason = F.when(too_long, "too many fields").when(_any_lost(given, typed), WRONG_TYPE)
-    rewritten = F.to_csv(F.struct(*map(sql.col, schema.names)), csv.DIALECT)
-    return _judged(df, schema, typed, reason, F.coalesce(F.rtrim(F.col(RAW), F.lit("\r\n")), rewritten))
-
-
-def _json_records(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    with_raw = T.StructType([*schema.fields, T.StructField(RAW, T.StringType())])
-    df = _json_texts(spark, folder).withColumn("parsed", F.from_json("value", with_raw, STRICT_JSON))
-    is_object = F.col("value").rlike(r"\A\s*\{") & _is_single_json_value(F.col("value"))
-    reason = F.when(~is_object, "not a complete object").when(F.col("parsed")[RAW].isNotNull(), WRONG_TYPE)
-    return _judged(df, schema, [F.col("parsed")[name] for name in schema.names], reason, F.col("value"))
-
-
-def _is_single_json_value(text: Column) -> Column:
-    return F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).eqNullSafe(1)
-
-
-def _json_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """One row of `file_name` and `value` per record. Only files that open with '[' are read as a whole."""
-    lines = spark.read.options(**_ending_in("json")).text(folder)
-    lines = lines.select(source_file_name().alias("file_name"), "value", "_metadata").where("trim(value) != ''")
-    openings = (
-        lines.where("_metadata.file_block_start = 0")
-        .withColumn("line", F.monotonically_increasing_id())
-        .groupBy("_metadata.file_path")
-        .agg(F.min_by(F.col("value").rlike(r"\A\s*\["), "line").alias("opens_array"))
-    )
-    array_paths = [row.file_path for row in openings.where("opens_array").collect()]
-    if not array_paths:
-        return lines.select("file_name", "value")
-
-    literal_paths = [re.sub(r"([\\{}\[\]*?])", r"\\\1", unquote(path)) for path in array_paths]
-    elements = F.when(_is_single_json_value(F.col("value")), F.from_json("value", "array<string>"))
-    from_arrays = spark.read.text(literal_paths, wholetext=True).select(
-        source_file_name().alias("file_name"), F.explode(F.coalesce(elements, F.split("value", "\n"))).alias("value")
-    )
-    from_lines = lines.where(~F.col("_metadata.file_path").isin(array_paths)).select("file_name", "value")
-    return from_lines.union(from_arrays.where("NOT trim(value) <=> ''"))
-
-
-def _parquet_records(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    stored = spark.read.options(**_ending_in("parquet"), mergeSchema=True).parquet(folder)
-    given = [F.expr(sql.present(stored, name) if name in stored.columns else "NULL") for name in schema.names]
-
-    def convert(value: Column, data_type: T.DataType) -> Column:
-        if isinstance(data_type, T.IntegralType):
-            value = F.when(value.try_cast("double") % 1 == 0, value)
-        return value.try_cast(data_type)
-
-    typed = [convert(value, field.dataType) for value, field in zip(given, schema)]
-    record = F.to_json(F.struct(*map(sql.col, stored.columns)))
-    named = stored.withColumn("file_name", source_file_name())
-    return _judged(named, schema, typed, F.when(_any_lost(given, typed), WRONG_TYPE), record)
-
-
 def infer_csv_columns(records: DataFrame) -> DataFrame:
     """Describe the columns of CSV files that are given as rows of `file_name`, `record_no` and `raw_text`.
 

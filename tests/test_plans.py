@@ -18,7 +18,7 @@ from tabkiln.plans.workflow import run_from_file, run_workflow
 from tabkiln.queries.tables import PAYMENTS
 from tabkiln.sources.files import read_table
 from tests import brute_force
-from tests.support import assert_close, assert_same_rows, collected
+from tests.support import assert_close, collected
 
 EXAMPLE = Path(__file__).parents[1] / "examples" / "workflow.yaml"
 TARGET = "went bad"
@@ -166,10 +166,12 @@ def test_feature_families_can_be_switched_off(numbered):
 
 
 @pytest.mark.slow
-def test_analysis_from_the_command_line(spark, loans, tmp_path):
-    assert main(["analyze", "--input", loans, "--target", TARGET, "--output", str(tmp_path)]) == 0
-    verbatim = {"dtype": str, "keep_default_na": False}
-    assert_same_rows(read_csv_folder(tmp_path / "original", **verbatim), pd.read_csv(loans, **verbatim))
+def test_analysis_from_the_command_line(spark, loans, tmp_path, tmp_path_factory):
+    ragged = tmp_path_factory.mktemp("ragged") / "loans 1.csv"
+    ragged.write_bytes(Path(loans).read_bytes().replace(b",\n", b"\r\n") + b"1,2,3,north,no,EXTRA")
+    assert main(["analyze", "--input", str(ragged), "--target", TARGET, "--output", str(tmp_path)]) == 0
+    assert (tmp_path / "original" / ragged.name).read_bytes() == ragged.read_bytes()
+    assert list(pd.read_parquet(tmp_path / "rejected").text) == ["1,2,3,north,no,EXTRA"]
 
     both = read_csv_folder(tmp_path / "clean").merge(read_csv_folder(tmp_path / "engineered"), on="row_id")
     assert len(both) == 300 and set(both.region) == {"north", "south", "missing"}

@@ -5,25 +5,25 @@ import random
 
 import pandas as pd
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import types as T
 
 from tabkiln.primitives.batches import local_table
-from tabkiln.sources import csv
-from tabkiln.sources.files import export_table, read_metrics, read_table, store_table, write_table
+from tabkiln.sources import ranges
+from tabkiln.sources.files import export_table, read_table, store_table, write_table
+from tabkiln.sources.metric_files import read_metrics, write_metrics
 from tabkiln.sources.uploads import load_folder
+from tests.support import plan_of
 
 SCHEMA = T.StructType().add("id", "long").add("the age", "integer").add("note", "string")
 
 
 @pytest.fixture(params=["whole files", "split files"])
-def any_file_size(request, spark, monkeypatch):
-    """Runs a test once as it is, and once with every file counting as too large for a single task."""
+def any_file_size(request, monkeypatch):
+    """Runs a test once as it is, and once with every file cut into many ranges."""
     if request.param == "split files":
-        monkeypatch.setattr(csv, "LARGEST_UNSPLIT_FILE", 0)
-        spark.conf.set("spark.sql.files.openCostInBytes", 16)
-    yield
-    spark.conf.unset("spark.sql.files.openCostInBytes")
+        monkeypatch.setattr(ranges, "RANGE_BYTES", 50_000 if "large_file" in request.node.name else 23)
+        monkeypatch.setattr(ranges, "RANGES_PER_TASK", 1000)
 
 
 def rows_of(df):
@@ -49,9 +49,39 @@ def test_json_may_be_lines_or_one_array(spark, tmp_path, content):
     assert rows_of(read_table(spark, str(tmp_path / "t.json"))) == [(1,), (2,)]
 
 
-def test_metrics_files_keep_their_names(spark, tmp_path):
-    write_files(tmp_path, {"a b.json": '{\n"f1": 0.5\n}', "c.json": '{"f1": 0.7}', "notes.txt": "x"})
-    assert rows_of(read_metrics(spark, str(tmp_path))) == [("a b.json", 0.5), ("c.json", 0.7)]
+def test_quotes_only_open_a_field_at_its_start(spark, tmp_path, any_file_size):
+    content = '\ufeffid,"the, item"\r\n1,27" monitor\n2,"a ""b""\n\n3,c,""\n"\n\n4,plain\r\n5,24" and\n6,"""\n"""'
+    write_files(tmp_path, {"t.csv": content})
+    df = read_table(spark, str(tmp_path / "t.csv"))
+    expected = pd.read_csv(tmp_path / "t.csv")
+    assert df.columns == list(expected) and rows_of(df) == list(expected.itertuples(index=False))
+    assert "Exchange" not in plan_of(df).partition("MapInArrow")[0]
+
+
+@pytest.mark.parametrize(
+    ("content", "reason"),
+    [("b,a\n1,x\n", "another header"), ("a,b\n1,x,EXTRA\n", "too many fields"), ('a,b\n1,"x\n2,y\n', "never closed")],
+)
+def test_faulty_csv_is_reported_rather_than_trimmed(spark, tmp_path, any_file_size, content, reason):
+    write_files(tmp_path, {"t.csv/1.csv": "a,b\n" + "1,x\n" * 20, "t.csv/2.csv": content + "3,z\n" * 20})
+    with pytest.raises(SparkRuntimeException, match=f"2.csv: .*{reason}"):
+        read_table(spark, str(tmp_path / "t.csv"))
+
+
+def test_compressed_csv(spark, tmp_path, any_file_size):
+    pd.DataFrame({"a": range(50), "b": "x\ny"}).to_csv(tmp_path / "t.csv.gz", index=False)
+    assert set(rows_of(read_table(spark, str(tmp_path / "t.csv.gz"), "csv"))) == {(a, "x\ny") for a in range(50)}
+
+
+def test_metrics_files_keep_their_names_and_values(spark, tmp_path):
+    metrics = local_table(spark, [("x.1", 0.1 + 0.2), ("x.1", None), ("y", 1 / 3)], "metrics_name string, f1 double")
+    write_metrics(metrics, str(tmp_path))
+    assert json.loads((tmp_path / "y.json").read_text()) == [{"f1": 1 / 3}]
+    write_files(tmp_path, {"a b+c.json": '{\n"f1": 0.5\n}', "notes.txt": "x"})
+    assert rows_of(read_metrics(spark, str(tmp_path))) == [("a b+c", 0.5), *rows_of(metrics)]
+    (tmp_path / "empty").mkdir()
+    for name in ("empty", "absent"):
+        assert read_metrics(spark, str(tmp_path / name)).collect() == []
 
 
 def test_absent_paths_and_unknown_formats_are_errors(spark, tmp_path):
@@ -110,15 +140,44 @@ def test_a_mixed_folder_is_loaded_and_the_rest_set_aside(spark, tmp_path, any_fi
         ("a b+c.CSV", "too many fields", "4,30,x,"),
         ("a b+c.CSV", "value of the wrong type", "3,thirty,x"),
         ("array [1].json", "not a complete object", "3"),
-        ("array [1].json", "value of the wrong type", '{"id":9.5}'),
-        ("lines.json", "not a complete object", "[1]"),
+        ("array [1].json", "value of the wrong type", '{"id": 9.5}'),
+        ("lines.json", "not a complete object", "1"),
         ("lines.json", "not a complete object", '{"id": 7, "no'),
         ("lines.json", "value of the wrong type", '{"id": 6, "the age": "old"}'),
-        ("t.parquet", "value of the wrong type", '{"the age":41.5,"id":11}'),
+        ("t.parquet", "value of the wrong type", '{"the age": 41.5, "id": 11}'),
     ]
     assert rows_of(uploads.unsupported) == [("README",), ("old.csv.bak",)]
 
 
+def test_every_file_is_accounted_for(spark, tmp_path):
+    files = {
+        "_march.csv": "id,the age,note\n1,30,x\n",
+        "_late/.hidden.json": '{"id": 2}',
+        "other.csv": "name,town\nx,y\n",
+        "broken.parquet": "PAR1 and nothing more",
+        "cut.json": '[{"id": 3}, {"id": 4, "no',
+        "empty.csv": "",
+        "_notes": "x",
+    }
+    write_files(tmp_path, files)
+    uploads = load_folder(spark, str(tmp_path), SCHEMA)
+    assert [row[:2] for row in rows_of(uploads.rows)] == [(".hidden.json", 2), ("_march.csv", 1), ("cut.json", 3)]
+    assert [row[:2] for row in rows_of(uploads.rejected)] == [
+        ("broken.parquet", "unreadable file"),
+        ("cut.json", "not a complete object"),
+        ("empty.csv", "empty file"),
+        ("other.csv", "another header"),
+    ]
+    assert rows_of(uploads.unsupported) == [("_notes",)]
+
+
+def test_an_array_in_a_large_file_is_read_element_by_element(spark, tmp_path, any_file_size):
+    records = [{"id": i, "note": '],\\"{' * (i % 50), "more": [{"a": [1, 2]}]} for i in range(20_000)]
+    write_files(tmp_path, {"t.json": json.dumps(records)})
+    rows = load_folder(spark, str(tmp_path), SCHEMA).rows
+    assert dict(rows.select("id", "note").collect()) == {record["id"]: record["note"] for record in records}
+
+
 def test_short_and_long_records_are_told_apart_throughout_a_large_file(spark, tmp_path, any_file_size):
     records = (f"{i},1" if i % 2 else f'{i},1,"a,\n{"b" * 200}",' for i in range(30_000))
     write_files(tmp_path, {"t.csv": "\r\n".join(["id,the age,note", *records])})
