@@ -28,6 +28,7 @@ from tabkiln.runtime import new_folder
 from tabkiln.sources.store import has_model, load_model, save_model
 from tabkiln.streaming import jobs
 from tabkiln.streaming.streams import Destination, append_to_table, drop_copies, read_stream
+from tabkiln.streaming.upsert import Upsert
 
 # The columns that the jobs read from each stream.
 STREAM_SCHEMAS = {
@@ -42,6 +43,11 @@ def _arrivals(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_stream(spark, f"{data_dir}/{table}[.]parquet", STREAM_SCHEMAS[table])
 
 
+def _caught_up(table: Upsert) -> DataFrame:
+    table.start().awaitTermination()
+    return table.read()
+
+
 def stream_preprocess(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A model-ready row for each arriving payment, once, from preprocessing that the first run fits and saves."""
     folder = output_dir or new_folder(spark, "stream-preprocess")
@@ -95,9 +101,8 @@ def stream_time_series(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Daily payment counts and amounts per channel, with late payments counted on their own day."""
     payments = _arrivals(spark, data_dir, INCOMING).fillna({"channel": "missing"})
     destination = Destination.under(output_dir or new_folder(spark, "stream-series"))
-    jobs.keep_daily_series(payments, "txn_id", "txn_time", "amount", ["channel"], destination).awaitTermination()
-    stored = "day date, channel string, n_rows bigint, mean_value double, min_value double, max_value double"
-    series = destination.read(spark, stored)
+    series = _caught_up(jobs.keep_daily_series(payments, "txn_id", "txn_time", "amount", ["channel"], destination))
+    series = series.select("day", "channel", "n_rows", "mean_value", "min_value", "max_value")
     return series.toDF("txn_day", "channel", "n_payments", "mean_amount", "min_amount", "max_amount")
 
 
@@ -113,16 +118,14 @@ def stream_confusion_matrix(spark: SparkSession, data_dir: str, output_dir: str
     outcomes = known_outcomes(load(spark, data_dir, ACCOUNTS), "account_id", DEFAULTED)
     destination = Destination.under(output_dir or new_folder(spark, "stream-confusion"))
     scores = _arrivals(spark, data_dir, SCORES)
-    jobs.keep_confusion_matrices(scores, "account_id", outcomes, destination).awaitTermination()
-    return destination.read(spark, "model_name string, actual int, predicted int, n bigint")
+    return _caught_up(jobs.keep_confusion_matrices(scores, "account_id", outcomes, destination))
 
 
 def stream_soft_vote(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One current prediction per account from the latest score of each model, in whatever order they arrive."""
     destination = Destination.under(output_dir or new_folder(spark, "stream-vote"))
-    jobs.keep_soft_votes(_arrivals(spark, data_dir, SCORES), "account_id", destination).awaitTermination()
-    stored = "account_id bigint, n_models int, probability double, prediction int, last_scored_at timestamp_ntz"
-    return destination.read(spark, stored)
+    votes = jobs.keep_soft_votes(_arrivals(spark, data_dir, SCORES), "account_id", destination)
+    return _caught_up(votes).drop("latest_scores")
 
 
 SOFT_VOTES_SQL = """

@@ -18,14 +18,13 @@ Result = TypeVar("Result")
 DEFAULT_SEED = 42
 CONCURRENT_JOBS = 12
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

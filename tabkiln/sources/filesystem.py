@@ -33,6 +33,12 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(filesystem.globStatus(location))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under a path."""
+    filesystem, location = hadoop_path(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     filesystem, location = hadoop_path(spark, path)
     filesystem.createNewFile(location)

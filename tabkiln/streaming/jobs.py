@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tabkiln.functions import sql
 from tabkiln.models.logged_scores import usable_scores, with_outcomes
@@ -14,7 +13,7 @@ from tabkiln.models.metrics import confusion_matrix
 from tabkiln.models.scorers import DECISION_THRESHOLD
 from tabkiln.primitives.lookups import Lookup
 from tabkiln.streaming.streams import Destination, drop_copies
-from tabkiln.streaming.upsert import PARTITION, Upsert
+from tabkiln.streaming.upsert import Upsert
 
 # A mean of scores that is 0.5 but for rounding must not count as above it.
 VOTE_TOLERANCE = 1e-12
@@ -22,12 +21,12 @@ VOTE_TOLERANCE = 1e-12
 
 def keep_daily_series(
     stream: DataFrame, key: str, time: str, value: str, by: Sequence[str], destination: Destination
-) -> StreamingQuery:
+) -> Upsert:
     """Per calendar `day` and group: `n_rows` and the mean, smallest and largest value. Copies of a key count once.
 
-    A late row updates its own day, which rewrites only that month of the table.
+    A late row updates its own day, however late it comes.
     """
-    groups = ["day", *map(sql.ident, by), PARTITION]
+    groups = ["day", *map(sql.ident, by)]
 
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*groups).agg(
@@ -38,33 +37,31 @@ def keep_daily_series(
         )
 
     def summarise(batch: DataFrame) -> DataFrame:
-        single = {"n_rows": "1L", "n_values": "IF(_value IS NULL, 0L, 1L)", PARTITION: "year(day) * 100 + month(day)"}
+        single = {"n_rows": "1L", "n_values": "IF(_value IS NULL, 0L, 1L)"}
         single |= dict.fromkeys(["sum_value", "min_value", "max_value"], "_value")
         return combine(sql.with_columns(batch, single))
 
     day, number = f"CAST({sql.ident(time)} AS DATE) AS day", f"{sql.number(value)} AS _value"
     dated = stream.selectExpr(sql.ident(key), day, *map(sql.ident, by), number).where("day IS NOT NULL")
-    return Upsert(destination, summarise, combine).start(drop_copies(dated, key))
+    return Upsert(drop_copies(dated, key), destination, summarise, combine)
 
 
-def keep_confusion_matrices(
-    scores: DataFrame, subject: str, outcomes: Lookup, destination: Destination
-) -> StreamingQuery:
+def keep_confusion_matrices(scores: DataFrame, subject: str, outcomes: Lookup, destination: Destination) -> Upsert:
     """Four rows of `actual`, `predicted` and `n` per model, from a score log and the known outcomes at rest."""
 
     def summarise(batch: DataFrame) -> DataFrame:
         judged = with_outcomes(batch, subject, outcomes.expecting(batch, sql.ident(subject)))
-        return confusion_matrix(judged, "actual", "predicted", ["model_name"]).withColumn(PARTITION, F.lit(0))
+        return confusion_matrix(judged, "actual", "predicted", ["model_name"])
 
     def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("model_name", "actual", "predicted", PARTITION).agg(F.sum("n").alias("n"))
+        return rows.groupBy("model_name", "actual", "predicted").agg(F.sum("n").alias("n"))
 
     usable = sql.select(usable_scores(scores), ["score_id", subject, "model_name", "probability"])
-    return Upsert(destination, summarise, combine).start(drop_copies(usable, "score_id"))
+    return Upsert(drop_copies(usable, "score_id"), destination, summarise, combine)
 
 
-def keep_soft_votes(scores: DataFrame, subject: str, destination: Destination, parts: int = 8) -> StreamingQuery:
-    """One row per subject with the mean of each model's latest score. `parts` must stay the same for a table.
+def keep_soft_votes(scores: DataFrame, subject: str, destination: Destination) -> Upsert:
+    """One row per subject with the mean of each model's latest score.
 
     The table itself remembers those latest scores, so the stream holds no state. Copies and older scores lose to
     what is stored, and a subject that is scored very often is reduced within each task before any shuffle.
@@ -84,10 +81,9 @@ def keep_soft_votes(scores: DataFrame, subject: str, destination: Destination, p
                 F.max("score.scored_at").alias("last_scored_at"),
                 F.collect_list("score").alias("latest_scores"),
             )
-            .withColumn(PARTITION, F.pmod(F.xxhash64(who), parts).cast("int"))
         )
 
     def combine(rows: DataFrame) -> DataFrame:
         return vote(rows.select(who, F.inline("latest_scores")))
 
-    return Upsert(destination, vote, combine).start(usable_scores(scores))
+    return Upsert(usable_scores(scores), destination, vote, combine)

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tabkiln.functions import sql
 from tabkiln.primitives.batches import local_table
+from tabkiln.runtime import SESSION_DEFAULTS, STATE_STORE
 from tabkiln.sources import filesystem
 
 # A backlog is worked off in batches of this size, so that a failure never costs more than one of them.
@@ -42,12 +43,15 @@ class Destination:
     def under(cls, folder: str, interval: str | None = None) -> Destination:
         return cls(f"{folder}/table", f"{folder}/checkpoint", interval)
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        # Deduplication remembers every key, which Spark's default state store would do on the heap.
+        if spark.conf.get(STATE_STORE, None) is None:
+            spark.conf.set(STATE_STORE, SESSION_DEFAULTS[STATE_STORE])
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def read(self, spark: SparkSession, schema: T.StructType | str) -> DataFrame:
-        """The given columns of the table as it stands, which has no rows until the first have arrived."""
+        """The given columns of a table that is appended to, which has no rows until the first have arrived."""
         nothing = local_table(spark, [], schema)
         if not filesystem.exists(spark, self.table):
             return nothing
@@ -72,4 +76,4 @@ def drop_copies(stream: DataFrame, key: str) -> DataFrame:
 
 def append_to_table(stream: DataFrame, destination: Destination) -> StreamingQuery:
     """Append to a Parquet table. Spark's file log makes each batch visible exactly once."""
-    return destination.start(stream.writeStream.format("parquet").option("path", destination.table))
+    return destination.start(stream.sparkSession, stream.writeStream.format("parquet").option("path", destination.table))

@@ -1,68 +1,111 @@
-"""Merging the batches of a stream into a plain, partitioned Parquet table, each exactly once."""
+"""A table with one row per key that a stream keeps current, at a cost that follows the batch and not the table."""
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tabkiln.runtime import cached
+from tabkiln.primitives.batches import local_table
 from tabkiln.sources import filesystem
 from tabkiln.streaming.streams import Destination
 
-PARTITION = "part"
+COMMITTED = "_COMMITTED"
+MAX_SEGMENTS = 8
+
+
+class Segment(NamedTuple):
+    """A Parquet folder with the summary rows of the batches from `first` to `last`."""
+
+    first: int
+    last: int
+    path: str
 
 
 @dataclass
 class Upsert:
-    """A table that holds one summary row per key.
+    """`summarise` reduces a batch of the stream to one row per key, and `combine` reduces several such rows to one.
 
-    `summarise` reduces a batch to such rows, and `combine` reduces several rows for a key to one. Both keep an
-    integer column `part`, a function of the key with few values, and only the parts that a batch touches are
-    rewritten.
+    Each batch appends just its own rows as a segment, and `read` combines the segments. When there are more than
+    `max_segments`, the latest ones of similar size are merged, so a row is rewritten a logarithmic number of times.
+    A segment counts once it is committed, and a batch that is replayed after that adds nothing.
 
-    The merged parts are staged beside the checkpoint before they replace the table's. A batch that is replayed
-    after a failure finds its staged result and publishes that again, rather than being merged a second time.
+    A run deletes the merged segments that it wrote itself, one merge later so that readers can finish. Those that
+    earlier runs left are listed by `superseded`, for whatever expires old data.
     """
 
+    stream: DataFrame
     destination: Destination
     summarise: Callable[[DataFrame], DataFrame]
     combine: Callable[[DataFrame], DataFrame]
-    _own_staging: tuple[int, str] | None = field(default=None, init=False)
+    max_segments: int = MAX_SEGMENTS
+    _written: list[str] = field(default_factory=list, init=False)
 
-    def start(self, stream: DataFrame) -> StreamingQuery:
-        return self.destination.start(stream.writeStream.foreachBatch(self.merge))
+    def start(self) -> StreamingQuery:
+        return self.destination.start(self.stream.sparkSession, self.stream.writeStream.foreachBatch(self.merge))
+
+    def read(self) -> DataFrame:
+        """The table as it stands, which has no rows until the first have arrived."""
+        return self._combined(self._current())
+
+    def superseded(self) -> list[str]:
+        """The folders that are no longer part of the table."""
+        return [segment.path for segment in set(self._committed()) - set(self._current())]
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        attempts = f"{self.destination.checkpoint}/staged/{batch_id}-"
-        with cached(batch), cached(self.summarise(batch)) as changes:
-            # This also runs the whole batch on a replay, which stateful steps upstream need to commit their state.
-            touched = [part for (part,) in changes.select(PARTITION).distinct().collect()]
-            if not touched:
-                return
-            finished = filesystem.matching(spark, f"{attempts}*/_STAGED")
-            staged = finished[0].rpartition("/")[0] if finished else self._stage(changes, touched, batch_id, attempts)
-        merged = spark.read.schema(changes.schema).parquet(staged)
-        writer = merged.write.partitionBy(PARTITION).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.destination.table, mode="overwrite")
-
-    def _stage(self, changes: DataFrame, touched: list[int], batch_id: int, attempts: str) -> str:
-        spark, merged = changes.sparkSession, changes
-        if filesystem.exists(spark, f"{self.destination.table}/{PARTITION}=*"):
-            stored = spark.read.schema(changes.schema).parquet(self.destination.table)
-            merged = self.combine(stored.where(F.col(PARTITION).isin(touched)).unionByName(changes))
-        path = attempts + uuid.uuid4().hex
-        merged.hint("rebalance", PARTITION).write.parquet(path)
-        filesystem.touch(spark, f"{path}/_STAGED")
-
-        # Spark has committed an earlier batch before it starts a later one, so that staging is no longer needed.
-        if self._own_staging and self._own_staging[0] < batch_id:
-            storage, earlier = filesystem.hadoop_path(spark, self._own_staging[1])
-            storage.delete(earlier, True)
-        self._own_staging = batch_id, path
-        return path
+        segments = self._current()
+        if segments and segments[-1].last >= batch_id:
+            # Stateful steps upstream only commit their state if the batch is run.
+            batch.write.format("noop").mode("append").save()
+            return
+        segments.append(self._write(self.summarise(batch), batch_id, batch_id))
+        if len(segments) > self.max_segments:
+            self._delete_own_except(segments)
+            latest = self._similar_in_size(segments)
+            self._write(self._combined(latest), latest[0].first, batch_id)
+
+    def _committed(self) -> list[Segment]:
+        markers = filesystem.matching(self.stream.sparkSession, f"{self.destination.table}/*/{COMMITTED}")
+        paths = (marker.rpartition("/")[0] for marker in markers)
+        return [Segment(*map(int, path.rpartition("/")[2].split("-")[:2]), path) for path in paths]
+
+    def _current(self) -> list[Segment]:
+        """The segments that no merged one covers, the oldest first."""
+        current: list[Segment] = []
+        for segment in sorted(self._committed(), key=lambda found: (found.first, -found.last)):
+            if not current or segment.first > current[-1].last:
+                current.append(segment)
+        return current
+
+    def _combined(self, segments: list[Segment]) -> DataFrame:
+        spark = self.stream.sparkSession
+        nothing = self.summarise(local_table(spark, [], self.stream.schema))
+        if not segments:
+            return nothing
+        stored = spark.read.schema(nothing.schema).parquet(*(segment.path for segment in segments))
+        return stored if len(segments) == 1 else self.combine(stored)
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> Segment:
+        path = filesystem.qualified(rows.sparkSession, f"{self.destination.table}/{first}-{last}-{uuid.uuid4().hex}")
+        rows.write.parquet(path)
+        filesystem.touch(rows.sparkSession, f"{path}/{COMMITTED}")
+        self._written.append(path)
+        return Segment(first, last, path)
+
+    def _similar_in_size(self, segments: list[Segment]) -> list[Segment]:
+        """The last two segments, and each earlier one that is at most twice as large as all that follow it."""
+        sizes = [filesystem.size(self.stream.sparkSession, segment.path) for segment in segments]
+        start = len(segments) - 2
+        while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
+            start -= 1
+        return segments[start:]
+
+    def _delete_own_except(self, current: list[Segment]) -> None:
+        for path in set(self._written) - {segment.path for segment in current}:
+            storage, location = filesystem.hadoop_path(self.stream.sparkSession, path)
+            storage.delete(location, True)
+            self._written.remove(path)

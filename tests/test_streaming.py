@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tabkiln.primitives.batches import local_table
 from tabkiln.queries import scoring, streams
 from tabkiln.queries.tables import INCOMING, SAMPLES, SCORES
+from tabkiln.streaming.jobs import keep_soft_votes
 from tabkiln.streaming.streams import Destination, read_stream
 from tabkiln.streaming.upsert import Upsert
 from tests.support import Tables, assert_same_rows
@@ -56,6 +57,37 @@ def test_a_batch_that_fails_after_publishing_is_not_added_twice(spark, tmp_path)
         local_table(spark, zip(parts, [1, 1]), schema).coalesce(1).write.parquet(inbox, "append")
     stream = read_stream(spark, inbox, schema, files_per_batch=1)
     with pytest.raises(StreamingQueryException, match="lost before the commit"):
-        Crashing(destination, total, total).start(stream).awaitTermination()
-    Upsert(destination, total, total).start(stream).awaitTermination()
-    assert dict(destination.read(spark, stream.schema).collect()) == {0: 1, 1: 2, 2: 2, 3: 1}
+        Crashing(stream, destination, total, total).start().awaitTermination()
+    resumed = Upsert(stream, destination, total, total)
+    resumed.start().awaitTermination()
+    assert dict(resumed.read().collect()) == {0: 1, 1: 2, 2: 2, 3: 1}
+
+
+def stored_rows(folder):
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet"))
+
+
+def test_a_small_delivery_writes_only_its_own_rows_and_a_restart_leaves_no_copy(spark, small, tmp_path):
+    inbox, scores = tmp_path / "inbox", small.read(SCORES).dropna()
+    inbox.mkdir()
+    stream, stored = read_stream(spark, str(inbox), streams.STREAM_SCHEMAS[SCORES]), 0
+    for number, delivery in enumerate([scores[100:], scores[:50], scores[50:100]]):
+        delivery.to_parquet(inbox / f"{number}.parquet")
+        votes = keep_soft_votes(stream, "account_id", Destination.under(str(tmp_path / "job")))
+        votes.start().awaitTermination()
+        stored += delivery.account_id.nunique()
+        assert stored_rows(tmp_path / "job") == stored
+    assert votes.read().count() == scores.account_id.nunique()
+
+
+def test_segments_are_merged_and_the_runs_own_old_ones_removed(spark, tmp_path):
+    def total(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+    batch = local_table(spark, [(0, 1), (1, 2)], "k int, n bigint")
+    table = Upsert(batch, Destination.under(str(tmp_path)), total, total, max_segments=2)
+    assert table.read().collect() == []
+    for batch_id in [0, 1, 2, 2, 3, 4, 5, 6]:
+        table.merge(batch, batch_id)
+    assert dict(table.read().collect()) == {0: 7, 1: 14}
+    assert len(list((tmp_path / "table").iterdir())) == 1 + len(table.superseded()) == 4
