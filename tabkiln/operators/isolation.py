@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabkiln.functions import sql
@@ -80,22 +80,31 @@ class IsolationForest(Step):
         return detector, scored.withColumn(FLAG, F.col(SCORE) > detector.threshold)
 
     def _without_threshold(self, df: DataFrame) -> AnomalyScores:
+        points = df.select(_points(self.columns).alias("point")).withColumn("content", F.expr(fingerprint("point")))
         n_rows = df.count()
         size = min(self.rows_per_tree, n_rows)
-        return AnomalyScores(list(self.columns), self._grow(df, n_rows, size), size, threshold=1.0)
+        pool_size = min(n_rows, 2 * self.trees * size + 1000)
+        forest = self._grow(self._pool(points, pool_size / max(n_rows, 1)), pool_size, size)
+        return AnomalyScores(list(self.columns), forest, size, threshold=1.0)
 
     def _calibrated(self, detector: AnomalyScores, scored: DataFrame) -> AnomalyScores:
         (threshold,) = quantiles(scored, [SCORE], [1 - self.contamination])[SCORE]
         return detector if threshold is None else replace(detector, threshold=threshold)
 
-    def _grow(self, df: DataFrame, n_rows: int, size: int) -> Forest:
-        """Draw one bounded pool from the whole table, deal its rows to the trees, and grow each tree in a task."""
+    def _pool(self, points: DataFrame, share: float) -> DataFrame:
+        """That share of the rows, drawn by their contents, so that it is the same however the table is stored.
+
+        Equal rows give their share of copies, rounded up or down by their draw. The copies are numbered so that the
+        trees can draw each on its own.
+        """
+        drawn = f"floor(count * {sql.literal(share)} + {uniform_draw(['content'], self.seed, 'pool')}) AS drawn"
+        chosen = points.groupBy("content").count().selectExpr("content", drawn).where("drawn > 0")
+        distinct = points.join(F.broadcast(chosen), "content").groupBy("content", "drawn").agg(F.min("point").alias("point"))
+        return distinct.withColumn("copy", F.expr("explode(sequence(1L, drawn))"))
+
+    def _grow(self, pool: DataFrame, pool_size: int, size: int) -> Forest:
+        """Deal the rows of one bounded pool to the trees, and grow each tree in a task."""
         width, seed = len(self.columns), self.seed
-        pool_size = min(n_rows, 2 * self.trees * size + 1000)
-        pool = df.sample(pool_size / max(n_rows, 1), seed=seed).select(_points(self.columns).alias("point"))
-        pool = pool.withColumn("content", F.expr(fingerprint("point")))
-        # Numbering equal rows lets each of them be drawn on its own.
-        pool = pool.withColumn("copy", F.row_number().over(Window.partitionBy("content").orderBy("point")))
         candidates = (
             pool.selectExpr("point", "xxhash64(content, copy) AS key", f"explode(sequence(1, {self.trees})) AS tree")
             .selectExpr("tree", "point", f"{uniform_draw(['key', 'tree'], seed, 'isolation')} AS draw")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabkiln.functions import sql
@@ -16,6 +16,11 @@ from tabkiln.runtime import materialize
 ROWS_IN_ONE_PARTITION = 1500
 LARGEST_PARTITION_CELLS = 20_000_000
 
+# Copies of a row travel in pieces of this share of a partition. A sample is expected to hit a full piece this often,
+# so it is as good as certain to hit every larger group at least a quarter as often.
+PIECE_SHARE = 1 / 16
+HITS_PER_PIECE = 100
+
 
 def sample_rows(df: DataFrame, size: int, keys: Sequence[str], seed: int) -> DataFrame:
     """A uniform sample of `size` rows, or all if there are fewer, that depends only on the unique `keys`.
@@ -28,23 +33,38 @@ def sample_rows(df: DataFrame, size: int, keys: Sequence[str], seed: int) -> Dat
     return df.where(draw < threshold).orderBy(draw).limit(size)
 
 
+def deal_by_key(df: DataFrame, keys: Sequence[str], rows: int, width: int, seed: int, work_per_row: int) -> DataFrame:
+    """A table of so many `rows` in a random arrangement that depends only on its unique `keys`."""
+    draw = F.expr(uniform_draw(keys, seed, "deal"))
+    partitions = min(_partitions_for(rows, width, work_per_row), math.ceil(max(rows, 1) / ROWS_IN_ONE_PARTITION))
+    return df.repartition(partitions, draw).sortWithinPartitions(draw)
+
+
 def shuffle_rows(df: DataFrame, columns: Sequence[str], seed: int, work_per_row: int = 1) -> DataFrame:
     """Store numeric columns, as doubles, in a random arrangement that ignores the input's order and partitioning.
 
-    Seeded algorithms draw by partition and position, so this is what makes them repeatable. Equal rows are
-    counted, dealt out in pieces and numbered, which scatters even a huge group of copies evenly. A larger
-    `work_per_row` spreads a small table more thinly.
+    Seeded algorithms draw by partition and position, so this is what makes them repeatable. One shuffle deals the rows
+    by their contents, and equal ones are numbered where they land. A large group of copies is counted first and dealt
+    in pieces, which scatters it. A larger `work_per_row` spreads a small table more thinly.
     """
-    partitions = _partitions_for(df.count(), len(columns), work_per_row)
-    pieces = 8 * partitions
+    count = df.count()
+    partitions = _partitions_for(count, len(columns), work_per_row)
+    piece_rows = math.ceil(PIECE_SHARE * max(count, 1) / partitions)
+    rows = df.selectExpr(f"{sql.array(map(sql.number, columns))} AS row")
+    rows = rows.withColumn("content", F.expr(f"xxhash64({sql.literal(seed)}, {fingerprint('row')})"))
+    pieces = rows.selectExpr("*", "0L AS first", "1L AS copies")
+    if partitions > 1 and (crowded := _frequent_contents(rows, piece_rows)):
+        groups = rows.where(F.col("content").isin(crowded)).groupBy("row", "content").count()
+        cut = groups.selectExpr("*", f"explode(sequence(0L, count - 1, {piece_rows}L)) AS first")
+        cut = cut.selectExpr("row", "content", "first", f"least({piece_rows}L, count - first) AS copies")
+        pieces = pieces.where(~F.col("content").isin(crowded)).union(cut)
+
+    same_piece = Window.partitionBy("piece").orderBy("row").rowsBetween(Window.unboundedPreceding, 0)
     shuffled = (
-        df.selectExpr(f"{sql.array(map(sql.number, columns))} AS row")
-        .groupBy("row")
-        .agg(F.count("*").alias("copies"))
-        .selectExpr("*", f"xxhash64({sql.literal(seed)}, {fingerprint('row')}) AS content")
-        .selectExpr("*", f"explode(sequence(1L, least(copies, {pieces}L))) AS piece")
-        .repartition(partitions, "content", "piece")
-        .selectExpr("row", "content", f"explode(sequence(piece, copies, {pieces}L)) AS copy")
+        pieces.withColumn("piece", F.xxhash64("content", "first"))
+        .repartition(partitions, "piece")
+        .withColumn("last", F.col("first") + F.sum("copies").over(same_piece))
+        .selectExpr("row", "content", "explode(sequence(last - copies + 1, last)) AS copy")
         .selectExpr("row", "xxhash64(content, copy) AS place")
         .sortWithinPartitions("place", "row")
         .select("row")
@@ -52,6 +72,13 @@ def shuffle_rows(df: DataFrame, columns: Sequence[str], seed: int, work_per_row:
     return materialize(shuffled).selectExpr(*(f"row[{i}] AS {sql.ident(name)}" for i, name in enumerate(columns)))
 
 
+def _frequent_contents(rows: DataFrame, piece_rows: int) -> list[int]:
+    """Every content that fills more than a piece. Others may be listed too, and end up in the same place either way."""
+    share = min(HITS_PER_PIECE / piece_rows, 1.0)
+    hits = rows.sample(share, seed=0).groupBy("content").count()
+    return [row.content for row in hits.where(F.col("count") > max(share * piece_rows / 4, 1)).collect()]
+
+
 def _partitions_for(rows: int, width: int, work_per_row: int) -> int:
     """A count that follows from the data alone, so that results do not change with the size of the cluster."""
     doublings = round(math.log2(max(rows * work_per_row / ROWS_IN_ONE_PARTITION, 1)) / 2)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tabkiln.operators.impute import Imputer
 from tabkiln.operators.impute_neighbours import NeighbourImputer
+from tabkiln.operators.isolation import IsolationForest
+from tabkiln.primitives import sampling
 from tabkiln.primitives.batches import local_table
 from tabkiln.primitives.inversions import discordant_pairs
 from tabkiln.primitives.lookups import Lookup
@@ -174,3 +176,17 @@ def test_approximate_search_finds_the_sparse_donors_that_are_close_by_chance(spa
     for row, name, donors in brute_force.donors_by_distance(table):
         listed, best = listed + donors.loc[found[row, name]].sum(), best + donors.iloc[:5].sum()
     assert listed < 1.15 * best
+
+
+def test_running_totals_and_shuffling_move_the_rows_only_once(spark, monkeypatch):
+    df = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS x", "id % 2 AS g")
+    assert "Exchange" not in plan_of(running_totals(df, ["g"], [F.col("id")], ["x"]))
+    monkeypatch.setattr(sampling, "materialize", lambda rows: rows)
+    assert plan_of(shuffle_rows(df, ["id"], seed=1)).count("Exchange") == 1
+
+
+def test_an_isolation_forest_drawn_from_part_of_a_table_ignores_the_layout(spark):
+    df = spark.range(0, 20_000, 1, 1).selectExpr("IF(id % 3 = 0, 0, sqrt(id)) AS x", "IF(id % 3 = 0, 0, id % 97) AS y")
+    one, other = (IsolationForest(["x", "y"], trees=5).fit(rows) for rows in (df, df.repartition(3)))
+    assert np.array_equal(one.forest.threshold, other.forest.threshold) and one.threshold == other.threshold
+    assert not one.transform(df).where("x = 0").first().is_anomaly
