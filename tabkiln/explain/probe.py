@@ -1,7 +1,8 @@
 """Scoring many altered copies of every row, which is what all model-agnostic explanations come down to.
 
 A model that has a kernel is probed inside the task that holds the rows, so the copies never leave the CPU
-cache. Any other Spark model gets the copies as a table and is scored by its own `transform`.
+cache. Any other Spark model gets the copies as a table and is scored by its own `transform`. That keeps them in
+order, so their scores are gathered again within the partition and nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -17,13 +18,19 @@ from pyspark.sql import functions as F
 from tabkiln.functions import sql
 from tabkiln.models.scorers import Kernel, Scorer
 from tabkiln.primitives.batches import chunks, to_lists, to_matrix
-from tabkiln.runtime import materialize
 
 ROWS_PER_BLOCK = 1024
 
 
 def in_blocks(batches: Iterator[pa.RecordBatch], rows: int = ROWS_PER_BLOCK) -> Iterator[pa.RecordBatch]:
-    return (batch[part] for batch in batches for part in chunks(len(batch), rows))
+    """A partition in blocks of at most `rows` and, if it has that many, at least half as many."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held = [pa.concat_batches([*held, batch])]
+        while len(held[0]) >= 2 * rows:
+            yield held[0][:rows]
+            held = [held[0][rows:]]
+    yield from (rest[part] for rest in held for part in chunks(len(rest), rows))
 
 
 class Probe(ABC):
@@ -39,6 +46,10 @@ class Probe(ABC):
     def digest(self, carried: pa.Array, scores: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
         """Result columns from a matrix with a row per input row and a column per copy."""
 
+    def arranged(self, block: pa.RecordBatch) -> pa.RecordBatch:
+        """A block's `carried` and `x` in the order in which the probe wants its rows."""
+        return block
+
     def scores(self, kernel: Kernel, x: np.ndarray) -> np.ndarray:
         return np.array([kernel.predict(copy) for copy in self.altered(x)]).T
 
@@ -50,7 +61,7 @@ class Probe(ABC):
             return self._run_as_table(rows, model)
 
         def probe_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in in_blocks(batches):
+            for block in map(self.arranged, in_blocks(batches)):
                 yield pa.record_batch(self.digest(block["carried"], self.scores(kernel, to_matrix(block["x"], width))))
 
         return rows.mapInArrow(probe_partition, self.schema)
@@ -59,23 +70,39 @@ class Probe(ABC):
         width = len(model.features)
 
         def alter_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in in_blocks(batches):
+            for block in map(self.arranged, in_blocks(batches)):
+                size, blank = len(block), pa.nulls(len(block), block["carried"].type)
                 for number, copy in enumerate(self.altered(to_matrix(block["x"], width))):
-                    columns = [block["row"], block["carried"], np.full(len(block), number), to_lists(copy.copy())]
-                    yield pa.record_batch(columns, ["_row", "_carried", "_copy", "_x"])
+                    places, carried = number * size + np.arange(size), blank if number else block["carried"]
+                    columns = [places, np.full(size, size), carried, to_lists(copy.copy())]
+                    yield pa.record_batch(columns, ["_place", "_block_rows", "_carried", "_x"])
+
+        def digest_block(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+            block = pa.Table.from_batches(parts)
+            if not np.array_equal(block["_place"], np.arange(len(block))):
+                raise ValueError("A model must score rows without dropping or reordering them")
+            size = block["_block_rows"][0].as_py()
+            scores = block["_score"].to_numpy().reshape(-1, size).T
+            return pa.record_batch(self.digest(block["_carried"][:size].combine_chunks(), scores))
 
         def digest_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in in_blocks(batches):
-                yield pa.record_batch(self.digest(block["_carried"], to_matrix(block["scores"], -1)))
+            parts: list[pa.RecordBatch] = []
+            for batch in batches:
+                done = 0
+                for start in np.flatnonzero(batch["_place"].to_numpy() == 0):
+                    if parts or start:
+                        yield digest_block([*parts, batch[done:start]])
+                    parts, done = [], start
+                parts.append(batch[done:])
+            if parts:
+                yield digest_block(parts)
 
-        numbered = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
         carried_type = rows.schema["carried"].dataType.simpleString()
-        copy_schema = f"_row bigint, _carried {carried_type}, _copy bigint, _x array<double>"
-        copies = numbered.mapInArrow(alter_partition, copy_schema)
+        copy_schema = f"_place bigint, _block_rows bigint, _carried {carried_type}, _x array<double>"
+        copies = rows.mapInArrow(alter_partition, copy_schema)
         named = sql.with_columns(copies, {name: f"_x[{i}]" for i, name in enumerate(model.features)})
-        in_order = F.sort_array(F.collect_list(F.struct("_copy", "_score")))["_score"]
-        regrouped = model.score(named, "_score").groupBy("_row", "_carried").agg(in_order.alias("scores"))
-        return regrouped.mapInArrow(digest_partition, self.schema)
+        scored = model.score(named, "_score").select("_place", "_block_rows", "_carried", "_score")
+        return scored.mapInArrow(digest_partition, self.schema)
 
 
 class OneFeatureProbe(Probe):

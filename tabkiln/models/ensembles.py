@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field, replace
-from functools import reduce
 
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
@@ -16,6 +15,7 @@ from tabkiln.functions.numeric import bootstrap_count
 from tabkiln.models.metrics import binary_metrics
 from tabkiln.models.scorers import Scorer, predicted_class
 from tabkiln.models.training import ALL_ROWS, LOGISTIC, Fit, Learner, ModelSpec, train_many, try_many
+from tabkiln.models.validation import score_out_of_fold
 from tabkiln.operators.base import FittedStep, Step, check_choice
 from tabkiln.operators.convert import drop_unlabelled
 from tabkiln.operators.split import FOLDS, assign_folds
@@ -104,18 +104,22 @@ class ModelSetLearner(Step):
         return ModelSet(models, failures=failures)
 
 
+def predictions_by_model(models: ModelSet, df: DataFrame, label: str, names: Collection[str], *carried: str) -> DataFrame:
+    """For each labelled row and named model: `model_name`, `actual`, `probability`, `predicted` and what is carried."""
+    scores = ", ".join(f"{sql.literal(name)}, {sql.ident(probability_column(name))}" for name in names)
+    stacked = models.score_each(drop_unlabelled(df, label)).selectExpr(
+        f"{sql.ident(label)} AS actual", f"stack({len(names)}, {scores}) AS (model_name, probability)", *carried
+    )
+    return stacked.withColumn("predicted", predicted_class("probability"))
+
+
 def compare(models: ModelSet, test: DataFrame, label: str, with_vote: bool = True) -> tuple[ModelSet, DataFrame]:
     """Measure every model on the labelled test rows in one pass.
 
     Returns the set with the most accurate model as its best, the earlier on ties, and a row of metrics for each.
     """
     names = [*models.models, *([ENSEMBLE] if with_vote else [])]
-    scores = ", ".join(f"{sql.literal(name)}, {sql.ident(probability_column(name))}" for name in names)
-    stacked = models.score_each(drop_unlabelled(test, label)).selectExpr(
-        f"{sql.ident(label)} AS actual", f"stack({len(names)}, {scores}) AS (model_name, probability)"
-    )
-    predictions = stacked.withColumn("predicted", predicted_class("probability"))
-    metrics = binary_metrics(predictions, "actual", "predicted", ["model_name"])
+    metrics = binary_metrics(predictions_by_model(models, test, label, names), "actual", "predicted", ["model_name"])
     measured = {row.model_name: tuple(row) for row in metrics.collect()}
     unmeasured = [0] * (len(metrics.columns) - 2) + [None]
     rows = [measured.get(name, (name, *unmeasured)) for name in names]
@@ -166,8 +170,9 @@ class Stacking(Step):
         base, *without_fold = map(ModelSet, per_sample.values())
 
         columns = list(map(probability_column, base.models))
-        unseen = (models.score_each(folded.where(f"fold = {fold}")) for fold, models in enumerate(without_fold))
-        scores = materialize(sql.select(reduce(DataFrame.union, unseen), [*self.keys, self.label, *columns]))
+        for name, column in zip(base.models, columns):
+            folded = score_out_of_fold(folded, [models.models[name] for models in without_fold], column)
+        scores = materialize(sql.select(folded, [*self.keys, self.label, *columns]))
         return Stack(base, Learner(ModelSpec(LOGISTIC), columns, self.label).fit(scores)), scores
 
 

@@ -32,7 +32,8 @@ class Tree(NamedTuple):
 class Forest:
     """The nodes of all trees end to end. The output is `offset` plus the summed leaf values over `divisor`.
 
-    Both children of a leaf are the leaf itself, so `depth` steps take any row to its leaf.
+    Both children of a leaf are the leaf itself, so `depth` steps take any row to its leaf. For `predict` and
+    for Shapley values, `value` may also be a matrix with a column for each of several outputs.
     """
 
     roots: np.ndarray
@@ -49,7 +50,7 @@ class Forest:
     @classmethod
     def of(cls, trees: Sequence[Tree], averaged: bool = False, offset: float = 0.0) -> Forest:
         def joined(part: str, dtype: type) -> np.ndarray:
-            return np.concatenate([[], *(getattr(tree, part) for tree in trees)]).astype(dtype)
+            return np.concatenate([getattr(tree, part) for tree in trees] or [[]]).astype(dtype)
 
         sizes = np.array([len(tree.feature) for tree in trees], np.int64)
         roots = np.cumsum(sizes) - sizes
@@ -79,7 +80,7 @@ class Forest:
         return levels
 
     def predict(self, x: np.ndarray) -> np.ndarray:
-        sums = np.empty(len(x))
+        sums = np.empty((len(x), *self.value.shape[1:]))
         for rows in chunks(len(x), WALKS_PER_CHUNK // max(len(self.roots), 1)):
             sums[rows] = self.value[self._paths(x[rows])[-1]].sum(axis=1)
         return self.offset + sums / self.divisor

@@ -29,9 +29,9 @@ def with_outcomes(scores: DataFrame, subject: str, outcomes: Lookup) -> DataFram
     return outcomes.attach(scores, sql.ident(subject), "inner").withColumn("predicted", predicted_class("probability"))
 
 
-def judged_scores(log: DataFrame, subject: str, outcomes: Lookup) -> DataFrame:
-    """Each usable score of a log at rest, once, with its outcome."""
-    scores = sql.select(usable_scores(log), ["score_id", subject, "model_name", "probability"])
+def judged_scores(log: DataFrame, subject: str, outcomes: Lookup, *carried: str) -> DataFrame:
+    """Each usable score of a log at rest, once, with its outcome and any `carried` columns."""
+    scores = sql.select(usable_scores(log), ["score_id", subject, "model_name", "probability", *carried])
     # Sampling the raw log for often-scored subjects spares running the deduplication twice.
     outcomes = outcomes.expecting(scores, sql.ident(subject))
     return with_outcomes(scores.distinct(), subject, outcomes)

@@ -46,6 +46,14 @@ def as_matrix(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return counts.selectExpr(*map(sql.ident, by), f"inline(array({', '.join(cells)}))")
 
 
+def class_confusion_matrix(df: DataFrame, actual: str, predicted: str, classes: Sequence[str]) -> DataFrame:
+    """`actual`, `predicted` and `n` for every pair of any number of `classes`, empty cells included."""
+    every = F.expr(f"explode({sql.array(map(sql.literal, classes), df.schema[actual].dataType.simpleString())})")
+    cells = df.sparkSession.range(1).select(every.alias("actual")).withColumn("predicted", every)
+    counts = df.groupBy(sql.col(actual).alias("actual"), sql.col(predicted).alias("predicted")).count()
+    return cells.join(counts, cells.columns, "left").selectExpr(*cells.columns, "coalesce(count, 0) AS n")
+
+
 def binary_metrics(df: DataFrame, actual: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
     """Confusion counts, accuracy, and precision, recall and F1 both of class 1 and weighted over the classes.
 

@@ -153,8 +153,11 @@ class MllibScorer(Scorer):
         return scored.withColumn(output, score).drop(*MLLIB_COLUMNS.values())
 
     def kernel(self) -> Kernel | None:
-        if self._kernel is None and isinstance(self.model, MLLIB_FORESTS + MLLIB_BOOSTED + MLLIB_SINGLE_TREES):
-            forest = _export_trees(self.model)
+        # With over two classes the score is a predicted class, which is no sum over trees.
+        picks_class = isinstance(self.model, classification.ClassificationModel) and not self.classifies
+        has_trees = isinstance(self.model, MLLIB_FORESTS + MLLIB_BOOSTED + MLLIB_SINGLE_TREES)
+        if self._kernel is None and has_trees and not picks_class:
+            forest = export_trees(self.model)
             self._kernel = Kernel(forest.predict, self.classifies and not forest.averaged, forest)
         return self._kernel
 
@@ -168,28 +171,31 @@ class MllibScorer(Scorer):
         return None
 
 
-def _export_trees(model: Model) -> Forest:
-    """Read an MLlib tree model's nodes from its saved form, the only public view that includes node sizes."""
+def export_trees(model: Model, every_class: bool = False) -> Forest:
+    """Read an MLlib tree model's nodes from its saved form, the only public view that includes node sizes.
+
+    A classifying forest's output is the probability of class 1, or on request that of `every_class`.
+    """
     spark = SparkSession.active()
     with scratch_folder(spark, "trees") as folder:
         model.save(folder)
-        return _forest_from_nodes(model, spark.read.parquet(f"{folder}/data"))
+        return _forest_from_nodes(model, spark.read.parquet(f"{folder}/data"), every_class)
 
 
-def _forest_from_nodes(model: Model, nodes: DataFrame) -> Forest:
+def _forest_from_nodes(model: Model, nodes: DataFrame, every_class: bool) -> Forest:
     if isinstance(model, MLLIB_SINGLE_TREES):
         nodes = nodes.selectExpr("0 AS treeID", "struct(*) AS nodeData")
 
     boosted, classifies = isinstance(model, MLLIB_BOOSTED), isinstance(model, classification.ClassificationModel)
     if classifies and not boosted:
         cover = "aggregate(nodeData.impurityStats, 0D, (rows, in_class) -> rows + in_class)"
-        value = f"nodeData.impurityStats[1] / {cover}"
+        value = f"transform(nodeData.impurityStats, n -> n / {cover}){'' if every_class else '[1]'}"
     else:
         cover, value = "nodeData.impurityStats[0]", "nodeData.prediction"
     weight = sql.pick(model.treeWeights, "treeID") if boosted else "1D"
-    if boosted and classifies:
+    if boosted:
         # MLlib's boosted classifier takes the logistic function of twice the weighted sum.
-        value += " * 2"
+        value += f" * {weight} * {2 if classifies else 1}"
     table = nodes.selectExpr(
         "treeID",
         "nodeData.id",
@@ -197,10 +203,10 @@ def _forest_from_nodes(model: Model, nodes: DataFrame) -> Forest:
         "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
         "nodeData.leftChild AS left",
         "nodeData.rightChild AS right",
-        f"{value} * {weight} AS value",
+        f"{value} AS value",
         f"{cover} AS cover",
         f"nodeData.impurity * {weight} AS impurity",
     ).toArrow()
     by_tree = table.to_pandas().sort_values(["treeID", "id"]).groupby("treeID")
-    trees = [Tree(*(rows[part].to_numpy() for part in Tree._fields)) for _, rows in by_tree]
+    trees = [Tree(*(np.array(rows[part].tolist()) for part in Tree._fields)) for _, rows in by_tree]
     return Forest.of(trees, averaged=not boosted)

@@ -14,15 +14,13 @@ from pyspark.sql import functions as F
 from tabkiln.functions import sql
 from tabkiln.functions.kinds import kinds
 from tabkiln.models.metrics import regression_metrics, weighted_metrics
-from tabkiln.models.scorers import Scorer, predicted_class
-from tabkiln.models.training import Learner, ModelSpec, TrainingSet, train
-from tabkiln.operators.base import FittedStep, check_choice
+from tabkiln.models.multiclass import ClassForestLearner
+from tabkiln.models.training import Learner, ModelSpec
+from tabkiln.operators.base import check_choice
 from tabkiln.operators.cluster import Clusterer, Clusters
 from tabkiln.operators.convert import drop_unlabelled
 from tabkiln.primitives.batches import local_table
-from tabkiln.primitives.sampling import shuffle_rows
-from tabkiln.primitives.summaries import class_index, distinct_up_to, few_classes
-from tabkiln.runtime import DEFAULT_SEED
+from tabkiln.primitives.summaries import distinct_up_to
 
 TASKS = ("classification", "regression", "clustering")
 MAX_NUMERIC_CLASSES = 10
@@ -38,21 +36,6 @@ def choose_task(df: DataFrame, target: str | None) -> str:
     return "regression" if distinct > MAX_NUMERIC_CLASSES else "classification"
 
 
-@dataclass
-class ClassPredictor(FittedStep):
-    """Appends `prediction` as one of the label's own values, for a model that was trained on their positions."""
-
-    model: Scorer
-    classes: list[str]
-    label_type: str
-
-    def _transform(self, df: DataFrame) -> DataFrame:
-        scored = self.model.score(df, "prediction")
-        position = predicted_class("prediction") if self.model.classifies else F.col("prediction").cast("int")
-        classes = F.expr(sql.array(map(sql.literal, self.classes), self.label_type))
-        return scored.withColumn("prediction", F.get(classes, position))
-
-
 @dataclass
 class TaskResult:
     """A model whose `transform` appends `prediction`, and one row of metrics from the test rows."""
@@ -72,18 +55,10 @@ def train_for_task(
     if task == "regression":
         model, measure = Learner(ModelSpec("forest_regressor"), features, target).fit(training), regression_metrics
     else:
-        model, measure = _train_classifier(training, features, target), weighted_metrics
+        model, measure = ClassForestLearner(features, target).fit(training), weighted_metrics
     return TaskResult(model, measure(model.transform(drop_unlabelled(test, target)), target, "prediction"))
 
 
-def _train_classifier(df: DataFrame, features: Sequence[str], label: str) -> ClassPredictor:
-    classes = few_classes(df, label)
-    coded = sql.with_columns(df, {label: class_index(df, label, classes)})
-    data = TrainingSet.of(shuffle_rows(coded, [label, *features], DEFAULT_SEED), features, label)
-    model = train(ModelSpec("random_forest"), data, classes=max(len(classes), 2))
-    return ClassPredictor(model, classes, df.schema[label].dataType.simpleString())
-
-
 def _cluster_metrics(clusters: Clusters, df: DataFrame) -> DataFrame:
     point = sql.array(sql.filled(name, fill) for name, fill in clusters.fills.items())
     nearest = f"array_min({sql.array(clusters.distance_columns())})"

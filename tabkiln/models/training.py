@@ -35,7 +35,8 @@ CATALOG = {
     "gradient_boosting": (GBTClassifier, {"maxIter": 100, "maxDepth": 3, "stepSize": 0.1}),
     LOGISTIC: (LogisticRegression, {"maxIter": 500, "tol": 1e-12, "standardization": False}),
     "forest_regressor": (RandomForestRegressor, {"numTrees": 30, "maxDepth": 8}),
-    "boosted_regressor": (GBTRegressor, {"maxIter": 100, "maxDepth": 3, "stepSize": 0.1}),
+    # MLlib fits twice the residual, so this step takes a tenth of it. The first tree always counts in full.
+    "boosted_regressor": (GBTRegressor, {"maxIter": 100, "maxDepth": 3, "stepSize": 0.05}),
 }
 
 LABEL = MLLIB_COLUMNS["labelCol"]

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import batched
 from statistics import fmean, pstdev
 from typing import NamedTuple
@@ -61,17 +60,26 @@ class FoldResults:
         return pstdev(self._measured())
 
 
+def score_out_of_fold(folded: DataFrame, models: Sequence[Scorer], output: str) -> DataFrame:
+    """Score each row with the model at the position of its `fold`, all in one scan."""
+    columns = [f"_fold{fold}" for fold in range(len(models))]
+    for model, column in zip(models, columns):
+        folded = model.score(folded, column)
+    cases = " ".join(f"WHEN {fold} THEN {column}" for fold, column in enumerate(columns))
+    return sql.with_columns(folded, {output: f"CASE fold {cases} END"}).drop(*columns)
+
+
 def evaluate_on_folds(learner: Learner, specs: Sequence[ModelSpec], folded: DataFrame, folds: int) -> list[FoldResults]:
     """Cross-validate several variants of a learner's model on rows that have been given their `fold`."""
     fits = [Fit(spec, f"fold != {fold}") for spec in specs for fold in range(folds)]
     models = train_many(folded, learner.features, learner.label, fits, learner.seed)
 
-    def test_on(fold: int) -> list[Accuracy]:
-        trials = [(model, "TRUE") for model in models[fold::folds]]
-        return accuracies(folded.where(f"fold = {fold}"), learner.label, trials)
+    def test(fitted: Sequence[Scorer]) -> FoldResults:
+        hit = (predicted_class("_p") == F.expr(sql.number(learner.label))).cast("int")
+        shares = dict(score_out_of_fold(folded, fitted, "_p").groupBy("fold").agg(F.avg(hit)).collect())
+        return FoldResults(list(fitted), [shares.get(fold) for fold in range(folds)])
 
-    per_spec = zip(batched(models, folds), zip(*map_concurrently(test_on, range(folds))))
-    return [FoldResults(list(fitted), [accuracy.share for accuracy in tested]) for fitted, tested in per_spec]
+    return map_concurrently(test, batched(models, folds))
 
 
 @dataclass
@@ -97,8 +105,8 @@ def cross_validate(
         predictions = learner.fit(df).transform(drop_unlabelled(validation, learner.label))
         measured = weighted_metrics(predictions, learner.label, "prediction").first()
         metrics |= {"val_accuracy": measured.accuracy, "val_f1": measured.weighted_f1}
-    unseen = (model.transform(folded.where(f"fold = {fold}")) for fold, model in enumerate(results.models))
-    return CrossValidation(reduce(DataFrame.union, unseen), results.accuracies, metrics)
+    scored = score_out_of_fold(folded, results.models, "probability")
+    return CrossValidation(scored.withColumn("prediction", predicted_class("probability")), results.accuracies, metrics)
 
 
 def learning_curve(

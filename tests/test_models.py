@@ -1,16 +1,19 @@
 """Training, evaluation and explanation on small tables with a known structure."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from tabkiln.explain.dependence import partial_dependence
 from tabkiln.explain.importance import in_random_order, permutation_importance
-from tabkiln.explain.shapley import sampled_shapley, shapley_values
+from tabkiln.explain.shapley import class_shapley, sampled_shapley, shapley_values
 from tabkiln.explain.surrogate import local_surrogates
 from tabkiln.explain.tree_shap import TreeExplainer
 from tabkiln.models import metrics, tasks
 from tabkiln.models.ensembles import Bagging, ModelSetLearner, compare
+from tabkiln.models.multiclass import ClassForestLearner
 from tabkiln.models.scorers import FunctionScorer, LinearScorer
 from tabkiln.models.training import LOGISTIC, Learner, ModelSpec
 from tabkiln.models.tuning import budgeted_search
@@ -20,7 +23,7 @@ from tabkiln.plans.config import Config
 from tabkiln.plans.explanations import ModelExplainer, explain_each, load_explanations
 from tabkiln.primitives.batches import local_table
 from tests import brute_force
-from tests.support import assert_close, assert_same_rows, collected
+from tests.support import assert_close, assert_same_rows, collected, plan_of
 
 FEATURES = ["signal", "step", "noise"]
 SMALL_FOREST = ModelSpec("random_forest", {"numTrees": 4, "maxDepth": 4})
@@ -166,7 +169,7 @@ def test_trees_read_out_of_mllib_score_and_explain_like_the_original(df, table,
     [
         lambda df, model: permutation_importance(in_random_order(df, FEATURES, "y"), model, "y"),
         lambda df, model: partial_dependence(df, model, ["signal", "step"]),
-        lambda df, model: sampled_shapley(df, model, "id", background_rows=8),
+        lambda df, model: sampled_shapley(df, model, "id", walks=16),
         lambda df, model: local_surrogates(df, model, "id", draws=500),
     ],
     ids=["permutation", "dependence", "shapley", "surrogate"],
@@ -193,3 +196,49 @@ def test_kinds_of_explanation_can_be_switched_off(spark, df, tmp_path):
     config = Config({"explainability": {"shap_values": False, "partial_dependence": {"enabled": False}}})
     ModelExplainer.from_config(config).write(df, LinearScorer(**LINEAR), "id", str(tmp_path))
     assert set(load_explanations(spark, str(tmp_path))) == {"local_surrogates", "native_importance"}
+
+
+def test_scores_of_a_model_without_a_kernel_are_not_shuffled(df):
+    above_the_copies, _, _ = plan_of(sampled_shapley(df, OpaqueScorer(**LINEAR), "id")).rpartition("MapInArrow")
+    assert "MapInArrow" in above_the_copies and "Exchange" not in above_the_copies
+
+
+def test_sampling_errors_cancel_because_every_row_has_its_own_background(spark):
+    rows = spark.range(6000).selectExpr("id", "CAST(id % 100 = 0 AS DOUBLE) AS rare", "(id % 7 - 3) * 1D AS level")
+    model = FunctionScorer(["rare", "level"], [0.0, 0.0], lambda x: 50 * x[:, 0] + x[:, 1] ** 2, classifies=False)
+    assert_close(collected(sampled_shapley(rows, model, "id")).groupby("feature").contribution.mean(), 0, 0.15)
+
+
+def test_each_boosting_step_takes_a_tenth_of_the_residual(df, table):
+    model = Learner(ModelSpec("boosted_regressor", {"maxIter": 2}), ["signal", "step"], "y").fit(df)
+    forest, x = model.kernel().forest, table[["signal", "step"]].to_numpy()
+    first, second = (replace(forest, roots=forest.roots[[tree]]).predict(x) for tree in (0, 1))
+    assert np.abs(second).max() > 0.001
+    assert_close(second, 0.1 * (table.y - first).groupby(second).transform("mean"))
+
+
+def test_out_of_fold_scores_come_from_one_scan(spark, df, tmp_path):
+    df.write.parquet(str(tmp_path / "rows"))
+    result = cross_validate(Learner(ModelSpec(LOGISTIC), FEATURES, "y"), spark.read.parquet(str(tmp_path / "rows")), ["id"])
+    assert plan_of(result.scores).count("FileScan") == 1
+
+
+def test_three_classes_are_each_explained_like_a_forest_of_their_own(df, table):
+    named = df.selectExpr("*", "IF(abs(signal) <= 0.5, 'mid', IF(signal < 0, 'low', 'high')) AS band")
+    model = ClassForestLearner(FEATURES, "band", settings=SMALL_FOREST.settings).fit(named)
+    values, x = collected(class_shapley(named, model).orderBy("id")), table[FEATURES].fillna(model.fills[2]).to_numpy()
+    for position, name in enumerate(["high", "low", "mid"]):
+        own, alone = values[values.class_label == name], replace(model.forest, value=model.forest.value[:, position])
+        assert_close(np.stack(own.contributions), TreeExplainer(alone).contributions(x))
+        assert_close([own.probability, own.base_value + own.contributions.map(sum)], [alone.predict(x)] * 2)
+        assert (own.probability[own.band == name] > 0.5).mean() > 0.9
+
+    matrix = collected(metrics.class_confusion_matrix(model.transform(named), "band", "prediction", model.classes))
+    assert len(matrix) == 9
+    assert_close(matrix.pivot(index="actual", columns="predicted", values="n"), pd.crosstab(own.band, own.prediction))
+
+
+def test_a_forest_with_nothing_to_split_on_predicts_the_class_shares(spark):
+    rows = local_table(spark, zip([1.0] * 4, [10, 2, 3, 10]), "flat double, y int")
+    first = class_shapley(rows, ClassForestLearner(["flat"], "y").fit(rows)).where("y = 3").collect()
+    assert [(r.class_label, r.probability, r.prediction) for r in first] == [(2, 0.25, 10), (3, 0.25, 10), (10, 0.5, 10)]
