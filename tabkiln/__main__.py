@@ -1,4 +1,4 @@
-"""Command line: `python -m tabkiln run | analyze | predict`."""
+"""Command line: `python -m tabkiln run | evaluate | analyze | predict`."""
 
 from __future__ import annotations
 
@@ -9,18 +9,36 @@ from collections.abc import Sequence
 from pathlib import Path
 
 import yaml
+from pyspark.errors import SparkRuntimeException
 
+from tabkiln.functions.kinds import feature_columns
+from tabkiln.operators.tables import require_columns
 from tabkiln.plans.analysis import analyze_csv
 from tabkiln.plans.config import Config
+from tabkiln.plans.evaluation import Evaluation
 from tabkiln.plans.workflow import run_from_file
-from tabkiln.runtime import get_session, new_folder
+from tabkiln.runtime import cached, get_session, new_folder
 from tabkiln.sources.files import read_table, write_table
 from tabkiln.sources.store import load_model
 
 
+def _config(arguments: argparse.Namespace) -> Config:
+    return Config(yaml.safe_load(Path(arguments.config).read_text()) or {})
+
+
 def _run(arguments: argparse.Namespace) -> str:
-    config = Config(yaml.safe_load(Path(arguments.config).read_text()) or {})
-    return run_from_file(get_session(), config).folder
+    return run_from_file(get_session(), _config(arguments)).folder
+
+
+def _evaluate(arguments: argparse.Namespace) -> str:
+    spark, config = get_session(), _config(arguments)
+    evaluation, table = Evaluation.from_config(config), read_table(spark, config.require("data.input_path"))
+    label, id_col = config.require("data.target_column"), config.require("data.id_column")
+    require_columns(table, label, id_col)
+    folder = config.get("output.results_dir") or new_folder(spark, "evaluation")
+    with cached(table):
+        evaluation.run(table, feature_columns(table, label, [id_col]), label, id_col, folder)
+    return folder
 
 
 def _analyze(arguments: argparse.Namespace) -> str:
@@ -45,6 +63,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("config", help="YAML file; see examples/workflow.yaml")
     run.set_defaults(command=_run)
 
+    evaluate = commands.add_parser("evaluate", help="train on a table's numbers as they are and cross-validate")
+    evaluate.add_argument("config", help="YAML file; see examples/evaluation.yaml")
+    evaluate.set_defaults(command=_evaluate)
+
     analyze = commands.add_parser("analyze", help="fill a CSV file, derive features and analyse both")
     analyze.add_argument("--input", required=True, help="CSV file or folder")
     analyze.add_argument("--target", help="column for which to find the most influential features")
@@ -66,7 +88,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     try:
         print(f"Results are in {arguments.command(arguments)}")
-    except (FileNotFoundError, FileExistsError, ValueError) as error:
+    except (FileNotFoundError, FileExistsError, ValueError, RuntimeError, SparkRuntimeException) as error:
         print(f"tabkiln: {error}", file=sys.stderr)
         return 1
     return 0

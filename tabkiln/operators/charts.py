@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabkiln.functions import sql
@@ -16,6 +16,7 @@ from tabkiln.operators.outliers import Fence
 from tabkiln.operators.pca import PrincipalComponents
 from tabkiln.primitives.batches import local_table, sum_over_batches, to_lists, to_matrix
 from tabkiln.primitives.quantiles import QUARTILES, series_quantiles
+from tabkiln.primitives.running import running_totals
 from tabkiln.primitives.sampling import sample_rows
 from tabkiln.primitives.summaries import (
     Summary,
@@ -197,18 +198,35 @@ def pair_grid(df: DataFrame, summaries: Summaries, label: str, bins: int = BINS)
     )
 
 
+def series_points(df: DataFrame, time: str, key: str, columns: Sequence[str], group: str | None = None) -> DataFrame:
+    """Every row that has a time, numbered from 0 in `point_no` along its group's line by time and then by key."""
+    by = [group] if group else []
+    points = sql.nan_to_null(sql.select(df, [*by, time, key, *columns])).where(sql.col(time).isNotNull())
+    numbered = running_totals(points.withColumn("_one", F.lit(1)), by, [sql.col(time), sql.col(key)], ["_one"])
+    return sql.select(numbered.withColumn("point_no", F.col("_one_running") - 1), [*by, "point_no", time, key, *columns])
+
+
+def interval_series(df: DataFrame, time: str, columns: Sequence[str], interval: str, group: str | None = None) -> DataFrame:
+    """Like `daily_series` for each fixed interval, such as '1 hour', which is given by its `start`."""
+    started = df.withColumn("start", F.window(sql.col(time), interval).start)
+    return _series(started, F.col("start"), columns, group)
+
+
 def daily_series(df: DataFrame, time: str, columns: Sequence[str], group: str | None = None) -> DataFrame:
     """Row count and mean, smallest and largest value per calendar `day`, group and `feature`."""
-    keys = [F.to_date(sql.col(time)).alias("day"), *([sql.col(group)] if group else [])]
+    return _series(df.where(sql.col(time).isNotNull()), F.to_date(sql.col(time)).alias("day"), columns, group)
+
+
+def _series(df: DataFrame, period: Column, columns: Sequence[str], group: str | None) -> DataFrame:
     values = F.expr(f"posexplode({sql.array(map(sql.number, columns))}) AS (position, value)")
-    stacked = df.where(sql.col(time).isNotNull()).select(*keys, values)
-    daily = stacked.groupBy(*map(sql.col, stacked.columns[:-1])).agg(
+    stacked = df.select(period, *([sql.col(group)] if group else []), values)
+    per_period = stacked.groupBy(*map(sql.col, stacked.columns[:-1])).agg(
         F.count("*").alias("n_rows"),
         F.avg("value").alias("mean_value"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
     )
-    named = sql.with_columns(daily, {"position": sql.pick(columns, "position", "STRING")})
+    named = sql.with_columns(per_period, {"position": sql.pick(columns, "position", "STRING")})
     return named.withColumnRenamed("position", "feature")
 
 

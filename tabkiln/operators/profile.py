@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from tabkiln.functions.kinds import KINDS, columns_of_kind, kinds
 from tabkiln.primitives.batches import local_table
 from tabkiln.primitives.quantiles import QUARTILES, quantiles
 from tabkiln.primitives.summaries import cardinalities, count_texts, summarise
-from tabkiln.runtime import concurrently
+from tabkiln.runtime import concurrently, map_concurrently
 
 NUMBER_STATISTICS = "mean double, std double, min_value double, q1 double, median double, q3 double, max_value double"
 
@@ -30,23 +30,40 @@ def preview(df: DataFrame, order: Sequence[str], rows: int = 5) -> DataFrame:
 def overview(df: DataFrame, label: str | None = None) -> DataFrame:
     """One row with the table's shape, its columns per kind, its missing cells and the mean of a 0/1 label."""
     per_kind = Counter(kinds(df).values())
-    missing_in_row = sql.total([f"CAST({sql.present(df, name)} IS NULL AS INT)" for name in df.columns])
     return df.selectExpr(
         "count(*) AS n_rows",
         f"{len(df.columns)} AS n_columns",
         *(f"{per_kind[kind]} AS n_{kind}" for kind in KINDS),
-        f"coalesce(sum({missing_in_row}), 0) AS missing_cells",
+        f"{_missing_cells(df, df.columns)} AS missing_cells",
         f"avg({sql.number(label) if label else 'CAST(NULL AS DOUBLE)'}) AS positive_rate",
     )
 
 
-def type_census(df: DataFrame, original: Collection[str] | None = None) -> DataFrame:
-    """Columns per stored type and `origin`, which is 'derived' for those not among the `original` names."""
-    census = Counter(
-        ("original" if original is None or name in original else "derived", data_type) for name, data_type in df.dtypes
-    )
-    rows = [(*key, count) for key, count in census.items()]
-    return local_table(df.sparkSession, rows, "origin string, data_type string, n_columns int")
+def type_census(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For the table of each `origin`, its numeric and its text columns with their missing cells, and its rows."""
+
+    def census(origin: str) -> list[tuple]:
+        df = tables[origin]
+        names = {kind: sorted(columns_of_kind(df, stored)) for kind, stored in (("numeric", "number"), ("text", "string"))}
+        n_rows, *missing = df.selectExpr("count(*)", *(_missing_cells(df, listed) for listed in names.values())).first()
+        return [(origin, kind, len(names[kind]), names[kind], cells, n_rows) for kind, cells in zip(names, missing)]
+
+    rows = [row for found in map_concurrently(census, tables) for row in found]
+    schema = "origin string, kind string, n_columns int, column_names array<string>, missing_cells bigint, n_rows bigint"
+    return local_table(next(iter(tables.values())).sparkSession, rows, schema)
+
+
+def _missing_cells(df: DataFrame, columns: Sequence[str]) -> str:
+    in_row = sql.total([f"CAST({sql.present(df, name)} IS NULL AS INT)" for name in columns])
+    return f"coalesce(sum({in_row}), 0)"
+
+
+def describe_numbers(df: DataFrame) -> DataFrame:
+    """One row per numeric column: its count of values, mean, sample deviation, extremes and quartiles."""
+    numbers = columns_of_kind(df, "number")
+    summaries, quartiles = concurrently(lambda: summarise(df, numbers), lambda: quantiles(df, numbers, QUARTILES))
+    rows = [(name, s.count, s.mean, s.sample_std, s.low, *quartiles[name], s.high) for name, s in summaries.items()]
+    return local_table(df.sparkSession, rows, f"column_name string, n_values bigint, {NUMBER_STATISTICS}")
 
 
 def column_profile(df: DataFrame) -> DataFrame:

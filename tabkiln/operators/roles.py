@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,8 @@ from tabkiln.primitives.summaries import cardinalities, distinct_up_to
 
 # Parts of a column name that mark it as a label or as an identifier.
 TARGET_WORDS = ("target", "label", "class", "y_")
-ID_WORDS = ("id", "key", "index")
+ID_WORDS = ("id", "key", "index", "uuid")
+NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 LONGEST_CATEGORY = 100
 CATEGORY_SHARE = 0.05
@@ -28,16 +30,18 @@ def having(roles: Mapping[str, str], *wanted: str) -> list[str]:
     return [name for name, role in roles.items() if role in wanted]
 
 
-def infer_roles(df: DataFrame, given: Mapping[str, str] | None = None) -> dict[str, str]:
+def infer_roles(df: DataFrame, given: Mapping[str, str] | None = None, by_name: bool = True) -> dict[str, str]:
     """A role for every column: 'target', 'id', 'binary', 'numeric', 'datetime', 'categorical', 'text' or 'other'.
 
     `given` roles win. Next comes the name, which is matched loosely (`pay_0` looks like a target and `width`
-    like an id), so giving a target switches the target words off. The remaining columns are judged by content.
+    like an id), so giving a target switches the target words off and `by_name` can switch off both. The remaining
+    columns are judged by content.
     """
     given = dict(given or {})
     column_kinds = kinds(df)
     look_for_target = "target" not in given.values()
-    roles = {name: given.get(name) or _role_by_name(name, look_for_target) for name in df.columns}
+    named = {name: _role_by_name(name, look_for_target) for name in df.columns if by_name}
+    roles = {name: given.get(name) or named.get(name) for name in df.columns}
     undecided = [name for name, role in roles.items() if role is None]
     if not undecided:
         return roles
@@ -49,6 +53,11 @@ def infer_roles(df: DataFrame, given: Mapping[str, str] | None = None) -> dict[s
     return roles
 
 
+def is_named_as_id(name: str) -> bool:
+    """Whether a whole part of the name marks an identifier, as in `account_id` and `customerID` but not `paid_amount`."""
+    return any(part.lower() in ID_WORDS for part in NAME_PART.findall(name))
+
+
 def _role_by_name(name: str, look_for_target: bool) -> str | None:
     if look_for_target and any(word in name.lower() for word in TARGET_WORDS):
         return "target"

@@ -6,7 +6,7 @@ a constant column, and approximate quantiles without interpolation.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from tabkiln.functions import sql
 from tabkiln.operators.base import FittedStep, Step, check_choice
 from tabkiln.primitives.quantiles import QUARTILES, quantiles
-from tabkiln.primitives.summaries import summarise
+from tabkiln.primitives.summaries import Summary, summarise
 
 SCALING_METHODS = ("standard", "minmax", "robust")
 
@@ -30,17 +30,20 @@ class Scaler(Step):
     method: str = "standard"
 
     def _fit(self, df: DataFrame) -> Scale:
+        return self.fit_summarised(df, {} if self.method == "robust" else summarise(df, self.columns))
+
+    def fit_summarised(self, df: DataFrame, known: Mapping[str, Summary]) -> Scale:
+        """Fit from summaries of the columns. Only robust scaling needs a look at the rows instead."""
         check_choice("scaling method", self.method, SCALING_METHODS)
+        summaries = {name: known.get(name) for name in self.columns}
         if self.method == "robust":
             quartiles = quantiles(df, self.columns, QUARTILES)
             centres = {name: median for name, (_, median, _) in quartiles.items()}
             spreads = {name: q3 - q1 for name, (q1, _, q3) in quartiles.items() if q1 is not None}
         elif self.method == "minmax":
-            summaries = summarise(df, self.columns)
             centres = {name: summary.low for name, summary in summaries.items()}
             spreads = {name: summary.high - summary.low for name, summary in summaries.items() if summary.count}
         else:
-            summaries = summarise(df, self.columns)
             centres = {name: summary.mean for name, summary in summaries.items()}
             spreads = {name: summary.std for name, summary in summaries.items()}
         return Scale(self.method, centres, {name: spreads.get(name) or 1.0 for name in centres})
@@ -57,6 +60,14 @@ class Scale(FittedStep):
     def scaled(self, name: str) -> str:
         return f"({sql.number(name)} - {sql.literal(self.centres[name])}) / {sql.literal(self.spreads[name])}"
 
+    def summary_after(self, name: str, before: Summary) -> Summary:
+        """What a column's summary becomes by this step."""
+        if name not in self.centres or not before.count:
+            return before
+        centre, spread = self.centres[name], self.spreads[name]
+        mean, low, high = ((value - centre) / spread for value in (before.mean, before.low, before.high))
+        return Summary(before.count, mean, before.variance / spread / spread, low, high)
+
     def _transform(self, df: DataFrame) -> DataFrame:
         return sql.with_columns(df, {name: self.scaled(name) for name in self.centres})
 

@@ -18,7 +18,7 @@ from tabkiln.operators.base import FittedStep, Step
 from tabkiln.primitives.batches import local_table
 from tabkiln.primitives.moments import pairwise_correlations
 from tabkiln.primitives.quantiles import order_statistics
-from tabkiln.primitives.summaries import class_index, few_classes, stack_numbers, summarise
+from tabkiln.primitives.summaries import Summary, class_index, few_classes, stack_numbers, summarise
 
 log = logging.getLogger(__name__)
 
@@ -66,7 +66,10 @@ class VarianceSelector(Step):
     threshold: float = VARIANCE_THRESHOLD
 
     def _fit(self, df: DataFrame) -> Selection:
-        summaries = summarise(df, self.columns)
+        return self.fit_summarised(summarise(df, self.columns))
+
+    def fit_summarised(self, known: Mapping[str, Summary]) -> Selection:
+        summaries = {name: known[name] for name in self.columns}
         kept = [name for name, summary in summaries.items() if summary.count and summary.variance > self.threshold]
         return Selection(kept, {name: [summary.variance] for name, summary in summaries.items()}, "variance double")
 

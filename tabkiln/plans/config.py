@@ -28,13 +28,26 @@ class Config:
     def enabled(self, path: str, default: bool = True) -> bool:
         """A switch, which may be a boolean, 'none', or a section that is on unless it says `enabled: false`."""
         value = self.get(path, default)
-        return bool(value.get("enabled", True)) if isinstance(value, Mapping) else value not in (False, "none")
+        return (value.get("enabled", True) if isinstance(value, Mapping) else value) not in (False, "none")
 
     def choice(self, switch: str, path: str, default: str) -> str | None:
         """The method that `path` names for a stage, or None if `switch` or the name 'none' turns the stage off."""
         method = self.get(path, default)
         return method if self.enabled(switch) and method != "none" else None
 
+    def check(self, known: Mapping[str, Any], prefix: str = "") -> None:
+        """Reject what `known` does not list. It maps each key to its section, its choices, or None for any value."""
+        for key, value in self.settings.items():
+            if key not in known:
+                raise ValueError(f"Unknown setting {prefix}{key}; choose from {', '.join(known)}")
+            if isinstance(known[key], Mapping) and isinstance(value, Mapping):
+                Config(value).check(known[key], f"{prefix}{key}.")
+            elif value is not None and known[key] is not None:
+                choices = known[key] if isinstance(known[key], tuple) else known[key].get("enabled", ())
+                if value not in choices:
+                    wanted = f"one of {', '.join(map(str, choices))}" if choices else "a section"
+                    raise ValueError(f"The setting {prefix}{key} must be {wanted}, not {value!r}")
+
     @property
     def label(self) -> str | None:
         return self.get("data.target_column")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from tabkiln.functions.numeric import EDGE_TOLERANCE
 from tabkiln.operators.base import Chain, FittedStep, Step, check_choice, lineage
 from tabkiln.operators.convert import LabelBinarizer, ParseTimes, TypeNarrower
 from tabkiln.operators.derive import CalendarParts, CleanText
-from tabkiln.operators.encode import OneHot, TargetRates, encoder_named
+from tabkiln.operators.encode import OneHot, Ranks, TargetRates, encoder_named
 from tabkiln.operators.impute import Imputer
 from tabkiln.operators.impute_neighbours import NeighbourImputer
 from tabkiln.operators.isolation import FLAG, SCORE, AnomalyReplacer
@@ -22,8 +22,9 @@ from tabkiln.operators.pca import PrincipalComponents
 from tabkiln.operators.roles import having, infer_roles
 from tabkiln.operators.scale import Scaler
 from tabkiln.operators.select import VARIANCE_THRESHOLD, VarianceSelector
-from tabkiln.plans.clean import component_count, variance_threshold
+from tabkiln.plans.clean import NEIGHBOUR_FILLS, component_count, variance_threshold
 from tabkiln.plans.config import Config
+from tabkiln.primitives.summaries import summarise
 from tabkiln.runtime import DEFAULT_SEED
 
 
@@ -37,6 +38,7 @@ class Processor(Step):
 
     roles: Mapping[str, str] = field(default_factory=dict)
     detect_roles: bool = True
+    roles_by_name: bool = True
     id_col: str | None = None
     fill: str | None = "mean"
     outliers: str | None = "isolation_forest"
@@ -81,7 +83,7 @@ class Processor(Step):
     def fit_and_process(self, df: DataFrame) -> tuple[Processing, DataFrame]:
         """The fitted processing and the processed training rows, in which target encoding hides a row's own label."""
         given = self.roles if self.detect_roles else dict.fromkeys(df.columns, "other") | dict(self.roles)
-        roles = infer_roles(df, given)
+        roles = infer_roles(df, given, self.roles_by_name)
         chain = Chain(df)
         for target in having(roles, "target"):
             chain.add(LabelBinarizer(target))
@@ -96,12 +98,12 @@ class Processor(Step):
         """Read times that are stored as strings, fill the gaps and replace the outliers."""
         numbers = having(roles, "numeric")
         chain.add(ParseTimes([name for name in columns_of_kind(chain.data, "string") if roles[name] == "datetime"]))
-        if self.fill == "knn":
+        if self.fill in NEIGHBOUR_FILLS:
             if self.id_col is None:
                 raise ValueError("Filling from neighbours needs an id column")
             chain.add(Imputer.by_role({name: role for name, role in roles.items() if role != "numeric"}))
             if numbers:
-                chain.add(NeighbourImputer(numbers, self.id_col, seed=self.seed))
+                chain.add(NeighbourImputer(numbers, self.id_col, exact=self.fill == "knn", seed=self.seed))
                 chain.store()
         elif self.fill:
             chain.add(Imputer.by_role(roles, self.fill))
@@ -133,13 +135,16 @@ class Processor(Step):
     def _condense(self, chain: Chain, roles: Mapping[str, str]) -> list[str]:
         """Select, scale and reduce the features, and return the names that they end up with."""
         features = columns_of_kind(chain.data, "number", "boolean", excluding=having(roles, "id", "target", "other"))
+        summaries = summarise(chain.data, features)
         if self.min_variance is not None:
-            features = chain.add(VarianceSelector(features, self.min_variance)).kept
+            features = chain.add(VarianceSelector(features, self.min_variance).fit_summarised(summaries)).kept
         if self.scaling:
             scaled = [name for name in features if self.scale_encoded or roles.get(name) == "numeric"]
-            chain.add(Scaler(scaled, self.scaling))
+            scale = chain.add(Scaler(scaled, self.scaling).fit_summarised(chain.data, summaries))
+            summaries = {name: scale.summary_after(name, summary) for name, summary in summaries.items()}
         if self.components and features:
-            features = chain.add(PrincipalComponents(features, self.components)).output_columns()
+            projection = PrincipalComponents(features, self.components).fit_summarised(chain.data, summaries)
+            features = chain.add(projection).output_columns()
         return features
 
 
@@ -155,6 +160,11 @@ class Processing(FittedStep):
     def _transform(self, df: DataFrame) -> DataFrame:
         return self.steps.transform(df)
 
+    def allowing_unseen(self) -> Processing:
+        """The same processing, except that a category not seen in training is never an error."""
+        stages = [replace(step, allow_unseen=True) if isinstance(step, Ranks) else step for step in self.steps.stages]
+        return replace(self, steps=PipelineModel(stages))
+
     def encoded_columns(self, category: str) -> list[str]:
         """The columns that encoding makes of a categorical column: one per value, or else just itself."""
         for step in self.steps.stages:

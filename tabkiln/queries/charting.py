@@ -17,6 +17,7 @@ from tabkiln.queries.tables import (
     PAYMENTS,
     SAMPLE_FEATURES,
     SAMPLES,
+    each,
     load,
     stacked,
     without_nan,
@@ -142,6 +143,21 @@ FROM {without_nan(PAYMENTS, ["amount"])} WHERE txn_time IS NOT NULL GROUP BY ALL
 """
 
 
+def time_series_points(spark: SparkSession, data_dir: str, interval: str | None = None) -> DataFrame:
+    """Every dated payment as a point on its fraud label's line or, given an `interval`, those lines summarised."""
+    payments = load(spark, data_dir, PAYMENTS).selectExpr("*", "coalesce(is_fraud, -1) AS label")
+    if interval:
+        return charts.interval_series(payments, "txn_time", PAYMENT_NUMBERS, interval, "label")
+    return charts.series_points(payments, "txn_time", "txn_id", PAYMENT_NUMBERS, "label")
+
+
+NUMBERED_PAYMENTS_SQL = f"""
+SELECT coalesce(is_fraud, -1) AS label, row_number() OVER (PARTITION BY label ORDER BY txn_time, txn_id) - 1 AS point_no,
+       txn_time, txn_id, {each("IF(isnan({c}::DOUBLE), NULL, {c}) AS {c}", PAYMENT_NUMBERS)}
+FROM {PAYMENTS} WHERE txn_time IS NOT NULL
+"""
+
+
 def response_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest repayment as a cubic surface over the credit limit and the latest bill."""
     return charts.response_surface(load(spark, data_dir, ACCOUNTS), "limit_bal", "bill_amt1", "pay_amt1")

@@ -12,8 +12,10 @@ from tabkiln.operators.encode import OneHotEncoder
 from tabkiln.operators.impute import Imputer
 from tabkiln.operators.pca import component_names
 from tabkiln.operators.scale import Scaler
+from tabkiln.operators.tables import separate_columns
 from tabkiln.plans.clean import Cleaner, QuickPreparer
 from tabkiln.plans.config import Config
+from tabkiln.plans.feature_sets import compare_stored
 from tabkiln.plans.features import FeatureEngineer, FeatureGenerator
 from tabkiln.plans.process import Processor
 from tabkiln.primitives.batches import local_table
@@ -172,6 +174,14 @@ def generate_features(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
+def compare_feature_sets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The numeric and text columns of the stored notes and of the stored features that are derived from them."""
+    notes, folder = load(spark, data_dir, NOTES), output_dir or new_folder(spark, "feature-sets")
+    generated = FeatureGenerator(NOTE_NUMBERS, ["text"], vectors_as_columns=True).fit(notes).transform(spread(notes))
+    _, engineered = separate_columns(generated, notes.columns, ["note_id"])
+    return compare_stored(notes, engineered, "note_id", NOTE_NUMBERS, folder)
+
+
 def engineer_features(spark: SparkSession, data_dir: str, config: Config = ENGINEERING) -> DataFrame:
     """Three principal components of the notes' monomials, interactions and opening time. A flat one is null."""
     notes = load(spark, data_dir, NOTES).select("note_id", *NOTE_NUMBERS, "opened")

@@ -18,10 +18,12 @@ from tabkiln.queries.tables import (
     saved_models,
     without_nan,
 )
+from tabkiln.runtime import new_folder
+from tabkiln.sources.metric_files import NAME, read_metrics, write_metrics
 
 # DuckDB SQL for the logged scores that can be judged, each once, with the actual class.
 JUDGED_SCORES = f"""(
-    SELECT model_name, probability, {DEFAULTED} AS actual, (probability > 0.5)::INT AS predicted
+    SELECT model_name, scored_at, probability, {DEFAULTED} AS actual, (probability > 0.5)::INT AS predicted
     FROM (SELECT DISTINCT * FROM {SCORES}) JOIN {ACCOUNTS} USING (account_id)
     WHERE NOT isnan(probability) AND {DEFAULTED} IS NOT NULL
 )"""
@@ -76,9 +78,9 @@ FROM {SAVED_MODEL_PROBABILITIES} GROUP BY sample_id
 """
 
 
-def _judged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def _judged_scores(spark: SparkSession, data_dir: str, *carried: str) -> DataFrame:
     outcomes = known_outcomes(load(spark, data_dir, ACCOUNTS), "account_id", DEFAULTED)
-    return judged_scores(load(spark, data_dir, SCORES), "account_id", outcomes)
+    return judged_scores(load(spark, data_dir, SCORES), "account_id", outcomes, *carried)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,3 +149,23 @@ SELECT DISTINCT model_name, probability AS threshold,
 FROM {JUDGED_SCORES}
 WINDOW model AS (PARTITION BY model_name), descending AS (PARTITION BY model_name ORDER BY probability DESC)
 """
+
+
+def load_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store each day's evaluation of the deployed models as a JSON file, and load that folder as one table."""
+    folder = output_dir or new_folder(spark, "daily-metrics")
+    dated = _judged_scores(spark, data_dir, "scored_at").selectExpr("*", f"CAST(to_date(scored_at) AS STRING) AS {NAME}")
+    daily = metrics.binary_metrics(dated, "actual", "predicted", [NAME, "model_name"]).selectExpr(
+        NAME, "model_name", "tp + fp + tn + fn AS n_scores", "accuracy", "precision", "recall", "f1"
+    )
+    write_metrics(daily, folder)
+    return read_metrics(spark, folder, daily.drop(NAME).schema)
+
+
+DAILY_METRICS_SQL = f"""
+SELECT strftime(scored_at, '%Y-%m-%d') AS metrics_name, model_name, count(*) AS n_scores,
+       avg((actual = predicted)::INT) AS accuracy, coalesce(avg(actual) FILTER (predicted = 1), 0) AS precision,
+       coalesce(avg(predicted) FILTER (actual = 1), 0) AS recall,
+       coalesce(2 * sum(actual * predicted) / nullif(sum(actual + predicted), 0), 0) AS f1
+FROM {JUDGED_SCORES} GROUP BY 1, 2
+"""

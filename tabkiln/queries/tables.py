@@ -24,6 +24,11 @@ BILLS = [f"bill_amt{month}" for month in range(1, 7)]
 REPAYMENTS = [f"pay_amt{month}" for month in range(1, 7)]
 STATUSES = ["pay_0", *(f"pay_{month}" for month in range(2, 7))]
 ACCOUNT_FEATURES = ["limit_bal", "age", "education", "marriage", *STATUSES, *BILLS, *REPAYMENTS]
+ACCOUNT_SETTINGS = {
+    "id_column": "account_id",
+    "target_column": DEFAULTED,
+    "roles": dict.fromkeys(ACCOUNT_FEATURES, "numeric"),
+}
 
 PAYMENT_MEASURES = ["amount", "balance", "distance_km", "installments"]
 PAYMENT_NUMBERS = [*PAYMENT_MEASURES, "fee_rate", "feed_version"]

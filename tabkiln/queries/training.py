@@ -28,6 +28,7 @@ from tabkiln.operators.encode import FrequencyEncoder, OneHotEncoder
 from tabkiln.operators.impute import Imputer
 from tabkiln.operators.scale import Scaler
 from tabkiln.plans.config import Config
+from tabkiln.plans.evaluation import Evaluation
 from tabkiln.plans.explanations import write_failures
 from tabkiln.plans.text_model import TextClassifierLearner
 from tabkiln.plans.workflow import model_specs
@@ -154,6 +155,14 @@ def compare_models(
     return metrics.drop("weighted_precision", "weighted_recall", "weighted_f1")
 
 
+def evaluate_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = Config()
+) -> DataFrame:
+    """Test, cross-validation and validation measures of each configured classifier of defaulting accounts."""
+    accounts, folder = load(spark, data_dir, ACCOUNTS), output_dir or new_folder(spark, "evaluation")
+    return Evaluation.from_config(config).run(accounts, ACCOUNT_FEATURES, DEFAULTED, "account_id", folder)
+
+
 def train_custom_estimator(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The same comparison for classifiers that the configuration names by class, beside a built-in one."""
     return compare_models(spark, data_dir, output_dir, Config({"model": {"models_to_try": CUSTOM_MODELS}}))

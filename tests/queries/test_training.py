@@ -187,3 +187,22 @@ def test_stack_is_fitted_on_out_of_fold_probabilities(large):
     assert_close(result.p_stacked, expected, 1e-5)
     assert auc(result[result.is_test], "p_stacked") > 0.78
     assert all(auc(fitted, name) < 0.92 for name in BASE_PROBABILITIES)
+
+
+@pytest.mark.slow
+def test_the_full_evaluation_is_consistent_with_its_counts_and_curves(large, tmp_path):
+    result = large.run(training.evaluate_models, "model_name", output_dir=tmp_path)
+    classes = large.read(ACCOUNTS)[DEFAULTED].value_counts().sort_index()
+    curves, matrices = (pd.read_parquet(tmp_path / name) for name in ("roc_curves", "confusion_matrices"))
+    assert sorted(path.stem for path in (tmp_path / "metrics").iterdir()) == list(result.index) and len(result) == 3
+    for name, row in result.iterrows():
+        test, validation = row.test_counts.reshape(2, 2), row.val_counts.reshape(2, 2)
+        assert_close([test.sum(axis=1), validation.sum(axis=1)], [0.2 * classes, 0.1 * classes], 1)
+        assert list(matrices[matrices.model_name == name].sort_values(["actual", "predicted"]).n) == list(test.flat)
+        f1 = np.average(2 * test.diagonal() / (test.sum(axis=0) + test.sum(axis=1)), weights=test.sum(axis=1))
+        assert_close([row.f1, row.val_accuracy], [f1, validation.trace() / validation.sum()])
+        assert_close([row.cv_mean, row.cv_std], [row.fold_accuracies.mean(), row.fold_accuracies.std()])
+        curve = curves[curves.model_name == name].sort_values("threshold", ascending=False)
+        assert_close(row.roc_auc, np.trapezoid([0, *curve.tpr], [0, *curve.fpr]))
+        assert 0.8 < row.cv_mean < 0.88 and 0.71 < row.roc_auc < 0.91
+        assert row.roc_auc > (test.diagonal() / test.sum(axis=1)).mean() + 0.04

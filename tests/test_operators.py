@@ -158,8 +158,17 @@ def test_given_roles_win_and_keep_ids_and_label_out_of_the_features(spark):
 def test_profile_accepts_nested_columns_and_census_tells_origins_apart(spark):
     df = spark.range(3).selectExpr("id", "IF(id = 0, NULL, map('a', id)) AS tags")
     assert tuple(profile.column_profile(df).collect()[1])[:5] == ("tags", "other", 2, 1, None)
-    census = set(map(tuple, profile.type_census(df, original=["id"]).collect()))
-    assert census == {("original", "bigint", 1), ("derived", "map<string,bigint>", 1)}
+    census = profile.type_census({"original": df}).collect()
+    assert census == [("original", "numeric", 1, ["id"], 0, 3), ("original", "text", 0, [], 0, 3)]
+
+
+def test_series_at_a_finer_grain_than_a_day(spark):
+    times = ["2024-03-10 02:59:59.999999", "2024-03-10 02:00:00", None, "2024-03-10 03:00:00"]
+    df = local_table(spark, zip(range(4), times, [1.0, 3.0, 5.0, math.nan]), "id int, t string, v double")
+    df = df.withColumn("t", df.t.cast("timestamp_ntz"))
+    assert column(charts.series_points(df, "t", "id", ["v"]), "v", order="point_no") == [3, 1, None]
+    hourly = charts.interval_series(df, "t", ["v"], "1 hour").selectExpr("string(start)", "n_rows", "mean_value")
+    assert sorted(hourly.collect()) == [("2024-03-10 02:00:00", 2, 2.0), ("2024-03-10 03:00:00", 1, None)]
 
 
 @pytest.mark.parametrize("method", ["pearson", "spearman", "kendall"])

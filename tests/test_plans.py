@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 import yaml
+from pyspark.errors import SparkRuntimeException
 
 from tabkiln.__main__ import main
 from tabkiln.operators.base import lineage
@@ -17,6 +18,8 @@ from tabkiln.plans.process import Processor
 from tabkiln.plans.workflow import run_from_file, run_workflow
 from tabkiln.queries.tables import PAYMENTS
 from tabkiln.sources.files import read_table
+from tabkiln.sources.metric_files import read_metrics
+from tabkiln.sources.store import load_model
 from tests import brute_force
 from tests.support import assert_close, collected
 
@@ -68,16 +71,20 @@ def test_run_then_predict_from_the_command_line(spark, loans, tmp_path):
     settings, results = yaml.safe_load(EXAMPLE.read_text()), tmp_path / "results"
     settings["data"] |= {"input_path": loans, "target_column": TARGET}
     settings["output"]["results_dir"] = str(results)
+    settings["explainability"] |= {"shap_values": True, "partial_dependence": True}
     small_forest = {"name": "random_forest", "params": {"numTrees": 5, "maxDepth": 3}}
     settings["model"]["models_to_try"] = [small_forest, "logistic_regression", "crystal_ball"]
     assert main(["run", configured(tmp_path, settings)]) == 0
 
-    comparison, best = read_csv_folder(results / "model_comparison"), read_csv_folder(results / "metrics")
+    comparison, saved = pd.read_parquet(results / "model_comparison"), read_metrics(spark, str(results / "metrics"))
+    best = collected(saved.where("metrics_name = 'best_model'"))
     assert list(comparison.model_name) == ["random_forest", "logistic_regression", "ensemble"]
     assert best.accuracy.item() == comparison.accuracy.max() > 0.7
+    curve = pd.read_parquet(results / "roc_curves").query("model_name == 'ensemble'").sort_values(["fpr", "tpr"])
+    assert_close(np.trapezoid([0, *curve.tpr], [0, *curve.fpr]), comparison.roc_auc.iloc[-1])
     assert list(pd.read_parquet(results / "failed_models").model_name) == ["crystal_ball"]
     assert pd.read_parquet(results / "cleaned_data").notna().all(axis=None)
-    for table in ("permutation_importance", "local_surrogates"):
+    for table in ("permutation_importance", "local_surrogates", "shapley_values", "partial_dependence"):
         assert set(pd.read_parquet(results / "explanations" / "random_forest" / table).feature) == {"pc1", "pc2", "pc3"}
     assert {"histograms", "pair_grid", "model_importances"} <= {path.name for path in (results / "charts").iterdir()}
 
@@ -93,6 +100,9 @@ def test_mistakes_are_reported_before_any_work(spark, loans, tmp_path, capsys):
         "No such file": {"data": {"input_path": str(tmp_path / "absent.csv"), "target_column": TARGET}},
         "has no column 'churn'": {"data": {"input_path": loans, "target_column": "churn"}},
         "does not set data.target_column": {"data": {"input_path": loans}},
+        "exactly two classes": {"data": {"input_path": loans, "target_column": "term.years"}},
+        "Unknown setting model.task": {"model": {"task": "regression"}},
+        "scaling_method must be one of": {"preprocessing": {"scaling_method": "robbust"}},
         "not empty": {"data": {"input_path": loans, "target_column": TARGET}, "output": {"results_dir": str(tmp_path)}},
     }
     for message, settings in mistakes.items():
@@ -141,11 +151,73 @@ def test_workflow_on_a_raw_mixed_csv_and_a_later_file_with_empty_columns(spark,
     }
     result = run_from_file(spark, Config(settings | {"explainability": False, "visualization": False}))
     features = set(result.predictor.models.models["logistic_regression"].features)
-    assert {"amount", "channel", "recurring", "txn_time_hour"} <= features
+    assert {"amount", "recurring", "txn_time_hour"} <= features and any(f.startswith("channel") for f in features)
     assert not features & {"txn_id", "account_id", "merchant_id", "txn_time", "memo", "feed_version"}
     assert collected(result.predictor.predict(read_table(spark, str(tmp_path / "later.csv")))).probability.count() == 20
 
 
+def plain_run(spark, path, **preprocessing):
+    """A run that only fills and encodes."""
+    switched_off = dict.fromkeys(["handle_outliers", "feature_selection", "scaling", "dimensionality_reduction"], False)
+    settings = {
+        "data": {"input_path": str(path), "target_column": TARGET},
+        "preprocessing": switched_off | preprocessing,
+        "model": {"models_to_try": ["logistic_regression"]},
+    }
+    return run_from_file(spark, Config(settings | {"explainability": False, "visualization": False}))
+
+
+@pytest.mark.parametrize(("fill", "encoding"), [("knn", "onehot"), ("knn_approx", "frequency"), ("mean", "target")])
+def test_a_run_fills_and_encodes_as_configured(spark, loans, fill, encoding):
+    result = plain_run(spark, loans, missing_value_strategy=fill, categorical_encoding=encoding)
+    raw = pd.read_csv(loans).dropna(subset=TARGET).sort_values("debt", ignore_index=True)
+    scores = collected(result.scores.orderBy("debt"))
+    filled, is_south = scores[raw.arrears.isna()], raw.region == "south"
+    assert filled.arrears.nunique() == 1 if fill == "mean" else filled.arrears.corr(filled.debt) > 0.8
+    if encoding == "onehot":
+        assert scores.region_south[is_south].all() and not scores.region_north[is_south].any()
+    else:
+        south = scores.region[is_south & ~scores.is_test]
+        assert south.between(0.2, 0.8).all() and (south.nunique() == 1) == (encoding == "frequency")
+
+
+@pytest.mark.parametrize("allow_unseen", [False, True])
+def test_a_later_batch_keeps_its_fractions_and_unseen_values_are_judged(spark, loans, tmp_path, allow_unseen, caplog):
+    table = pd.read_csv(loans).rename(columns={"term.years": "paid_amount"}).assign(branchID=range(300))
+    table.to_csv(tmp_path / "loans.csv", index=False)
+    result = plain_run(spark, tmp_path / "loans.csv", categorical_encoding="label", allow_unseen=allow_unseen)
+    predictor = load_model(spark, f"{result.folder}/models")
+    assert predictor.models.models["logistic_regression"].features == ["debt", "arrears", "paid_amount", "region"]
+    assert "branchID" in caplog.text
+
+    table[:1].assign(paid_amount=2.9, region="west").to_csv(tmp_path / "later.csv", index=False)
+    scored = predictor.predict(read_table(spark, str(tmp_path / "later.csv")))
+    if allow_unseen:
+        assert_close(scored.select("paid_amount", "region").first(), [2.9, -1], 1e-6)
+    else:
+        with pytest.raises(SparkRuntimeException, match="not seen in training: west"):
+            scored.collect()
+
+
+@pytest.mark.parametrize("thorough", [True, False])
+def test_evaluation_from_the_command_line(numbered, tmp_path, thorough):
+    numbered.write.parquet(str(tmp_path / "loans.parquet"))
+    settings = yaml.safe_load(EXAMPLE.with_name("evaluation.yaml").read_text())
+    settings["data"] |= {"input_path": str(tmp_path / "loans.parquet"), "target_column": TARGET, "id_column": "n"}
+    settings["data"]["validation_size"] *= thorough
+    settings["model"]["models_to_try"] = ["logistic_regression"]
+    settings["model"]["cross_validation"] = {"enabled": thorough, "folds": 3}
+    settings["output"]["results_dir"] = str(tmp_path / "results")
+    assert main(["evaluate", configured(tmp_path, settings)]) == 0
+
+    row = read_metrics(numbered.sparkSession, str(tmp_path / "results" / "metrics")).first()
+    assert abs(sum(row.test_counts) - 0.2 * 292) <= 1 and row.roc_auc > 0.85
+    if thorough:
+        assert len(row.fold_accuracies) == 3 and abs(sum(row.val_counts) - 0.1 * 292) <= 1
+    else:
+        assert row.cv_mean is row.fold_accuracies is row.val_counts is row.val_f1 is None
+
+
 @pytest.mark.parametrize(("fill", "encoding"), [("median", "frequency"), ("mode", "target"), ("knn", "label")])
 def test_processing_methods_come_from_the_configuration(numbered, fill, encoding):
     switched_off = ("handle_outliers", "feature_selection", "scaling", "dimensionality_reduction")
