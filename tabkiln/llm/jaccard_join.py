@@ -7,12 +7,14 @@
 4. Where two groups meet, each profile of one is a query against the other's union. Its overlap with the union bounds
    its overlap with every member, and the group is opened only for the queries whose bound suffices.
 
-A meeting reports counts of links and a spanning forest, never its pairs. The grouping affects the work only.
+A meeting reports counts of links and a spanning forest, never its pairs. A crowd of near copies fills many groups. One
+of them first meets all groups near it, and the profiles that this connects form a *family*, whose groups need not meet
+each other at all. The grouping affects the work only.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from typing import NamedTuple
@@ -31,6 +33,7 @@ from tabkiln.runtime import materialize
 
 GROUP_PROFILES = 256
 GROUP_CELLS = 2**16
+VISITORS_PER_PLACE = 32
 PRODUCT_COLUMNS = 4096
 
 
@@ -41,7 +44,8 @@ class JaccardJoin:
     Words lie between ASCII white space, and A to Z count as lower case. A shorter text has all its words as one
     shingle. A null text, or one without words, has no shingles and no links. Texts of any length count in full.
     Repeated rows are copies of each other, and a null id never names a component. Texts and shingles are compared by
-    64-bit hashes. `group_profiles` and `bucket_shingles` size the tasks and change no result.
+    64-bit hashes. Further columns pass through, and no rows give no rows. `group_profiles` and `bucket_shingles` size
+    the tasks and change no result.
     """
 
     threshold: float = 0.75
@@ -55,16 +59,21 @@ class JaccardJoin:
         if not 0 < self.threshold <= 1 or self.shingle_words < 1:
             raise ValueError("threshold must be above 0 and at most 1, and shingle_words at least 1")
 
-    def link(self, documents: DataFrame) -> DataFrame:
-        """Add `n_shingles`, `component_id`, the smallest id that links lead to, and `n_links` to other rows."""
-        results = {"n_shingles": "size", "component_id": f"IF(size = 0, {self._own_id}, component)", "n_links": "links"}
-        return with_results(documents, self._key, self._per_text(documents), results)
+    def link(self, documents: DataFrame, count_links: bool = False) -> DataFrame:
+        """Add `n_shingles` and `component_id`, the smallest id that links lead to.
+
+        `count_links` also adds `n_links` to other rows. That has all the groups of a family meet after all, so its cost
+        grows with the square of the distinct profiles in the largest crowd.
+        """
+        results = {"n_shingles": "size", "component_id": f"IF(size = 0, {self._own_id}, component)"}
+        counted = {"n_links": "links"} if count_links else {}
+        return with_results(documents, self._key, self._per_text(documents, count_links), results | counted)
 
     def deduplicate(self, documents: DataFrame) -> DataFrame:
         """Keep the document with the smallest id in each component, and a repeated row of it only once."""
         role = unused_name(documents)
         roles = {role: f"CASE WHEN links = 0 THEN 'alone' WHEN {self._own_id} <=> component THEN 'first' END"}
-        marked = with_results(documents, self._key, self._per_text(documents), roles)
+        marked = with_results(documents, self._key, self._per_text(documents, count_links=False), roles)
         firsts = marked.where(F.col(role) == "first").dropDuplicates([self.id_col, self.text_col])
         return marked.where(F.col(role) == "alone").union(firsts).drop(role)
 
@@ -80,8 +89,8 @@ class JaccardJoin:
     def _ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10**6)
 
-    def _per_text(self, documents: DataFrame) -> DataFrame:
-        """(key, size, component, links) for every distinct text."""
+    def _per_text(self, documents: DataFrame, count_links: bool) -> DataFrame:
+        """(key, size, component, links) for every distinct text. Uncounted links are only right as to being 0."""
         ratio, text = self._ratio, text_of(self.text_col)
         rows = documents.selectExpr(f"{id_of(self.id_col)} AS id", f"{self._key} AS key", f"{text} AS text")
         census = Census.take(rows, self.shingle_words, self.bucket_shingles)
@@ -93,7 +102,7 @@ class JaccardJoin:
         alike = (F.first(name).alias(name) for name in ("size", "shared", "cells"))
         totals = F.sum("copies").alias("copies"), F.min("first").alias("first")
         profiles = materialize(hopeful.groupBy("profile").agg(*alike, *totals))
-        links = materialize(_meet(materialize(_group(profiles, ratio, self.group_profiles)), ratio))
+        links = materialize(self._links(_described(profiles, ratio), count_links))
 
         linked = attach(hopeful.select("key", "profile"), _linked_profiles(profiles, links, ratio), "profile", "inner")
         return census.texts.join(linked, "key", "left").selectExpr(
@@ -103,6 +112,16 @@ class JaccardJoin:
             "IF(size = 0, 0, coalesce(links, copies - 1)) AS links",
         )
 
+    def _links(self, described: DataFrame, count_links: bool) -> DataFrame:
+        """For each profile and meeting in which it links: how many rows it `links` to, and a `peer` that it reaches."""
+        groups = _group(described.withColumn("family", F.lit(None).cast("bigint")), self.group_profiles)
+        if count_links or not groups.where("parts > 1").count():
+            return _hold(_meetings(groups), _links, self._ratio)
+        offers = _hold(_first_meetings(groups), _kin, self._ratio).groupBy("profile")
+        kin = materialize(offers.agg(F.min("peer").alias("peer"), F.sum("links").alias("links")))
+        families = described.join(kin.selectExpr("profile", "peer AS family"), "profile", "left")
+        return _hold(_meetings(_group(families, self.group_profiles)), _links, self._ratio).union(kin)
+
 
 def _reaches(overlap: str, share: Fraction) -> str:
     return f"{share.denominator} * ({overlap}) >= {share.numerator} * size"
@@ -120,46 +139,79 @@ def _too_common(share: Fraction) -> str:
     return f"aggregate(cells, named_struct('weight', 0L, 'count', 0), (sofar, cell) -> {step}).count"
 
 
-def _group(profiles: DataFrame, ratio: Fraction, group_profiles: int) -> DataFrame:
-    """The rows of the matrix: each group's `members`, the `union` of their columns, and its `rare` and `rarest` ones.
+def _described(profiles: DataFrame, ratio: Fraction) -> DataFrame:
+    """Each profile as a group's `member`, with a weighted `min_hash` of its common cells, and its two prefixes.
 
-    Profiles come together by a weighted min-hash of their common cells, and a crowd is split by its measured size.
     The rarest column that two linked profiles share is `rare` in the larger and `rarest` in the smaller, since the
     commoner columns alone would not weigh enough.
     """
     core = f"slice(cells, 1, {_too_common(ratio)} + 1)"
     draws = f"transform({core}, cell -> struct(-ln({unit_draw('cell.column')}) / cell.weight, cell.column AS column))"
-    described = profiles.selectExpr(
+    return profiles.selectExpr(
+        "profile",
         "struct(profile, size, copies, cells.column AS columns, cells.weight AS weights) AS member",
         f"array_min({draws}).column AS min_hash",
         f"slice(cells.column, {_too_common(ratio)} + 1, size(cells)) AS rare",
         f"slice(cells.column, {_too_common(_share_of_smaller(ratio))} + 1, size(cells)) AS rarest",
     )
+
+
+def _group(described: DataFrame, group_profiles: int) -> DataFrame:
+    """The stored rows of the matrix: each group's `members`, and the `union` of their columns and of their prefixes.
+
+    The profiles of a family, or else of a min-hash, make a `crowd`, which its measured size splits into `parts`.
+    """
+    gathered = described.withColumn("crowd", F.coalesce("family", "min_hash"))
     parts = f"ceil(greatest(count(*) / {group_profiles}, sum(size(member.columns)) / {GROUP_CELLS})) AS parts"
-    crowds = described.groupBy(F.col("min_hash").alias("key")).agg(F.expr(parts)).where("parts > 1")
-    group = F.expr("xxhash64(min_hash, pmod(member.profile, coalesce(parts, 1)))").alias("group")
+    large = gathered.groupBy(F.col("crowd").alias("key")).agg(F.expr(parts)).where("parts > 1")
+    dealt = attach(gathered, large, "crowd").withColumn("part", F.expr("pmod(profile, coalesce(parts, 1))"))
     merged = {"union": "member.columns", "rare": "rare", "rarest": "rarest"}
     unions = (f"sort_array(array_distinct(flatten(collect_list({value})))) AS {name}" for name, value in merged.items())
-    grouped = attach(described, crowds, "min_hash").groupBy(group)
-    return grouped.agg(F.collect_list("member").alias("members"), *map(F.expr, unions))
+    keys = ["crowd", "family", "parts", "part"]
+    groups = dealt.groupBy(keys).agg(F.collect_list("member").alias("members"), *map(F.expr, unions))
+    named = groups.withColumn("group", F.xxhash64(*keys))
+    return materialize(named.withColumn("family", F.coalesce("family", "group")))
+
+
+def _first_meetings(groups: DataFrame) -> DataFrame:
+    """The first group of each large crowd with every group near it. A larger crowd's is copied to more places."""
+    hosts = groups.where("parts > 1 AND part = 0").withColumn("places", F.ceil(F.col("parts") / VISITORS_PER_PLACE))
+    rare = groups.selectExpr("group AS asking", "explode(rare) AS column")
+    near = rare.join(hosts.selectExpr("group", "places", "explode(rarest) AS column"), "column")
+    visits = near.selectExpr("asking", "group", "pmod(asking, places) AS place").distinct()
+    copies = hosts.selectExpr("group", "explode(sequence(0L, places - 1)) AS place", "members", "union")
+    return _with_queries(visits, groups).join(copies, ["group", "place"])
+
+
+def _with_queries(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    return pairs.join(groups.selectExpr("group AS asking", "members AS queries"), "asking")
 
 
-def _meet(groups: DataFrame, ratio: Fraction) -> DataFrame:
-    """For each profile and meeting in which it links: how many rows it `links` to, and a `peer` that it can reach."""
-    rare = groups.selectExpr("group AS one", "size(members) AS profiles", "explode(rare) AS column")
-    rarest = groups.selectExpr("group AS other", "explode(rarest) AS column")
-    sharing = rare.join(rarest, "column").where("one != other OR profiles > 1")
-    meetings = sharing.selectExpr("least(one, other) AS asking", "greatest(one, other) AS group").distinct()
-    asking = groups.selectExpr("group AS asking", "members AS queries")
-    filled = meetings.join(asking, "asking").join(groups.select("group", "members", "union"), "group")
+def _meetings(groups: DataFrame) -> DataFrame:
+    """Each pair of groups whose prefixes share a column, once, unless both are of one family.
 
-    def find_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Families are paired before their groups are, so that the pairs within one are never even formed. Any other group is
+    a family of its own, and also meets itself.
+    """
+    rare = groups.selectExpr("family AS asking_family", "group AS asking", "explode(rare) AS column")
+    rarest = groups.selectExpr("family", "group", "explode(rarest) AS column")
+    families = rare.drop("asking").distinct().join(rarest.drop("group").distinct(), "column")
+    sharing = families.where("asking_family != family").join(rare, ["asking_family", "column"])
+    pairs = sharing.join(rarest, ["family", "column"]).selectExpr("least(asking, group)", "greatest(asking, group)")
+    alone = groups.where("family = group AND size(members) > 1").selectExpr("group AS asking", "group")
+    asked = groups.select("group", "members", "union")
+    return _with_queries(alone.union(pairs.distinct()), groups).join(asked, "group")
+
+
+def _hold(meetings: DataFrame, compare: Callable[..., np.ndarray], ratio: Fraction) -> DataFrame:
+    def hold_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sides = zip(_Profiles.each_in(batch["queries"]), _Profiles.each_in(batch["members"]), batch["union"])
-            found = [_links(queries, members, union.values.to_numpy(), ratio) for queries, members, union in sides]
+            found = [compare(queries, members, union.values.to_numpy(), ratio) for queries, members, union in sides]
             yield pa.record_batch(list(np.concatenate(found, axis=1)), names=["profile", "peer", "links"])
 
-    return filled.mapInArrow(find_links, "profile bigint, peer bigint, links bigint")
+    schema = "profile bigint, peer bigint, links bigint"
+    return meetings.select("queries", "members", "union").mapInArrow(hold_each, schema)
 
 
 def _linked_profiles(profiles: DataFrame, links: DataFrame, ratio: Fraction) -> DataFrame:
@@ -207,28 +259,39 @@ class _Profiles(NamedTuple):
         return matrix
 
 
-def _links(queries: _Profiles, members: _Profiles, union: np.ndarray, ratio: Fraction) -> np.ndarray:
-    """Three rows: the profiles that link in this meeting, the smallest profile each reaches, and their links."""
+def _linked(queries: _Profiles, members: _Profiles, union: np.ndarray, ratio: Fraction) -> np.ndarray:
+    """Which queries link to which other members. The group is only opened for those that its union leaves a chance."""
     in_union = union.take(np.searchsorted(union, queries.columns), mode="clip") == queries.columns
     bounds = np.bincount(queries.owners, queries.weights * in_union, len(queries.ids))
     qualifies = _similar(bounds, queries.sizes, np.maximum(bounds, members.sizes.min()), ratio)
-    if not qualifies.any():
-        return np.empty((3, 0), np.int64)
-
-    shared = np.unique(queries.columns[in_union & qualifies[queries.owners]])
-    strips = (shared[start : start + PRODUCT_COLUMNS] for start in range(0, len(shared), PRODUCT_COLUMNS))
-    overlaps = sum(queries.matrix(strip)[qualifies] @ np.sign(members.matrix(strip)).T for strip in strips)
-    ids, sizes, copies = queries.ids[qualifies], queries.sizes[qualifies], queries.copies[qualifies]
-    is_self = ids[:, None] == members.ids
-    linked = _similar(overlaps, sizes[:, None], members.sizes, ratio) & ~is_self
-
-    query_peers, member_peers = _smallest_reached(linked | is_self, ids, members.ids)
-    found = np.stack([ids, query_peers, linked @ members.copies])
+    linked = np.zeros((len(queries.ids), len(members.ids)), bool)
+    if qualifies.any():
+        shared = np.unique(queries.columns[in_union & qualifies[queries.owners]])
+        strips = (shared[start : start + PRODUCT_COLUMNS] for start in range(0, len(shared), PRODUCT_COLUMNS))
+        overlaps = sum(queries.matrix(strip)[qualifies] @ np.sign(members.matrix(strip)).T for strip in strips)
+        linked[qualifies] = _similar(overlaps, queries.sizes[qualifies, None], members.sizes, ratio)
+    return linked & (queries.ids[:, None] != members.ids)
+
+
+def _links(queries: _Profiles, members: _Profiles, union: np.ndarray, ratio: Fraction) -> np.ndarray:
+    """Three rows: the profiles that link in this meeting, the smallest profile each reaches, and their links."""
+    linked, is_self = _linked(queries, members, union, ratio), queries.ids[:, None] == members.ids
+    query_peers, member_peers = _smallest_reached(linked | is_self, queries.ids, members.ids)
+    found = np.stack([queries.ids, query_peers, linked @ members.copies])
     if not is_self.any():
-        found = np.hstack([found, np.stack([members.ids, member_peers, copies @ linked])])
+        found = np.hstack([found, np.stack([members.ids, member_peers, queries.copies @ linked])])
     return found[:, found[2] > 0]
 
 
+def _kin(queries: _Profiles, members: _Profiles, union: np.ndarray, ratio: Fraction) -> np.ndarray:
+    """The same three rows for the queries that link to the group's largest component, whose label is their peer."""
+    among_members = _linked(members, members, union, ratio) | np.eye(len(members.ids), dtype=bool)
+    labels, _ = _smallest_reached(among_members, members.ids, members.ids)
+    names, sizes = np.unique(labels, return_counts=True)
+    links = _linked(queries, members, union, ratio) @ (members.copies * (labels == names[sizes.argmax()]))
+    return np.stack([queries.ids, np.full(len(links), names[sizes.argmax()]), links])[:, links > 0]
+
+
 def _similar(overlap: np.ndarray, size: np.ndarray, other_size: np.ndarray, ratio: Fraction) -> np.ndarray:
     return ratio.denominator * overlap >= ratio.numerator * (size + other_size - overlap)
 

@@ -19,6 +19,7 @@ from tabkiln.llm.token_counts import count_tokens
 from tabkiln.llm.toxicity import ToxicityClassifier
 from tabkiln.primitives.running import running_totals
 from tabkiln.queries.tables import load
+from tabkiln.runtime import spread
 
 VOCABULARY = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 512
@@ -26,6 +27,10 @@ GOOD_FROM = 0.3
 TOXIC_FROM = 0.5
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(load(spark, data_dir, "documents"))
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether a document belongs to one of several folds, going by a checksum of its id."""
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
@@ -33,11 +38,10 @@ def in_fold(fold: int, folds: int) -> Column:
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identify every document's language, with a quarter of the documents held out from learning."""
-    documents, held_out = load(spark, data_dir, "documents"), in_fold(2, 4)
+    documents, held_out = _documents(spark, data_dir), in_fold(2, 4)
     identified = LanguageIdentifier().fit(documents.where(~held_out)).transform(documents)
-    return identified.select(
-        "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), F.col("language_score").alias("score")
-    )
+    verdict = F.col("language").alias("lang_pred"), F.col("language_score").alias("score")
+    return identified.select("doc_id", held_out.alias("held_out"), *verdict)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +57,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def _scores(
     spark: SparkSession, data_dir: str, classifier: QualityClassifier | ToxicityClassifier, score: str, cut: float
 ) -> DataFrame:
-    documents, held_out = load(spark, data_dir, "documents"), in_fold(0, 5)
+    documents, held_out = _documents(spark, data_dir), in_fold(0, 5)
     scored = classifier.fit(documents, load(spark, data_dir, "labels").where(~held_out)).transform(documents)
     predicted = (F.col(score) >= cut).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), F.col(score).alias("score"), predicted)
@@ -61,20 +65,20 @@ def _scores(
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document whether it holds a benchmark item, up to one edit in ten words, and where."""
-    marked = Decontaminator(load(spark, data_dir, "benchmark")).mark(load(spark, data_dir, "documents"))
+    marked = Decontaminator(load(spark, data_dir, "benchmark")).mark(_documents(spark, data_dir))
     return marked.select("doc_id", "contaminated", F.size("matches").alias("n_items"), "matches")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that are within one word of an earlier line."""
-    cleaned = LineDeduplicator().clean(load(spark, data_dir, "documents").select("doc_id", "text"))
+    cleaned = LineDeduplicator().clean(_documents(spark, data_dir).select("doc_id", "text"))
     return cleaned.withColumn("n_removed", F.size("exact_lines") + F.size("near_lines"))
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share three quarters of their five-word shingles, directly or through others."""
-    linked = JaccardJoin().link(load(spark, data_dir, "documents").select("doc_id", "text"))
-    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
+    linked = JaccardJoin().link(_documents(spark, data_dir).select("doc_id", "text"))
+    return linked.select("doc_id", "n_shingles", "component_id")
 
 
 NEAR_DUPLICATE_COMPONENTS_SQL = r"""
@@ -97,7 +101,7 @@ WITH RECURSIVE words AS (
 ), reach(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reach JOIN links ON other = a
 )
-SELECT doc_id, n AS n_shingles, min(other) AS component_id, (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
+SELECT doc_id, n AS n_shingles, min(other) AS component_id
 FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n
 """
 
@@ -111,7 +115,7 @@ def stepped_weights(documents: DataFrame) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebalance the corpus at its present size, and report how many words the mix takes from each document."""
-    documents = load(spark, data_dir, "documents").select("doc_id", "text", "source")
+    documents = _documents(spark, data_dir).select("doc_id", "text", "source")
     allocated = SourceMixer(stepped_weights(documents)).allocate(documents)
     return allocated.selectExpr(
         "doc_id",
@@ -126,7 +130,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Measure every document in bytes and in tokens, and mark those that exceed a context of 512 tokens."""
     vocabulary = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
-    return count_tokens(load(spark, data_dir, "documents"), vocabulary).selectExpr(
+    return count_tokens(_documents(spark, data_dir), vocabulary).selectExpr(
         "doc_id",
         "CAST(coalesce(octet_length(text), 0) AS BIGINT) AS n_bytes",
         "n_tokens",
@@ -136,8 +140,8 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth vector, the five others with the highest inner product after quantising to 1/256."""
-    # Taking off the fraction, unlike floor, leaves NaN and infinities recognisable.
-    quantised = F.expr("transform(embedding, x -> 256D * x - 256D * x % 1D - IF(256D * x % 1D < 0, 1D, 0D))")
+    # Huge components are whole already, and floor would turn NaN and the infinities into numbers.
+    quantised = F.expr("transform(embedding, x -> IF(abs(x) < 1e15D, floor(256D * x), 256D * x))")
     vectors = load(spark, data_dir, "embeddings").withColumn("embedding", quantised)
     nearest = PivotTable.build(vectors).search(vectors.where("vec_id % 50 = 0"), k=5)
     return nearest.withColumn("score", F.col("score").try_cast("bigint"))

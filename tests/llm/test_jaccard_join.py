@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from tabkiln.llm import jaccard_join
 from tabkiln.llm.components import component_roots
 from tabkiln.llm.jaccard_join import JaccardJoin
 from tabkiln.primitives.batches import local_table
@@ -40,7 +41,7 @@ def awkward_texts():
 
 
 def linked(join, docs):
-    return [(row.n_shingles, row.component_id, row.n_links) for row in rows_of(join.link(docs))]
+    return [(row.n_shingles, row.component_id, row.n_links) for row in rows_of(join.link(docs, count_links=True))]
 
 
 def test_links_equal_those_of_all_pairs(spark):
@@ -54,6 +55,21 @@ def test_split_groups_common_shingles_and_salted_joins_lose_no_link(spark, no_br
     assert linked(join, documents(spark, enumerate(texts))) == all_pairs_join(texts, 0.6, 3)
 
 
+def test_families_that_skip_their_meetings_give_the_same_components(spark):
+    texts = [text for text in awkward_texts() if len(text or "") < 5000]
+    rows = rows_of(JaccardJoin(group_profiles=6).link(documents(spark, enumerate(texts))))
+    assert [row.component_id for row in rows] == [component for _, component, _ in all_pairs_join(texts, 0.75, 5)]
+
+
+def test_a_crowd_of_near_copies_takes_a_few_meetings_per_group(spark, monkeypatch):
+    writer, counts, hold = Writer(8), [], jaccard_join._hold
+    base = writer.words(300)
+    docs = documents(spark, [(number, " ".join(writer.edited(base, 3))) for number in range(3200)])
+    monkeypatch.setattr(jaccard_join, "_hold", lambda held, *how: counts.append(held.count()) or hold(held, *how))
+    assert [row.doc_id for row in JaccardJoin(group_profiles=16).deduplicate(docs).collect()] == [0]
+    assert 150 < sum(counts) < 800
+
+
 def test_the_threshold_itself_links_and_odd_ids_are_defined(spark):
     rows = [(1, "a b c d e f g"), (2, "a b c d e f g h"), (3, "z z"), (3, "z z"), (None, "Z z"), (4, "a b c d e f")]
     docs = documents(spark, rows).selectExpr("*", "'stale' AS n_links")
