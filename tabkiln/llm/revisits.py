@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabkiln.llm.frames import with_fields
+from tabkiln.llm.frames import attach, measured, with_fields
 from tabkiln.llm.urls import canonical_url
 from tabkiln.primitives.lookups import hot_keys, salted_join
 from tabkiln.runtime import materialize
@@ -51,15 +51,15 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     `original_id` and `original_date` name the response that was considered. Unresolved rows keep their own content.
     Repeated revisits stay repeated, a repeated response counts once, and payloads of any size, empty ones included,
-    pass unchanged. Only the payloads that are needed are shuffled, and one URL may have any share of the records.
+    pass unchanged, as do further columns. No records give no rows. The matching moves no payloads, and one URL may have
+    any share of the records.
     """
     is_response, is_revisit = F.expr(IS_FULL_RESPONSE), F.expr(IS_NOT_MODIFIED)
     validators = _header("etag").alias("etag"), _header("last-modified").alias("modified"), "refers_to"
     visit = F.struct("date", "record_id", F.expr(RECORD_KEY).alias("key"), *validators).alias("visit")
-    visits = records.where(is_response | is_revisit).select(
-        canonical_url(F.col("url")).alias("url"), is_response.eqNullSafe(True).alias("is_response"), visit
-    )
-    matched = _latest_earlier(materialize(visits).where("url IS NOT NULL AND visit.date IS NOT NULL").distinct())
+    described = canonical_url(F.col("url")).alias("url"), is_response.eqNullSafe(True).alias("is_response"), visit
+    visits = materialize(records.where(is_response | is_revisit).select(*described))
+    matched = _latest_earlier(visits.where("url IS NOT NULL AND visit.date IS NOT NULL").distinct())
     verdicts = materialize(
         matched.select(
             "visit.key",
@@ -72,8 +72,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     needed = verdicts.where("resolution = 'resolved'").selectExpr("original_key AS key")
     responses = records.where(is_response).selectExpr(f"{RECORD_KEY} AS key", "status", "headers", "payload")
     revisits = records.where(is_revisit).selectExpr("struct(*) AS revisit", f"{RECORD_KEY} AS own_key")
-    judged = revisits.join(verdicts.withColumnRenamed("key", "own_key"), "own_key", "left")
-    stored = responses.join(needed.distinct(), "key").dropDuplicates(["key"])
+    judged = measured(verdicts).expecting(visits, "visit.key").attach(revisits, "own_key")
+    stored = attach(responses, needed.distinct(), "key", "inner").dropDuplicates(["key"])
     joined = salted_join(judged, stored, confirmed, hot_keys(needed, "key"))
 
     is_resolved, own = F.col("resolution") == "resolved", F.col("revisit")
@@ -116,7 +116,8 @@ def _verdict(revisit: Column, original: Column) -> Column:
     A strong tag only confirms the same strong tag, while a weak one confirms either kind (RFC 9111, 4.3.4).
     """
     same_tag = (revisit["etag"] == original["etag"]) | (revisit["etag"] == F.concat(F.lit("W/"), original["etag"]))
-    agree = F.coalesce(revisit["refers_to"] == original["record_id"], same_tag, revisit["modified"] == original["modified"])
+    same_record = revisit["refers_to"] == original["record_id"]
+    agree = F.coalesce(same_record, same_tag, revisit["modified"] == original["modified"])
     return F.when(agree, "resolved").when(~agree, "validator_mismatch").otherwise("no_validator")
 
 

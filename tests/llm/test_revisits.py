@@ -27,7 +27,8 @@ def response(name, url, hour, headers, body=b"body", *more, status=200):
 
 
 def revisit(name, url, hour, headers, *more):
-    return record("revisit", name, url, hour, f"HTTP/1.1 304 Not Modified\r\n{headers}\r\n\r\n".encode(), PROFILE, *more)
+    block = f"HTTP/1.1 304 Not Modified\r\n{headers}\r\n\r\n".encode()
+    return record("revisit", name, url, hour, block, PROFILE, *more)
 
 
 def resolved(spark, records):
@@ -57,7 +58,8 @@ def test_canonical_urls(spark):
         "": None,
         None: None,
     }
-    assert dict(local_table(spark, zip(cases), "url string").select("url", canonical_url(F.col("url"))).collect()) == cases
+    urls = local_table(spark, zip(cases), "url string")
+    assert dict(urls.select("url", canonical_url(F.col("url"))).collect()) == cases
 
 
 def test_validators_decide_and_only_permitted_headers_change(spark):
@@ -100,7 +102,8 @@ def test_validators_decide_and_only_permitted_headers_change(spark):
 
 def test_a_url_with_most_of_the_records_is_matched_across_ranges(spark, uncoalesced):
     rng = random.Random(0)
-    visits = [(f"{n:04}", f"http://{rng.choice('aaaaaabcd')}/", rng.randrange(200), rng.random() < 0.02) for n in range(900)]
+    urls = [f"http://{host}/" for host in rng.choices("aaaaaabcd", k=900)]
+    visits = [(f"{n:04}", url, rng.randrange(200), rng.random() < 0.02) for n, url in enumerate(urls)]
     visits += [("tie 1", "http://a/", 100, True), ("tie 2", "http://a/", 100, True)]
     records = [(response if is_full else revisit)(name, url, hour, "ETag: 1") for name, url, hour, is_full in visits]
 
