@@ -17,7 +17,7 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Calibration:
-    """A logistic curve over a few columns of evidence, and its mean log `loss` on the examples that it was fitted to."""
+    """A logistic curve over a few columns of evidence, and its mean log `loss` on the examples behind it."""
 
     slopes: np.ndarray
     intercept: float

@@ -35,8 +35,8 @@ class Decontaminator:
     items with the full number of random edits.
 
     Items that are null or have fewer than `min_words` words would match by chance, and are ignored. A null or empty
-    document is clean, one of any length is searched in full, and repeated rows agree. Items go to the executors in
-    blocks of about `block_bytes`, each of which takes one pass over the corpus.
+    document is clean, one of any length is searched in full, and repeated rows agree. Further columns pass through,
+    and no rows give no rows. Items go to the executors in blocks of about `block_bytes`, one pass over the corpus each.
     """
 
     benchmark: DataFrame
@@ -93,7 +93,8 @@ class Decontaminator:
             for batch in text_chunks(batches):
                 if found := list(_verified(_sequences(batch["text"]), items, allowed, tables)):
                     rows, matched, *passages = np.array(found).T
-                    yield pa.record_batch([batch["key"].take(rows), ids.take(matched), *passages], ["key", *MATCH_FIELDS])
+                    columns = [batch["key"].take(rows), ids.take(matched), *passages]
+                    yield pa.record_batch(columns, ["key", *MATCH_FIELDS])
 
         return texts.mapInArrow(search, ", ".join(f"{name} bigint" for name in ("key", *MATCH_FIELDS)))
 

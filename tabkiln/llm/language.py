@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabkiln.functions import sql
-from tabkiln.llm.arrays import by_bytes, framed_bytes, letter_bytes, offsets_of, packed_at
+from tabkiln.llm.arrays import CHUNK_BYTES, by_bytes, framed_bytes, letter_bytes, offsets_of, packed_at
 from tabkiln.llm.calibration import Calibration
 from tabkiln.llm.frames import map_texts, sample_per_label, text_of, unused_name, with_fields
 from tabkiln.llm.svm import Example, OneVersusOne, train_svm
@@ -30,7 +30,7 @@ UNDETERMINED = "und"
 
 FEATURE_BITS = 14
 FEATURES = 2**FEATURE_BITS
-GRAM_MASKS = (0xFFFF, 0xFFFFFF, 0xFFFFFFFF)
+GRAM_MASKS = np.array([[0xFFFF], [0xFFFFFF], [0xFFFFFFFF]], np.uint32)
 FIBONACCI = np.uint32(0x9E3779B1)
 ROWS_PER_MATRIX = 128
 
@@ -43,15 +43,14 @@ MAX_MACHINES = 4096
 def ngram_vectors(texts: pa.Array) -> np.ndarray:
     """Per text, the square roots of the shares of its 2-, 3- and 4-byte grams; all zero if it has no letter."""
     data, frames = framed_bytes(pc.utf8_lower(texts))
-    is_letter = letter_bytes(data)
-    letters = np.flatnonzero(is_letter)
-    around = packed_at(data * is_letter, letters - 1, 4)
-    grams = np.column_stack([(around & np.uint32(mask)) * FIBONACCI >> 32 - FEATURE_BITS for mask in GRAM_MASKS])
-    offsets = np.searchsorted(letters, frames).tolist()
-    vectors = np.empty((len(texts), FEATURES), np.float32)
-    for vector, start, stop in zip(vectors, offsets, offsets[1:]):
-        vector[:] = np.bincount(grams[start:stop].ravel(), minlength=FEATURES)
-        vector /= max(grams[start:stop].size, 1)
+    letters, vectors = data * letter_bytes(data), np.zeros((len(texts), FEATURES), np.float32)
+    for vector, text in zip(vectors, np.split(letters, frames[1:-1])):
+        for start in range(0, len(text), CHUNK_BYTES):
+            part = text[start : start + CHUNK_BYTES + 3]
+            around = packed_at(part, np.flatnonzero(part[1 : CHUNK_BYTES + 1] > 0), 4)
+            grams = (around & GRAM_MASKS) * FIBONACCI >> 32 - FEATURE_BITS
+            vector += np.bincount(grams.ravel(), minlength=FEATURES).astype(np.float32)
+    vectors /= np.maximum(vectors.sum(axis=1, keepdims=True), 1)
     return np.sqrt(vectors, out=vectors)
 
 
@@ -133,11 +132,14 @@ class LanguageModel:
         """Add `language`, and `language_score`: the family's probability times the language's within it.
 
         The whole text counts, however long. It is 'und' with score 0 if it is null or has no letter, or if no language
-        was learned. Ties go to the earlier name. A result depends on the text alone, and nothing is shuffled.
+        was learned. Ties go to the earlier name. A result depends on the text alone, so repeated rows agree and
+        nothing is shuffled. Further columns pass through, and no rows give no rows.
         """
         return with_fields(documents, self._verdict(documents))
 
-    def keep(self, documents: DataFrame, min_score: float = 0.5, languages: Collection[str] | None = None) -> DataFrame:
+    def keep(
+        self, documents: DataFrame, min_score: float = 0.65, languages: Collection[str] | None = None
+    ) -> DataFrame:
         """The documents that are in one of `languages`, by default any that was learned, with `min_score` or more."""
         wanted = [name for family in self.families for name in family if languages is None or name in languages]
         holder = unused_name(documents)
@@ -145,8 +147,8 @@ class LanguageModel:
         return documents.withColumn(holder, self._verdict(documents)).where(accepted).drop(holder)
 
     def _verdict(self, documents: DataFrame) -> Column:
-        shipped = documents.sparkSession.sparkContext.broadcast([vote.machines for vote in (self.between, *self.within)])
-        families = self.families
+        families, machines = self.families, [vote.machines for vote in (self.between, *self.within)]
+        shipped = documents.sparkSession.sparkContext.broadcast(machines)
 
         def prepare() -> Callable[[pa.Array], pa.Array]:
             votes = list(map(OneVersusOne, map(len, [families, *families]), shipped.value))
@@ -176,8 +178,9 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in by_bytes(sample["item"], max_rows=ROWS_PER_MATRIX):
             batch = sample[rows]
             split = [text.split() for text in batch["item"].to_pylist()]
+            parts = len(EXCERPT_WORDS) + 1
             excerpts = (
-                pa.array([" ".join(words[len(words) * place // (len(EXCERPT_WORDS) + 1) :][:length]) for words in split])
+                pa.array([" ".join(words[len(words) * place // parts :][:length]) for words in split])
                 for place, length in enumerate(EXCERPT_WORDS, 1)
             )
             for vectors in map(ngram_vectors, [batch["item"], *excerpts]):

@@ -2,7 +2,7 @@
 
 1. Equal lines are reduced to their earliest occurrence.
 2. A line that shares no segment with any other cannot be near one, and needs no further look.
-3. The rest emit all their variants with up to `max_edits` tokens deleted, as hashed keys, and equal variants are joined.
+3. The rest emit all their variants with up to `max_edits` tokens deleted, as hashed keys, and equal ones are joined.
 4. Each line is compared with only the earliest line that a variant offers it, and the edit distance is verified.
 
 So a template with a billion fillings costs a billion comparisons and not their square.
@@ -43,7 +43,7 @@ class LineDeduplicator:
     Equality is decided by 64-bit hashes. A line of n tokens has about n^max_edits variants.
 
     Blank lines always stay, a null text stays null, and texts and lines of any length count in full. Rows that agree in
-    id and text are one document and get the same result.
+    id and text are one document and get the same result. Further columns pass through, and no rows give no rows.
     """
 
     max_edits: int = 1
@@ -81,9 +81,8 @@ class LineDeduplicator:
 
     def _removals(self, documents: DataFrame) -> DataFrame:
         """The `exact_lines` and `near_lines` of each document, by its `key`, that loses any."""
-        rows = documents.selectExpr(
-            f"coalesce({id_of(self.id_col)}, {LAST_ID}L) AS id", f"{self._key} AS key", f"{text_of(self.text_col)} AS text"
-        )
+        order = f"coalesce({id_of(self.id_col)}, {LAST_ID}L) AS id"
+        rows = documents.selectExpr(order, f"{self._key} AS key", f"{text_of(self.text_col)} AS text")
         schema = "place struct<id: bigint, key: bigint, line: int>, content bigint, segments array<bigint>"
         lines = materialize(rows.mapInArrow(self._describe_lines, schema))
         equal = lines.groupBy(F.col("content").alias("key"))
@@ -106,10 +105,11 @@ class LineDeduplicator:
             hashes, is_long = tokens.hashes(), tokens.counts >= self.min_tokens
             keys = SequenceKeys(hashes, tokens.offsets, self.max_edits).segments(is_long)
             place = [batch["id"].take(row), batch["key"].take(row), line.astype(np.int32)]
+            offsets = offsets_of(is_long * keys.shape[1]).astype(np.int32)
             described = {
                 "place": pa.StructArray.from_arrays(place, ["id", "key", "line"]),
                 "content": sequence_hashes(hashes, tokens.offsets).view(np.int64),
-                "segments": pa.ListArray.from_arrays(offsets_of(is_long * keys.shape[1]).astype(np.int32), keys.ravel()),
+                "segments": pa.ListArray.from_arrays(offsets, keys.ravel()),
             }
             yield pa.record_batch(described).filter(tokens.counts > 0)
 
@@ -121,7 +121,8 @@ class LineDeduplicator:
         listed = per_document.agg(F.collect_set(F.struct("line", "content")).alias("lines"))
         wanted = attach(rows, listed.select("key", "lines.line", "lines.content"), "key", "inner")
         fetch = "struct(struct(id, key, number AS line) AS place, content[i] AS content, lines[number] AS text)"
-        return materialize(wanted.selectExpr(f"inline({_from_lines('text', f'transform(line, (number, i) -> {fetch})')})"))
+        fetched = _from_lines("text", f"transform(line, (number, i) -> {fetch})")
+        return materialize(wanted.selectExpr(f"inline({fetched})"))
 
     def _variants(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
@@ -145,11 +146,12 @@ class LineDeduplicator:
         pairs = attach(offers, earliest, "xxhash64(meeting, other, own)", "inner").where("earliest.place < place")
         pairs = materialize(pairs.selectExpr("content", "earliest.content AS earlier").distinct())
         earlier = suspects.join(pairs.selectExpr("earlier AS content").distinct(), "content")
-        texts = attach(pairs.join(suspects, "content"), earlier.selectExpr("content AS key", "text AS other"), "earlier")
+        partners = earlier.selectExpr("content AS key", "text AS other")
+        texts = attach(pairs.join(suspects, "content"), partners, "earlier")
         return texts.where(self._edits_between("text", "other") <= self.max_edits)
 
     def _meetings(self) -> str:
-        """SQL for the ways in which a variant with `own` gaps can be within the bound of an equal one with `other` gaps.
+        """SQL for the ways in which a variant with `own` gaps can be close to an equal one with `other` gaps.
 
         Enough gaps must coincide, and those become part of the key. All lines under one key are then equally good
         partners, which is why the earliest can stand for them all.

@@ -33,7 +33,8 @@ class SourceMixer:
     gets its expectation rounded down or up, and a source misses its target by less than its largest document.
 
     A null or empty text has size 0, and a source without words is not drawn from. Rows that agree in id, source
-    and text are drawn together, and a null id counts as a value. Reruns agree in any partitioning.
+    and text are drawn together, and a null id counts as a value. Texts of any length count in full, further
+    columns pass through, and no rows give no rows. Reruns agree in any partitioning.
     """
 
     weights: Mapping[str | None, float] | DataFrame

@@ -107,7 +107,8 @@ class PivotTable:
     """Stored vectors with their distances to the pivots. Build it once and search it as often as needed.
 
     Rows take no part if their id or vector is null, or if a component is null or not finite. A shorter vector counts
-    as padded with zeros. Scores are doubles, so those of whole-numbered vectors are exact up to 2^53.
+    as padded with zeros. Scores are doubles, so those of whole-numbered vectors are exact up to 2^53. Further columns
+    are ignored, and without queries or candidates there are no matches.
     """
 
     rows: DataFrame

@@ -109,7 +109,7 @@ class QualityModel:
         """Add `quality_score`, the probability of label 1 given the bytes that the good dictionary saves per byte.
 
         The whole text counts, however long. Null is the empty text, which saves nothing. A score depends on the
-        text alone, so repeated rows agree, and nothing is shuffled.
+        text alone, so repeated rows agree and nothing is shuffled. Further columns pass through, and no rows give none.
         """
 
         def prepare() -> Callable[[pa.Array], pa.Array]:

@@ -45,6 +45,7 @@ def count_tokens(
     A text of over `piece_characters` is cut where no token can span the cut, and the pieces are encoded in batches
     of about `batch_bytes`. Both bound memory and neither changes a count. A stretch without a safe cut is encoded
     whole. Null and empty texts have 0 tokens. Every row is counted on its own, repeated or not, without a shuffle.
+    Further columns pass through, and no rows give no rows.
     """
     path = Path(vocabulary)
     suffix, content = path.suffix, path.read_bytes()

@@ -141,7 +141,8 @@ class ToxicityModel:
         """Add `toxic_windows`, and `toxicity_score`: the probability of label 1 given the worst passage.
 
         The windows cover the whole text, however long; case and punctuation play no part. A null text, or one
-        without words, has none. A score depends on the text alone, so repeated rows agree, and nothing is shuffled.
+        without words, has none. A score depends on the text alone, so repeated rows agree and nothing is shuffled.
+        Further columns pass through, and no rows give no rows.
         """
 
         def prepare() -> Callable[[pa.Array], pa.Array]:

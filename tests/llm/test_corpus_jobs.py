@@ -109,3 +109,19 @@ def test_the_pipeline_accepts_an_empty_corpus(spark, tmp_path):
     documents(spark, [], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     local_table(spark, [], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        (corpus_pipeline.keep_known_languages, [3, 3, 4, 5, None]),
+        (corpus_pipeline.remove_repeated_lines, [1, 2, 3, 3, 5, None]),
+        (corpus_pipeline.remove_near_duplicates, [1, 2, 3, 5, None]),
+        (corpus_pipeline.remove_benchmark_leaks, [1, 2, 3, 3, 4, 5, None]),
+        (corpus_pipeline.mix_sources, [1, 2, 3, 3, 4, 5, None]),
+    ],
+)
+def test_every_stage_takes_odd_rows_on_its_own(spark, small, stage, kept):
+    texts = [(1, None), (2, ""), (3, "tied"), (3, "tied"), (4, "tied"), (5, Writer(9).text(300_000)), (None, "no id")]
+    docs = documents(spark, [(*row, None if row[0] == 4 else "xx", None, None) for row in texts], SCHEMA)
+    assert [row.doc_id for row in rows_of(stage(spark, docs, str(small.folder)))] == kept

@@ -62,7 +62,7 @@ def test_templates_huge_lines_and_odd_ids(spark):
     rows += [(6, None), (7, " \n"), (8, "twice\n\n")]
     docs = documents(spark, rows)
     kept = LineDeduplicator().deduplicate(docs)
-    expected = [(1, run), (3, many), (4, "end"), (5, "twice"), (5, "twice"), (6, None), (7, " \n"), rows[0], (None, "x")]
+    expected = [(1, run), (3, many), (4, "end"), *[(5, "twice")] * 2, (6, None), (7, " \n"), rows[0], (None, "x")]
     assert kept.columns == docs.columns and [row[:2] for row in rows_of(kept)] == expected
 
 

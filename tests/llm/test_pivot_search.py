@@ -28,7 +28,8 @@ def test_results_equal_a_full_scan_with_ties_and_unequal_lengths(spark):
 def test_fewer_candidates_than_asked_for_and_none(spark):
     pair, nothing = documents(spark, [(1, [1.0, 2.0]), (2, [-3.0, 1.0])], SCHEMA), documents(spark, [], SCHEMA)
     index = PivotTable.build(pair)
-    assert sorted(index.search(pair.where("vec_id = 1"), 5, exclude_own_id=False).collect()) == [(1, 1, 1, 5), (1, 2, 2, -1)]
+    with_itself = index.search(pair.where("vec_id = 1"), 5, exclude_own_id=False)
+    assert sorted(with_itself.collect()) == [(1, 1, 1, 5), (1, 2, 2, -1)]
     assert index.search(nothing, 5).collect() == PivotTable.build(nothing).search(pair, 5).collect() == []
 
 

@@ -21,7 +21,8 @@ def vocabulary(name):
 def whole_text_counts(path, texts):
     if path.suffix == ".model":
         return list(map(len, SentencePieceProcessor(model_file=str(path)).encode(texts)))
-    return [len(encoded.ids) for encoded in Tokenizer.from_file(str(path)).encode_batch(texts, add_special_tokens=False)]
+    tokenizer = Tokenizer.from_file(str(path))
+    return [len(encoded.ids) for encoded in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
 @pytest.mark.parametrize("name", VOCABULARIES)
