@@ -1,6 +1,7 @@
 """From raw documents to a training mix, in five stages that each hand a stored Parquet table to the next.
 
-A stage is a function of the session, its input documents and the folder of the other tables.
+A stage is a function of the session, its input documents and the folder of the other tables. Every stage reads whole
+texts, passes further columns through, and gives no rows for no rows.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from tabkiln.sources.files import store_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages in `lang`, and drop the documents that are not more likely than not in one of them.
+    """Learn the languages in `lang`, and drop the documents that are not in one of them with a score of 0.65.
 
     Null texts and those without a letter go. A null `lang` only means that the row teaches nothing, but if no row has
     one, no language is known and nothing stays. Repeated rows stay or go together.
