@@ -104,7 +104,9 @@ class ModelSetLearner(Step):
         return ModelSet(models, failures=failures)
 
 
-def predictions_by_model(models: ModelSet, df: DataFrame, label: str, names: Collection[str], *carried: str) -> DataFrame:
+def predictions_by_model(
+    models: ModelSet, df: DataFrame, label: str, names: Collection[str], *carried: str
+) -> DataFrame:
     """For each labelled row and named model: `model_name`, `actual`, `probability`, `predicted` and what is carried."""
     scores = ", ".join(f"{sql.literal(name)}, {sql.ident(probability_column(name))}" for name in names)
     stacked = models.score_each(drop_unlabelled(df, label)).selectExpr(

@@ -9,7 +9,6 @@ from pyspark.ml import Transformer
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tabkiln.functions import sql
 from tabkiln.functions.kinds import kinds

@@ -203,10 +203,13 @@ def series_points(df: DataFrame, time: str, key: str, columns: Sequence[str], gr
     by = [group] if group else []
     points = sql.nan_to_null(sql.select(df, [*by, time, key, *columns])).where(sql.col(time).isNotNull())
     numbered = running_totals(points.withColumn("_one", F.lit(1)), by, [sql.col(time), sql.col(key)], ["_one"])
-    return sql.select(numbered.withColumn("point_no", F.col("_one_running") - 1), [*by, "point_no", time, key, *columns])
+    from_zero = numbered.withColumn("point_no", F.col("_one_running") - 1)
+    return sql.select(from_zero, [*by, "point_no", time, key, *columns])
 
 
-def interval_series(df: DataFrame, time: str, columns: Sequence[str], interval: str, group: str | None = None) -> DataFrame:
+def interval_series(
+    df: DataFrame, time: str, columns: Sequence[str], interval: str, group: str | None = None
+) -> DataFrame:
     """Like `daily_series` for each fixed interval, such as '1 hour', which is given by its `start`."""
     started = df.withColumn("start", F.window(sql.col(time), interval).start)
     return _series(started, F.col("start"), columns, group)

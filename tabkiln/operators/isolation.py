@@ -99,8 +99,9 @@ class IsolationForest(Step):
         """
         drawn = f"floor(count * {sql.literal(share)} + {uniform_draw(['content'], self.seed, 'pool')}) AS drawn"
         chosen = points.groupBy("content").count().selectExpr("content", drawn).where("drawn > 0")
-        distinct = points.join(F.broadcast(chosen), "content").groupBy("content", "drawn").agg(F.min("point").alias("point"))
-        return distinct.withColumn("copy", F.expr("explode(sequence(1L, drawn))"))
+        # The chosen contents are about as many as the pool has rows, however large the table is.
+        equal = points.join(F.broadcast(chosen), "content").groupBy("content", "drawn")
+        return equal.agg(F.min("point").alias("point")).withColumn("copy", F.expr("explode(sequence(1L, drawn))"))
 
     def _grow(self, pool: DataFrame, pool_size: int, size: int) -> Forest:
         """Deal the rows of one bounded pool to the trees, and grow each tree in a task."""

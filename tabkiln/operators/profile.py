@@ -44,13 +44,13 @@ def type_census(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def census(origin: str) -> list[tuple]:
         df = tables[origin]
-        names = {kind: sorted(columns_of_kind(df, stored)) for kind, stored in (("numeric", "number"), ("text", "string"))}
+        names = {"numeric": sorted(columns_of_kind(df, "number")), "text": sorted(columns_of_kind(df, "string"))}
         n_rows, *missing = df.selectExpr("count(*)", *(_missing_cells(df, listed) for listed in names.values())).first()
         return [(origin, kind, len(names[kind]), names[kind], cells, n_rows) for kind, cells in zip(names, missing)]
 
     rows = [row for found in map_concurrently(census, tables) for row in found]
-    schema = "origin string, kind string, n_columns int, column_names array<string>, missing_cells bigint, n_rows bigint"
-    return local_table(next(iter(tables.values())).sparkSession, rows, schema)
+    counts = "n_columns int, column_names array<string>, missing_cells bigint, n_rows bigint"
+    return local_table(next(iter(tables.values())).sparkSession, rows, f"origin string, kind string, {counts}")
 
 
 def _missing_cells(df: DataFrame, columns: Sequence[str]) -> str:

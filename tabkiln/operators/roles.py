@@ -54,7 +54,7 @@ def infer_roles(df: DataFrame, given: Mapping[str, str] | None = None, by_name:
 
 
 def is_named_as_id(name: str) -> bool:
-    """Whether a whole part of the name marks an identifier, as in `account_id` and `customerID` but not `paid_amount`."""
+    """Whether a whole part of the name marks an id, as in `account_id` and `customerID` but not `paid_amount`."""
     return any(part.lower() in ID_WORDS for part in NAME_PART.findall(name))
 
 

@@ -24,6 +24,7 @@ from tabkiln.sources.metric_files import NAME, write_metrics
 
 COUNTS = "array(tn, fp, fn, tp)"
 TEST_MEASURES = ("accuracy", "weighted_precision AS precision", "weighted_recall AS recall", "weighted_f1 AS f1")
+VALIDATION_MEASURES = ("accuracy AS val_accuracy", "weighted_f1 AS val_f1")
 
 
 @dataclass
@@ -55,12 +56,12 @@ class Evaluation:
         filesystem.require_unused(df.sparkSession, folder)
         coded = two_class_coding(df, label).transform(df)
         rows = stratified_split(coded, label, [id_col], self.test_share, self.validation_share, self.seed)
-        training = rows.where("split = 'train'")
+        training, held_out = rows.where("split = 'train'"), rows.where("split != 'train'")
         models, across_folds = concurrently(
             lambda: ModelSetLearner(self.specs, features, label, self.seed).fit(training),
             lambda: self._cross_validate(training, features, label, id_col),
         )
-        unseen = materialize(predictions_by_model(models, rows.where("split != 'train'"), label, models.models, "split"))
+        unseen = materialize(predictions_by_model(models, held_out, label, models.models, "split"))
         test = unseen.where("split = 'test'")
         builders = {
             "confusion_matrices": lambda: metrics.confusion_matrix(test, "actual", "predicted", ["model_name"]),
@@ -77,7 +78,8 @@ class Evaluation:
         rows = []
         if self.folds:
             folded = assign_folds(training, label, [id_col], self.folds, self.seed)
-            results = evaluate_on_folds(Learner(self.specs[0], features, label, self.seed), self.specs, folded, self.folds)
+            learner = Learner(self.specs[0], features, label, self.seed)
+            results = evaluate_on_folds(learner, self.specs, folded, self.folds)
             rows = [(spec.name, found.accuracies, found.mean, found.std) for spec, found in zip(self.specs, results)]
         schema = "model_name string, fold_accuracies array<double>, cv_mean double, cv_std double"
         return local_table(training.sparkSession, rows, schema)
@@ -95,7 +97,7 @@ class Evaluation:
         for part in (
             areas.selectExpr("model_name", "auc AS roc_auc"),
             across_folds,
-            validated.selectExpr("model_name", f"{COUNTS} AS val_counts", "accuracy AS val_accuracy", "weighted_f1 AS val_f1"),
+            validated.selectExpr("model_name", f"{COUNTS} AS val_counts", *VALIDATION_MEASURES),
         ):
             report = report.join(part, "model_name", "left")
         return report

@@ -152,7 +152,8 @@ def time_series_points(spark: SparkSession, data_dir: str, interval: str | None
 
 
 NUMBERED_PAYMENTS_SQL = f"""
-SELECT coalesce(is_fraud, -1) AS label, row_number() OVER (PARTITION BY label ORDER BY txn_time, txn_id) - 1 AS point_no,
+SELECT coalesce(is_fraud, -1) AS label,
+       row_number() OVER (PARTITION BY label ORDER BY txn_time, txn_id) - 1 AS point_no,
        txn_time, txn_id, {each("IF(isnan({c}::DOUBLE), NULL, {c}) AS {c}", PAYMENT_NUMBERS)}
 FROM {PAYMENTS} WHERE txn_time IS NOT NULL
 """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabkiln.models import metrics
 from tabkiln.models.logged_scores import judged_scores, known_outcomes
@@ -154,7 +155,7 @@ WINDOW model AS (PARTITION BY model_name), descending AS (PARTITION BY model_nam
 def load_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each day's evaluation of the deployed models as a JSON file, and load that folder as one table."""
     folder = output_dir or new_folder(spark, "daily-metrics")
-    dated = _judged_scores(spark, data_dir, "scored_at").selectExpr("*", f"CAST(to_date(scored_at) AS STRING) AS {NAME}")
+    dated = _judged_scores(spark, data_dir, "scored_at").withColumn(NAME, F.to_date("scored_at").cast("string"))
     daily = metrics.binary_metrics(dated, "actual", "predicted", [NAME, "model_name"]).selectExpr(
         NAME, "model_name", "tp + fp + tn + fn AS n_scores", "accuracy", "precision", "recall", "f1"
     )

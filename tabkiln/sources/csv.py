@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import csv
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
@@ -69,13 +70,13 @@ def _header(path: str) -> tuple[int, bytes, list[str]]:
     """The offset, text and names of a file's first record. Empty and repeated names are numbered, as Spark does."""
     offset, _, text = next(_records(path, 0, 2**63, False), (0, None, b""))
     names = next(csv.reader(text.decode(errors="replace").splitlines(keepends=True)), [])
-    folded = [name.lower() for name in names]
-    numbered = [name if name and folded.count(name.lower()) == 1 else f"{name or '_c'}{i}" for i, name in enumerate(names)]
+    uses = Counter(map(str.lower, names))
+    numbered = [name if name and uses[name.lower()] == 1 else f"{name or '_c'}{i}" for i, name in enumerate(names)]
     return offset, text, numbered
 
 
 def data_records(names: Sequence[str], path: str, start: int, end: int, quoted: bool) -> Iterator[tuple]:
-    """A range's records after the header as `RECORD_TEXTS`. A file with other names gives only its header, as a fault."""
+    """A range's records after the header as `RECORD_TEXTS`. A file with other names gives only one fault."""
     header_offset, header, found = _header(path)
     if found == list(names):
         for offset, reason, text in _records(path, start, end, quoted):
@@ -102,7 +103,7 @@ def quoted_ranges(files: DataFrame, tasks: int, any_split: bool) -> DataFrame:
 
     def follow(file: pa.Table) -> pa.Table:
         ordered = file.sort_by("start")
-        states = accumulate(ordered["outcomes"].to_pylist()[:-1], lambda state, outcomes: outcomes[state], initial=False)
+        states = accumulate(ordered["outcomes"].to_pylist()[:-1], lambda state, ends: ends[state], initial=False)
         return ordered.drop_columns("outcomes").append_column("quoted", [list(states)])
 
     place = "path string, start bigint, end bigint"
@@ -128,12 +129,12 @@ def _record_texts(files: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def _or_failure(value: Column) -> Column:
-    complaint = F.concat(F.lit("Cannot read "), "path", F.lit(": "), "reason", F.lit(" in "), F.col("text").substr(1, 200))
+    complaint = F.format_string("Cannot read %s: %s in %.200s", "path", "reason", "text")
     return F.when(F.col("reason").isNull(), value).otherwise(F.raise_error(complaint))
 
 
 def scan_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Each record's `path` and `text`, its fields as the strings of a struct `row`, and the `reason` if it is faulty."""
+    """Each record's `path` and `text`, its fields as a struct `row` of strings, and a `reason` if it is faulty."""
     files = ranges.table_files(spark, path)
     first = files.where("size > 0").agg(F.min("path")).first()[0]
     if not (names := first and _header(first)[2]):

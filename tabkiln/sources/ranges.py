@@ -71,7 +71,7 @@ def table_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def all_files(spark: SparkSession, path: str) -> DataFrame:
-    """The stored `path` and `size` of every file under a path, whatever its name. Each subfolder is a task's to list."""
+    """The stored `path` and `size` of every file under a path, whatever its name. A task lists each subfolder."""
     filesystem.require(spark, path)
 
     def contents(recursive: bool) -> Callable[..., Iterator[tuple]]:
@@ -93,8 +93,9 @@ def all_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ranges_of(files: DataFrame) -> DataFrame:
-    """Each file once per range, with its `start` and `end`. The last range has no end worth the name."""
-    count = F.when(F.col("path").rlike(COMPRESSED), 1).otherwise(F.greatest(F.ceil(F.col("size") / RANGE_BYTES), F.lit(1)))
+    """Each file once per range, with its `start` and `end`. The last range is open-ended."""
+    by_size = F.greatest(F.ceil(F.col("size") / RANGE_BYTES), F.lit(1))
+    count = F.when(F.col("path").rlike(COMPRESSED), 1).otherwise(by_size)
     numbered = files.withColumn("count", count).withColumn("number", F.explode(F.sequence(F.lit(1), "count")))
     return numbered.selectExpr(
         "path",

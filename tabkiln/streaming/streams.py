@@ -76,4 +76,5 @@ def drop_copies(stream: DataFrame, key: str) -> DataFrame:
 
 def append_to_table(stream: DataFrame, destination: Destination) -> StreamingQuery:
     """Append to a Parquet table. Spark's file log makes each batch visible exactly once."""
-    return destination.start(stream.sparkSession, stream.writeStream.format("parquet").option("path", destination.table))
+    writer = stream.writeStream.format("parquet").option("path", destination.table)
+    return destination.start(stream.sparkSession, writer)

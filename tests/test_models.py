@@ -219,7 +219,8 @@ def test_each_boosting_step_takes_a_tenth_of_the_residual(df, table):
 
 def test_out_of_fold_scores_come_from_one_scan(spark, df, tmp_path):
     df.write.parquet(str(tmp_path / "rows"))
-    result = cross_validate(Learner(ModelSpec(LOGISTIC), FEATURES, "y"), spark.read.parquet(str(tmp_path / "rows")), ["id"])
+    stored = spark.read.parquet(str(tmp_path / "rows"))
+    result = cross_validate(Learner(ModelSpec(LOGISTIC), FEATURES, "y"), stored, ["id"])
     assert plan_of(result.scores).count("FileScan") == 1
 
 
@@ -240,5 +241,6 @@ def test_three_classes_are_each_explained_like_a_forest_of_their_own(df, table):
 
 def test_a_forest_with_nothing_to_split_on_predicts_the_class_shares(spark):
     rows = local_table(spark, zip([1.0] * 4, [10, 2, 3, 10]), "flat double, y int")
-    first = class_shapley(rows, ClassForestLearner(["flat"], "y").fit(rows)).where("y = 3").collect()
-    assert [(r.class_label, r.probability, r.prediction) for r in first] == [(2, 0.25, 10), (3, 0.25, 10), (10, 0.5, 10)]
+    first = class_shapley(rows, ClassForestLearner(["flat"], "y").fit(rows)).where("y = 3")
+    shares = first.select("class_label", "probability", "prediction").collect()
+    assert shares == [(2, 0.25, 10), (3, 0.25, 10), (10, 0.5, 10)]
