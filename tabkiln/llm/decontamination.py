@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tabkiln.llm.arrays import plain_words
 from tabkiln.llm.edits import closest_passage
-from tabkiln.llm.frames import id_of, text_chunks, text_of, unused_name, with_results
+from tabkiln.llm.frames import id_of, limit_batch_bytes, text_chunks, text_of, unused_name, with_results
 from tabkiln.llm.random_walks import Sequences, WalkTable
 from tabkiln.runtime import DEFAULT_SEED, materialize
 
@@ -69,6 +69,7 @@ class Decontaminator:
         return f"xxhash64({text_of(self.text_col)})"
 
     def _matches(self, documents: DataFrame) -> DataFrame:
+        limit_batch_bytes(documents.sparkSession)
         texts = documents.selectExpr(f"{self._key} AS key", f"{text_of(self.text_col)} AS text")
         items = self.benchmark.selectExpr(f"{id_of(self.item_id_col)} AS id", f"{text_of(self.item_text_col)} AS text")
         items = materialize(items.distinct())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,6 +14,9 @@ from tabkiln.llm.arrays import CHUNK_BYTES, by_bytes
 from tabkiln.primitives.lookups import Lookup
 from tabkiln.runtime import materialize
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2**22
+
 
 def text_of(name: str) -> str:
     """SQL for a text column with null as the empty text and U+FFFD for bytes that are not UTF-8."""
@@ -34,8 +37,18 @@ def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) ->
     return (batch[rows] for batch in batches for rows in by_bytes(batch["text"], limit))
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python in small batches, unless the session has its own setting.
+
+    A batch is held several times over on both sides, and every idle worker keeps the memory of its largest.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def map_texts(text_col: str, prepare: Callable[[], Callable[[pa.Array], pa.Array]], returns: str) -> Column:
     """A value for every text. `prepare` runs once per task and gives the function for each small batch of texts."""
+    limit_batch_bytes(SparkSession.active())
 
     @F.arrow_udf(returns)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -24,7 +24,7 @@ from tabkiln.functions import sql
 from tabkiln.llm.arrays import Tokens, by_bytes, characters, expand, offsets_of, sequence_hashes, spaced_words
 from tabkiln.llm.deletions import SequenceKeys
 from tabkiln.llm.edits import edit_distance
-from tabkiln.llm.frames import attach, id_of, text_chunks, text_of, unused_name, with_results
+from tabkiln.llm.frames import attach, id_of, limit_batch_bytes, text_chunks, text_of, unused_name, with_results
 from tabkiln.operators.base import check_choice
 from tabkiln.primitives.batches import to_lists
 from tabkiln.runtime import materialize
@@ -81,6 +81,7 @@ class LineDeduplicator:
 
     def _removals(self, documents: DataFrame) -> DataFrame:
         """The `exact_lines` and `near_lines` of each document, by its `key`, that loses any."""
+        limit_batch_bytes(documents.sparkSession)
         order = f"coalesce({id_of(self.id_col)}, {LAST_ID}L) AS id"
         rows = documents.selectExpr(order, f"{self._key} AS key", f"{text_of(self.text_col)} AS text")
         schema = "place struct<id: bigint, key: bigint, line: int>, content bigint, segments array<bigint>"

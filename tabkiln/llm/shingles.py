@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabkiln.llm.arrays import GOLDEN, by_bytes, expand, group_sums, offsets_of, run_offsets, scramble, spaced_words
-from tabkiln.llm.frames import text_chunks
+from tabkiln.llm.frames import limit_batch_bytes, text_chunks
 from tabkiln.runtime import materialize
 
 BUCKET_SHINGLES = 2**20
@@ -65,6 +65,7 @@ class Census:
         Shingles travel in packed parcels to buckets of about `bucket_shingles`. The very common ones would overfill
         a bucket, so they stay with their texts and each becomes a column of its own.
         """
+        limit_batch_bytes(rows.sparkSession)
         common = rows.sparkSession.sparkContext.broadcast(_common_shingles(rows, width, bucket_shingles))
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

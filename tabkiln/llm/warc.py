@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tabkiln.functions import sql
+from tabkiln.llm.frames import BATCH_BYTES, limit_batch_bytes
 
 # The columns that are taken from a record's header, and the fields that they come from.
 FIELDS = {
@@ -29,7 +30,6 @@ FIELDS = {
 }
 HTTP_COLUMNS = "status int, headers array<struct<name: string, value: string>>, payload binary"
 
-BATCH_BYTES = 2**22
 ROW_BYTES = 1024
 GZIP_MAGIC = b"\x1f\x8b"
 STATUS_LINE = re.compile(rb"HTTP/[\d.]+ +(\d{3})\b[^\n]*")
@@ -49,6 +49,7 @@ def parse_warc(archives: DataFrame, content_col: str = "content") -> DataFrame:
     fields and unreadable dates are null. Null and empty values hold no records. Where a value is damaged, the records
     before the damage are kept and a last row has only an `error`. Other columns are not carried along.
     """
+    limit_batch_bytes(archives.sparkSession)
     schema = T.StructType.fromDDL(f"{', '.join(f'{name} string' for name in FIELDS)}, {HTTP_COLUMNS}, error string")
     layout = to_arrow_schema(schema)
 
