@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabkiln.functions import sql
@@ -67,11 +67,7 @@ class ToxicityClassifier:
     def fit(self, documents: DataFrame, labels: DataFrame) -> ToxicityModel:
         columns = self.id_col, self.text_col, self.label_col
         sample = labelled_sample(documents, labels, *columns, self.sample_size, self.seed)
-        words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0))
-        uses = sample.select("label", F.expr(CALIBRATING).alias("calibrating"), F.explode(words).alias("word"))
-        per_label = F.expr("count_if(label = 1) AS toxic"), F.expr("count_if(label = 0) AS ordinary")
-        opening = F.expr(f"left(concat(word, ' '), {STEM_LENGTHS[1]}) AS word")
-        counts = materialize(uses.groupBy(opening, "calibrating").agg(*per_label))
+        counts = materialize(_word_counts(sample))
         trial = self._dictionaries(counts.where("NOT calibrating"))
 
         def prepare() -> Callable[[pa.Array], pa.Array]:
@@ -160,6 +156,20 @@ class ToxicityModel:
         return with_fields(documents, map_texts(self.text_col, prepare, returns))
 
 
+def _word_counts(sample: DataFrame) -> DataFrame:
+    """In how many `toxic` and `ordinary` texts each `word` occurs, apart for the `calibrating` ones.
+
+    Texts with the same min-hash of three-word runs count once, or the rare words of a much-copied one would stand out.
+    """
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0).alias("words")
+    min_hash = F.expr("array_min(transform(words, (word, i) -> xxhash64(word, get(words, i + 1), get(words, i + 2))))")
+    place = F.row_number().over(Window.partitionBy("label", min_hash).orderBy("rank"))
+    distinct = sample.select("label", "rank", words).withColumn("place", place).where("place = 1")
+    uses = distinct.selectExpr("label", f"{CALIBRATING} AS calibrating", "explode(array_distinct(words)) AS word")
+    per_word = uses.groupBy(F.expr(f"left(concat(word, ' '), {STEM_LENGTHS[1]}) AS word"), "calibrating")
+    return per_word.agg(F.expr("count_if(label = 1) AS toxic"), F.expr("count_if(label = 0) AS ordinary"))
+
+
 def _entries(words: Sequence[bytes]) -> bytes:
     return b"".join(WORD_MARK + word + SEPARATOR for word in words)
 
