@@ -2,6 +2,7 @@
 
 import re
 import zlib
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -9,6 +10,7 @@ import pytest
 import corpus_pipeline
 from tabkiln.llm import queries
 from tabkiln.primitives.batches import local_table
+from tabkiln.queries.tables import load
 from tests import brute_force
 from tests.llm.corpus import Writer, documents, rows_of, words_of
 from tests.support import Tables, assert_close, assert_same_rows
@@ -125,3 +127,10 @@ def test_every_stage_takes_odd_rows_on_its_own(spark, small, stage, kept):
     texts = [(1, None), (2, ""), (3, "tied"), (3, "tied"), (4, "tied"), (5, Writer(9).text(300_000)), (None, "no id")]
     docs = documents(spark, [(*row, None if row[0] == 4 else "xx", None, None) for row in texts], SCHEMA)
     assert [row.doc_id for row in rows_of(stage(spark, docs, str(small.folder)))] == kept
+
+
+def test_the_readme_example_runs(spark, small):
+    example = re.search(r"```python\n(.*?)```", Path(queries.__file__).with_name("README.md").read_text(), re.DOTALL)[1]
+    names = {name: load(spark, str(small.folder), name) for name in ("documents", "labels", "benchmark")}
+    exec(example, names)
+    assert {row.source for row in names["mix"].collect()} == {"src0", "src1"}
