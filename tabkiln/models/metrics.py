@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tabkiln.functions import sql
 from tabkiln.primitives.running import running_totals
+from tabkiln.primitives.summaries import class_index
 
 # The cells of a two-class confusion matrix as (actual, predicted).
 CELLS = {"tp": (1, 1), "fp": (0, 1), "tn": (0, 0), "fn": (1, 0)}
@@ -46,12 +47,19 @@ def as_matrix(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return counts.selectExpr(*map(sql.ident, by), f"inline(array({', '.join(cells)}))")
 
 
-def class_confusion_matrix(df: DataFrame, actual: str, predicted: str, classes: Sequence[str]) -> DataFrame:
+def class_confusion_matrix(
+    df: DataFrame, actual: str, predicted: str, classes: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
     """`actual`, `predicted` and `n` for every pair of any number of `classes`, empty cells included."""
-    every = F.expr(f"explode({sql.array(map(sql.literal, classes), df.schema[actual].dataType.simpleString())})")
-    cells = df.sparkSession.range(1).select(every.alias("actual")).withColumn("predicted", every)
-    counts = df.groupBy(sql.col(actual).alias("actual"), sql.col(predicted).alias("predicted")).count()
-    return cells.join(counts, cells.columns, "left").selectExpr(*cells.columns, "coalesce(count, 0) AS n")
+    groups, size = list(map(sql.ident, by)), len(classes)
+    cell = F.expr(f"{class_index(df, actual, classes)} * {size} + {class_index(df, predicted, classes)} AS _cell")
+    counts = df.groupBy(*groups, cell).agg(F.count("*").alias("n"))
+    present = counts.groupBy(*groups).count()
+    empty = present.selectExpr(*groups, f"posexplode(array_repeat(0L, {size * size})) AS (_cell, n)")
+    cells = counts.union(empty).where("_cell IS NOT NULL").groupBy(*groups, "_cell").agg(F.sum("n").alias("n"))
+    label_type = df.schema[actual].dataType.simpleString()
+    truth, guess = (sql.pick(classes, f"CAST(_cell {cut} {max(size, 1)} AS INT)", label_type) for cut in ("DIV", "%"))
+    return cells.selectExpr(*groups, f"{truth} AS actual", f"{guess} AS predicted", "n")
 
 
 def binary_metrics(df: DataFrame, actual: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from tabkiln.models import metrics
 from tabkiln.models.logged_scores import judged_scores, known_outcomes
 from tabkiln.models.scorers import predicted_class
+from tabkiln.primitives.summaries import few_classes
 from tabkiln.queries.tables import (
     ACCOUNTS,
     DEFAULTED,
     PROBABILITY_NAMES,
+    REASONS,
     SAMPLE_FEATURES,
     SAMPLES,
     SCORES,
@@ -99,6 +101,28 @@ GROUP BY ALL
 """
 
 
+def reason_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's confusion matrix over every reason that was given to a labelled dispute or predicted for one."""
+    sides = ["actual_reason", "predicted_reason"]
+    judged = load(spark, data_dir, REASONS).select("prediction_id", "model_name", *sides).dropna(subset=sides)
+    reasons = few_classes(judged.select(F.explode(F.array(*sides)).alias("reason")), "reason")
+    return metrics.class_confusion_matrix(judged.distinct(), *sides, reasons, ["model_name"])
+
+
+REASON_MATRICES_SQL = f"""
+WITH judged AS (
+    SELECT DISTINCT prediction_id, model_name, actual_reason AS actual, predicted_reason AS predicted
+    FROM {REASONS} WHERE actual_reason IS NOT NULL AND predicted_reason IS NOT NULL
+), reasons AS (SELECT actual AS reason FROM judged UNION SELECT predicted FROM judged)
+SELECT model_name, actual, predicted, count(prediction_id) AS n
+FROM (
+    SELECT model_name, a.reason AS actual, b.reason AS predicted
+    FROM (SELECT DISTINCT model_name FROM judged), reasons a, reasons b
+) LEFT JOIN judged USING (model_name, actual, predicted)
+GROUP BY ALL
+"""
+
+
 def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deployed model's confusion counts and the measures that follow from them."""
     return metrics.binary_metrics(_judged_scores(spark, data_dir), "actual", "predicted", ["model_name"])

@@ -18,6 +18,7 @@ SAMPLES = "feature_samples"
 NOTES = "case_notes"
 UPLOADS = "upload_records"
 SCORES = "score_log"
+REASONS = "reason_log"
 
 DEFAULTED = "default_payment_next_month"
 BILLS = [f"bill_amt{month}" for month in range(1, 7)]

@@ -118,7 +118,7 @@ def write_odd_tables(source: Path, target: Path) -> None:
         "upload_records": _uploads,
     }
     rng = np.random.default_rng(0)
-    for name in [*changes, "saved_models", "saved_trees"]:
+    for name in [*changes, "reason_log", "saved_models", "saved_trees"]:
         table = pq.read_table(source / f"{name}.parquet")
         if name in changes:
             table = pa.Table.from_pylist(changes[name](table.to_pylist(), rng), table.schema)

@@ -126,3 +126,17 @@ def test_engineered_components(odd):
     times = brute_force.mean_filled(brute_force.calendar(pd.to_datetime(notes.opened.map(brute_force.read_time))))
     table = pd.DataFrame(np.column_stack([*monomials, *(x * y for x, y in combinations(monomials, 2)), times]))
     assert_close(odd.run(preparing.engineer_features, "note_id"), brute_force.principal_scores(table, 3), 1e-7)
+
+
+def test_original_and_engineered_columns_are_counted_from_the_stored_tables(odd, tmp_path):
+    result = odd.run(preparing.compare_feature_sets, ["origin", "kind"], output_dir=tmp_path)
+    notes = odd.read(NOTES, "note_id")
+    derived = ["numeric1^2", "numeric1 numeric2", "numeric2^2", "cluster_label"]
+    derived += [*(f"cluster_distance_{i}" for i in range(5)), *(f"text_emb_{i}" for i in range(384))]
+    names = [sorted(derived), [], sorted(notes.select_dtypes("number")), sorted(notes.select_dtypes(object))]
+    assert list(map(list, result.column_names)) == names and list(result.n_columns) == list(map(len, names))
+    assert list(result.missing_cells) == [0, 0, *(notes[listed].isna().sum().sum() for listed in names[2:])]
+    assert set(result.n_rows) == {len(notes)} == {len(pd.read_parquet(tmp_path / "scatter"))}
+    assert list(pd.read_parquet(tmp_path / "previews" / "engineered").note_id) == list(notes.index[:5])
+    statistics = pd.read_parquet(tmp_path / "statistics" / "original").set_index("column_name").loc[names[2]]
+    assert_close(statistics, notes[names[2]].describe().T)
