@@ -33,9 +33,12 @@ from tabkiln.runtime import materialize
 
 GROUP_PROFILES = 256
 GROUP_CELLS = 2**16
-VISITORS_PER_PLACE = 32
 PRODUCT_COLUMNS = 4096
 
+# Up to this many groups of a crowd can all meet each other for less than it costs to form a family.
+FEW_PARTS = 10
+VISITORS_PER_PLACE = 32
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -115,7 +118,7 @@ class JaccardJoin:
     def _links(self, described: DataFrame, count_links: bool) -> DataFrame:
         """For each profile and meeting in which it links: how many rows it `links` to, and a `peer` that it reaches."""
         groups = _group(described.withColumn("family", F.lit(None).cast("bigint")), self.group_profiles)
-        if count_links or not groups.where("parts > 1").count():
+        if count_links or not groups.where(f"parts > {FEW_PARTS}").count():
             return _hold(_meetings(groups), _links, self._ratio)
         offers = _hold(_first_meetings(groups), _kin, self._ratio).groupBy("profile")
         kin = materialize(offers.agg(F.min("peer").alias("peer"), F.sum("links").alias("links")))
@@ -175,7 +178,8 @@ def _group(described: DataFrame, group_profiles: int) -> DataFrame:
 
 def _first_meetings(groups: DataFrame) -> DataFrame:
     """The first group of each large crowd with every group near it. A larger crowd's is copied to more places."""
-    hosts = groups.where("parts > 1 AND part = 0").withColumn("places", F.ceil(F.col("parts") / VISITORS_PER_PLACE))
+    hosts = groups.where(f"parts > {FEW_PARTS} AND part = 0")
+    hosts = hosts.withColumn("places", F.ceil(F.col("parts") / VISITORS_PER_PLACE))
     rare = groups.selectExpr("group AS asking", "explode(rare) AS column")
     near = rare.join(hosts.selectExpr("group", "places", "explode(rarest) AS column"), "column")
     visits = near.selectExpr("asking", "group", "pmod(asking, places) AS place").distinct()

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from tabkiln.runtime import materialize
 
 BUCKET_SHINGLES = 2**20
 PARCEL_TEXT_BYTES = 2**22
+PARCELS = "bucket bigint, shingles binary, keys binary, firsts binary"
 
 # Shingles that would fill a quarter of a bucket alone are spotted in a sample. That steers the work, never the result.
 COMMON_MIN_HITS = 25
@@ -86,7 +88,7 @@ class Census:
             for batch in text_chunks(_first_copies(batches), PARCEL_TEXT_BYTES):
                 yield _parcels(batch, width, buckets, common.value)
 
-        parcels = rows.select("key", "text").mapInArrow(pack, "bucket bigint, shingles binary, keys binary")
+        parcels = rows.select("key", "text").mapInArrow(pack, PARCELS)
         shared = parcels.groupBy("bucket").applyInArrow(
             _shared_cells, "key bigint, column bigint, holders bigint, weight bigint"
         )
@@ -121,26 +123,40 @@ def _first_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _parcels(batch: pa.RecordBatch, width: int, buckets: int, common: np.ndarray) -> pa.RecordBatch:
-    """One row for each bucket, with the batch's shingles that belong there and the keys of their texts."""
+    """A row per bucket: the batch's `shingles` for it, their texts' `keys`, and a bit for each that starts a text."""
     sets = [shingle_sets(batch["text"][rows], width) for rows in by_bytes(batch["text"])]
     shingles, sizes = map(np.concatenate, zip(*sets))
     sent = ~_among(shingles, common)
     shingles, keys = shingles[sent], np.repeat(batch["key"].to_numpy(), sizes)[sent]
     bucket = (shingles.view(np.uint64) % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
-    offsets = run_offsets(bucket[order])
+    bucket, shingles, keys = bucket[order], shingles[order], keys[order]
 
-    def packed(values: np.ndarray) -> pa.Array:
-        buffers = [None, pa.py_buffer((8 * offsets).astype(np.int32)), pa.py_buffer(values[order])]
-        return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+    offsets, runs = run_offsets(bucket), run_offsets(bucket, keys)[:-1]
+    key_offsets, bit_offsets = np.searchsorted(runs, offsets), offsets_of(-(-np.diff(offsets) // 8))
+    firsts = np.zeros(8 * bit_offsets[-1], bool)
+    firsts[runs + np.repeat((8 * bit_offsets - offsets)[:-1], np.diff(key_offsets))] = True
+    packed = map(_packed, (shingles, keys[runs], np.packbits(firsts)), (offsets, key_offsets, bit_offsets))
+    return pa.record_batch([bucket[offsets[:-1]].astype(np.int64), *packed], ["bucket", "shingles", "keys", "firsts"])
 
-    numbers = bucket[order[offsets[:-1]]].astype(np.int64)
-    return pa.record_batch({"bucket": numbers, "shingles": packed(shingles), "keys": packed(keys)})
+
+def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer((values.itemsize * offsets).astype(np.int32)), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def _unpacked(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """All shingles of the parcels, and the key of each."""
+    shingles, keys, firsts = (b"".join(parcels[name].to_pylist()) for name in ("shingles", "keys", "firsts"))
+    sizes = pc.binary_length(parcels["shingles"]).to_numpy() // 8
+    is_padding = np.repeat(np.tile([False, True], len(sizes)), np.column_stack([sizes, -sizes % 8]).ravel())
+    starts_text = np.unpackbits(np.frombuffer(firsts, np.uint8))[~is_padding]
+    return np.frombuffer(shingles, np.int64), np.frombuffer(keys, np.int64)[np.cumsum(starts_text, dtype=np.int32) - 1]
 
 
 def _shared_cells(parcels: pa.Table) -> pa.Table:
     """The cells of one bucket. A column is named by a hash of its holders, so that all buckets agree on the name."""
-    shingles, keys = (np.frombuffer(b"".join(parcels[name].to_pylist()), np.int64) for name in ("shingles", "keys"))
+    shingles, keys = _unpacked(parcels)
     order = np.argsort(shingles)
     arrivals = np.diff(run_offsets(shingles[order]))
     repeated = order[np.repeat(arrivals > 1, arrivals)]

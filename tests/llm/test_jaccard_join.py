@@ -57,7 +57,7 @@ def test_split_groups_common_shingles_and_salted_joins_lose_no_link(spark, no_br
 
 def test_families_that_skip_their_meetings_give_the_same_components(spark):
     texts = [text for text in awkward_texts() if len(text or "") < 5000]
-    rows = rows_of(JaccardJoin(group_profiles=6).link(documents(spark, enumerate(texts))))
+    rows = rows_of(JaccardJoin(group_profiles=2).link(documents(spark, enumerate(texts))))
     assert [row.component_id for row in rows] == [component for _, component, _ in all_pairs_join(texts, 0.75, 5)]
 
 
