@@ -24,8 +24,8 @@ from tabkiln.runtime import DEFAULT_SEED, materialize
 
 PIVOTS = 32
 PIVOT_SAMPLE = 2048
-SHARD_ROWS = 4096
-QUERY_BLOCK_ROWS = 16384
+TASK_VALUES = 2**22
+SMALLEST_SHARD = 1024
 FIRST_STEP = 64
 
 # Bounds are kept in single precision. This share of the largest possible distance covers their rounding.
@@ -115,6 +115,7 @@ class PivotTable:
     pivots: Pivots
     shards: int
     width: int
+    task_rows: int
 
     @classmethod
     def build(
@@ -124,21 +125,27 @@ class PivotTable:
         vector_col: str = "embedding",
         pivots: int = PIVOTS,
         pivot_sample: int = PIVOT_SAMPLE,
-        shard_rows: int = SHARD_ROWS,
+        task_values: int = TASK_VALUES,
         seed: int = DEFAULT_SEED,
     ) -> PivotTable:
-        """Index every row. The pivots come from `pivot_sample` rows; their choice affects the work, not the results."""
+        """Index every row, with pivots from `pivot_sample` of them. Their choice affects the work, not the results.
+
+        A task will hold about `task_values` components of candidates and as many of queries.
+        """
         usable = _usable(vectors, id_col, vector_col)
         square = "aggregate(vector, 0D, (total, x) -> total + x * x)"
         count, width, longest = usable.selectExpr("count(*)", "max(size(vector))", f"max({square})").first()
-        width, shards = width or 1, max(math.ceil(count / shard_rows), 1)
+        width, cores = width or 1, vectors.sparkSession.sparkContext.defaultParallelism
+        task_rows = math.ceil(task_values / width)
+        shards = max(math.ceil(count / task_rows), min(2 * cores, count // SMALLEST_SHARD), 1)
         padded = _padded(usable, width)
         sample = to_matrix(sample_rows(padded, pivot_sample, ["id"], seed).toArrow()["vector"], width)
         chosen = Pivots.far_apart(sample, math.sqrt(longest or 0), pivots)
         distances = map_vectors(F.col("vector"), width, chosen.from_candidates, "array<float>")
         # Dealing by position also spreads identical rows, and storing the table fixes the deal.
         shard = F.expr(f"pmod(xxhash64(monotonically_increasing_id()), {shards}L)")
-        return cls(materialize(padded.withColumns({"distances": distances, "shard": shard})), chosen, shards, width)
+        rows = materialize(padded.withColumns({"distances": distances, "shard": shard}))
+        return cls(rows, chosen, shards, width, task_rows)
 
     def search(
         self,
@@ -147,7 +154,6 @@ class PivotTable:
         id_col: str = "vec_id",
         vector_col: str = "embedding",
         exclude_own_id: bool = True,
-        block_rows: int = QUERY_BLOCK_ROWS,
     ) -> DataFrame:
         """Each query's `k` highest inner products, or all if there are fewer: query_id, rank, vec_id and score.
 
@@ -158,7 +164,7 @@ class PivotTable:
         if k < 1:
             raise ValueError("k must be at least 1")
         asked = materialize(_padded(_usable(queries, id_col, vector_col), self.width).distinct())
-        blocks = max(math.ceil(asked.count() / block_rows), 1)
+        blocks = max(math.ceil(asked.count() / self.task_rows), 1)
         asked = asked.selectExpr(
             "*", f"pmod(xxhash64(id, vector), {blocks}L) AS block", f"{_each_below(self.shards)} AS shard"
         )

@@ -21,7 +21,7 @@ def test_results_equal_a_full_scan_with_ties_and_unequal_lengths(spark):
     usable = [*enumerate([*vectors, *[[9.0, 9.0, 9.0, 9.0]] * 250, [0.0] * 4, [40.0], []]), (7, vectors[7])]
     unusable = [(None, [99.0] * 4), (900, None), (901, [1.0, None]), (902, [math.nan] * 4), (903, [-math.inf] * 4)]
     table = documents(spark, usable + unusable, SCHEMA)
-    found = PivotTable.build(table, pivots=8, shard_rows=300).search(table, k=5, block_rows=200)
+    found = PivotTable.build(table, pivots=8, task_values=1000).search(table, k=5)
     assert sorted(found.collect()) == sorted(by_full_scan(usable[:-1], usable, 5))
 
 
