@@ -9,6 +9,7 @@ text is shuffled.
 from __future__ import annotations
 
 import csv
+import io
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -69,7 +70,7 @@ def _records(path: str, start: int, end: int, quoted: bool) -> Iterator[tuple[in
 def _header(path: str) -> tuple[int, bytes, list[str]]:
     """The offset, text and names of a file's first record. Empty and repeated names are numbered, as Spark does."""
     offset, _, text = next(_records(path, 0, 2**63, False), (0, None, b""))
-    names = next(csv.reader(text.decode(errors="replace").splitlines(keepends=True)), [])
+    names = next(csv.reader(io.StringIO(text.decode(errors="replace"), newline="")), [])
     uses = Counter(map(str.lower, names))
     numbered = [name if name and uses[name.lower()] == 1 else f"{name or '_c'}{i}" for i, name in enumerate(names)]
     return offset, text, numbered

@@ -55,11 +55,13 @@ def open_at(path: str, offset: int = 0) -> BinaryIO:
 
 
 def lines_from(path: str, start: int) -> Iterator[tuple[int, bytes]]:
-    """Each line that begins at `start` or later, with its offset and its line feed. A byte order mark is left out."""
-    with open_at(path, max(start - 1, 0)) as stream:
+    """Each line that begins at `start` or later, with its offset and its CR, LF or both, but no byte order mark."""
+    # Latin-1 maps bytes to characters one to one, and only a text stream knows all three line ends.
+    with io.TextIOWrapper(open_at(path, max(start - 1, 0)), "latin-1", newline="") as stream:
         if start:
             start += len(stream.readline()) - 1
-        for line in stream:
+        for text in stream:
+            line = text.encode("latin-1")
             yield start, line if start else line.removeprefix(codecs.BOM_UTF8)
             start += len(line)
 

@@ -50,7 +50,7 @@ def test_json_may_be_lines_or_one_array(spark, tmp_path, content):
 
 
 def test_quotes_only_open_a_field_at_its_start(spark, tmp_path, any_file_size):
-    content = '\ufeffid,"the, item"\r\n1,27" monitor\n2,"a ""b""\n\n3,c,""\n"\n\n4,plain\r\n5,24" and\n6,"""\n"""'
+    content = '\ufeffid,"the, item"\r\n1,27" monitor\n2,"a ""b""\n\n3,c,""\n"\n\n4,plain\r\n5,24" and\r6,"""\n"""'
     write_files(tmp_path, {"t.csv": content})
     df = read_table(spark, str(tmp_path / "t.csv"))
     expected = pd.read_csv(tmp_path / "t.csv")
