@@ -123,7 +123,7 @@ class LineDeduplicator:
         wanted = attach(rows, listed.select("key", "lines.line", "lines.content"), "key", "inner")
         fetch = "struct(struct(id, key, number AS line) AS place, content[i] AS content, lines[number] AS text)"
         fetched = _from_lines("text", f"transform(line, (number, i) -> {fetch})")
-        return materialize(wanted.selectExpr(f"inline({fetched})"))
+        return materialize(wanted.selectExpr(f"inline({fetched})").distinct())
 
     def _variants(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):

@@ -66,6 +66,11 @@ def test_templates_huge_lines_and_odd_ids(spark):
     assert kept.columns == docs.columns and [row[:2] for row in rows_of(kept)] == expected
 
 
+def test_a_row_repeated_very_often_is_compared_only_once(spark):
+    docs = spark.range(200_000).selectExpr("id % 2 AS doc_id", "concat('one two three four five ', id % 2) AS text")
+    assert LineDeduplicator().deduplicate(docs).groupBy("doc_id").count().collect() == [(0, 100_000)]
+
+
 def test_cleaning_again_replaces_the_earlier_lists(spark):
     settings = LineDeduplicator(max_edits=0)
     docs = documents(spark, [(1, "a\nb\na")]).selectExpr("*", "array(0) AS exact_lines", "array(1) AS near_lines")
