@@ -36,7 +36,7 @@ MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.f
 
 @dataclass(frozen=True)
 class Pivots:
-    """Reference points on the sphere of `radius`, which is the length of the longest candidate."""
+    """Landmarks on the sphere of `radius`, which is the length of the longest candidate."""
 
     points: np.ndarray
     radius: float

@@ -1,3 +1,5 @@
+"""Decontamination. The benchmark items and the documents here are made up."""
+
 import numpy as np
 
 from tabkiln.llm.decontamination import Decontaminator, enough_tables
