@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabkiln.functions import sql
@@ -20,6 +20,11 @@ HOT_KEY_MIN_HITS = 10
 MAX_HOT_KEYS = 1000
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that one broadcast table may have."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 @dataclass
 class Lookup:
     """A table with one row per `key`, and its measured size in bytes.
@@ -37,7 +42,7 @@ class Lookup:
 
     @property
     def fits_in_broadcast(self) -> bool:
-        return self.size <= int(self.table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        return self.size <= broadcast_limit(self.table.sparkSession)
 
     def expecting(self, rows: DataFrame, key: str) -> Lookup:
         """The lookup prepared for the skew of `rows`. A stream cannot be sampled, so it inherits the known skew."""
