@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from tabkiln.functions import sql
 from tabkiln.llm.arrays import CHUNK_BYTES, by_bytes
+from tabkiln.llm.sieve import Sieve
 from tabkiln.primitives.lookups import Lookup
 from tabkiln.runtime import materialize
 
@@ -90,20 +91,30 @@ def _bytes_of(value: str, data_type: T.DataType) -> str:
     return "16L"
 
 
-def attach(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+def attach(rows: DataFrame, table: DataFrame, key: str, how: str = "left", sparse: bool = False) -> DataFrame:
     """Join a table with one row per `key` onto rows, any share of which may agree in the SQL expression `key`.
 
     The table is stored and measured. It is broadcast if that shows it to be small, and otherwise hot keys are salted.
+    `sparse` says that many rows have no match. A sieve then keeps those out of the shuffle, which changes no result.
     """
-    return measured(materialize(table)).expecting(rows, key).attach(rows, key, how)
-
-
-def with_results(documents: DataFrame, key: str, table: DataFrame, results: Mapping[str, str]) -> DataFrame:
+    lookup = measured(materialize(table))
+    sieve = Sieve.of(lookup.table) if sparse and not lookup.fits_in_broadcast else None
+    if sieve is None:
+        return lookup.expecting(rows, key).attach(rows, key, how)
+    likely, unmatched = sieve.split(rows, key)
+    joined = lookup.expecting(likely, key).attach(likely, key, how)
+    return joined if how == "inner" else joined.unionByName(unmatched, allowMissingColumns=True)
+
+
+def with_results(
+    documents: DataFrame, key: str, table: DataFrame, results: Mapping[str, str], sparse: bool = False
+) -> DataFrame:
     """Add `results` to the documents. They are SQL over the matching row of `table` and over `document`.
 
     A document travels as one struct, so none of its columns can be confused with those of the table.
     """
-    joined = attach(documents.selectExpr("struct(*) AS document", f"{key} AS document_key"), table, "document_key")
+    keyed = documents.selectExpr("struct(*) AS document", f"{key} AS document_key")
+    joined = attach(keyed, table, "document_key", sparse=sparse)
     return with_fields(joined, F.struct(*(F.expr(value).alias(name) for name, value in results.items())), "document")
 
 

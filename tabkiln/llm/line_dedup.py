@@ -77,7 +77,7 @@ class LineDeduplicator:
         kept = "array_except(sequence(0, size(lines) - 1), concat(exact_lines, near_lines))"
         rest = _from_lines(text, f"array_join(transform({kept}, i -> lines[i]), chr(10))")
         results = {self.text_col: f"IF(exact_lines IS NULL, {text}, {rest})", **further}
-        return with_results(documents, self._key, self._removals(documents), results)
+        return with_results(documents, self._key, self._removals(documents), results, sparse=True)
 
     def _removals(self, documents: DataFrame) -> DataFrame:
         """The `exact_lines` and `near_lines` of each document, by its `key`, that loses any."""
@@ -88,9 +88,9 @@ class LineDeduplicator:
         lines = materialize(rows.mapInArrow(self._describe_lines, schema))
         equal = lines.groupBy(F.col("content").alias("key"))
         repeated = equal.agg(F.min("place").alias("first"), F.count("*").alias("count")).where("count > 1")
-        marked = attach(lines, repeated.drop("count"), "content")
-        exact = marked.where("first < place").selectExpr("place", "TRUE AS is_exact")
-        suspects = self._suspects(rows, marked.where("first IS NULL OR first = place"))
+        copies = attach(lines, repeated.drop("count"), "content", "inner", sparse=True).where("first < place")
+        exact = copies.selectExpr("place", "TRUE AS is_exact")
+        suspects = self._suspects(rows, lines, copies)
         near = self._near_earlier(suspects).selectExpr("place", "FALSE AS is_exact")
         per_document = exact.union(near).groupBy("place.key")
         return per_document.agg(
@@ -114,16 +114,21 @@ class LineDeduplicator:
             }
             yield pa.record_batch(described).filter(tokens.counts > 0)
 
-    def _suspects(self, rows: DataFrame, distinct: DataFrame) -> DataFrame:
-        """The stored `place`, `content` and `text` of the distinct lines that share a segment with another."""
-        segments = distinct.selectExpr("place.key AS document", "place.line", "content", "explode(segments) AS segment")
-        shared = segments.groupBy(F.col("segment").alias("key")).count().where("count > 1").select("key")
-        per_document = attach(segments, shared, "segment", "inner").groupBy(F.col("document").alias("key"))
-        listed = per_document.agg(F.collect_set(F.struct("line", "content")).alias("lines"))
-        wanted = attach(rows, listed.select("key", "lines.line", "lines.content"), "key", "inner")
-        fetch = "struct(struct(id, key, number AS line) AS place, content[i] AS content, lines[number] AS text)"
-        fetched = _from_lines("text", f"transform(line, (number, i) -> {fetch})")
-        return materialize(wanted.selectExpr(f"inline({fetched})").distinct())
+    def _suspects(self, rows: DataFrame, lines: DataFrame, copies: DataFrame) -> DataFrame:
+        """The stored `place`, `content` and `text` of the distinct lines that share a segment with another.
+
+        Later `copies` of a line cancel their own segments. Texts are split where they lie, so only lines ever travel.
+        """
+        segments = lines.selectExpr("place", "content", "explode(segments) AS segment")
+        cancelled = copies.selectExpr("explode(segments)", "-1")
+        holders = segments.selectExpr("segment AS key", "1 AS holds").union(cancelled).groupBy("key")
+        shared = holders.agg(F.sum("holds").alias("holders")).where("holders > 1").select("key")
+        sharing = attach(segments, shared, "segment", "inner", sparse=True)
+        earliest = sharing.groupBy("content").agg(F.min("place").alias("place"))
+        wanted = earliest.selectExpr("xxhash64(place.key, place.line) AS key", "content")
+        split = rows.selectExpr("id", "key", "posexplode(split(text, chr(10))) AS (line, text)")
+        fetched = attach(split, wanted, "xxhash64(key, line)", "inner", sparse=True)
+        return materialize(fetched.selectExpr("struct(id, key, line) AS place", "content", "text").distinct())
 
     def _variants(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
@@ -138,7 +143,7 @@ class LineDeduplicator:
             self._variants, "content bigint, variant bigint, gaps array<int>"
         )
         holders = variants.groupBy(F.col("variant").alias("key")).agg(F.expr("min(content) < max(content) AS several"))
-        shared = attach(variants, holders.where("several").select("key"), "variant", "inner")
+        shared = attach(variants, holders.where("several").select("key"), "variant", "inner", sparse=True)
         offers = shared.selectExpr("content", "gaps", f"inline({self._meetings()})").where("own = size(gaps)")
         offers = materialize(offers.drop("gaps").join(suspects.select("content", "place"), "content"))
 
