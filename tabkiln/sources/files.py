@@ -85,13 +85,14 @@ def build_and_store(builders: Mapping[str, Callable[[], DataFrame]], folder: str
 
 
 def export_table(df: DataFrame, folder: str, formats: Sequence[str] = FORMATS) -> DataFrame:
-    """Publish a table in one subfolder per format, replacing an earlier export.
+    """Publish a table in one subfolder per format. An export that it replaces is kept in the subfolder `_earlier`.
 
     Returns the stored copies, stacked, with their `file_format`. CSV cannot tell an empty string from null.
     """
 
     def export(file_format: str) -> DataFrame:
-        stored = store_table(df, f"{folder}/{file_format}", file_format, mode="overwrite")
+        filesystem.keep_earlier_version(df.sparkSession, folder, file_format)
+        stored = store_table(df, f"{folder}/{file_format}", file_format)
         return stored.select(F.lit(file_format).alias("file_format"), "*")
 
     return reduce(DataFrame.union, map_concurrently(export, dict.fromkeys(map(format_named, formats))))

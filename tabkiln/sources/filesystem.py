@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -55,6 +56,15 @@ def require_unused(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(f"The output folder is not empty: {folder}")
 
 
+def keep_earlier_version(spark: SparkSession, folder: str, name: str) -> None:
+    """Make way for a new `name` in a folder. An existing one is kept for good, as `_earlier/{name}-{time}`."""
+    filesystem, current = hadoop_path(spark, f"{folder}/{name}")
+    if filesystem.exists(current):
+        _, kept = hadoop_path(spark, f"{folder}/_earlier/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+        if not (filesystem.mkdirs(kept.getParent()) and filesystem.rename(current, kept)):
+            raise OSError(f"Could not keep the earlier version of {folder}/{name}")
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new folder in the shared folder that is removed again after the block."""

@@ -188,3 +188,12 @@ def test_short_and_long_records_are_told_apart_throughout_a_large_file(spark, tm
 def test_an_empty_folder_gives_empty_tables(spark, tmp_path):
     uploads = load_folder(spark, str(tmp_path), SCHEMA)
     assert uploads.rows.columns == ["file_name", *SCHEMA.names] and uploads.rows.isEmpty()
+
+
+def test_exporting_again_destroys_nothing(spark, tmp_path):
+    export_table(spark.range(2), str(tmp_path), ["parquet"])
+    (tmp_path / "parquet" / "_remarks.txt").write_text("mine")
+    assert export_table(spark.range(5, 6), str(tmp_path), ["parquet"]).collect() == [("parquet", 5)]
+    (earlier,) = (tmp_path / "_earlier").iterdir()
+    assert sorted(spark.read.parquet(str(earlier)).collect()) == [(0,), (1,)]
+    assert (earlier / "_remarks.txt").read_text() == "mine"
