@@ -56,13 +56,14 @@ class Decontaminator:
     def mark(self, documents: DataFrame) -> DataFrame:
         """Add `contaminated`, and `matches`: each item's id with the edits and word span of its closest passage."""
         results = {"contaminated": "matches IS NOT NULL", "matches": "coalesce(matches, array())"}
-        return with_results(documents, self._key, self._matches(documents), results)
+        return with_results(documents, self._key, self._matches(documents), results, sparse=True)
 
     def remove(self, documents: DataFrame) -> DataFrame:
         """The documents that are not contaminated."""
         clean = unused_name(documents)
         found = self._matches(documents).selectExpr("key", "TRUE AS found")
-        return with_results(documents, self._key, found, {clean: "found IS NULL"}).where(clean).drop(clean)
+        marked = with_results(documents, self._key, found, {clean: "found IS NULL"}, sparse=True)
+        return marked.where(clean).drop(clean)
 
     @property
     def _key(self) -> str:

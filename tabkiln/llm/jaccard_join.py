@@ -75,8 +75,9 @@ class JaccardJoin:
     def deduplicate(self, documents: DataFrame) -> DataFrame:
         """Keep the document with the smallest id in each component, and a repeated row of it only once."""
         role = unused_name(documents)
-        roles = {role: f"CASE WHEN links = 0 THEN 'alone' WHEN {self._own_id} <=> component THEN 'first' END"}
-        marked = with_results(documents, self._key, self._per_text(documents, count_links=False), roles)
+        roles = {role: f"CASE WHEN links IS NULL THEN 'alone' WHEN {self._own_id} <=> component THEN 'first' END"}
+        linked = self._per_text(documents, count_links=False).where("links > 0").drop("size")
+        marked = with_results(documents, self._key, linked, roles, sparse=True)
         firsts = marked.where(F.col(role) == "first").dropDuplicates([self.id_col, self.text_col])
         return marked.where(F.col(role) == "alone").union(firsts).drop(role)
 
