@@ -23,7 +23,7 @@ from tabkiln.operators.base import Step, check_choice
 from tabkiln.operators.convert import drop_unlabelled
 from tabkiln.primitives.sampling import shuffle_rows
 from tabkiln.primitives.summaries import Summary, summarise
-from tabkiln.runtime import DEFAULT_SEED, concurrently, map_concurrently, shared_folder
+from tabkiln.runtime import CONCURRENT_JOBS, DEFAULT_SEED, concurrently, map_concurrently, shared_folder
 from tabkiln.sources.store import class_named
 
 LOGISTIC = "logistic_regression"
@@ -43,6 +43,9 @@ LABEL = MLLIB_COLUMNS["labelCol"]
 VECTOR = MLLIB_COLUMNS["featuresCol"]
 ALL_ROWS = "1"
 
+# What the fits that run side by side may cache between them.
+CACHE_BYTES_PER_CORE = 2**30
+
 
 @dataclass(frozen=True)
 class ModelSpec:
@@ -218,7 +221,20 @@ def _fit_apart(df: DataFrame, features: Sequence[str], label: str, fits: Sequenc
             return error
 
     training_sets = dict(zip(counts, map_concurrently(training_set, counts)))
-    return map_concurrently(attempt, fits)
+    at_once = min(_fits_at_once(fit.spec, training_sets[fit.sample]) for fit in fits)
+    return map_concurrently(attempt, fits, at_once)
+
+
+def _fits_at_once(spec: ModelSpec, data: TrainingSet) -> int:
+    """How many such fits the cache has room for, but at least two, so that one works while the other waits.
+
+    MLlib caches a copy of the rows for every fit, and for a forest each row's count in every tree as well.
+    """
+    defaults = {} if spec.estimator or spec.name not in CATALOG else CATALOG[spec.name][1]
+    trees = (defaults | spec.settings).get("numTrees")
+    row_bytes = 200 + 8 * len(data.features) + 4 * (trees if isinstance(trees, int) else 1)
+    room = CACHE_BYTES_PER_CORE * data.rows.sparkSession.sparkContext.defaultParallelism
+    return min(max(room // max(data.labels.count * row_bytes, 1), 2), CONCURRENT_JOBS)
 
 
 @dataclass

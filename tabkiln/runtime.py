@@ -96,13 +96,15 @@ def split_for_width(df: DataFrame, width: int) -> DataFrame:
     return df.repartition(max(math.ceil(rows * width / CELLS_PER_TASK), cores))
 
 
-def map_concurrently(function: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def map_concurrently(
+    function: Callable[[Item], Result], items: Iterable[Item], at_once: int = CONCURRENT_JOBS
+) -> list[Result]:
     """Apply a function that launches Spark jobs to each item, overlapping the jobs. Keeps the item order."""
     items = list(items)
     if len(items) <= 1:
         return [function(item) for item in items]
     in_session = inheritable_thread_target(SparkSession.active())
-    with ThreadPoolExecutor(min(len(items), CONCURRENT_JOBS)) as pool:
+    with ThreadPoolExecutor(min(len(items), at_once)) as pool:
         futures = [pool.submit(in_session(function), item) for item in items]
         return [future.result() for future in futures]
 
