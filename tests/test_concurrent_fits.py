@@ -6,6 +6,7 @@ import time
 import pytest
 
 from tabkiln.models import training
+from tabkiln.models.ensembles import Stacking
 from tabkiln.models.scorers import LinearScorer
 from tabkiln.models.validation import cross_validate
 
@@ -35,3 +36,8 @@ def fitting_threads(monkeypatch):
 def test_folds_that_fill_the_cache_are_fitted_two_at_a_time(rows, fitting_threads):
     cross_validate(training.Learner(FOREST, ["x"], "y"), rows, ["id"])
     assert len(fitting_threads) == 5 and len(set(fitting_threads)) <= 2
+
+
+def test_base_models_that_fill_the_cache_are_fitted_two_at_a_time(rows, fitting_threads):
+    Stacking([FOREST], ["x"], "y", ["id"]).fit(rows)
+    assert len(fitting_threads) == 6 and len(set(fitting_threads)) <= 2
