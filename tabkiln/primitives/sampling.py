@@ -50,10 +50,9 @@ def shuffle_rows(df: DataFrame, columns: Sequence[str], seed: int, work_per_row:
     count = df.count()
     partitions = _partitions_for(count, len(columns), work_per_row)
     piece_rows = math.ceil(PIECE_SHARE * max(count, 1) / partitions)
-    rows = df.selectExpr(f"{sql.array(map(sql.number, columns))} AS row")
-    rows = rows.withColumn("content", F.expr(f"xxhash64({sql.literal(seed)}, {fingerprint('row')})"))
+    rows = _with_contents(df, columns, seed)
     pieces = rows.selectExpr("*", "0L AS first", "1L AS copies")
-    if partitions > 1 and (crowded := _frequent_contents(rows, piece_rows)):
+    if partitions > 1 and (crowded := _frequent_contents(df, columns, seed, piece_rows)):
         groups = rows.where(F.col("content").isin(crowded)).groupBy("row", "content").count()
         cut = groups.selectExpr("*", f"explode(sequence(0L, count - 1, {piece_rows}L)) AS first")
         cut = cut.selectExpr("row", "content", "first", f"least({piece_rows}L, count - first) AS copies")
@@ -72,10 +71,15 @@ def shuffle_rows(df: DataFrame, columns: Sequence[str], seed: int, work_per_row:
     return materialize(shuffled).selectExpr(*(f"row[{i}] AS {sql.ident(name)}" for i, name in enumerate(columns)))
 
 
-def _frequent_contents(rows: DataFrame, piece_rows: int) -> list[int]:
+def _with_contents(df: DataFrame, columns: Sequence[str], seed: int) -> DataFrame:
+    rows = df.selectExpr(f"{sql.array(map(sql.number, columns))} AS row")
+    return rows.withColumn("content", F.expr(f"xxhash64({sql.literal(seed)}, {fingerprint('row')})"))
+
+
+def _frequent_contents(df: DataFrame, columns: Sequence[str], seed: int, piece_rows: int) -> list[int]:
     """Every content that fills more than a piece. Others may be listed too, and end up in the same place either way."""
     share = min(HITS_PER_PIECE / piece_rows, 1.0)
-    hits = rows.sample(share, seed=0).groupBy("content").count()
+    hits = _with_contents(df.sample(share, seed=0), columns, seed).groupBy("content").count()
     return [row.content for row in hits.where(F.col("count") > max(share * piece_rows / 4, 1)).collect()]
 
 
