@@ -72,6 +72,25 @@ class Forest:
         """The upper ends, ascending up to infinity, of the ranges of a feature that no split tells apart."""
         return np.unique(np.append(self.threshold[self.feature == feature], np.inf))
 
+    def cut(self, depth: int) -> Forest:
+        """A two-class forest as it stood at a smaller depth. Sibling leaves that favour the same class become one."""
+
+        def nodes_from(node: int, levels: int) -> list[tuple]:
+            """A subtree with its root first, and with children given by how far they lie behind their parent."""
+            figures = self.value[node], self.cover[node], self.impurity[node]
+            if levels and self.feature[node] != LEAF:
+                left, right = (nodes_from(child, levels - 1) for child in self.children[node])
+                if len(left) + len(right) > 2 or (self.value[self.children[node]] > 0.5).sum() == 1:
+                    return [(self.feature[node], self.threshold[node], 1, 1 + len(left), *figures), *left, *right]
+            return [(LEAF, 0.0, 0, 0, *figures)]
+
+        def tree_at(root: int) -> Tree:
+            tree = Tree(*map(np.array, zip(*nodes_from(root, depth))))
+            places = np.arange(len(tree.feature))
+            return tree._replace(left=places + tree.left, right=places + tree.right)
+
+        return Forest.of(list(map(tree_at, self.roots)), self.averaged, self.offset)
+
     def _child(self, node: np.ndarray, tested: np.ndarray) -> np.ndarray:
         return self.children.take(2 * node + (tested > self.threshold.take(node)))
 

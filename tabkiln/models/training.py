@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from itertools import compress
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tabkiln.functions import sql
 from tabkiln.models import logistic
-from tabkiln.models.scorers import MLLIB_COLUMNS, LinearScorer, MllibScorer, Scorer
+from tabkiln.models.scorers import MLLIB_COLUMNS, LinearScorer, MllibScorer, Scorer, TreeScorer
 from tabkiln.operators.base import Step, check_choice
 from tabkiln.operators.convert import drop_unlabelled
 from tabkiln.primitives.sampling import shuffle_rows
@@ -220,9 +221,45 @@ def _fit_apart(df: DataFrame, features: Sequence[str], label: str, fits: Sequenc
         except Exception as error:
             return error
 
+    def attempt_family(deepest: int) -> dict[int, Outcome]:
+        model = attempt(fits[deepest])
+        others = [number for number, source in enumerate(sources) if source == deepest != number]
+        if not isinstance(model, MllibScorer):
+            return {deepest: model} | {number: attempt(fits[number]) for number in others}
+        forests = {number: model.kernel().forest.cut(fits[number].spec.settings["maxDepth"]) for number in others}
+        return {deepest: model} | {n: TreeScorer(model.features, model.fills, forest) for n, forest in forests.items()}
+
     training_sets = dict(zip(counts, map_concurrently(training_set, counts)))
+    sources = [_deepest_like(number, fits, len(features)) for number in range(len(fits))]
     at_once = min(_fits_at_once(fit.spec, training_sets[fit.sample]) for fit in fits)
-    return map_concurrently(attempt, fits, at_once)
+    outcomes = ChainMap(*map_concurrently(attempt_family, sorted(set(sources)), at_once))
+    return [outcomes[number] for number in range(len(fits))]
+
+
+def _deepest_like(number: int, fits: Sequence[Fit], width: int) -> int:
+    """The position of the deepest forest that has this fit's model as its upper levels, or else the fit's own."""
+
+    def apart_from_depth(fit: Fit) -> Fit:
+        return Fit(fit.spec.with_settings({"maxDepth": None}), fit.sample)
+
+    if not _grows_level_by_level(fits[number].spec, width):
+        return number
+    alike = [i for i, fit in enumerate(fits) if apart_from_depth(fit) == apart_from_depth(fits[number])]
+    depths = {i: fits[i].spec.settings.get("maxDepth") for i in [number, *alike]}
+    return max((i for i, depth in depths.items() if isinstance(depth, int)), key=depths.get)
+
+
+def _grows_level_by_level(spec: ModelSpec, width: int) -> bool:
+    """Whether it is a forest of a stated depth whose widest level fits MLlib's memory for a single pass.
+
+    Its random draws then come in the same order as those for the upper levels of a deeper forest.
+    """
+    settings = {"maxBins": 32, "maxMemoryInMB": 256, **CATALOG["random_forest"][1], "maxDepth": None, **spec.settings}
+    sizes = [settings[name] for name in ("numTrees", "maxDepth", "maxBins", "maxMemoryInMB")]
+    if spec.estimator or spec.name != "random_forest" or not all(isinstance(size, int) and size > 0 for size in sizes):
+        return False
+    trees, depth, bins, megabytes = sizes
+    return 8 * trees * 2**depth * width * bins <= megabytes * 2**20
 
 
 def _fits_at_once(spec: ModelSpec, data: TrainingSet) -> int:
