@@ -8,13 +8,14 @@ order, so their scores are gathered again within the partition and nothing is sh
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from tabkiln.functions import sql
+from tabkiln.models.cells import CellTable
 from tabkiln.models.scorers import Kernel, Scorer
 from tabkiln.primitives.batches import chunks, to_lists, to_matrix
 
@@ -49,8 +50,9 @@ class Probe(ABC):
         """A block's `carried` and `x` in the order in which the probe wants its rows."""
         return block
 
-    def scores(self, kernel: Kernel, x: np.ndarray) -> np.ndarray:
-        return np.array([kernel.predict(copy) for copy in self.altered(x)]).T
+    def scoring(self, kernel: Kernel, width: int) -> Callable[[np.ndarray], np.ndarray]:
+        """Called once per task. Returns the function from a block to the scores of its copies."""
+        return lambda x: np.array([kernel.predict(copy) for copy in self.altered(x)]).T
 
     def run(self, df: DataFrame, model: Scorer, carried: Column) -> DataFrame:
         """Probe every row. `carried` is handed to `digest` beside the row's scores."""
@@ -60,8 +62,9 @@ class Probe(ABC):
             return self._run_as_table(rows, model)
 
         def probe_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            scores = self.scoring(kernel, width)
             for block in map(self.arranged, in_blocks(batches)):
-                yield pa.record_batch(self.digest(block["carried"], self.scores(kernel, to_matrix(block["x"], width))))
+                yield pa.record_batch(self.digest(block["carried"], scores(to_matrix(block["x"], width))))
 
         return rows.mapInArrow(probe_partition, self.schema)
 
@@ -118,7 +121,13 @@ class OneFeatureProbe(Probe):
                 copy[:, feature] = column
                 yield copy
 
-    def scores(self, kernel: Kernel, x: np.ndarray) -> np.ndarray:
+    def scoring(self, kernel: Kernel, width: int) -> Callable[[np.ndarray], np.ndarray]:
         if kernel.forest is None:
-            return super().scores(kernel, x)
-        return kernel.link(kernel.forest.predict_replaced(x, self.replacements(x)))
+            return super().scoring(kernel, width)
+        by_cell = CellTable(kernel.forest, width, kernel.forest.predict)
+
+        def scores(x: np.ndarray) -> np.ndarray:
+            predict = by_cell.replaced if by_cell.serves(len(x)) else kernel.forest.predict_replaced
+            return kernel.link(predict(x, self.replacements(x)))
+
+        return scores
