@@ -19,7 +19,7 @@ from tabkiln.operators.convert import drop_unlabelled
 from tabkiln.operators.embed import HashedWords, TextEncoder, embedding
 from tabkiln.operators.impute import Imputer
 from tabkiln.operators.scale import Scaler
-from tabkiln.runtime import cached
+from tabkiln.runtime import cached, split_for_width
 
 
 @dataclass
@@ -51,7 +51,8 @@ class TextClassifierLearner(Step):
         steps = [Imputer(mean=self.numbers, fallback=0.0), Scaler(self.numbers)]
         features = Pipeline(stages=[*steps, TextFeatures(self.text, self.numbers, self.encoder)]).fit(labelled)
         label = sql.col(self.label).alias(MLLIB_COLUMNS["labelCol"], metadata={"ml_attr": {"type": "binary"}})
-        with cached(features.transform(labelled).select(MLLIB_COLUMNS["featuresCol"], label)) as rows:
+        dealt = split_for_width(labelled, self.encoder.dimensions + len(self.numbers))
+        with cached(features.transform(dealt).select(MLLIB_COLUMNS["featuresCol"], label)) as rows:
             if not (size := rows.count()):
                 return TextClassifier(features, None)
             estimator = LogisticRegression(regParam=1 / (self.C * size), standardization=False, **MLLIB_COLUMNS)
