@@ -5,6 +5,7 @@ from unittest.mock import Mock
 import pytest
 
 from tabkiln.models import training
+from tabkiln.models.tuning import budgeted_search
 from tests.support import assert_close, collected
 
 FEATURES = ["a", "b", "c", "d"]
@@ -37,3 +38,10 @@ def test_an_impossible_depth_fails_alone(rows):
     fits = [training.Fit(FOREST.with_settings({"maxDepth": depth})) for depth in (2, 99)]
     shallow, impossible = training.try_many(rows, FEATURES, "y", fits)
     assert shallow.model.getMaxDepth() == 2 and isinstance(impossible, Exception)
+
+
+def test_a_budgeted_search_judges_every_depth_from_one_fit(rows, train):
+    search = budgeted_search(training.Learner(FOREST, FEATURES, "y"), rows, ["id"], {"maxDepth": [1, 2, 4]}, [{}])
+    assert sorted(trial.settings["maxDepth"] for trial in search.trials) == [1, 2, 4]
+    fitted_depths = [call.args[0].settings["maxDepth"] for call in train.call_args_list]
+    assert fitted_depths == [4, search.best.settings["maxDepth"]]
