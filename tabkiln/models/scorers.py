@@ -139,12 +139,18 @@ class FunctionScorer(Scorer):
 
 @dataclass
 class MllibScorer(Scorer):
-    """Any MLlib model. A classifier that gives no probabilities scores 0 or 1."""
+    """Any MLlib model. A classifier that gives no probabilities scores 0 or 1.
+
+    With `as_arrays`, a tree model scores through its kernel, which is much faster for a large forest.
+    """
 
     model: Model
+    as_arrays: bool = False
     _kernel: Kernel | None = field(default=None, init=False, repr=False)
 
     def score(self, df: DataFrame, output: str) -> DataFrame:
+        if self.as_arrays:
+            return super().score(df, output)
         scored = self.model.transform(df.withColumn(MLLIB_COLUMNS["featuresCol"], array_to_vector(self.vector())))
         if self.classifies and self.model.hasParam("probabilityCol"):
             score = vector_to_array(F.col(MLLIB_COLUMNS["probabilityCol"]))[1]

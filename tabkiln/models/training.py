@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 from collections import ChainMap
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, field, replace
 from itertools import compress
 from operator import not_
+from threading import Lock
 from typing import Any, NamedTuple
 
 from pyspark.ml import Estimator
@@ -47,6 +49,12 @@ ALL_ROWS = "1"
 # What the fits that run side by side may cache between them.
 CACHE_BYTES_PER_CORE = 2**30
 
+# A forest with room for this many leaves outgrows the CPU cache, which makes MLlib's walks from the roots slow.
+LARGE_FOREST_LEAVES = 2**14
+
+# Such a forest remembers each row's node between passes instead. Ten levels need no checkpoint of those nodes.
+LARGE_FOREST_SETTINGS = {"cacheNodeIds": True, "checkpointInterval": 20}
+
 
 @dataclass(frozen=True)
 class ModelSpec:
@@ -129,7 +137,20 @@ def train(spec: ModelSpec, data: TrainingSet, seed: int = DEFAULT_SEED, classes:
     if spec.is_logistic:
         weights = model.coefficients.toArray() / (scales or 1.0)
         return LinearScorer(data.features, data.fills, weights.tolist(), model.intercept)
-    return MllibScorer(data.features, data.fills, model, classifies=classifies and classes == 2)
+    as_arrays = _is_large_forest(spec) and classes == 2
+    return MllibScorer(data.features, data.fills, model, as_arrays, classifies=classifies and classes == 2)
+
+
+def _full_settings(spec: ModelSpec) -> dict[str, Any]:
+    defaults = {} if spec.estimator or spec.name not in CATALOG else CATALOG[spec.name][1]
+    return defaults | spec.settings
+
+
+def _is_large_forest(spec: ModelSpec) -> bool:
+    trees, depth = map(_full_settings(spec).get, ("numTrees", "maxDepth"))
+    if spec.estimator or not (isinstance(trees, int) and isinstance(depth, int)):
+        return False
+    return trees * 2**depth >= LARGE_FOREST_LEAVES
 
 
 def _estimator(spec: ModelSpec, settings: Mapping[str, Any], seed: int) -> Estimator:
@@ -138,6 +159,8 @@ def _estimator(spec: ModelSpec, settings: Mapping[str, Any], seed: int) -> Estim
     else:
         check_choice("model", spec.name, tuple(CATALOG))
         estimator_class, defaults = CATALOG[spec.name]
+    if _is_large_forest(spec):
+        defaults = defaults | LARGE_FOREST_SETTINGS
     estimator = estimator_class(**{**defaults, **settings})
     for name, value in (MLLIB_COLUMNS | {"seed": settings.get("seed", seed)}).items():
         if estimator.hasParam(name):
@@ -216,8 +239,10 @@ def _fit_apart(df: DataFrame, features: Sequence[str], label: str, fits: Sequenc
         return TrainingSet.of(rows if sample == ALL_ROWS else rows.selectExpr("*", repeats), features, label)
 
     def attempt(fit: Fit) -> Outcome:
+        data = training_sets[fit.sample]
         try:
-            return train(fit.spec, training_sets[fit.sample], seed)
+            with nullcontext() if _room_for_fits(fit.spec, data) else overflowing:
+                return train(fit.spec, data, seed)
         except Exception as error:
             return error
 
@@ -231,7 +256,9 @@ def _fit_apart(df: DataFrame, features: Sequence[str], label: str, fits: Sequenc
 
     training_sets = dict(zip(counts, map_concurrently(training_set, counts)))
     sources = [_deepest_like(number, fits, len(features)) for number in range(len(fits))]
-    at_once = min(_fits_at_once(fit.spec, training_sets[fit.sample]) for fit in fits)
+    # At least two run, so that one works while the other waits, but never two that each overflow the cache.
+    overflowing = Lock()
+    at_once = min(max(min(_room_for_fits(fit.spec, training_sets[fit.sample]) for fit in fits), 2), CONCURRENT_JOBS)
     outcomes = ChainMap(*map_concurrently(attempt_family, sorted(set(sources)), at_once))
     return [outcomes[number] for number in range(len(fits))]
 
@@ -262,16 +289,17 @@ def _grows_level_by_level(spec: ModelSpec, width: int) -> bool:
     return 8 * trees * 2**depth * width * bins <= megabytes * 2**20
 
 
-def _fits_at_once(spec: ModelSpec, data: TrainingSet) -> int:
-    """How many such fits the cache has room for, but at least two, so that one works while the other waits.
+def _room_for_fits(spec: ModelSpec, data: TrainingSet) -> int:
+    """How many such fits the cache has room for.
 
-    MLlib caches a copy of the rows for every fit, and for a forest each row's count in every tree as well.
+    MLlib caches a copy of the rows for every fit, and for a forest each row's count in every tree as well. A large
+    forest adds each row's node in every tree for the last three passes.
     """
-    defaults = {} if spec.estimator or spec.name not in CATALOG else CATALOG[spec.name][1]
-    trees = (defaults | spec.settings).get("numTrees")
-    row_bytes = 200 + 8 * len(data.features) + 4 * (trees if isinstance(trees, int) else 1)
+    trees = _full_settings(spec).get("numTrees")
+    tree_bytes = 16 if _is_large_forest(spec) else 4
+    row_bytes = 200 + 8 * len(data.features) + tree_bytes * (trees if isinstance(trees, int) else 1)
     room = CACHE_BYTES_PER_CORE * data.rows.sparkSession.sparkContext.defaultParallelism
-    return min(max(room // max(data.labels.count * row_bytes, 1), 2), CONCURRENT_JOBS)
+    return room // max(data.labels.count * row_bytes, 1)
 
 
 @dataclass

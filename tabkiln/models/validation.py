@@ -8,17 +8,18 @@ from itertools import batched
 from statistics import fmean, pstdev
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabkiln.functions import sql
 from tabkiln.functions.numeric import uniform_draw
 from tabkiln.models.metrics import weighted_metrics
-from tabkiln.models.scorers import Scorer, predicted_class
+from tabkiln.models.scorers import MllibScorer, Scorer, TreeScorer, predicted_class
 from tabkiln.models.training import Fit, Learner, ModelSpec, train_many
 from tabkiln.operators.convert import drop_unlabelled
 from tabkiln.operators.split import FOLDS, assign_folds, mark_test_rows
-from tabkiln.primitives.batches import local_table
+from tabkiln.primitives.batches import local_table, map_vectors
 from tabkiln.runtime import map_concurrently
 
 TRAINING_PERCENTS = (10, 25, 50, 75, 100)
@@ -62,6 +63,8 @@ class FoldResults:
 
 def score_out_of_fold(folded: DataFrame, models: Sequence[Scorer], output: str) -> DataFrame:
     """Score each row with the model at the position of its `fold`, all in one scan."""
+    if all(_is_array_forest(model) and model.features == models[0].features for model in models):
+        return folded.withColumn(output, _score_by_own_kernel(models))
     columns = [f"_fold{fold}" for fold in range(len(models))]
     for model, column in zip(models, columns):
         folded = model.score(folded, column)
@@ -69,6 +72,28 @@ def score_out_of_fold(folded: DataFrame, models: Sequence[Scorer], output: str)
     return sql.with_columns(folded, {output: f"CASE fold {cases} END"}).drop(*columns)
 
 
+def _is_array_forest(model: Scorer) -> bool:
+    return isinstance(model, TreeScorer) or (isinstance(model, MllibScorer) and model.as_arrays)
+
+
+def _score_by_own_kernel(models: Sequence[Scorer]) -> Column:
+    """Choose each row's model inside the task, since Spark runs a Python function in every branch of a CASE."""
+    kernels = map_concurrently(lambda model: model.kernel(), models)
+    fills = np.array([model.fills for model in models])
+
+    def predict(rows: np.ndarray) -> np.ndarray:
+        scores = np.full(len(rows), np.nan)
+        for fold, kernel in enumerate(kernels):
+            own = rows[:, 0] == fold
+            x = rows[own, 1:]
+            scores[own] = kernel.predict(np.where(np.isnan(x), fills[fold], x))
+        return scores
+
+    columns = ["fold", *models[0].features]
+    scores = map_vectors(F.expr(sql.array(map(sql.number, columns))), len(columns), predict, "double")
+    return F.nanvl(scores, F.lit(None))
+
+
 def evaluate_on_folds(learner: Learner, specs: Sequence[ModelSpec], folded: DataFrame, folds: int) -> list[FoldResults]:
     """Cross-validate several variants of a learner's model on rows that have been given their `fold`."""
     fits = [Fit(spec, f"fold != {fold}") for spec in specs for fold in range(folds)]
