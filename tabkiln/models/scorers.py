@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tabkiln.functions import sql
 from tabkiln.functions.numeric import sigmoid
+from tabkiln.models.cells import CellTable
 from tabkiln.models.forest import Forest, Tree
 from tabkiln.operators.base import FittedStep
 from tabkiln.primitives.batches import map_vectors
@@ -85,7 +86,9 @@ class Scorer(FittedStep):
         return None
 
     def score(self, df: DataFrame, output: str) -> DataFrame:
-        return df.withColumn(output, map_vectors(self.vector(), len(self.features), self.kernel().predict, "double"))
+        kernel, width = self.kernel(), len(self.features)
+        predict = kernel.predict if kernel.forest is None else CellTable(kernel.forest, width, kernel.predict)
+        return df.withColumn(output, map_vectors(self.vector(), width, predict, "double"))
 
     def _transform(self, df: DataFrame) -> DataFrame:
         if not self.classifies:

@@ -177,16 +177,18 @@ def pair_grid(df: DataFrame, summaries: Summaries, label: str, bins: int = BINS)
         equal_width_bin(sql.number(name), sql.literal(summary.low or 0.0), sql.literal(summary.high or 0.0), bins)
         for name, summary in summaries.items()
     )
-    cells = (
-        df.selectExpr(f"{sql.number(label)} AS label", f"{sql.array(binned, 'INT')} AS bins")
-        .selectExpr("*", "posexplode_outer(bins) AS (a, bin_a)")
-        .where("bin_a IS NOT NULL")
-        .selectExpr("label", "a", "bin_a", "posexplode_outer(bins) AS (b, bin_b)")
-        .where("a < b AND bin_b IS NOT NULL")
-    )
+    width = len(summaries)
+
+    def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels = batch["label"].to_numpy(zero_copy_only=False)
+            yield from _pair_cells(to_matrix(batch["bins"], width), labels)
+
+    rows = df.selectExpr(f"{sql.number(label)} AS label", f"{sql.array(binned, 'INT')} AS bins")
+    cells = rows.mapInArrow(count_cells, "a int, b int, bin_a int, bin_b int, n bigint, labelled double, total double")
     return (
         cells.groupBy("a", "b", "bin_a", "bin_b")
-        .agg(F.count("*").alias("n"), F.avg("label").alias("label_mean"))
+        .agg(F.sum("n").alias("n"), F.try_divide(F.sum("total"), F.sum("labelled")).alias("label_mean"))
         .selectExpr(
             f"{_feature_name(summaries, 'a')} AS column_a",
             f"{_feature_name(summaries, 'b')} AS column_b",
@@ -198,6 +200,23 @@ def pair_grid(df: DataFrame, summaries: Summaries, label: str, bins: int = BINS)
     )
 
 
+def _pair_cells(binned: np.ndarray, labels: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A batch's occupied cells for each pair of columns: their rows, their labelled rows and the sum of the labels."""
+    # Each column's bins are numbered among those that occur. Missing values share the last number.
+    occurring = [np.unique(column, return_inverse=True) for column in binned.T]
+    weights = [~np.isnan(labels) * 1.0, np.where(np.isnan(labels), 0.0, labels)]
+    for a, (bins_a, codes_a) in enumerate(occurring[:-1]):
+        found = []
+        for b, (bins_b, codes_b) in enumerate(occurring[a + 1 :], a + 1):
+            cells = codes_a * len(bins_b) + codes_b
+            sums = [np.bincount(cells, weight, len(bins_a) * len(bins_b)) for weight in (None, *weights)]
+            kept = np.flatnonzero((sums[0] > 0) & ~np.isnan(np.add.outer(bins_a, bins_b)).ravel())
+            places = np.broadcast_arrays(a, b, bins_a[kept // len(bins_b)], bins_b[kept % len(bins_b)])
+            found.append([*np.array(places, np.int32), *(total[kept] for total in sums)])
+        names = ["a", "b", "bin_a", "bin_b", "n", "labelled", "total"]
+        yield pa.record_batch(list(map(np.concatenate, zip(*found))), names)
+
+
 def series_points(df: DataFrame, time: str, key: str, columns: Sequence[str], group: str | None = None) -> DataFrame:
     """Every row that has a time, numbered from 0 in `point_no` along its group's line by time and then by key."""
     by = [group] if group else []
