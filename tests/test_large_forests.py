@@ -8,7 +8,7 @@ import pytest
 from tabkiln.models import training
 from tabkiln.models.scorers import LinearScorer
 from tabkiln.models.validation import score_out_of_fold
-from tests.support import assert_close, column
+from tests.support import assert_close, collected
 
 FEATURES = ["a", "b", "c"]
 FOREST = training.ModelSpec("random_forest", {"numTrees": 16})
@@ -35,10 +35,10 @@ def rows(spark):
 def test_each_row_walks_only_the_arrays_of_its_own_fold(spark, rows):
     models = training.Learner(FOREST, FEATURES, "y").fit_on_samples(rows, ["fold != 0", "fold != 1"])
     walked = [count_walks(spark, model) for model in models]
-    scores = column(score_out_of_fold(rows, models, "p"), "p")
+    scores = collected(score_out_of_fold(rows, models, "p")).p
     assert [count.value for count in walked] == [50, 50]
     by_mllib = [replace(model, as_arrays=False) for model in models]
-    assert_close(scores, column(score_out_of_fold(rows, by_mllib, "p"), "p"))
+    assert_close(scores, collected(score_out_of_fold(rows, by_mllib, "p")).p)
 
 
 def test_fits_that_each_overflow_the_cache_never_overlap(rows, monkeypatch):
