@@ -183,31 +183,43 @@ class Fit(NamedTuple):
 
 
 Outcome = Scorer | Exception
+ShuffledCopies = dict[tuple[str, ...], dict[str, TrainingSet]]
 
 
 def try_many(
-    df: DataFrame, features: Sequence[str], label: str, fits: Sequence[Fit], seed: int = DEFAULT_SEED
+    df: DataFrame,
+    features: Sequence[str],
+    label: str,
+    fits: Sequence[Fit],
+    seed: int = DEFAULT_SEED,
+    copies: ShuffledCopies | None = None,
 ) -> list[Outcome]:
     """Train models on samples of the labelled rows. Each gives its model, or the error that stopped it.
 
     Missing features take their mean within the sample. Plain logistic regressions share their passes over the
-    table, and all other models are fitted side by side from one shuffled copy of it.
+    table, and all other models are fitted side by side from one shuffled copy of it. Calls that differ only in their
+    `fits` may pass the same `copies`, empty at first, to use that copy again.
     """
     narrow = len(features) <= logistic.MAX_FEATURES
     batched = [narrow and spec.is_logistic and spec.settings.keys() <= {"C", "standardize"} for spec, _ in fits]
-    labelled = drop_unlabelled(df, label)
+    labelled, copies = drop_unlabelled(df, label), {} if copies is None else copies
     together, apart = concurrently(
         lambda: _fit_together(labelled, features, label, list(compress(fits, batched))),
-        lambda: _fit_apart(labelled, features, label, list(compress(fits, map(not_, batched))), seed),
+        lambda: _fit_apart(labelled, features, label, list(compress(fits, map(not_, batched))), seed, copies),
     )
     return [(together if in_batch else apart).pop(0) for in_batch in batched]
 
 
 def train_many(
-    df: DataFrame, features: Sequence[str], label: str, fits: Sequence[Fit], seed: int = DEFAULT_SEED
+    df: DataFrame,
+    features: Sequence[str],
+    label: str,
+    fits: Sequence[Fit],
+    seed: int = DEFAULT_SEED,
+    copies: ShuffledCopies | None = None,
 ) -> list[Scorer]:
     """Like `try_many`, but any error is raised."""
-    outcomes = try_many(df, features, label, fits, seed)
+    outcomes = try_many(df, features, label, fits, seed, copies)
     for outcome in outcomes:
         if isinstance(outcome, Exception):
             raise outcome
@@ -227,10 +239,10 @@ def _fit_together(df: DataFrame, features: Sequence[str], label: str, fits: Sequ
     return list(map(batch.scorer, regressions))
 
 
-def _fit_apart(df: DataFrame, features: Sequence[str], label: str, fits: Sequence[Fit], seed: int) -> list[Outcome]:
-    if not fits:
-        return []
-    counts = {sample: f"_count{i}" for i, sample in enumerate(dict.fromkeys(fit.sample for fit in fits))}
+def _training_sets(
+    df: DataFrame, features: Sequence[str], label: str, samples: Sequence[str], seed: int
+) -> dict[str, TrainingSet]:
+    counts = {sample: f"_count{i}" for i, sample in enumerate(samples)}
     counted = sql.with_columns(df, {count: sample for sample, count in counts.items()})
     rows = shuffle_rows(counted, [label, *features, *counts.values()], seed)
 
@@ -238,6 +250,19 @@ def _fit_apart(df: DataFrame, features: Sequence[str], label: str, fits: Sequenc
         repeats = f"explode(array_repeat(0, CAST({counts[sample]} AS INT))) AS _repeat"
         return TrainingSet.of(rows if sample == ALL_ROWS else rows.selectExpr("*", repeats), features, label)
 
+    return dict(zip(counts, map_concurrently(training_set, counts)))
+
+
+def _fit_apart(
+    df: DataFrame, features: Sequence[str], label: str, fits: Sequence[Fit], seed: int, copies: ShuffledCopies
+) -> list[Outcome]:
+    if not fits:
+        return []
+    samples = tuple(dict.fromkeys(fit.sample for fit in fits))
+    if samples not in copies:
+        copies[samples] = _training_sets(df, features, label, samples, seed)
+    training_sets = copies[samples]
+
     def attempt(fit: Fit) -> Outcome:
         data = training_sets[fit.sample]
         try:
@@ -254,7 +279,6 @@ def _fit_apart(df: DataFrame, features: Sequence[str], label: str, fits: Sequenc
         forests = {number: model.kernel().forest.cut(fits[number].spec.settings["maxDepth"]) for number in others}
         return {deepest: model} | {n: TreeScorer(model.features, model.fills, forest) for n, forest in forests.items()}
 
-    training_sets = dict(zip(counts, map_concurrently(training_set, counts)))
     sources = [_deepest_like(number, fits, len(features)) for number in range(len(fits))]
     # At least two run, so that one works while the other waits, but never two that each overflow the cache.
     overflowing = Lock()

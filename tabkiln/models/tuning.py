@@ -90,11 +90,11 @@ def budgeted_search(
     survivors = range(len(candidates))
     folded = assign_folds(df, learner.label, keys, seed=learner.seed)
     held_out = folded.where("fold = 0")
-    trials = []
+    trials, copies = [], {}
     for stage, size in enumerate(_stage_sizes(len(candidates), len(stages), max_trials, keep_one_in)):
         tried = {candidate: candidates[candidate] | stages[stage] for candidate in survivors[:size]}
         fits = [Fit(learner.spec.with_settings(settings), "fold != 0") for settings in tried.values()]
-        models = train_many(folded, learner.features, learner.label, fits, learner.seed)
+        models = train_many(folded, learner.features, learner.label, fits, learner.seed, copies)
         measured = accuracies(held_out, learner.label, [(model, "TRUE") for model in models])
         results = [Trial(c, stage, tried[c], accuracy.share or 0.0) for c, accuracy in zip(tried, measured)]
         trials += results
