@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabkiln.functions import sql
-from tabkiln.models import logistic
+from tabkiln.models import boosting, logistic
 from tabkiln.models.scorers import MLLIB_COLUMNS, LinearScorer, MllibScorer, Scorer, TreeScorer
 from tabkiln.operators.base import Step, check_choice
 from tabkiln.operators.convert import drop_unlabelled
@@ -55,6 +55,9 @@ LARGE_FOREST_LEAVES = 2**14
 # Such a forest remembers each row's node between passes instead. Ten levels need no checkpoint of those nodes.
 LARGE_FOREST_SETTINGS = {"cacheNodeIds": True, "checkpointInterval": 20}
 
+# From this many rows on, boosting over blocks saves more than its hundreds of Python tasks cost to start.
+LARGE_BOOSTING_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class ModelSpec:
@@ -114,9 +117,10 @@ class TrainingSet:
 
 
 def train(spec: ModelSpec, data: TrainingSet, seed: int = DEFAULT_SEED, classes: int = 2) -> Scorer:
-    """Fit one model with MLlib. A classifier's labels must be whole numbers from 0 to `classes` - 1.
+    """Fit one model. A classifier's labels must be whole numbers from 0 to `classes` - 1.
 
-    With more than two classes the model's score is the predicted class.
+    With more than two classes the model's score is the predicted class. MLlib does the fitting, except that a large
+    table's boosted classifier is grown over blocks of rows.
     """
     settings = dict(spec.settings)
     scales = None
@@ -131,6 +135,8 @@ def train(spec: ModelSpec, data: TrainingSet, seed: int = DEFAULT_SEED, classes:
         raise ValueError(f"{spec.name} needs labels from 0 to {classes - 1}")
     if not (data.labels.variance and any(data.deviations)):
         return _constant(data, classifies and classes == 2)
+    if classes == 2 and _boosts_over_blocks(spec, estimator, data):
+        return _boost_over_blocks(estimator, data)
     # Boosting cuts its ever longer lineage with checkpoints, but only if the context has a folder for them.
     shared_folder(data.rows.sparkSession)
     model = estimator.fit(data.vectors(scales, classes if classifies else None))
@@ -153,6 +159,24 @@ def _is_large_forest(spec: ModelSpec) -> bool:
     return trees * 2**depth >= LARGE_FOREST_LEAVES
 
 
+def _boosts_over_blocks(spec: ModelSpec, estimator: Estimator, data: TrainingSet) -> bool:
+    """Whether it is plain boosting on a large table. MLlib keeps all other settings, and whatever it would reject."""
+    plain = spec.settings.keys() <= {"maxIter", "maxDepth", "stepSize", "seed"}
+    if spec.estimator or not (isinstance(estimator, GBTClassifier) and plain):
+        return False
+    valid = 0 < estimator.getStepSize() <= 1 and all(map(math.isfinite, data.fills))
+    large = data.labels.count >= LARGE_BOOSTING_ROWS
+    return valid and large and boosting.supports(estimator.getMaxIter(), estimator.getMaxDepth(), len(data.features))
+
+
+def _boost_over_blocks(estimator: GBTClassifier, data: TrainingSet) -> TreeScorer:
+    vector = sql.array(map(sql.filled, data.features, data.fills))
+    labelled = data.rows.selectExpr(f"{vector} AS vector", f"{LABEL} AS label")
+    settings = estimator.getMaxIter(), estimator.getMaxDepth(), estimator.getStepSize(), estimator.getSeed()
+    forest = boosting.boost(labelled, data.labels.count, len(data.features), *settings)
+    return TreeScorer(data.features, data.fills, forest, logistic=True)
+
+
 def _estimator(spec: ModelSpec, settings: Mapping[str, Any], seed: int) -> Estimator:
     if spec.estimator:
         estimator_class, defaults = class_named(spec.estimator, Estimator), {}
